@@ -12,6 +12,11 @@ DOCUMENT_TABLES = "array<array<array<string>>>"
 QUANTITY = "decimal(10,2)"
 MONEY = "decimal(15,2)"
 
+DOCUMENT_AMOUNTS: Schema = {
+    "quantity": DOCUMENT_QUANTITY,
+    "unit_price": DOCUMENT_MONEY,
+    "line_total": DOCUMENT_MONEY,
+}
 LINE_AMOUNTS: Schema = {"quantity": QUANTITY, "unit_price": MONEY, "line_total": MONEY}
 ORDER_TOTALS: Schema = {"total_amount": MONEY, "total_quantity": "int", "line_count": "int"}
 FISCAL_PERIOD: Schema = {"fiscal_year": "int", "fiscal_quarter": "int", "fiscal_month": "int"}
