@@ -1,0 +1,45 @@
+"""Logistic regression on numeric columns, shared by the models that estimate a probability."""
+
+from collections.abc import Callable
+
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from ordermill.storage import pin
+
+_ITERATIONS = 15
+
+
+def fit_probability(
+    examples: DataFrame, featurizer: Transformer, name: str, regularization: float
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit to a boolean ``label`` and a ``weight``; return a function that adds column ``name``.
+
+    ``featurizer`` must write the column ``features``. With too little history to have seen both
+    outcomes there is nothing to fit, and every row gets the smoothed base rate.
+    """
+    seen = Observation()
+    training = pin(
+        featurizer.transform(examples)
+        .selectExpr("features", "double(label) AS label", "double(weight) AS weight")
+        .observe(
+            seen,
+            F.expr("nvl(sum(weight * label), 0) AS positive"),
+            F.expr("nvl(sum(weight), 0) AS total"),
+        )
+    )
+    positive, total = seen.get.values()
+    if positive in (0, total):
+        return lambda rows: rows.withColumn(name, F.lit((positive + 1) / (total + 2)))
+    model = LogisticRegression(
+        weightCol="weight", regParam=regularization, maxIter=_ITERATIONS, tol=1e-4
+    ).fit(training)
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = model.transform(featurizer.transform(rows))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+    return score

@@ -1,7 +1,9 @@
 """Joins for hot keys and for small batches that meet a large history."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+_MAX_BROADCAST_ROWS = 200_000
 _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
@@ -17,6 +19,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return _hide_partitioning(joined)
 
 
+def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of short keys for broadcast if its counted rows are few; else leave it as is."""
+    return F.broadcast(keys) if row_count <= _MAX_BROADCAST_ROWS else keys
+
+
 def mark_known(rows: DataFrame, key: str, known_keys: DataFrame, name: str) -> DataFrame:
     """Add the boolean ``name``: whether ``key`` occurs in the one-column ``known_keys``."""
     marks = known_keys.toDF(key).distinct().selectExpr(key, f"true AS {name}")

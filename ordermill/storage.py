@@ -13,7 +13,8 @@ from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -112,6 +113,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``pin`` the rows and count them in the same pass."""
+    seen = Observation()
+    return pin(rows.observe(seen, F.expr("count(*) AS rows"))), seen.get["rows"]
+
+
 def materialize(rows: DataFrame, location: Location) -> DataFrame:
     """Like ``pin``, but as Parquet: for wide rows whose readers each want a few columns."""
     rows.write.parquet(location.path)
