@@ -7,16 +7,23 @@ give the tests a second, independent way to compute them.
 import re
 from pathlib import Path
 
+from ordermill.functions.text import WHITE_SPACE
+
 _PACKAGE = Path(__file__).parent
 
 
 def sql_definition(name: str, *more_folders: Path) -> str:
-    """The statement in ``<name>.sql``, with each ``{{other}}`` expanded to that subquery."""
-    files = [file for root in (_PACKAGE, *more_folders) for file in root.rglob(f"{name}.sql")]
+    """The statement in ``<name>.sql``, ready to run.
+
+    ``{{space}}`` becomes the white space characters, and ``{{other}}`` the subquery ``other.sql``.
+    """
+
+    def expand(placeholder: re.Match) -> str:
+        if placeholder[1] == "space":
+            return WHITE_SPACE
+        return f"(\n{sql_definition(placeholder[1], *more_folders)})"
+
+    files = [file for root in (_PACKAGE, *more_folders) for file in root.glob(f"*/sql/{name}.sql")]
     if len(files) != 1:
         raise LookupError(f"Expected one {name}.sql, found {len(files)}")
-    return re.sub(
-        r"\{\{(\w+)\}\}",
-        lambda other: f"(\n{sql_definition(other[1], *more_folders)}\n)",
-        files[0].read_text(encoding="utf-8"),
-    )
+    return re.sub(r"\{\{(\w+)\}\}", expand, files[0].read_text(encoding="utf-8"))

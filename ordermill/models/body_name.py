@@ -1,13 +1,15 @@
 """Finding the dealer's name in mail bodies that the label rules can't read."""
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.extraction.customer import body_columns
 from ordermill.functions.text import clean_text, trim, words
-from ordermill.models.logistic import fit_probability
 from ordermill.operators.rows import filter_computed
+from ordermill.storage import pin_counted
 
 _FEATURES = 1 << 12
 _MIN_CONFIDENCE = 0.5
@@ -41,21 +43,30 @@ def learn_body_name(docs: DataFrame) -> DataFrame:
         .groupBy("traits", (clean_text("piece") == F.col("body_name")).alias("label"))
         .agg(F.expr("count(*) AS weight"))
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES)
-    score = fit_probability(examples, hashing, "confidence", regularization=0.01)
     unread = filter_computed(bodies, F.isnull("body_name") & (trim("body_text") != ""))
     best = f"""
         max(struct(confidence, -place AS earliness, piece))
         FILTER (WHERE piece IS NOT NULL AND confidence > {_MIN_CONFIDENCE}) AS best
     """
     return (
-        score(_pieces(unread))
+        _with_confidence(_pieces(unread), examples)
         .groupBy("path")
         .agg(F.expr(best))
         .selectExpr("path", "best.piece AS predicted_name", "best.confidence")
     )
 
 
+def _with_confidence(pieces: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add each piece's probability of being a name, by naive Bayes; 0 without any examples."""
+    examples, example_count = pin_counted(examples)
+    if example_count == 0:
+        return pieces.selectExpr("*", "0D AS confidence")
+    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES)
+    training = hashing.transform(examples).selectExpr("features", "double(label) AS label", "weight")
+    scored = NaiveBayes(weightCol="weight").fit(training).transform(hashing.transform(pieces))
+    return scored.withColumn("confidence", F.get(vector_to_array(F.col("probability")), 1))
+
+
 def _pieces(bodies: DataFrame) -> DataFrame:
     """One row per non-blank piece of each body. A body without any keeps one null piece."""
     pieces = F.array_remove(F.transform(F.split("body_text", _PIECE_BOUNDARY), trim), "")

@@ -1,12 +1,12 @@
-"""Scoring each dealer's risk of not ordering again soon."""
+"""Scoring each dealer's risk of not ordering again soon, with logistic regression."""
 
 from datetime import date, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.models.logistic import fit_probability
 from ordermill.storage import pin
 
 # The model learns from how dealers stood on these days before the last observable one.
@@ -28,16 +28,35 @@ def predict_dealer_lapse(sales_order: DataFrame, cut_off: date, horizon_days: in
     orders affect only ``lapsed``, which says what then really happened.
     """
     earlier = [cut_off - timedelta(horizon_days + age) for age in _SNAPSHOT_AGES]
-    snapshots = pin(_snapshots(sales_order, [cut_off, *earlier], horizon_days))
-    is_current = f"as_of = DATE '{cut_off}'"
-    examples = snapshots.where(f"NOT {is_current}").selectExpr("*", "lapsed AS label", "1 AS weight")
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    score = fit_probability(examples, assembler, "risk", regularization=0.01)
-    return score(snapshots.where(is_current)).selectExpr(
-        "customer_code", "prior_orders", "days_idle", "lapsed", "risk"
+    is_past = f"as_of < DATE '{cut_off}'"
+    past = Observation()
+    snapshots = pin(
+        _snapshots(sales_order, [cut_off, *earlier], horizon_days).observe(
+            past,
+            F.expr(f"count_if({is_past} AND lapsed) AS lapses"),
+            F.expr(f"count_if({is_past}) AS examples"),
+        )
+    )
+    lapses, examples = past.get["lapses"], past.get["examples"]
+    if 0 < lapses < examples:
+        risk = _fitted_risk(snapshots.where(is_past))
+    else:
+        # A history without both outcomes supports nothing more than a smoothed base rate.
+        risk = f"{lapses + 1} / {examples + 2}"
+    return snapshots.where(f"NOT {is_past}").selectExpr(
+        "customer_code", "prior_orders", "days_idle", "lapsed", f"{risk} AS risk"
     )
 
 
+def _fitted_risk(examples: DataFrame) -> str:
+    """Fit the model and return it as a SQL expression over the feature columns."""
+    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+    training = assembler.transform(examples).selectExpr("features", "double(lapsed) AS label")
+    model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(training)
+    terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients, _FEATURES))
+    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
+
+
 def _snapshots(sales_order: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
     """For each day, every dealer who had ordered by then: its features and whether it lapsed."""
     as_of = ", ".join(f"DATE '{day}'" for day in days)
