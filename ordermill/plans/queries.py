@@ -8,19 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators.rows import spread
 from ordermill.plans import load, process
 from ordermill.rules import CLOSING_MONTH, REVIEW_REQUIRED, RUN_AT, VALIDATION_ERROR
-from ordermill.schemas import (
-    DOCUMENT_AMOUNTS,
-    FISCAL_PERIOD,
-    LINE_AMOUNTS,
-    ORDER_TOTALS,
-    TABLES,
-    ddl,
-)
+from ordermill.schemas import DOCUMENT_AMOUNTS, FISCAL_PERIOD, LINE_AMOUNTS, ORDER_TOTALS, TABLES
 from ordermill.sources.csv_files import read_csv
 from ordermill.sources.masters import Masters
 from ordermill.sources.tables import read_table, read_tables
 from ordermill.storage import scratch_folder
-from ordermill.warehouse.queries import private_copy
+from ordermill.warehouse.store import WarehouseCopy
 
 
 def process_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +28,7 @@ def process_orders_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process all mails without masters; the exported order lines, read back from CSV."""
     out_dir = scratch_folder(spark).path
     process.process_orders(spark, read_table(spark, data_dir, "source_files"), out_dir, run_at=RUN_AT)
-    return read_csv(spark, out_dir, "order_line", ddl(TABLES["stage_ol"] | DOCUMENT_AMOUNTS))
+    return read_csv(spark, out_dir, "order_line", TABLES["stage_ol"] | DOCUMENT_AMOUNTS)
 
 
 def process_first_files(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
@@ -52,7 +45,7 @@ def process_first_files(spark: SparkSession, data_dir: str, limit: int = 100) ->
 
 def process_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw mails to a loaded warehouse; the closing month's sales facts afterwards."""
-    warehouse = private_copy(spark, data_dir)
+    warehouse = WarehouseCopy.in_scratch(spark, data_dir)
     files, out_dir = read_table(spark, data_dir, "source_files"), scratch_folder(spark).path
     load.process_and_load(warehouse, files, out_dir, fact_months=[CLOSING_MONTH], run_at=RUN_AT)
     return warehouse.read("fact_sales").selectExpr(
@@ -73,7 +66,7 @@ def process_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the decoded mails' accepted orders; the order headers that this added."""
-    warehouse = private_copy(spark, data_dir)
+    warehouse = WarehouseCopy.in_scratch(spark, data_dir)
     docs = spread(read_table(spark, data_dir, "order_docs"))
     load.load_warehouse(warehouse, docs, fact_months=[CLOSING_MONTH], run_at=RUN_AT)
     return warehouse.read_written("sales_order").selectExpr(

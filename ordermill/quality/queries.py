@@ -30,29 +30,29 @@ def flag_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_review_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid order's review flags, and whether one of them refuses it."""
-    return filter_computed(read_outcomes(spark, data_dir), "failure IS NULL").selectExpr(
+    return filter_computed(_outcomes(spark, data_dir), "failure IS NULL").selectExpr(
         "path", "so_number", "array_join(flags, ';') AS review_flags", "NOT accepted AS hard_reject"
     )
 
 
 def classify_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log of the decoded mails: one status and message each."""
-    return outputs.email_log(read_outcomes(spark, data_dir))
+    return outputs.email_log(_outcomes(spark, data_dir))
 
 
 def accepted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of all orders that are parsed, valid and without a hard flag."""
-    return outputs.accepted_orders(read_checked_orders(spark, data_dir))
+    return outputs.accepted_orders(_checked_orders(spark, data_dir))
 
 
 def flatten_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all accepted orders."""
-    return outputs.flatten_order_lines(read_checked_orders(spark, data_dir))
+    return outputs.flatten_order_lines(_checked_orders(spark, data_dir))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that staff must look at, with the reasons and what to do."""
-    return outputs.review_queue(read_outcomes(spark, data_dir))
+    return outputs.review_queue(_outcomes(spark, data_dir))
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +67,13 @@ def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review flags that are too frequent among the decoded mails to handle one by one."""
-    return summaries.threshold_alerts(read_outcomes(spark, data_dir))
+    return summaries.threshold_alerts(_outcomes(spark, data_dir))
 
 
-def read_checked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _checked_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.check_orders(spread(read_table(spark, data_dir, "order_docs")))
 
 
-def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     masters = Masters.of(*read_tables(spark, data_dir, "dealer", "product"))
-    return outcomes.classify_status(read_checked_orders(spark, data_dir), masters)
+    return outcomes.classify_status(_checked_orders(spark, data_dir), masters)

@@ -4,13 +4,13 @@ An export named ``x`` is ``x.csv`` in the output folder. Spark writes it as a fo
 on reading it may just as well be a single file.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.schemas import TABLES, ddl
+from ordermill.schemas import TABLES, Schema, ddl
 from ordermill.session import concurrently
 from ordermill.storage import pin
 
@@ -56,10 +56,27 @@ def write_csv_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], out
     concurrently(spark, *(partial(write_csv, rows, out_dir, name) for name, rows in outputs.items()))
 
 
-def read_csv(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
-    """Read one export. A wrong header or a malformed record is an error; empty fields are null."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.csv(f"{out_dir}/{name}.csv", multiLine=True, mode="FAILFAST", enforceSchema=False)
+def read_csv(
+    spark: SparkSession, out_dir: str, name: str, schema: Schema, required: Collection[str] = ()
+) -> DataFrame:
+    """Read one export. Empty fields are null.
+
+    A wrong header, a malformed record or an empty ``required`` field is an error.
+    """
+    # Spark's CSV parser drops the commas in a decimal, which would turn a hand-typed 1,5 into 15.
+    decimals = [column for column, kind in schema.items() if kind.startswith("decimal")]
+
+    def checked(column: str) -> str:
+        if column not in required and column not in decimals:
+            return column
+        error = f"raise_error(concat('Bad {column} in {name}.csv: ', nvl(string({column}), 'empty')))"
+        if column not in required:
+            error = f"if({column} IS NULL, NULL, {error})"
+        return f"coalesce(try_cast({column} AS {schema[column]}), {error}) AS {column}"
+
+    reader = spark.read.schema(ddl(schema | dict.fromkeys(decimals, "string"))).options(**_DIALECT)
+    records = reader.csv(f"{out_dir}/{name}.csv", multiLine=True, mode="FAILFAST", enforceSchema=False)
+    return records.selectExpr(*map(checked, schema))
 
 
 def read_staged_csv(spark: SparkSession, export_dir: str) -> StagedTables:
@@ -70,13 +87,7 @@ def read_staged_csv(spark: SparkSession, export_dir: str) -> StagedTables:
 
     def read_whole(export: str) -> DataFrame:
         table, required = _STAGED_EXPORTS[export]
-        checked = [
-            f"coalesce({name}, raise_error('{export}.csv has a record without {name}')) AS {name}"
-            if name in required
-            else name
-            for name in TABLES[table]
-        ]
-        return pin(read_csv(spark, export_dir, export, ddl(TABLES[table])).selectExpr(*checked))
+        return pin(read_csv(spark, export_dir, export, TABLES[table], required))
 
     readers = (partial(read_whole, export) for export in StagedTables._fields)
     return StagedTables(*concurrently(spark, *readers))

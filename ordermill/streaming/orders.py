@@ -1,5 +1,6 @@
 """Processing and loading orders continuously, with the same code as the batch jobs."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,16 +15,16 @@ from ordermill.session import concurrently
 from ordermill.sources.documents import DocumentReader, json_reader
 from ordermill.sources.folder import scan_emails, scan_sidecar_pdfs
 from ordermill.sources.mail import read_order_docs
-from ordermill.sources.masters import NO_MASTERS, Masters
+from ordermill.sources.masters import Masters
 from ordermill.storage import short_lived_folder
 from ordermill.warehouse.store import Warehouse
 
 
 def process_order_stream(
     files: DataFrame,
-    sidecar_files: DataFrame,
+    read_sidecars: Callable[[], DataFrame],
     out_dir: str,
-    masters: Masters = NO_MASTERS,
+    read_masters: Callable[[], Masters] = Masters,
     *,
     run_at: datetime | None = None,
     reader: DocumentReader = json_reader,
@@ -31,17 +32,19 @@ def process_order_stream(
 ) -> DataStreamWriter:
     """Process the mails in a stream of files, appending to the four outputs as Parquet.
 
-    Each batch owns a folder in each output, so a replayed batch replaces its own rows.
+    The sidecar files and the masters are opened anew for every batch, so a long-running stream
+    sees them as they are then. Each batch owns a folder in each output, so a replayed batch
+    replaces its own rows.
     """
-    sidecars = scan_sidecar_pdfs(sidecar_files, rules)
 
     def process(mails: DataFrame, batch_id: int) -> None:
         def write(name: str, rows: DataFrame) -> None:
             rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
 
+        sidecars = scan_sidecar_pdfs(read_sidecars(), rules)
         with short_lived_folder(mails.sparkSession) as work:
             docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), work, reader)
-            tables = judge_mails(docs, masters, work, rules).tables()
+            tables = judge_mails(docs, read_masters(), work, rules).tables()
             concurrently(mails.sparkSession, *(partial(write, *table) for table in tables.items()))
 
     writer = scan_emails(files, rules).writeStream.foreachBatch(process)

@@ -90,6 +90,8 @@ class Change:
 
     def commit(self, plan: ChangePlan) -> int:
         """Make the change binding and apply it. Returns the number of fact rows rebuilt."""
+        if not all(map(self.warehouse.can_replace, plan.replace)):
+            raise ValueError(f"This warehouse can't replace {', '.join(plan.replace)}")
         self._plan_file.write_json(asdict(plan))
         return self._apply(plan, resuming=False)
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.joins import mark_known
-from ordermill.quality.queries import read_checked_orders
+from ordermill.operators.rows import spread
+from ordermill.quality.outcomes import check_orders
 from ordermill.rules import RUN_AT
 from ordermill.session import concurrently
 from ordermill.sources.tables import read_table
-from ordermill.storage import pin, scratch_folder
+from ordermill.storage import pin
 from ordermill.warehouse import additions, batch, facts, maintenance
 from ordermill.warehouse.screening import loadable, screen_orders, screening_report
 from ordermill.warehouse.store import WarehouseCopy
@@ -22,7 +23,8 @@ def screen_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealers that loading the decoded mails would create, named by their first order."""
-    orders = pin(batch.mailed_orders(read_checked_orders(spark, data_dir)))
+    docs = spread(read_table(spark, data_dir, "order_docs"))
+    orders = pin(batch.mailed_orders(check_orders(docs)))
     new_orders = loadable(screen_orders(orders, read_table(spark, data_dir, "sales_order")))
     dealer = read_table(spark, data_dir, "dealer")
     return additions.new_customers(new_orders, dealer, batch.DEALER_BY_ARRIVAL).select(*_NEW_DEALER)
@@ -67,35 +69,30 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_email_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged log into the stored one; the rows that this added."""
-    warehouse = private_copy(spark, data_dir)
+    warehouse = WarehouseCopy.in_scratch(spark, data_dir)
     maintenance.append_email_log(warehouse, read_table(spark, data_dir, "stage_log"), RUN_AT)
     return warehouse.read_written("email_log")
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored header totals; the orders that this changed, with old and new values."""
-    return maintenance.recompute_order_totals(private_copy(spark, data_dir))
+    return maintenance.recompute_order_totals(WarehouseCopy.in_scratch(spark, data_dir))
 
 
 def update_placeholder_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rename placeholder products from the staged lines; the product master afterwards."""
-    warehouse = private_copy(spark, data_dir)
+    warehouse = WarehouseCopy.in_scratch(spark, data_dir)
     renamed = maintenance.update_placeholder_names(warehouse, read_table(spark, data_dir, "stage_ol"))
     return mark_known(warehouse.read("product"), "product_code", renamed, "updated")
 
 
 def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact table of the whole history, one folder per month; the table read back."""
-    warehouse = private_copy(spark, data_dir)
+    warehouse = WarehouseCopy.in_scratch(spark, data_dir)
     facts.rebuild_facts(warehouse)
     return warehouse.read("fact_sales")
 
 
-def private_copy(spark: SparkSession, data_dir: str) -> WarehouseCopy:
-    """A writable copy of the data folder's warehouse that lasts as long as the application."""
-    return WarehouseCopy(spark, scratch_folder(spark).path, data_dir)
-
-
 def _screened_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = batch.staged_orders(read_table(spark, data_dir, "stage_so"))
     return screen_orders(orders, read_table(spark, data_dir, "sales_order"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ordermill.rules import Month
 from ordermill.schemas import TABLES, casts
 from ordermill.session import concurrently
+from ordermill.sources.database import Database
 from ordermill.sources.tables import empty_table, read_table, table_path
-from ordermill.storage import Location
+from ordermill.storage import Location, scratch_folder
 
 # The tables that a warehouse starts from; loads add fact_sales and set_aside.
 BASE_TABLES = (
@@ -51,6 +52,9 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame) -> None:
         self._save(name, _sized_for_writing(name, rows), "append")
 
+    def can_replace(self, name: str) -> bool:
+        return True
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Overwrite a whole table with rows that don't come from it."""
         self._save(name, _sized_for_writing(name, rows), "overwrite")
@@ -102,6 +106,11 @@ class WarehouseCopy(Warehouse):
         super().__init__(spark, root)
         self.base_dir = base_dir
 
+    @classmethod
+    def in_scratch(cls, spark: SparkSession, base_dir: str) -> "WarehouseCopy":
+        """A copy in a scratch folder, which lasts as long as the application."""
+        return cls(spark, scratch_folder(spark).path, base_dir)
+
     def read(self, name: str) -> DataFrame:
         written = self.read_written(name)
         if name not in BASE_TABLES or self._replaced_marker(name).exists():
@@ -120,6 +129,29 @@ class WarehouseCopy(Warehouse):
         return self._folder(name) / "_REPLACES_BASE"
 
 
+class DatabaseWarehouse(Warehouse):
+    """A warehouse whose base tables live in a SQL database; the rest stays under ``root``.
+
+    The fact table is among the rest, because JDBC writes can't replace a single month.
+    """
+
+    def __init__(self, database: Database, root: str):
+        super().__init__(database.spark, root)
+        self.database = database
+
+    def read(self, name: str) -> DataFrame:
+        return self.database.read(name) if name in BASE_TABLES else super().read(name)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        if name in BASE_TABLES:
+            self.database.append(name, rows)
+        else:
+            super().append(name, rows)
+
+    def can_replace(self, name: str) -> bool:
+        return name not in BASE_TABLES
+
+
 def _sized_for_writing(name: str, rows: DataFrame) -> DataFrame:
     """The table's declared columns. Monthly tables are regrouped into a few full files a month."""
     typed = rows.selectExpr(*casts(TABLES[name]))

@@ -1,10 +1,13 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets."""
 
 import os
+import shutil
 
 import pytest
 
 from ordermill.session import build_session
+from ordermill.warehouse.store import Warehouse
+from tests.samples import base_tables
 from tests.support import connect
 
 
@@ -41,6 +44,19 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(scope="session")
+def tiny_warehouse_dir(spark, tmp_path_factory) -> str:
+    root = str(tmp_path_factory.mktemp("tiny"))
+    Warehouse.create(spark, root, base_tables(spark).get)
+    return root
+
+
+@pytest.fixture
+def warehouse(spark, tiny_warehouse_dir, tmp_path) -> Warehouse:
+    """A tiny warehouse that the test may change."""
+    return Warehouse(spark, shutil.copytree(tiny_warehouse_dir, tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with DuckDB's."""
 
+import csv
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
@@ -70,6 +71,15 @@ def rows_of(result: DataFrame, columns: str = "") -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, _comparable(value)) for value in row])
 
 
+def csv_records(export: Path) -> list[dict[str, str]]:
+    """An export's records as Python's own CSV reader sees them."""
+    records = []
+    for part in export.glob("part-*"):
+        with part.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each of the library's tables in the folder."""
     duck = duckdb.connect()
