@@ -16,13 +16,15 @@ _MIN_CONFIDENCE = 0.5
 
 # A name never runs across a line break, an HTML tag or a colon.
 _PIECE_BOUNDARY = r"\R|</?[A-Za-z][^<>]*+>|[:：]"
+# Letters that can carry an accent. Masking them makes accented, bare and decomposed words alike.
+_ACCENTABLE = r"(?i)[adeiouy\p{M}[\p{L}&&[^a-z]]]+"
 
 # What a piece looks like on its own. The label before it is left out on purpose: the model would
 # learn nothing else, and labels are exactly what the unreadable bodies lack.
 _TRAITS = r"""
     array(
-        concat('first ', lower(get(words, 0))),
-        concat('opening ', lower(concat_ws(' ', get(words, 0), get(words, 1)))),
+        concat('first ', get(words, 0)),
+        concat('opening ', concat_ws(' ', get(words, 0), get(words, 1))),
         concat('words ', least(array_size(words) DIV 2, 8)),
         concat('lower case ', piece RLIKE r'\p{Ll}', array_size(words) > 2),
         concat('digits ', piece RLIKE '[0-9]'),
@@ -72,6 +74,6 @@ def _pieces(bodies: DataFrame) -> DataFrame:
     pieces = F.array_remove(F.transform(F.split("body_text", _PIECE_BOUNDARY), trim), "")
     return (
         bodies.select("path", "body_name", F.posexplode_outer(pieces).alias("place", "piece"))
-        .withColumn("words", words("piece"))
+        .withColumn("words", words(F.lower(F.regexp_replace("piece", _ACCENTABLE, "*"))))
         .selectExpr("* EXCEPT (words)", f"{_TRAITS} AS traits")
     )

@@ -2,12 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import broadcast_if_few
 from ordermill.reports.revenue import product_groups
-from ordermill.storage import pin_counted
+from ordermill.storage import pin
 
 _SEED = 7
 
@@ -25,13 +25,15 @@ def segment_dealers(
     """
     groups = sorted(row[0] for row in product_line.select("group_code").dropna().distinct().collect())
     shares = (F.avg((F.col("group_code") == group).cast("double")) for group in groups)
-    profiles, dealer_count = pin_counted(
+    seen = Observation()
+    profiles = pin(
         order_line.join(sales_order.where("customer_code IS NOT NULL"), "order_id")
         .join(product_groups(product, product_line).where("group_code IS NOT NULL"), "product_code")
         .groupBy("customer_code")
         .agg(F.expr("count(*) AS lines"), F.array(*shares).cast("array<double>").alias("profile"))
+        .observe(seen, F.expr("min(profile) <> max(profile) AS differ"))
     )
-    if dealer_count == 0:
+    if not seen.get["differ"]:
         return profiles.selectExpr("customer_code", "lines", "1 AS segment", "0D AS distance")
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
