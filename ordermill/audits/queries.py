@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.audits import documents, mail_log, staged, worklists
+from ordermill.audits import documents, integrity, mail_log, staged, worklists
 from ordermill.operators.rows import spread
 from ordermill.sources.tables import read_table, read_tables
 
@@ -62,3 +62,8 @@ def pending_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dealers and products that loads created and nobody has verified, with their revenue."""
     tables = read_tables(spark, data_dir, "dealer", "product", "sales_order", "order_line")
     return worklists.pending_master_records(*tables)
+
+
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and codes in the warehouse that point to nothing, and how many rows each affects."""
+    return integrity.broken_links(lambda name: read_table(spark, data_dir, name))

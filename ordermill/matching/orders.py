@@ -1,9 +1,9 @@
 """Finding orders that were booked twice under different numbers.
 
-This is an exact set-similarity join with a prefix filter (Bayardo et al., "Scaling Up All Pairs
-Similarity Search", WWW 2007): with items in one fixed order, two orders that share most of their
-items must share one of the first few of each. Only those few become join keys, together with the
-dealer and the date, so even the busiest dealer's orders are never compared all against all.
+This is an exact set-similarity join with the two-item prefix filter of Wang et al., "Can We Beat
+the Prefix Filtering?" (SIGMOD 2012). With items sorted rarest first, two orders that share most of
+their items must share two of the first few of each. Orders meet only on such a pair of rare items,
+the dealer and the date, so even the busiest dealer's orders are never compared all against all.
 """
 
 from fractions import Fraction
@@ -11,10 +11,14 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
-from ordermill.storage import pin
+from ordermill.operators.joins import broadcast_if_few, lookup
+from ordermill.storage import pin, pin_counted
 
-_BASKET = ["customer_code", "day", "items"]
+_ITEM = ["product_code", "quantity"]
+_ORDER = ["order_id", "customer_code", "day", "size"]
+
+# Only orders up to this size are gathered and sorted. Longer ones meet on any single item.
+_MAX_SORTED_ITEMS = 1_000
 
 
 def double_booked_orders(
@@ -29,68 +33,74 @@ def double_booked_orders(
 
     An item is a product with a quantity; ``similarity`` is shared items over all items of the two.
     """
-    orders = pin(_orders_with_items(sales_order, order_line, min_items))
-    # Identical orders are compared once, as one basket, and told apart again at the end.
-    similar = _similar_baskets(orders.select(*_BASKET).distinct(), max_days, min_similarity)
-    others = orders.toDF("other_id", "customer_code", "other_day", "other_items")
+    if min_items * min_similarity <= 1:
+        raise ValueError("The settings must require at least two shared items")
+    items = order_line.where("product_code <> ''").select("order_id", *_ITEM).distinct()
+    orders = (
+        items.groupBy("order_id")
+        .agg(F.expr("count(*) AS size"))
+        .where(f"size >= {min_items}")
+        .join(sales_order.where("customer_code IS NOT NULL"), "order_id")
+        .selectExpr("order_id", "customer_code", "unix_date(order_date) AS day", "size")
+    )
+    signatures = pin(_signatures(orders, items, min_similarity))
+    candidates = broadcast_if_few(*pin_counted(_candidates(signatures, max_days, min_similarity)))
+    needed, of = min_similarity.as_integer_ratio()
     return (
-        similar.join(orders, _BASKET)
-        .join(others, ["customer_code", "other_day", "other_items"])
-        .where("order_id < other_id OR day <> other_day OR similarity < 1")
-        .selectExpr(
-            "least(order_id, other_id) AS order_a",
-            "greatest(order_id, other_id) AS order_b",
-            "customer_code",
-            "other_day - day AS days_apart",
-            "shared_items",
-            "similarity",
-        )
+        _with_shared_items(candidates, items)
+        .where(f"shared_items * {of} >= (both_sizes - shared_items) * {needed}")
+        .selectExpr("* EXCEPT (both_sizes)", "shared_items / (both_sizes - shared_items) AS similarity")
     )
 
 
-def _orders_with_items(sales_order: DataFrame, order_line: DataFrame, min_items: int) -> DataFrame:
-    """Each order's distinct items, rarest first so that best sellers seldom become join keys.
-
-    The array is bounded by the assortment, however many lines repeat an item.
-    """
-    item = ["product_code", "quantity"]
-    lines = order_line.where("product_code <> ''").select("order_id", *item)
-    baskets = (
-        lookup(lines, lines.groupBy(*item).count(), item, "inner")
-        .groupBy("order_id")
-        .agg(F.expr("sort_array(collect_set(struct(count, product_code, quantity))) AS items"))
-        .where(f"array_size(items) >= {min_items}")
-    )
-    return (
-        sales_order.where("customer_code IS NOT NULL")
-        .selectExpr("order_id", "customer_code", "unix_date(order_date) AS day")
-        .join(baskets, "order_id")
+def _signatures(orders: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each order with the keys on which any similar order is sure to meet it."""
+    needed, of = threshold.as_integer_ratio()
+    counted = lookup(items, items.groupBy(*_ITEM).count(), _ITEM, "inner")
+    hashed = counted.selectExpr("order_id", "count", f"xxhash64({', '.join(_ITEM)}) AS item")
+    sized = lookup(hashed, orders, "order_id", "inner")
+    short = (
+        sized.where(f"size <= {_MAX_SORTED_ITEMS}")
+        .groupBy(*_ORDER)
+        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
+        .selectExpr(*_ORDER, f"slice(items, 1, int(size * {of - needed} DIV {of}) + 2) AS prefix")
+        .selectExpr("*", "posexplode(prefix) AS (place, first)")
+        .selectExpr("*", "explode(slice(prefix, place + 2, array_size(prefix))) AS second")
+        .selectExpr(*_ORDER, "xxhash64(first, second) AS signature")
     )
+    # These are the long orders, and those long enough to be similar to one.
+    long = sized.where(f"size * {of} > {_MAX_SORTED_ITEMS * needed}")
+    return short.union(long.selectExpr(*_ORDER, "item"))
 
 
-def _similar_baskets(baskets: DataFrame, max_days: int, threshold: Fraction) -> DataFrame:
-    """Each similar pair of baskets once, the earlier first. A basket is similar to itself."""
-    needed, of = threshold.numerator, threshold.denominator
-    prefix = f"slice(items, 1, int(array_size(items) * {of - needed} DIV {of}) + 1)"
-    keyed = baskets.selectExpr("*", f"explode({prefix}) AS item")
+def _candidates(signatures: DataFrame, max_days: int, threshold: Fraction) -> DataFrame:
+    """The distinct pairs that share a signature and are close enough in date and size."""
+    needed, of = threshold.as_integer_ratio()
 
     def period(day: str) -> str:
         return f"floor(({day}) / {max_days + 1})"
 
-    earlier = keyed.selectExpr(
-        "*", f"explode(sequence({period('day')}, {period(f'day + {max_days}')})) AS period"
-    )
-    later = keyed.selectExpr(
-        "customer_code", "item", f"{period('day')} AS period", "day AS other_day", "items AS other_items"
-    )
-    all_items = "(array_size(items) + array_size(other_items) - shared_items)"
+    reach = f"explode(sequence({period('day')}, {period(f'day + {max_days}')})) AS period"
+    earlier = signatures.selectExpr("*", reach).alias("a")
+    later = signatures.selectExpr("*", f"{period('day')} AS period").alias("b")
     return (
-        earlier.join(later, ["customer_code", "period", "item"])
-        .where(f"other_day - day BETWEEN 1 AND {max_days} OR other_day = day AND items <= other_items")
-        .selectExpr("*", "array_intersect(items, other_items) AS shared")
-        # A pair meets once per prefix item that it shares; the rarest shared item is one of them.
-        .where("get(shared, 0) = item")
-        .selectExpr(*_BASKET, "other_day", "other_items", "array_size(shared) AS shared_items")
-        .where(f"shared_items * {of} >= {all_items} * {needed}")
-        .selectExpr("*", f"shared_items / {all_items} AS similarity")
+        earlier.join(later, ["customer_code", "period", "signature"])
+        .where(f"a.order_id <> b.order_id AND b.day - a.day BETWEEN 0 AND {max_days}")
+        .where(f"least(a.size, b.size) * {of} >= greatest(a.size, b.size) * {needed}")
+        .selectExpr(
+            "least(a.order_id, b.order_id) AS order_a",
+            "greatest(a.order_id, b.order_id) AS order_b",
+            "customer_code",
+            "b.day - a.day AS days_apart",
+            "a.size + b.size AS both_sizes",
+        )
+        .distinct()
     )
+
+
+def _with_shared_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """List both orders' items under each pair; the shared ones are those listed twice."""
+    pair = candidates.columns
+    either_order = candidates.selectExpr("*", "explode(array(order_a, order_b)) AS order_id")
+    listed = lookup(items, either_order, "order_id", "inner").groupBy(*pair, *_ITEM).count()
+    return listed.groupBy(*pair).agg(F.expr("int(count_if(count = 2)) AS shared_items"))

@@ -51,7 +51,9 @@ def _signatures(texts: DataFrame, text: str, growths: list[tuple[int, ...]]) ->
     pieces = [f"substring({text}, {a} + 1, {b} - {a})" for a, b in zip(starts, ends, strict=True)]
     total_growth = " + ".join(f"growth[{gap}]" for gap in range(gaps))
     return (
+        # Few texts make much work here, which partitions sized by bytes would leave to few tasks.
         texts.toDF(text)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, text)
         .selectExpr(text, f"length({text}) AS length", f"explode({_arrays(growths)}) AS growth")
         .selectExpr(
             "*",

@@ -13,10 +13,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     Spark broadcasts the table if it is small enough. Beyond that, adaptive execution splits a hot
     key over many tasks, but only if the join has shuffles of its own: it declines when the join
     shares its partitioning with an aggregation just before or after it. Hiding the partitioning
-    on all three sides keeps the split possible.
+    of the table and of the result keeps the split possible.
     """
-    joined = _hide_partitioning(rows).join(_hide_partitioning(table), on, how)
-    return _hide_partitioning(joined)
+    return _hide_partitioning(rows.join(_hide_partitioning(table), on, how))
 
 
 def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
@@ -31,12 +30,12 @@ def mark_known(rows: DataFrame, key: str, known_keys: DataFrame, name: str) -> D
 
 
 def stored_keys(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of ``batch`` that ``history`` already holds.
+    """The keys of ``batch`` that ``history`` already holds, once for each of its rows.
 
     The history is filtered by the batch's keys, so while those are few enough to broadcast it is
     only scanned, never shuffled. A plain anti join would always shuffle it.
     """
-    return lookup(history.select(key), batch.select(key).distinct(), key, "left_semi").distinct()
+    return lookup(history.select(key), batch.select(key).distinct(), key, "left_semi")
 
 
 def _hide_partitioning(rows: DataFrame) -> DataFrame:

@@ -36,8 +36,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """Let every core share the work on a scan that has few splits. Large scans aren't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
-
-
-def row_count(rows: DataFrame) -> Column:
-    """The number of ``rows`` as a scalar subquery, usable in any other DataFrame."""
-    return rows.selectExpr("count(*)").scalar()

@@ -9,6 +9,7 @@ from ordermill.schemas import TABLES, casts
 
 # The numeric key by which each large table is cut into ranges for parallel reading.
 _SPLIT_KEYS = {"sales_order": "order_id", "order_line": "line_id", "email_log": "log_id"}
+_ROWS_PER_REQUEST = "10000"
 
 
 @dataclass(frozen=True)
@@ -27,23 +28,27 @@ class Database:
 
     def read(self, name: str) -> DataFrame:
         """A table with the library's column types. Filters and projections are pushed down."""
-        reader = self.spark.read.format("jdbc").options(fetchsize="10000", **self._options(name))
-        rows = reader.load()
+        properties = {"fetchsize": _ROWS_PER_REQUEST, **self.options}
+        rows = self.spark.read.jdbc(self.url, self._table(name), properties=properties)
         if key := _SPLIT_KEYS.get(name):
-            lowest, highest = rows.selectExpr(f"min({key})", f"max({key})").first()
-            if lowest is not None:
-                rows = reader.load(partitionColumn=key, lowerBound=lowest, upperBound=highest)
+            lowest, highest = rows.selectExpr(f"nvl(min({key}), 0)", f"nvl(max({key}), 0)").first()
+            rows = self.spark.read.jdbc(
+                self.url,
+                self._table(name),
+                column=key,
+                lowerBound=lowest,
+                upperBound=highest,
+                numPartitions=self.max_connections,
+                properties=properties,
+            )
         return rows.selectExpr(*casts(TABLES[name]))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert rows in batches, over at most ``max_connections`` connections."""
-        writer = rows.selectExpr(*casts(TABLES[name])).write.format("jdbc").mode("append")
-        writer.options(batchsize="10000", **self._options(name)).save()
-
-    def _options(self, name: str) -> dict[str, str]:
-        return {
-            "url": self.url,
-            "dbtable": self.table_names.get(name, name),
-            "numPartitions": str(self.max_connections),
-            **self.options,
-        }
+        limits = {"batchsize": _ROWS_PER_REQUEST, "numPartitions": str(self.max_connections)}
+        rows.selectExpr(*casts(TABLES[name])).write.jdbc(
+            self.url, self._table(name), mode="append", properties={**limits, **self.options}
+        )
+
+    def _table(self, name: str) -> str:
+        return self.table_names.get(name, name)

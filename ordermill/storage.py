@@ -74,6 +74,14 @@ class Location:
             stream.close()
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """``scan.inputFiles()`` as a table of URIs in ``value``, without copying them into Python."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder for intermediate results. Only a local session may leave it unset."""
     context = spark.sparkContext

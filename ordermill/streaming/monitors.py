@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.dates import utc_date
-from ordermill.functions.log import logged_flags, share_and_alert
+from ordermill.functions.log import share_and_alert
+from ordermill.quality.summaries import count_flags
 from ordermill.reports.revenue import dealer_regions, product_groups
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.streaming.merged_table import MergedTable
@@ -109,15 +110,10 @@ def track_daily_revenue(
 def track_flag_alerts(log: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
     """Keep each flag's share of each day's mails current from a stream of ``email_log`` rows.
 
-    The state is one count per day and flag, where the null flag counts all of the day's mails.
+    The state is one count per day and flag.
     """
-    counts = (
-        log.where("received_at IS NOT NULL")
-        .withColumns({"day": utc_date("received_at"), "flags": logged_flags()})
-        .selectExpr("day", "explode(array_append(flags, string(NULL))) AS flag")
-        .groupBy("day", "flag")
-        .agg(F.expr("count(*) AS flagged"))
-    )
+    dated = log.where("received_at IS NOT NULL").withColumn("day", utc_date("received_at"))
+    counts = count_flags(dated, "day")
 
     def publish(all_counts: DataFrame, _batch_id: int) -> None:
         alerts = (

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.names import is_clean_name
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import broadcast_if_few, lookup
 from ordermill.operators.rows import most_frequent
 from ordermill.schemas import ORDER_TOTALS, TABLES
-from ordermill.storage import pin
+from ordermill.storage import pin, pin_counted
 from ordermill.warehouse.additions import greatest_id, line_totals, new_email_logs
 from ordermill.warehouse.batch import LOG_BY_CONTENT, staged_log
 from ordermill.warehouse.changes import Change, ChangePlan
@@ -46,12 +46,16 @@ def drifted_order_totals(sales_order: DataFrame, order_line: DataFrame) -> DataF
 
 
 def recompute_order_totals(warehouse: Warehouse) -> DataFrame:
-    """Correct every header total that has drifted from its lines; return the corrections."""
+    """Correct every header total that has drifted from its lines; return the drifted orders.
+
+    A total too large for its column is reported like the others, but the stored one has to stay.
+    """
     change = Change.begin(warehouse)
     orders = warehouse.read("sales_order")
-    drifted = pin(drifted_order_totals(orders, warehouse.read("order_line")))
-    if not drifted.isEmpty():
-        fixes = drifted.selectExpr("order_id", *(f"{name} AS right_{name}" for name in ORDER_TOTALS))
+    drifted, count = pin_counted(drifted_order_totals(orders, warehouse.read("order_line")))
+    if count:
+        right = (f"try_cast({name} AS {kind}) AS right_{name}" for name, kind in ORDER_TOTALS.items())
+        fixes = broadcast_if_few(drifted.selectExpr("order_id", *right), count)
         totals = {name: F.expr(f"nvl(right_{name}, {name})") for name in ORDER_TOTALS}
         change.stage("sales_order", orders.join(fixes, "order_id", "left").withColumns(totals))
         change.commit(ChangePlan(replace=["sales_order"]))

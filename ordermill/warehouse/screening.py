@@ -30,12 +30,13 @@ def screen_orders(
     """
     stored = stored_keys(orders, sales_order, "so_number").selectExpr("*", "true AS is_stored")
     numbers = (
-        orders.groupBy("so_number")
+        orders.unionByName(stored, allowMissingColumns=True)
+        .groupBy("so_number")
         .agg(
-            F.expr("count(*) AS copies"),
+            F.expr("any(is_stored) AS is_stored"),
+            F.expr("count(order_key) AS copies"),
             F.expr("min(order_key) FILTER (WHERE tax_code IS NOT NULL AND fits) AS first_key"),
         )
-        .join(stored, "so_number", "left")
     )
     tests = {
         STORED: "is_stored",

@@ -65,7 +65,9 @@ class Warehouse:
         Returns the number of rows written.
         """
         written = Observation()
-        observed = _sized_for_writing(name, rows).observe(
+        # With a single month every task writes one file anyway, so nothing needs regrouping.
+        typed = _typed(name, rows) if len(months) == 1 else _sized_for_writing(name, rows)
+        observed = typed.observe(
             written,
             F.expr("count(*) AS rows"),
             *(F.expr(f"count_if(fiscal_year = {y:d} AND fiscal_month = {m:d})") for y, m in months),
@@ -152,7 +154,11 @@ class DatabaseWarehouse(Warehouse):
         return name not in BASE_TABLES
 
 
+def _typed(name: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*casts(TABLES[name]))
+
+
 def _sized_for_writing(name: str, rows: DataFrame) -> DataFrame:
-    """The table's declared columns. Monthly tables are regrouped into a few full files a month."""
-    typed = rows.selectExpr(*casts(TABLES[name]))
+    """Monthly tables are regrouped into full files, or every task would leave a scrap per month."""
+    typed = _typed(name, rows)
     return typed.hint("rebalance", *_MONTH) if name in _MONTHLY_TABLES else typed

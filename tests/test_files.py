@@ -34,7 +34,7 @@ AWKWARD_TEXTS = [
 def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     files = {
         "emails/a 1+%20é.v2.eml": b"12",
-        "emails/b.eml": b"1",
+        "emails/b.eml": b"",
         "emails/c.EML": b"1",
         "emails/year=2025/d.eml": b"1",
         "pdfs/a 1+%20é.v2.pdf": b"123",
@@ -43,7 +43,7 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     source = write_files(tmp_path / "Mails & files", files)
     assert rows_of(inventory(read_source_folder(spark, source))) == [
         ("emails/a 1+%20é.v2.eml", "MAIL", "a 1+%20é.v2", 2, True),
-        ("emails/b.eml", "MAIL", "b", 1, False),
+        ("emails/b.eml", "MAIL", "b", 0, False),
         ("emails/c.EML", "IGNORED", None, 1, None),
         ("emails/year=2025/d.eml", "IGNORED", None, 1, None),
         ("pdfs/a 1+%20é.v2.pdf", "SIDECAR", "a 1+%20é.v2", 3, True),

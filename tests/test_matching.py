@@ -10,8 +10,9 @@ from ordermill.matching import queries
 from ordermill.matching.dealers import dealer_identity_clusters, match_new_dealers
 from ordermill.matching.orders import double_booked_orders
 from ordermill.matching.products import nearest_product_codes, repair_garbled_product_names
+from ordermill.matching.registry import verify_tax_codes
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, frame, rows_of, table
 
 
 def fold(name: str | None) -> str:
@@ -92,3 +93,37 @@ def test_double_bookings_are_exactly_those_found_by_comparing_all_pairs(spark, a
     )
     assert {0.8, 1.0} <= {pair[-1] for pair in expected}
     assert_same_rows(found, expected)
+
+
+def test_very_long_orders_are_matched_too(spark):
+    spans = [range(1_200), range(960), range(959), range(5_000)]
+    lines = [(order_id, f"P{item}") for order_id, span in enumerate(spans, start=1) for item in span]
+    found = double_booked_orders(
+        table(spark, "sales_order", "customer_code", *[("A",)] * len(spans)),
+        table(spark, "order_line", "order_id product_code", *lines),
+    )
+    assert rows_of(found, "order_a order_b shared_items") == [(1, 2, 960), (2, 3, 959)]
+
+
+def test_new_tax_codes_are_judged_by_their_nearest_registry_entry(spark):
+    codes = [f"000000000{digit}" for digit in range(6)]
+    staged = [
+        *[(codes[0], "Cua hang Gio"), (f" {codes[0]}", "Cua hang Gio"), (codes[0], "A"), (codes[0], None)],
+        *[(codes[1], "Sao Mai"), (codes[2], "Sao Mai"), (codes[3], "Sao Mai"), (codes[4], None)],
+        *[(codes[5], "known already"), ("12345678", "Sao Mai")],
+    ]
+    entries = [(codes[0], "CỬA HÀNG GIÓ", True), (codes[0], "Tên cũ", False), (codes[1], "Sao Mai", False)]
+    entries += [(codes[2], "Sông Xanh", True), (codes[4], "Sao Mai", True)]
+    verdicts = verify_tax_codes(
+        table(spark, "stage_so", "customer_tax_code customer_name", *staged),
+        table(spark, "dealer", "tax_code", (codes[5],)),
+        frame(spark, "tax_code string, registered_name string, is_trading boolean", entries),
+    )
+    assert [verdict for _, verdict in rows_of(verdicts, "tax_code verdict")] == [
+        "CONFIRMED",
+        "CLOSED",
+        "NAME_DIFFERS",
+        "NOT_REGISTERED",
+        "NAME_DIFFERS",
+        "MALFORMED",
+    ]

@@ -11,7 +11,6 @@ from ordermill.rules import CLOSING_MONTH, RUN_AT, Month
 from ordermill.warehouse import maintenance
 from ordermill.warehouse.additions import assign_line_ids
 from ordermill.warehouse.batch import Batch, staged_lines
-from ordermill.warehouse.changes import Change
 from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months
 from ordermill.warehouse.loader import UnloadableBatchError, load_batch
 from ordermill.warehouse.status import control_totals
@@ -185,6 +184,13 @@ def test_drifted_totals_are_corrected_once(spark, warehouse):
     assert maintenance.recompute_order_totals(warehouse).isEmpty()
 
 
+def test_a_total_too_large_to_store_is_reported_and_does_not_stop_the_rest(spark, warehouse):
+    warehouse.append("order_line", table(spark, "order_line", "order_id line_total", *[(5, 9 * 10**12)] * 2))
+    drifted = maintenance.recompute_order_totals(warehouse)
+    assert rows_of(drifted, "total_amount") == [(100,), (18 * 10**12 + 100,)]
+    assert rows_of(warehouse.read("sales_order"), "total_amount line_count") == [(0, 3), (100, 1)]
+
+
 def test_a_copy_takes_renames_and_log_rows_once_and_leaves_its_base_alone(spark, warehouse, tmp_path):
     base_files = files_in(warehouse.root.path)
     copy = WarehouseCopy(spark, str(tmp_path / "copy"), warehouse.root.path)
