@@ -44,7 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--load needs --warehouse")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    needs_spark = args.run is not _list_queries
+    args.run((SparkSession.getActiveSession() or build_session()) if needs_spark else None, args)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -112,6 +113,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.write.mode("overwrite").parquet(f"{args.out}/{args.name}.parquet")
 
 
+def _list_queries(_spark: SparkSession | None, _args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name:30} {inspect.getdoc(query)}")
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.jdbc_url:
         return DatabaseWarehouse(Database(spark, args.jdbc_url), args.warehouse)
@@ -170,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     for user in (process, watch, staged, facts):
         user.add_argument("--jdbc-url", help="the database that holds the warehouse's base tables")
 
+    command("queries", _list_queries)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
     query.add_argument("data_dir")

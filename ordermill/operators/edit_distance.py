@@ -53,7 +53,7 @@ def _signatures(texts: DataFrame, text: str, growths: list[tuple[int, ...]]) ->
     return (
         # Few texts make much work here, which partitions sized by bytes would leave to few tasks.
         texts.toDF(text)
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, text)
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .selectExpr(text, f"length({text}) AS length", f"explode({_arrays(growths)}) AS growth")
         .selectExpr(
             "*",

@@ -95,5 +95,5 @@ def load_staged(
 
 def _current_masters(warehouse: Warehouse) -> Masters:
     """The master keys, once a load that was stopped part-way has been completed."""
-    Change.begin(warehouse)
+    Change.complete_latest(warehouse)
     return read_master_keys(warehouse.read)

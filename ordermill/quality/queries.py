@@ -16,6 +16,11 @@ def validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged order has lines, all of them sound and adding up to its total."""
+    return validation.order_validity(*read_tables(spark, data_dir, "stage_so", "stage_ol"))
+
+
+def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reason why a staged order is invalid, worded for the staff who correct the export."""
     return validation.validate_orders(*read_tables(spark, data_dir, "stage_so", "stage_ol"))
 
 

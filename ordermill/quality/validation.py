@@ -56,7 +56,7 @@ def validate_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def validate_orders(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def order_validity(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each header: whether it has lines, all of them are sound and they add up to its total."""
     issues = _flat_line_issues(rules)
     per_order = (
@@ -77,6 +77,19 @@ def validate_orders(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_
     )
 
 
+def validate_orders(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What is wrong with the invalid orders, in words: one row per ``issue`` of a header or line."""
+    mismatch = "format_string('Sum line_total (%s) ≠ total_amount header (%s)', line_sum, total_amount)"
+    of_headers = order_validity(orders, lines, rules).where("line_rows = 0 OR total_mismatch").selectExpr(
+        "so_number",
+        "if(total_mismatch, 'TOTAL', 'NO_LINES') AS issue",
+        f"if(total_mismatch, {mismatch}, 'Order has no lines') AS message",
+    )
+    numbers = orders.select("so_number").distinct()
+    of_lines = lookup(validate_lines(lines, rules), numbers, "so_number", "left_semi")
+    return of_headers.union(of_lines.select(*of_headers.columns))
+
+
 @cache
 def _flat_line_issues(rules: Rules) -> dict[str, Column]:
     """``<ISSUE>_message`` columns for a table with one line per row."""

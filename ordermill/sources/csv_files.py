@@ -6,7 +6,6 @@ on reading it may just as well be a single file.
 
 from collections.abc import Collection, Mapping
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,25 +25,15 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
-# For each export that can be loaded: its staging table and the fields that must not be empty.
-_STAGED_EXPORTS = {
-    "sales_order": (
-        "stage_so",
-        {"so_number", "order_date", "total_amount", "total_quantity", "line_count"},
-    ),
-    "order_line": ("stage_ol", {"so_number", "quantity", "unit_price", "line_total"}),
-    "email_log": ("stage_log", {"message_id", "processing_status"}),
+# The exports that can be loaded, each with the staging table that it is read as.
+STAGING_TABLES = {"sales_order": "stage_so", "order_line": "stage_ol", "email_log": "stage_log"}
+_REQUIRED_FIELDS = {
+    "sales_order": {"so_number", "order_date", "total_amount", "total_quantity", "line_count"},
+    "order_line": {"so_number", "quantity", "unit_price", "line_total"},
+    "email_log": {"message_id", "processing_status"},
 }
 
 
-class StagedTables(NamedTuple):
-    """One exported batch: order headers, order lines and the mail log."""
-
-    sales_order: DataFrame
-    order_line: DataFrame
-    email_log: DataFrame
-
-
 def write_csv(rows: DataFrame, out_dir: str, name: str) -> None:
     """Replace one export. Nulls and empty texts both become empty fields."""
     writer = rows.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n")
@@ -79,15 +68,14 @@ def read_csv(
     return records.selectExpr(*map(checked, schema))
 
 
-def read_staged_csv(spark: SparkSession, export_dir: str) -> StagedTables:
-    """Read and check a whole exported batch now, so that a bad record fails before any load.
+def read_staged_csv(spark: SparkSession, export_dir: str) -> list[DataFrame]:
+    """An export's headers, lines and log, read and checked now so that a bad record fails early.
 
     Reading lazily wouldn't do: Spark parses only the fields that a query asks for.
     """
 
-    def read_whole(export: str) -> DataFrame:
-        table, required = _STAGED_EXPORTS[export]
-        return pin(read_csv(spark, export_dir, export, TABLES[table], required))
+    def read_whole(name: str) -> DataFrame:
+        schema = TABLES[STAGING_TABLES[name]]
+        return pin(read_csv(spark, export_dir, name, schema, _REQUIRED_FIELDS[name]))
 
-    readers = (partial(read_whole, export) for export in StagedTables._fields)
-    return StagedTables(*concurrently(spark, *readers))
+    return concurrently(spark, *(partial(read_whole, name) for name in STAGING_TABLES))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
 from ordermill.rules import RUN_AT
+from ordermill.schemas import TABLES
 from ordermill.sources import folder, mail
-from ordermill.sources.csv_files import StagedTables, read_staged_csv, write_csv_outputs
-from ordermill.sources.tables import read_table, read_tables
+from ordermill.sources.csv_files import STAGING_TABLES, read_csv, write_csv_outputs
+from ordermill.sources.tables import read_table
 from ordermill.storage import scratch_folder
 
 
@@ -47,17 +48,19 @@ def extract_pdf_content(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged batch as CSV and read it back: each header with its line and log counts."""
     export_dir = scratch_folder(spark).path
-    staged = StagedTables(*read_tables(spark, data_dir, "stage_so", "stage_ol", "stage_log"))
-    write_csv_outputs(spark, staged._asdict(), export_dir)
-    orders, lines, log = read_staged_csv(spark, export_dir)
+    exports = {name: read_table(spark, data_dir, table) for name, table in STAGING_TABLES.items()}
+    write_csv_outputs(spark, exports, export_dir)
+    orders, lines, log = (
+        read_csv(spark, export_dir, name, TABLES[table]) for name, table in STAGING_TABLES.items()
+    )
     counts = (
-        lines.select("so_number", "line_total")
-        .unionByName(log.select("so_number", "message_id"), allowMissingColumns=True)
+        lines.selectExpr("so_number", "line_total", "true AS is_line")
+        .union(log.selectExpr("so_number", "NULL", "false"))
         .groupBy("so_number")
         .agg(
-            F.expr("count(line_total) AS line_rows"),
+            F.expr("count_if(is_line) AS line_rows"),
             F.expr("sum(line_total) AS line_sum"),
-            F.expr("count(message_id) AS log_rows"),
+            F.expr("count_if(NOT is_line) AS log_rows"),
         )
     )
     return lookup(orders, counts, "so_number").fillna(0, ["line_rows", "line_sum", "log_rows"])

@@ -58,8 +58,9 @@ class Batch:
     @classmethod
     def from_exports(cls, stage_so: DataFrame, stage_ol: DataFrame, stage_log: DataFrame) -> "Batch":
         """Exported, perhaps hand-edited rows. Empty text counts as null, as it does in CSV."""
-        tables = staged_orders(stage_so), staged_lines(stage_ol), staged_log(stage_log)
-        return cls(*tables, DEALER_BY_CONTENT, LOG_BY_CONTENT)
+        orders, log = staged_orders(stage_so), staged_log(stage_log)
+        lines = staged_lines(_without_empty_text(stage_ol, TABLES["stage_ol"]))
+        return cls(orders, lines, log, DEALER_BY_CONTENT, LOG_BY_CONTENT)
 
 
 def mailed_orders(checked: DataFrame) -> DataFrame:
@@ -106,8 +107,12 @@ def staged_orders(stage_so: DataFrame) -> DataFrame:
 
 
 def staged_lines(stage_ol: DataFrame) -> DataFrame:
-    return _without_empty_text(stage_ol, TABLES["stage_ol"]).selectExpr(
-        "so_number AS order_key", "line_no", "product_code", "product_name", *LINE_AMOUNTS
+    return stage_ol.selectExpr(
+        "so_number AS order_key",
+        "line_no",
+        "product_code",
+        "nullif(product_name, '') AS product_name",
+        *LINE_AMOUNTS,
     )
 
 

@@ -23,6 +23,8 @@ from ordermill.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FOLDER = "_changes"
+
 # What identifies a row when a stopped change is completed. Other tables compare whole rows.
 _ROW_KEYS = {
     "dealer": "customer_code",
@@ -50,19 +52,24 @@ class Change:
     def __init__(self, warehouse: Warehouse, number: int):
         self.warehouse = warehouse
         self.number = number
-        self._folder = warehouse.root / "_changes" / f"{number:08d}"
+        self._folder = warehouse.root / _FOLDER / f"{number:08d}"
         self._plan_file = self._folder / "plan.json"
         self._done_marker = self._folder / "done"
 
     @classmethod
     def begin(cls, warehouse: Warehouse) -> "Change":
-        """Complete the previous change if it was stopped, and start the next. Stages nothing."""
-        numbers = [int(name) for name in (warehouse.root / "_changes").names() if name.isdigit()]
-        previous = cls(warehouse, max(numbers, default=0))
-        if previous._plan_file.exists() and not previous._done_marker.exists():
-            log.warning("Completing change %d, which was stopped part-way", previous.number)
-            previous._apply(previous._read_plan(), resuming=True)
-        return cls(warehouse, previous.number + 1)
+        """Start the next change, once the previous one is complete."""
+        return cls(warehouse, cls.complete_latest(warehouse) + 1)
+
+    @classmethod
+    def complete_latest(cls, warehouse: Warehouse) -> int:
+        """Complete the latest change if it was stopped part-way; return its number, 0 if none."""
+        numbers = [int(name) for name in (warehouse.root / _FOLDER).names() if name.isdigit()]
+        latest = cls(warehouse, max(numbers, default=0))
+        if latest._plan_file.exists() and not latest._done_marker.exists():
+            log.warning("Completing change %d, which was stopped part-way", latest.number)
+            latest._apply(latest._read_plan(), resuming=True)
+        return latest.number
 
     def last_ids(self) -> dict[str, int]:
         """The greatest id in each numbered table before this change, 0 for an empty one.

@@ -1,6 +1,7 @@
 """Ready-made warehouse queries on a data folder. Those that write do so in a private copy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators.joins import mark_known
 from ordermill.operators.rows import spread
@@ -22,9 +23,9 @@ def screen_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dealers that loading the decoded mails would create, named by their first order."""
+    """The dealers that the decoded mails' new orders need, each named by its first order."""
     docs = spread(read_table(spark, data_dir, "order_docs"))
-    orders = pin(batch.mailed_orders(check_orders(docs)))
+    orders = pin(batch.mailed_orders(check_orders(docs)).withColumn("fits", F.lit(True)))
     new_orders = loadable(screen_orders(orders, read_table(spark, data_dir, "sales_order")))
     dealer = read_table(spark, data_dir, "dealer")
     return additions.new_customers(new_orders, dealer, batch.DEALER_BY_ARRIVAL).select(*_NEW_DEALER)

@@ -37,5 +37,7 @@ def test_loading_without_a_warehouse_is_refused():
         run("process", "in", "out", "--load")
 
 
-def test_every_ready_made_query_says_what_it_does():
-    assert all(query.__doc__ for query in ready_made_queries().values())
+def test_every_ready_made_query_is_listed_with_what_it_does(capsys):
+    run("queries")
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed == {name: query.__doc__ for name, query in ready_made_queries().items()}

@@ -5,7 +5,7 @@ import pytest
 from ordermill.quality import outputs
 from ordermill.quality.outcomes import check_orders, classify_status
 from ordermill.quality.summaries import flag_summary, status_summary
-from ordermill.quality.validation import validate_lines, validate_orders
+from ordermill.quality.validation import order_validity, validate_lines, validate_orders
 from ordermill.sources.masters import NO_MASTERS, Masters, read_master_keys
 from ordermill.sources.tables import read_table
 from ordermill.storage import pin
@@ -103,12 +103,18 @@ def test_line_arithmetic_at_the_edges_of_the_tolerance(spark):
 def test_whole_orders(spark):
     orders = table(spark, "stage_so", "so_number total_amount", ("A", 210), ("A", 211), ("B", 50), ("C", 100))
     lines = table(spark, "stage_ol", "so_number quantity", ("A", 1), ("A", 1), ("C", 0), ("D", 1))
-    assert rows_of(validate_orders(orders, lines)) == [
+    assert rows_of(order_validity(orders, lines)) == [
         ("A", 210, 2, 200, 0, False, True),
         ("A", 211, 2, 200, 0, True, False),
         ("B", 50, 0, 0, 0, False, False),
         ("C", 100, 1, 100, 2, False, False),
     ]
+    assert rows_of(validate_orders(orders, lines)) == [
+        ("A", "TOTAL", "Sum line_total (200.00) ≠ total_amount header (211.00)"),
+        ("B", "NO_LINES", "Order has no lines"),
+        ("C", "MISMATCH", "Line 1 (): qty × price = 0 ≠ line_total 100"),
+        ("C", "QUANTITY", "Line 1: quantity ≤ 0"),
+    ]
 
 
 def test_an_alert_needs_strictly_more_than_a_tenth_of_all_mails(spark):
