@@ -9,7 +9,7 @@ from ordermill.operators.joins import lookup
 
 _WELL_FORMED_NUMBER = r"\ABH[0-9]{2}\.[0-9]{4,15}\z"
 _SERIALS_PER_BLOCK = 1 << 16
-_MICROSECONDS_PER_HOUR = 3_600_000_000
+_MICROSECONDS_PER_BLOCK = 60_000_000
 
 
 def reconcile_log_and_orders(email_log: DataFrame, sales_order: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def rejection_recovery(email_log: DataFrame) -> DataFrame:
         .agg(F.expr("min(log_id) FILTER (WHERE accepted) AS accepted_id"))
     )
     resends = with_following(
-        instants, "so_number", "instant", "accepted_id", block_size=_MICROSECONDS_PER_HOUR
+        instants, "so_number", "instant", "accepted_id", block_size=_MICROSECONDS_PER_BLOCK
     )
     return lookup(refusals, resends, ["so_number", "instant"]).selectExpr(
         "log_id",

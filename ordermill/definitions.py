@@ -7,10 +7,17 @@ give the tests a second, independent way to compute them.
 import re
 from pathlib import Path
 
-from ordermill.functions.text import WHITE_SPACE
-
 _PACKAGE = Path(__file__).parent
 
+# The characters with Unicode's White_Space property. DuckDB's own patterns know only ASCII's.
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+)
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+
 
 def sql_definition(name: str, *more_folders: Path) -> str:
     """The statement in ``<name>.sql``, ready to run.

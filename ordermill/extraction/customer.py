@@ -10,6 +10,7 @@ from ordermill.functions.text import (
     WORD_CHARACTER,
     capture,
     clean_text,
+    empty_to_null,
     literal_pattern,
     trim,
 )
@@ -78,15 +79,22 @@ def override_customer(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
     Field by field the body wins over the document, whose text is often font-damaged.
     """
-    settled = []
-    for field, source in _SETTLED_FIELDS.items():
-        body, document = f"body_{field}", f"document_{field}"
-        settled += [
-            f"if({body} <> '', {body}, {document}) AS customer_{field}",
-            f"CASE WHEN {body} <> '' THEN 'BODY' WHEN {document} IS NOT NULL THEN 'DOCUMENT' END"
-            f" AS {source}",
-        ]
-    return docs.withColumns(body_columns() | document_columns(rules)).selectExpr("*", *settled)
+    sources = (
+        f"CASE WHEN body_{field} <> '' THEN 'BODY' WHEN customer_{field} IS NOT NULL THEN 'DOCUMENT'"
+        f" END AS {source}"
+        for field, source in _SETTLED_FIELDS.items()
+    )
+    return docs.withColumns(body_columns()).withColumns(_settled_columns(rules)).selectExpr("*", *sources)
+
+
+@cache
+def _settled_columns(rules: Rules) -> dict[str, Column]:
+    """The document is searched only for the fields that the body lacks."""
+    printed = document_columns(rules)
+    return {
+        f"customer_{field}": F.coalesce(empty_to_null(f"body_{field}"), printed[f"document_{field}"])
+        for field in _SETTLED_FIELDS
+    }
 
 
 def _labelled_value(label: str, value: str = r"[^\n]+") -> Column:

@@ -5,15 +5,6 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import ColumnOrName
 
-# The characters with Unicode's White_Space property, which is what ``(?U)\s`` matches.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E),
-    *(0x20, 0x85, 0xA0, 0x1680),
-    *range(0x2000, 0x200B),
-    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
-)
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
-
 # Pieces of Java patterns. INDENT stays on its line, so runs of blank lines cost linear time.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 INDENT = r"^[^\S\n]*+"
@@ -21,7 +12,7 @@ INDENT = r"^[^\S\n]*+"
 
 def trim(text: ColumnOrName) -> Column:
     """The text without outer white space. Spark's own ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, r"(?sU)\S(?:.*\S)?", 0)
 
 
 def clean_text(text: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from ordermill.plans.process import judge_mails, process_orders
+from ordermill.plans.process import assess_mails, process_orders
 from ordermill.rules import DEFAULT_RULES, Month, Rules
 from ordermill.sources.csv_files import read_staged_csv
 from ordermill.sources.documents import DocumentReader, json_reader
@@ -62,9 +62,9 @@ def load_warehouse(
     run_at: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> LoadStats:
-    """Judge decoded mails (``order_docs`` rows) and load the accepted orders and the whole log."""
+    """Check decoded mails (``order_docs`` rows) and load the accepted orders and the whole log."""
     with short_lived_folder(warehouse.spark) as work:
-        processed = judge_mails(docs, _current_masters(warehouse), work, rules)
+        processed = assess_mails(docs, _current_masters(warehouse), work, rules)
         return load_batch(
             warehouse,
             Batch.from_mails(processed.checked, processed.email_log),

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ProcessedMails:
-    """A batch of judged mails. Both tables are stored, so reading them parses nothing again."""
+    """A batch of assessed mails. Both tables are stored, so reading them parses nothing again."""
 
     checked: DataFrame
     outcomes: DataFrame
@@ -70,7 +70,7 @@ def process_orders(
         mails = folder.first_n_files(mails, limit)
     work = scratch_folder(spark)
     docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), work, reader)
-    processed = judge_mails(docs, masters, work, rules)
+    processed = assess_mails(docs, masters, work, rules)
     exports = {name: rows.drop("path") for name, rows in processed.tables().items()}
     concurrently(
         spark,
@@ -80,7 +80,7 @@ def process_orders(
     return processed
 
 
-def judge_mails(
+def assess_mails(
     docs: DataFrame, masters: Masters, work: Location, rules: Rules = DEFAULT_RULES
 ) -> ProcessedMails:
     """Parse, validate and flag decoded mails, storing the results under ``work``.

@@ -1 +1 @@
-"""Judging orders: arithmetic checks, review flags, one status per mail, and run summaries."""
+"""Checking orders: arithmetic checks, review flags, one status per mail, and run summaries."""

@@ -1,4 +1,4 @@
-"""Ready-made queries that judge the orders in a data folder."""
+"""Ready-made queries that check the orders in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream checkpoints intermediate results in every batch; let Spark clear the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load generates more classes than the default cache holds, and a stream repeats the load.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,7 +4,6 @@ None of them uses a watermark: a row counts for its own order or day however lat
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.dates import utc_date

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.operators.rows import spread
 from ordermill.plans.load import load_warehouse
-from ordermill.plans.process import judge_mails
+from ordermill.plans.process import assess_mails
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.session import concurrently
 from ordermill.sources.documents import DocumentReader, json_reader
@@ -44,7 +44,7 @@ def process_order_stream(
         sidecars = scan_sidecar_pdfs(read_sidecars(), rules)
         with short_lived_folder(mails.sparkSession) as work:
             docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), work, reader)
-            tables = judge_mails(docs, read_masters(), work, rules).tables()
+            tables = assess_mails(docs, read_masters(), work, rules).tables()
             concurrently(mails.sparkSession, *(partial(write, *table) for table in tables.items()))
 
     writer = scan_emails(files, rules).writeStream.foreachBatch(process)

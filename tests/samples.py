@@ -58,11 +58,12 @@ def base_tables(spark: SparkSession) -> dict[str, DataFrame]:
     """A tiny warehouse: one product, a repeated tax code, and an order in each of two months."""
     dealers = [("KH-00001", "10000001"), ("KH-00002", "10000001"), ("KH-NEW-99999", "7")]
     orders = [(5, "BH26.9001", date(2026, 2, 1), "KH-00001"), (7, "BH26.9002", date(2026, 3, 1), "?")]
+    lines = [(10, 5, "P1"), (20, 7, "P1")]
     return {name: table(spark, name) for name in BASE_TABLES} | {
         "dealer": table(spark, "dealer", "customer_code tax_code", *dealers),
         "product": table(spark, "product", "product_code is_active", ("P1", True)),
         "sales_order": table(spark, "sales_order", "order_id so_number order_date customer_code", *orders),
-        "order_line": table(spark, "order_line", "line_id order_id product_code", (10, 5, "P1"), (20, 7, "P1")),
+        "order_line": table(spark, "order_line", "line_id order_id product_code", *lines),
         "email_log": table(spark, "email_log", "log_id message_id processing_status", (3, "old", "OK")),
     }
 

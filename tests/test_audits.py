@@ -24,7 +24,8 @@ def test_a_continuation_table_without_heading_is_noticed(spark):
 
 def test_a_refusal_is_answered_by_the_next_strictly_later_acceptance(spark):
     start, year = datetime(2026, 3, 1, tzinfo=UTC), 365 * 86_400
-    mails = [(0, "VALIDATION_ERROR"), (0, "OK"), (5.9, "OK"), (5.9, "OK"), (6, "X"), (6 + year, "OK"), (7 + year, "X")]
+    mails = [(0, "VALIDATION_ERROR"), (0, "OK"), (5.9, "OK"), (5.9, "OK")]
+    mails += [(6, "OTHER"), (6 + year, "OK"), (7 + year, "OTHER")]
     rows = [("A", start + timedelta(seconds=offset), status) for offset, status in mails]
     log = table(spark, "email_log", "so_number received_at processing_status", *rows, ("A", None, "X"))
     recovered = rows_of(mail_log.rejection_recovery(log), "log_id resend_log_id wait_seconds")
@@ -32,10 +33,12 @@ def test_a_refusal_is_answered_by_the_next_strictly_later_acceptance(spark):
 
 
 def test_gaps_are_ranges_however_long_they_are(spark):
-    stored = ["BH26.0001", "BH26.00002", "BH26.0002", "BH26.0005", "BH26.999999999999999", "BH25.0003", "BH26.0003\n"]
+    stored = ["BH26.0001", "BH26.00002", "BH26.0002", "BH26.0005", "BH26.999999999999999"]
+    stored += ["BH25.0003", "BH26.0003\n"]
     logged = ["BH26.0003", "BH26.00003", "BH26.0005", "BH26.0000", "BH26.7000000", "BH25.0004", "x", None]
     gaps = mail_log.order_number_gaps(
-        table(spark, "sales_order", "so_number", *zip(stored)), table(spark, "email_log", "so_number", *zip(logged))
+        table(spark, "sales_order", "so_number", *zip(stored)),
+        table(spark, "email_log", "so_number", *zip(logged)),
     )
     assert rows_of(gaps) == [("BH26", 3, 4, 2, 1), ("BH26", 6, 10**15 - 2, 10**15 - 7, 1)]
 
@@ -73,8 +76,11 @@ def test_onboarding_counts_a_repeated_order_once(spark):
         ("2", "D", None, 12, first),
         ("3", "E", "known", 99, first),
     ]
+    columns = "customer_tax_code so_number customer_name total_amount order_date"
     worklist = worklists.dealer_onboarding_worklist(
-        table(spark, "stage_so", "customer_tax_code so_number customer_name total_amount order_date", *orders),
-        table(spark, "dealer", "tax_code", ("3",)),
+        table(spark, "stage_so", columns, *orders), table(spark, "dealer", "tax_code", ("3",))
     )
-    assert rows_of(worklist) == [("1", "b", 2, 3, 12, first, second, 1), ("2", None, 0, 1, 12, first, first, 2)]
+    assert rows_of(worklist) == [
+        ("1", "b", 2, 3, 12, first, second, 1),
+        ("2", None, 0, 1, 12, first, first, 2),
+    ]

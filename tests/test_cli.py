@@ -20,13 +20,16 @@ def test_export_offline_then_load_and_report(spark, tiny_warehouse_dir, tmp_path
     run("load-staged", out, "--warehouse", warehouse)
     run("refresh-facts", "--warehouse", warehouse, "--month", "2026-02")
     run("query", "monthly_revenue", warehouse, "--out", out)
-    assert sorted(month["revenue"] for month in csv_records(out / "monthly_revenue.csv")) == ["100.00", "3100.00"]
+    months = csv_records(out / "monthly_revenue.csv")
+    assert sorted(month["revenue"] for month in months) == ["100.00", "3100.00"]
     assert spark.read.parquet(f"{warehouse}/fact_sales.parquet").count() == 3
 
 
 def test_watching_a_folder_picks_up_only_new_mails(spark, tmp_path):
     source, out = tmp_path / "in", tmp_path / "out"
-    for files in ({"emails/a 1.eml": order_mail()}, {"emails/b.eml": mail_bytes(), "pdfs/b.pdf": document_bytes()}):
+    first = {"emails/a 1.eml": order_mail()}
+    second = {"emails/b.eml": mail_bytes(), "pdfs/b.pdf": document_bytes()}
+    for files in (first, second):
         run("watch", write_files(source, files), out, "--documents", "json", "--once")
     log = rows_of(read_stream_output(spark, str(out), "email_log"), "path processing_status batch")
     assert log == [("emails/a 1.eml", "OK", 0), ("emails/b.eml", "OK", 1)]

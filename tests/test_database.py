@@ -38,8 +38,8 @@ def database(spark) -> Database:
 
 def test_large_tables_are_read_in_ranges_of_their_key(database, requests):
     assert database.read("order_line").count() == 2
-    split = {key: requests[-1][key] for key in ("table", "column", "lowerBound", "upperBound", "numPartitions")}
-    assert list(split.values()) == ["sales.order_line", "line_id", 10, 20, 3]
+    split = [requests[-1][key] for key in ("table", "column", "lowerBound", "upperBound", "numPartitions")]
+    assert split == ["sales.order_line", "line_id", 10, 20, 3]
     assert requests[-1]["properties"]["password"] == "made-up"
     assert "made-up" not in repr(database)
 

@@ -90,14 +90,20 @@ def write_exports(folder, order_line: str, line_end: str = "\n") -> str:
 
 
 def test_single_files_saved_by_a_spreadsheet_can_be_read(spark, tmp_path):
-    staged = read_staged_csv(spark, write_exports(tmp_path, "A,1,P1,Xe,Bo,1.0050,1.5,1.5", "\r\n"))
-    assert str(staged.order_line.first().quantity) == "1.01"
-    assert rows_of(staged.email_log, "received_at error_message") == [(datetime(2026, 3, 1, tzinfo=UTC), None)]
+    _, lines, log = read_staged_csv(spark, write_exports(tmp_path, "A,1,P1,Xe,Bo,1.0050,1.5,1.5", "\r\n"))
+    assert str(lines.first().quantity) == "1.01"
+    assert rows_of(log, "received_at error_message") == [(datetime(2026, 3, 1, tzinfo=UTC), None)]
 
 
 @pytest.mark.parametrize(
     "record",
-    ["A,1,P1,Xe,Bo,two,1,1", "A,1,P1,Xe,Bo,1,1", "A,1,P1,Xe,Bo,1,1,1,1", ",1,P1,Xe,Bo,1,1,1", 'A,1,P1,Xe,Bo,"1,5",1,1'],
+    [
+        "A,1,P1,Xe,Bo,two,1,1",
+        'A,1,P1,Xe,Bo,"1,5",1,1',
+        "A,1,P1,Xe,Bo,1,1",
+        "A,1,P1,Xe,Bo,1,1,1,1",
+        ",1,P1,Xe,Bo,1,1,1",
+    ],
 )
 def test_a_malformed_record_is_an_error(spark, tmp_path, record):
     with pytest.raises(Exception, match="order_line.csv"):

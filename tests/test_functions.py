@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ordermill.definitions import WHITE_SPACE
 from ordermill.extraction.header import order_number_hint
 from ordermill.functions import amounts, dates, log, names, text
 from ordermill.quality.outputs import suggested_action
@@ -43,10 +44,10 @@ def test_locale_decimal_is_null_for_anything_else(spark):
     check(spark, amounts.locale_decimal, dict.fromkeys(malformed))
 
 
-def test_white_space_is_exactly_what_patterns_take_it_to_be(spark):
+def test_spark_and_the_sql_definitions_agree_on_what_white_space_is(spark):
     characters = "".join(chr(code) for code in range(sys.maxunicode) if chr(code).isspace())
     matched = spark.range(1).select(F.regexp_replace(F.lit(characters), r"(?U)\S", "")).first()[0]
-    assert matched == text.WHITE_SPACE
+    assert matched == WHITE_SPACE
 
 
 def test_text_cleaning(spark):

@@ -21,7 +21,8 @@ def fold(name: str | None) -> str:
 
 
 def test_sample_dealers_are_matched_as_by_comparing_all_names(spark, data_dir, duck):
-    known = [(fold(name), code) for name, code in duck.sql("SELECT customer_name, customer_code FROM dealer").fetchall()]
+    dealers = duck.sql("SELECT customer_name, customer_code FROM dealer").fetchall()
+    known = [(fold(name), code) for name, code in dealers]
     staged = duck.sql(f"SELECT tax_code, customer_name FROM ({sql_definition('unknown_dealer_orders')})")
     expected = []
     for tax_code, name in {(tax, fold(name)) for tax, name in staged.fetchall() if fold(name)}:
@@ -34,7 +35,8 @@ def test_sample_dealers_are_matched_as_by_comparing_all_names(spark, data_dir, d
 
 
 def test_the_nearest_dealers_are_counted_and_the_least_code_wins(spark):
-    dealers = [("K3", "Đức Hòa", "1"), ("K2", "DUC  HOA", "2"), ("K4", "duc hoe", None), ("K1", "duc h", ""), ("K0", " ", "")]
+    dealers = [("K3", "Đức Hòa", "1"), ("K2", "DUC  HOA", "2"), ("K4", "duc hoe", None)]
+    dealers += [("K1", "duc h", ""), ("K0", " ", "")]
     staged = [(" 9 ", "Duc Hoi"), ("9", "ĐỨC HỘI"), ("8", "x"), ("7", None), ("1", "known"), ("", "none")]
     matched = match_new_dealers(
         table(spark, "stage_so", "customer_tax_code customer_name", *staged),
@@ -44,7 +46,8 @@ def test_the_nearest_dealers_are_counted_and_the_least_code_wins(spark):
 
 
 def test_clusters_follow_chains_but_not_blank_values(spark):
-    dealers = [("D", "1", "x"), ("B", " 1", "Xã  AN"), ("C", "2", "xã an "), ("A", "2", None), ("E", "", " "), ("F", "x", "")]
+    dealers = [("D", "1", "x"), ("B", " 1", "Xã  AN"), ("C", "2", "xã an "), ("A", "2", None)]
+    dealers += [("E", "", " "), ("F", "x", "")]
     clusters = dealer_identity_clusters(table(spark, "dealer", "customer_code tax_code address", *dealers))
     assert rows_of(clusters) == [*((code, "A", 4, 2) for code in "ABCD"), ("E", "E", 1, 0), ("F", "F", 1, 1)]
 
@@ -68,7 +71,11 @@ def test_damaged_words_become_the_commonest_word_with_their_mask(spark):
         table(spark, "stage_ol", "product_name", *zip(names)),
         table(spark, "product", "product_name is_active", *products),
     )
-    assert rows_of(repaired) == [(" ", "", 0, 0), (names[0], "Xe đạp đạp Lnp", 2, 1), ("Xe đẹp", "Xe đẹp", 0, 0)]
+    assert rows_of(repaired) == [
+        (" ", "", 0, 0),
+        (names[0], "Xe đạp đạp Lnp", 2, 1),
+        ("Xe đẹp", "Xe đẹp", 0, 0),
+    ]
 
 
 def test_double_bookings_are_exactly_those_found_by_comparing_all_pairs(spark, as_on_a_cluster):
@@ -77,7 +84,8 @@ def test_double_bookings_are_exactly_those_found_by_comparing_all_pairs(spark, a
     usual = [rng.sample(stock, size) for size in (2, 3, 5, 9, 14)]
     orders = {}
     for order_id in range(1, 301):
-        items = [item for item in rng.choice(usual) if rng.random() < 0.93] + rng.sample(stock, rng.randrange(2))
+        items = [item for item in rng.choice(usual) if rng.random() < 0.93]
+        items += rng.sample(stock, rng.randrange(2))
         day = date(2026, 3, 1) + timedelta(rng.randrange(12))
         orders[order_id] = (rng.choice(["hot", "hot", "other", None]), day, items)
 

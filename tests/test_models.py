@@ -29,7 +29,10 @@ def test_product_lines_of_held_out_codes(spark, large_data_dir, duck):
     assert len(known) >= 1_000
     assert (known.known_line_id == known.predicted_line_id).mean() >= 0.85
     assert predicted.predicted_line_id.notna().all() and predicted.confidence.between(0, 1).all()
-    named = "SELECT DISTINCT product_code, product_name FROM stage_ol WHERE product_code || product_name NOTNULL"
+    named = """
+        SELECT DISTINCT product_code, product_name FROM stage_ol
+        WHERE product_code IS NOT NULL AND product_name IS NOT NULL
+    """
     assert_same_rows(zip(predicted.product_code, predicted.product_name), duck.sql(named).fetchall())
 
 
@@ -60,8 +63,9 @@ def test_body_names_in_odd_bodies(spark):
     # The mails are made up for the test.
     name = "CÔNG TY TNHH GIÓ NAM"
     decomposed = unicodedata.normalize("NFD", name)
-    labelled = {f"t{i}": f"Xin chào,\nTên: {name} {letter}\nMST: 1234567{i}" for i, letter in enumerate("ABCDEFGH")}
-    odd = {"a": f"<p>Bên mua: {name} <br>MST: 1</p>", "b": "Xin chào,", "c": "<br>", "d": " \n", "e": None, "f": decomposed}
+    labelled = {letter: f"Xin chào,\nTên: {name} {letter}\nMST: 12345678" for letter in "ABCDEFGH"}
+    odd = {"a": f"<p>Bên mua: {name} <br>MST: 1</p>", "b": "Xin chào,", "c": "<br>"}
+    odd |= {"d": " \n", "e": None, "f": decomposed}
     docs = table(spark, "order_docs", "path body_text", *labelled.items(), *odd.items())
     found = rows_of(learn_body_name(docs), "path predicted_name")
     assert found == [("a", name), ("b", None), ("c", None), ("f", decomposed)]
@@ -87,7 +91,9 @@ def test_the_forecast_holds_its_own_against_the_baseline(spark, request, folder)
     """
     assert_matches_sql(forecast.drop("forecast"), connect(data), expected)
     error_ratio, lowest, missing = forecast.selectExpr(
-        "sum(abs(forecast - actual)) / sum(abs(baseline - actual))", "min(forecast)", "count_if(forecast IS NULL)"
+        "sum(abs(forecast - actual)) / sum(abs(baseline - actual))",
+        "min(forecast)",
+        "count_if(forecast IS NULL)",
     ).first()
     assert error_ratio <= 1.1 and lowest >= 0 and missing == 0
 
@@ -96,11 +102,15 @@ def test_later_orders_affect_neither_forecast_nor_risk(spark, data_dir):
     lines, orders, product = read_tables(spark, data_dir, "order_line", "sales_order", "product")
     day = date(2025, 12, 1)
     earlier = orders.where(f"order_date < DATE '{day}'")
-    assert_same_rows(
-        *(rows_of(forecast_line_demand(lines, o, product, day), "line_id_fk forecast") for o in (orders, earlier))
-    )
-    with_later, without = (rows_of(predict_dealer_lapse(o, day), "customer_code risk") for o in (orders, earlier))
-    assert dict(with_later) == pytest.approx(dict(without))
+
+    def forecasts(history):
+        return rows_of(forecast_line_demand(lines, history, product, day), "line_id_fk forecast")
+
+    def risks(history):
+        return dict(rows_of(predict_dealer_lapse(history, day), "customer_code risk"))
+
+    assert_same_rows(forecasts(orders), forecasts(earlier))
+    assert risks(orders) == pytest.approx(risks(earlier))
 
 
 def test_lapsed_dealers_were_given_higher_risks(spark, large_data_dir, duck):
@@ -135,7 +145,8 @@ def test_segments_explain_most_of_the_variation(spark, large_data_dir, duck):
 
 
 def test_a_single_dealer_is_its_own_segment(spark, data_dir):
-    lines, orders, *masters = read_tables(spark, data_dir, "order_line", "sales_order", "product", "product_line")
+    lines, orders = read_tables(spark, data_dir, "order_line", "sales_order")
+    masters = read_tables(spark, data_dir, "product", "product_line")
     one = segment_dealers(lines, orders.where("customer_code = 'KH-00001'"), *masters)
     assert rows_of(one, "segment distance") == [(1, 0.0)]
     assert segment_dealers(lines, orders.limit(0), *masters).isEmpty()
@@ -155,7 +166,8 @@ def test_recommendations_beat_the_best_sellers(spark, large_data_dir, duck):
             ANTI JOIN earlier USING (customer_code, product_code)
             QUALIFY row_number() OVER (PARTITION BY customer_code ORDER BY buyers DESC, product_code) <= 10
         ), lists AS (
-            SELECT list(position ORDER BY score DESC, position) AS positions, count(DISTINCT product_code) AS n
+            SELECT list(position ORDER BY score DESC, position) AS positions,
+                count(DISTINCT product_code) AS n
             FROM dealers FULL JOIN recommended USING (customer_code) GROUP BY customer_code
         )
         SELECT (SELECT count(*) FROM recommended JOIN later USING (customer_code, product_code)),

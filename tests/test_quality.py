@@ -118,7 +118,8 @@ def test_whole_orders(spark):
 
 
 def test_an_alert_needs_strictly_more_than_a_tenth_of_all_mails(spark):
-    rows = [("OK", None)] * 7 + [("PARSE_ERROR", "B"), ("REVIEW_REQUIRED", "A; B(2)"), ("REVIEW_REQUIRED", "A;A")]
+    rows = [("OK", None)] * 7 + [("PARSE_ERROR", "B")]
+    rows += [("REVIEW_REQUIRED", "A; B(2)"), ("REVIEW_REQUIRED", "A;A")]
     log = table(spark, "stage_log", "processing_status error_message", *rows)
     assert rows_of(flag_summary(log)) == [("A", 2, 0.2, True, 1), ("B", 1, 0.1, False, 2)]
 

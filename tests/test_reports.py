@@ -64,7 +64,11 @@ def test_a_month_is_compared_with_calendar_months_not_with_the_previous_row(spar
 
 
 def test_weeks_without_sales_are_filled_at_both_ends_and_between(spark):
-    orders = [("A", date(2025, 12, 28), "Q", 1), ("A", date(2026, 1, 1), "P", 2), ("A", date(2026, 1, 19), "Q", 4)]
+    orders = [
+        ("A", date(2025, 12, 28), "Q", 1),
+        ("A", date(2026, 1, 1), "P", 2),
+        ("A", date(2026, 1, 19), "Q", 4),
+    ]
     product_line = table(spark, "product_line", "line_id group_code", (1, "G"))
     weeks = revenue.weekly_group_sales(*sales(spark, *orders), product_line)
     series = rows_of(weeks, "group_code iso_year week_of_year revenue revenue_4_weeks")
@@ -75,7 +79,8 @@ def test_weeks_without_sales_are_filled_at_both_ends_and_between(spark):
 
 def test_value_classes_change_exactly_at_their_limits(spark, as_on_a_cluster):
     amounts = {"A": 80, "B": 15, "D": 2.5, "C": 2.5, "refunded": -1, None: 500}
-    ranking = dealer_value_ranking(*sales(spark, *((k, date(2026, 1, 1), "P", v) for k, v in amounts.items())))
+    orders = [(dealer, date(2026, 1, 1), "P", amount) for dealer, amount in amounts.items()]
+    ranking = dealer_value_ranking(*sales(spark, *orders))
     assert rows_of(ranking, "position customer_code cumulative_share value_class") == [
         (1, "A", 0.8, "A"),
         (2, "B", 0.95, "B"),

@@ -101,7 +101,8 @@ def test_a_late_log_row_is_counted_but_does_not_replace_a_newer_outcome(spark, d
     def job(stream):
         return monitors.track_order_status(stream, out)
 
-    deliver(job, log((1, "BH26.0001", hours(2), None), (2, "BH25.0001", None, "x"), (3, "BH24.0001", None, "x")))
+    undated = [(2, "BH25.0001", None, "x"), (3, "BH24.0001", None, "x")]
+    deliver(job, log((1, "BH26.0001", hours(2), None), *undated))
     deliver(job, log((4, None, hours(9), "no order")))
     deliver(job, log((5, "BH26.0001", hours(1), "old"), (6, "BH25.0001", None, None)), crash_in=out)
     assert rows_of(monitors.ORDER_STATUS.read(spark, out)) == [
@@ -143,16 +144,15 @@ def test_revenue_is_added_once_to_the_day_of_its_order(spark, deliver, out, ware
 
 
 def test_a_waiting_file_survives_a_restart(spark, deliver, out):
-    def files(**landed):
-        paths = {name: f"emails/{name[0]}.eml" if "mail" in name else f"pdfs/{name[0]}.pdf" for name in landed}
-        rows = [(paths[name], hours(offset), b"123") for name, offset in landed.items()]
+    def files(landed: dict[str, float]):
+        rows = [(path, hours(offset), b"123") for path, offset in landed.items()]
         return table(spark, "source_files", "path modified_at content", *rows)
 
     def job(stream):
         return match_sidecars(stream, out)
 
-    deliver(job, files(a_mail=0, b_pdf=0, c_mail=0))
-    deliver(job, files(a_pdf=24, b_mail=1.0001, c_pdf=24.001))
+    deliver(job, files({"emails/a.eml": 0, "pdfs/b.pdf": 0, "emails/c.eml": 0}))
+    deliver(job, files({"pdfs/a.pdf": 24, "emails/b.eml": 1.0001, "pdfs/c.pdf": 24.001}))
     assert rows_of(read_sidecar_pairs(spark, out), "stem lag_seconds sidecar_bytes") == [
         ("a", 86_400, 3),
         ("b", -3_600, 3),

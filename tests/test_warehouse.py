@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.plans.load import load_warehouse
 from ordermill.rules import CLOSING_MONTH, RUN_AT, Month
@@ -52,8 +53,9 @@ def exports(spark) -> Batch:
     ]
     early, late = (datetime(2026, 3, day, tzinfo=UTC) for day in (1, 2))
     log = [("old", "", early, "PARSE_ERROR"), ("new", "a", late, "OK"), ("new", "", early, "PARSE_ERROR")]
+    header = "so_number customer_tax_code customer_name order_date total_amount"
     return Batch.from_exports(
-        table(spark, "stage_so", "so_number customer_tax_code customer_name order_date total_amount", *orders),
+        table(spark, "stage_so", header, *orders),
         table(spark, "stage_ol", "so_number line_no product_code product_name quantity", *lines),
         table(spark, "stage_log", "message_id from_address received_at processing_status", *log),
     )
@@ -134,7 +136,9 @@ def test_mails_are_loaded_by_arrival_and_rounded_half_up(spark, warehouse):
     docs = order_docs(
         spark,
         decoded_mail("b", line(1, "NEW", name="a third"), number="BH26.0001", name="A", tax="33333333"),
-        decoded_mail("a", half_cent, half_cent, number="BH26.0002", name="Z", tax="33333333", day="05/01/2026"),
+        decoded_mail(
+            "a", half_cent, half_cent, number="BH26.0002", name="Z", tax="33333333", day="05/01/2026"
+        ),
         decoded_mail("c", line(quantity="1" + "0" * 9, price="0", amount="0"), number="BH26.0003"),
         decoded_mail("d", number="BH26.0004", name="LỮ HẠC"),
     )
@@ -163,7 +167,7 @@ def test_a_refresh_replaces_its_months_and_leaves_the_others(warehouse):
     assert rows_of(warehouse.read("fact_sales"), facts) == [(2, 10, "KH-00001"), (3, 20, None)]
     february = f"{warehouse.root.path}/fact_sales.parquet/fiscal_year=2026/fiscal_month=2"
     untouched = files_in(february)
-    stale = warehouse.read("fact_sales").selectExpr("* EXCEPT (fiscal_month)", "fiscal_month + 1 AS fiscal_month")
+    stale = warehouse.read("fact_sales").withColumn("fiscal_month", F.col("fiscal_month") + 1)
     warehouse.append("fact_sales", stale)
 
     assert refresh_fact_months(warehouse, [Month(2026, 4)]) == 0
