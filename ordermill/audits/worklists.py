@@ -8,6 +8,7 @@ from ordermill.matching.products import nearest_product_codes
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import number_rows
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.storage import pin
 
 
 def dealer_onboarding_worklist(stage_so: DataFrame, dealer: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def dealer_onboarding_worklist(stage_so: DataFrame, dealer: DataFrame) -> DataFr
 def unknown_product_worklist(stage_ol: DataFrame, product: DataFrame) -> DataFrame:
     """A batch's unknown product codes, the sales at stake and, for typing errors, the code meant."""
     known = product.select("product_code").where("product_code <> ''")
-    unknown = (
+    unknown = pin(
         lookup(stage_ol.fillna({"product_code": ""}), known, "product_code", "left_anti")
         .groupBy("product_code")
         .agg(
@@ -66,13 +67,12 @@ def pending_master_records(
         .union(placeholders.selectExpr("'PRODUCT'", "product_code", "product_name"))
     )
     booking = ("order_id", "order_date", "line_total")
-    by_dealer = order_line.join(sales_order.where(is_provisional), "order_id").selectExpr(
+    by_dealer = lookup(order_line, sales_order.where(is_provisional), "order_id", "inner").selectExpr(
         "'DEALER' AS kind", "customer_code AS code", *booking
     )
-    by_product = (
-        order_line.join(placeholders, "product_code", "left_semi")
-        .join(sales_order, "order_id")
-        .selectExpr("'PRODUCT'", "product_code", *booking)
+    placeholder_lines = order_line.join(placeholders, "product_code", "left_semi")
+    by_product = lookup(placeholder_lines, sales_order, "order_id", "inner").selectExpr(
+        "'PRODUCT'", "product_code", *booking
     )
     booked = (
         by_dealer.union(by_product)

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Mails are small. At the default cost of 4 MB per file, a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "128k",
     # A stream checkpoints intermediate results in every batch; let Spark clear the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load generates more classes than the default cache holds, and a stream repeats the load.
