@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -34,6 +35,7 @@ _QUERY_PACKAGES = (
     "reports",
     "models",
 )
+_JDBC_URL_VARIABLE = "ORDERMILL_JDBC_URL"
 _RULE_OPTIONS = ("seller_name", "seller_tax_code", "mail_folder", "sidecar_folder")
 
 
@@ -119,15 +121,19 @@ def _list_queries(_spark: SparkSession | None, _args: argparse.Namespace) -> Non
         print(f"{name:30} {inspect.getdoc(query)}")
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
+    return Database(spark, args.jdbc_url, dict(pair.split("=", 1) for pair in args.jdbc_table))
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.jdbc_url:
-        return DatabaseWarehouse(Database(spark, args.jdbc_url), args.warehouse)
+        return DatabaseWarehouse(_database(spark, args), args.warehouse)
     return Warehouse(spark, args.warehouse)
 
 
 def _masters(spark: SparkSession, args: argparse.Namespace) -> Masters:
     if args.jdbc_url:
-        return read_master_keys(Database(spark, args.jdbc_url).read)
+        return read_master_keys(_database(spark, args).read)
     return read_master_keys(Warehouse(spark, args.warehouse).read) if args.warehouse else NO_MASTERS
 
 
@@ -175,7 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     for writer in (process, staged, facts):
         writer.add_argument("--month", type=_month, action="append", help="a fact month, YYYY-MM")
     for user in (process, watch, staged, facts):
-        user.add_argument("--jdbc-url", help="the database that holds the warehouse's base tables")
+        user.add_argument(
+            "--jdbc-url",
+            default=os.environ.get(_JDBC_URL_VARIABLE),
+            help=f"the database that holds the base tables; set {_JDBC_URL_VARIABLE} to hide a password",
+        )
+        user.add_argument("--jdbc-table", action="append", default=[], metavar="NAME=ITS_NAME_THERE")
 
     command("queries", _list_queries)
     query = command("query", _query)

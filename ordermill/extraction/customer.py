@@ -5,6 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions import ColumnOrName
 from ordermill.functions.text import (
     INDENT,
     WORD_CHARACTER,
@@ -42,20 +43,32 @@ _BODY_TAX_CODE = rf"(?iU)MST(?<!{WORD_CHARACTER}MST){_COLON}([0-9]{{8,15}})"
 _SETTLED_FIELDS = {"name": "name_source", "tax_code": "tax_source", "address": "address_source"}
 
 
-@cache
-def document_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
-    """``document_name``, ``document_tax_code`` and ``document_address`` from ``doc_text``.
-
-    The seller's letterhead comes first on the page, so its name and tax code are passed over.
-    """
+def extract_document_name(text: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column:
+    """The labelled name. Where font damage destroyed the label, the first business but the seller."""
     not_the_seller = rf"(?![^\n]*(?i:{literal_pattern(rules.seller_name)}))"
     business_line = rf"(?mdU){INDENT}(?={'|'.join(_BUSINESS_FORMS)}){not_the_seller}([^\n]+)"
-    name = F.coalesce(capture("doc_text", _DOCUMENT_NAME), capture("doc_text", business_line))
-    tax_codes = F.regexp_extract_all("doc_text", F.lit(_DOCUMENT_TAX_CODE))
+    name = F.coalesce(capture(text, _DOCUMENT_NAME), capture(text, business_line))
+    return F.coalesce(trim(name), F.lit(UNKNOWN_NAME))
+
+
+def extract_document_tax(text: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column:
+    """The first tax code that isn't the one in the seller's letterhead."""
+    tax_codes = F.regexp_extract_all(text, F.lit(_DOCUMENT_TAX_CODE))
+    return F.get(F.array_remove(tax_codes, rules.seller_tax_code), 0)
+
+
+def extract_document_address(text: ColumnOrName) -> Column:
+    """The labelled address, which may run over several lines up to the goods table."""
+    return clean_text(capture(text, _DOCUMENT_ADDRESS))
+
+
+@cache
+def document_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """``document_name``, ``document_tax_code`` and ``document_address`` from ``doc_text``."""
     return {
-        "document_name": F.coalesce(trim(name), F.lit(UNKNOWN_NAME)),
-        "document_tax_code": F.get(F.array_remove(tax_codes, rules.seller_tax_code), 0),
-        "document_address": clean_text(capture("doc_text", _DOCUMENT_ADDRESS)),
+        "document_name": extract_document_name("doc_text", rules),
+        "document_tax_code": extract_document_tax("doc_text", rules),
+        "document_address": extract_document_address("doc_text"),
     }
 
 

@@ -14,6 +14,11 @@ _DATE = r"([0-9]{2}/[0-9]{2}/[0-9]{4})"
 _LABELLED_DATE = rf"(?U)Ngày[:\s]++{_DATE}"
 
 
+def extract_order_number(text: ColumnOrName) -> Column:
+    """The first order number in the text, null if there is none."""
+    return capture(text, _ORDER_NUMBER)
+
+
 def order_number_hint(path: ColumnOrName) -> Column:
     """The order number that a file name suggests: ``BH26_0935.eml`` gives ``BH26.0935``."""
     stem = capture(file_stem(path), r"(?s)\A(BH.*_.*)")
@@ -31,7 +36,7 @@ def extract_order_date(text: ColumnOrName) -> Column:
 @cache
 def header_columns() -> dict[str, Column]:
     """``so_number``, ``number_source`` and ``order_date`` from ``doc_text`` and ``path``."""
-    printed = capture("doc_text", _ORDER_NUMBER)
+    printed = extract_order_number("doc_text")
     hinted = order_number_hint("path")
     return {
         "so_number": F.coalesce(printed, hinted),

@@ -95,17 +95,21 @@ def count_unknown_products(checked: DataFrame, product_codes: DataFrame) -> Data
     return unknown.groupBy("path").agg(F.expr("count(*) AS unknown_products"))
 
 
+def flag_unknown_products(checked: DataFrame, product_codes: DataFrame | None) -> DataFrame:
+    """Replace an order's lines and codes by ``unknown_products``, which is null if there are none."""
+    orders = checked.drop("lines", "product_codes")
+    if product_codes is None:
+        return orders.selectExpr("*", "bigint(NULL) AS unknown_products")
+    return orders.join(count_unknown_products(checked, product_codes), "path", "left")
+
+
 def collect_review_flags(checked: DataFrame, masters: Masters) -> DataFrame:
     """Add ``flags``: a valid order's hard flags, then its soft ones. Failed mails have none."""
-    flagged = flag_new_customers(checked.drop("lines", "product_codes"), masters.tax_codes)
-    if masters.product_codes is None:
-        flagged = flagged.selectExpr("*", "bigint(NULL) AS unknown_products")
-    else:
-        unknown = count_unknown_products(checked, masters.product_codes)
-        flagged = flagged.join(unknown, "path", "left")
+    flagged = flag_new_customers(flag_unknown_products(checked, masters.product_codes), masters.tax_codes)
     soft_flags = f"""
         array_compact(array(
-            if(is_new_customer, '{NEW_MST}', NULL), concat('{UNKNOWN_PRODUCT}(', unknown_products, ')')
+            if(is_new_customer, '{NEW_MST}', NULL),
+            concat('{UNKNOWN_PRODUCT}(', unknown_products, ')')
         ))
     """
     return flagged.selectExpr(

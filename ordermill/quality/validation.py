@@ -79,8 +79,10 @@ def order_validity(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_R
 
 def validate_orders(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What is wrong with the invalid orders, in words: one row per ``issue`` of a header or line."""
-    mismatch = "format_string('Sum line_total (%s) ≠ total_amount header (%s)', line_sum, total_amount)"
-    of_headers = order_validity(orders, lines, rules).where("line_rows = 0 OR total_mismatch").selectExpr(
+    template = "Sum line_total (%s) ≠ total_amount header (%s)"
+    mismatch = f"format_string('{template}', line_sum, total_amount)"
+    bad_headers = order_validity(orders, lines, rules).where("line_rows = 0 OR total_mismatch")
+    of_headers = bad_headers.selectExpr(
         "so_number",
         "if(total_mismatch, 'TOTAL', 'NO_LINES') AS issue",
         f"if(total_mismatch, {mismatch}, 'Order has no lines') AS message",

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the optimising compiler's work.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC on purpose: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
