@@ -7,6 +7,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,12 @@ from ordermill.sources.folder import read_sidecar_folder, watch_mail_folder
 from ordermill.sources.masters import NO_MASTERS, Masters, read_master_keys
 from ordermill.sources.tables import read_table
 from ordermill.streaming.orders import process_order_stream
-from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months
+from ordermill.warehouse.changes import Change
+from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months, stale_fact_months
 from ordermill.warehouse.store import DatabaseWarehouse, Warehouse
 
+log = logging.getLogger(__name__)
+
 _QUERY_PACKAGES = (
     "sources",
     "extraction",
@@ -47,7 +51,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
     needs_spark = args.run is not _list_queries
-    args.run((SparkSession.getActiveSession() or build_session()) if needs_spark else None, args)
+    spark = (SparkSession.getActiveSession() or build_session()) if needs_spark else None
+    try:
+        args.run(spark, args)
+    except (FileNotFoundError, ModuleNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -87,8 +95,9 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Start a warehouse from a folder of Parquet tables."""
-    Warehouse.create(spark, args.warehouse, lambda name: read_table(spark, args.data_dir, name))
+    """Start a warehouse from a folder of Parquet tables and build its fact table."""
+    read = partial(read_table, spark, args.data_dir)
+    rebuild_facts(Warehouse.create(spark, args.warehouse, read))
 
 
 def _load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,11 +106,11 @@ def _load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh_facts(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the given months of the fact table, or all of it."""
-    if args.month:
-        refresh_fact_months(_warehouse(spark, args), args.month)
-    else:
-        rebuild_facts(_warehouse(spark, args))
+    """Rebuild the given months of the fact table; by default, those that are out of date."""
+    warehouse = _warehouse(spark, args)
+    Change.complete_latest(warehouse)
+    months = args.month or [Month(*row[:2]) for row in stale_fact_months(warehouse).collect()]
+    log.info("Rebuilt %d fact rows in %d months", refresh_fact_months(warehouse, months), len(months))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -18,11 +18,11 @@ from ordermill.rules import DEFAULT_RULES, Rules
 # The black square, and what font damage leaves of words that are common in company names.
 _DAMAGE_MARKS = (
     "■",
-    r"cn\s*ph[ae]n",
-    rf"hnng(?!{WORD_CHARACTER})",
+    "thnng",
     "nhnt",
+    rf"hnng(?!{WORD_CHARACTER})",
     rf"(?<!{WORD_CHARACTER})nnp(?!{WORD_CHARACTER})",
-    "thnng",
+    r"cn\s*ph[ae]n",
 )
 _BEYOND_LATIN_1 = r"[^\x00-\xFF]"
 

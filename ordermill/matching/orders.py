@@ -35,42 +35,51 @@ def double_booked_orders(
     """
     if min_items * min_similarity <= 1:
         raise ValueError("The settings must require at least two shared items")
-    items = order_line.where("product_code <> ''").select("order_id", *_ITEM).distinct()
-    orders = (
-        items.groupBy("order_id")
-        .agg(F.expr("count(*) AS size"))
-        .where(f"size >= {min_items}")
-        .join(sales_order.where("customer_code IS NOT NULL"), "order_id")
-        .selectExpr("order_id", "customer_code", "unix_date(order_date) AS day", "size")
+    lines = order_line.where("product_code <> ''").select("order_id", *_ITEM)
+    orders = sales_order.where("customer_code IS NOT NULL").selectExpr(
+        "order_id", "customer_code", "unix_date(order_date) AS day"
     )
-    signatures = pin(_signatures(orders, items, min_similarity))
+    signatures = _signatures(orders, lines, min_similarity).where(f"size >= {min_items}")
     candidates = broadcast_if_few(*pin_counted(_candidates(signatures, max_days, min_similarity)))
     needed, of = min_similarity.as_integer_ratio()
     return (
-        _with_shared_items(candidates, items)
+        _with_shared_items(candidates, lines)
         .where(f"shared_items * {of} >= (both_sizes - shared_items) * {needed}")
         .selectExpr("* EXCEPT (both_sizes)", "shared_items / (both_sizes - shared_items) AS similarity")
     )
 
 
-def _signatures(orders: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each order with the keys on which any similar order is sure to meet it."""
+def _signatures(orders: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each order with its ``size`` and the keys on which any similar order is sure to meet it."""
     needed, of = threshold.as_integer_ratio()
-    counted = lookup(items, items.groupBy(*_ITEM).count(), _ITEM, "inner")
-    hashed = counted.selectExpr("order_id", "count", f"xxhash64({', '.join(_ITEM)}) AS item")
-    sized = lookup(hashed, orders, "order_id", "inner")
-    short = (
-        sized.where(f"size <= {_MAX_SORTED_ITEMS}")
-        .groupBy(*_ORDER)
-        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
-        .selectExpr(*_ORDER, f"slice(items, 1, int(size * {of - needed} DIV {of}) + 2) AS prefix")
-        .selectExpr("*", "posexplode(prefix) AS (place, first)")
+    # These are the orders too long to sort, and those long enough to be similar to one of them.
+    long_orders = _orders_larger_than(lines, _MAX_SORTED_ITEMS * needed // of)
+    long = lookup(lines, long_orders, "order_id", "inner").distinct().join(orders, "order_id")
+
+    sortable = lookup(lines, long_orders.where(f"size > {_MAX_SORTED_ITEMS}"), "order_id", "left_anti")
+    rarest = f"slice(items, 1, int(array_size(items) * {of - needed} DIV {of}) + 2)"
+    prefix = f"transform({rarest}, item -> xxhash64(item))"
+    prefixes = pin(
+        lookup(sortable, lines.groupBy(*_ITEM).count(), _ITEM, "inner")
+        .groupBy("order_id")
+        .agg(F.expr(f"sort_array(collect_set(struct(count, {', '.join(_ITEM)}))) AS items"))
+        .selectExpr("order_id", "array_size(items) AS size", f"{prefix} AS prefix")
+        .join(orders, "order_id")
+    )
+    return (
+        prefixes.selectExpr("*", "posexplode(prefix) AS (place, first)")
         .selectExpr("*", "explode(slice(prefix, place + 2, array_size(prefix))) AS second")
         .selectExpr(*_ORDER, "xxhash64(first, second) AS signature")
+        .union(long.select(*_ORDER, F.xxhash64(*_ITEM)))
     )
-    # These are the long orders, and those long enough to be similar to one.
-    long = sized.where(f"size * {of} > {_MAX_SORTED_ITEMS * needed}")
-    return short.union(long.selectExpr(*_ORDER, "item"))
+
+
+def _orders_larger_than(lines: DataFrame, size: int) -> DataFrame:
+    """The orders with more distinct items than that. Counting lines first rules out nearly all."""
+    crowded = lines.groupBy("order_id").count().where(f"count > {size}")
+    crowded = broadcast_if_few(*pin_counted(crowded))
+    sizes = lookup(lines, crowded, "order_id", "left_semi").distinct().groupBy("order_id").count()
+    return broadcast_if_few(*pin_counted(sizes.toDF("order_id", "size").where(f"size > {size}")))
 
 
 def _candidates(signatures: DataFrame, max_days: int, threshold: Fraction) -> DataFrame:
@@ -98,9 +107,14 @@ def _candidates(signatures: DataFrame, max_days: int, threshold: Fraction) -> Da
     )
 
 
-def _with_shared_items(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """List both orders' items under each pair; the shared ones are those listed twice."""
+def _with_shared_items(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    """List both orders' lines under each pair; an item is shared if it comes from both."""
     pair = candidates.columns
     either_order = candidates.selectExpr("*", "explode(array(order_a, order_b)) AS order_id")
-    listed = lookup(items, either_order, "order_id", "inner").groupBy(*pair, *_ITEM).count()
-    return listed.groupBy(*pair).agg(F.expr("int(count_if(count = 2)) AS shared_items"))
+    return (
+        lookup(lines, either_order, "order_id", "inner")
+        .groupBy(*pair, *_ITEM)
+        .agg(F.expr("min(order_id) < max(order_id) AS is_shared"))
+        .groupBy(*pair)
+        .agg(F.expr("int(count_if(is_shared)) AS shared_items"))
+    )

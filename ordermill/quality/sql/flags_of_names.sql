@@ -2,7 +2,7 @@
 SELECT *,
     regexp_matches(
         concat(' ', lower(customer_name), ' '),
-        '■|cn[{{space}}]*ph[ae]n|hnng[^\pL\pN_]|nhnt|[^\pL\pN_]nnp[^\pL\pN_]|thnng'
+        '■|thnng|nhnt|hnng[^\pL\pN_]|[^\pL\pN_]nnp[^\pL\pN_]|cn[{{space}}]*ph[ae]n'
     ) AS is_garbled,
     regexp_matches(concat(lower(customer_name)), 'lữ[{{space}}]*hạc|lu[{{space}}]*hac') AS is_seller
 FROM names_to_check

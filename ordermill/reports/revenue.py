@@ -102,19 +102,28 @@ def revenue_by_product_hierarchy(
 ) -> DataFrame:
     """Sales of active products by group, line and product, each with its share of its parent."""
     hierarchy = ["group_code", "line_id_fk", "product_code"]
-    siblings = """
-        level, if(level = 'GROUP', NULL, group_code), if(level = 'PRODUCT', line_id_fk, NULL)
-    """
+    level = _level({"group_code": "TOTAL", "line_id_fk": "GROUP", "product_code": "LINE"}, "PRODUCT")
+    active = product_groups(product.where("is_active"), product_line)
+    lines = order_line.join(sales_order, "order_id", "left_semi")
+    # Only the distinct count needs every line at every level. Amounts roll up from product totals.
+    orders = (
+        lines.join(active, "product_code")
+        .rollup(*hierarchy)
+        .agg(level, F.expr("count(DISTINCT order_id) AS orders"))
+    )
+    amounts = (
+        lines.groupBy("product_code")
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(line_total) AS line_total"))
+        .join(active, "product_code")
+        .rollup(*hierarchy)
+        .agg(level, *sales_totals())
+    )
+    siblings = "level, if(level = 'GROUP', NULL, group_code), if(level = 'PRODUCT', line_id_fk, NULL)"
     share = f"try_divide(double(revenue), sum(revenue) OVER (PARTITION BY {siblings}))"
     return (
-        order_line.join(sales_order, "order_id", "left_semi")
-        .join(product_groups(product.where("is_active"), product_line), "product_code")
-        .rollup(*hierarchy)
-        .agg(
-            _level(dict(zip(hierarchy, ["TOTAL", "GROUP", "LINE"], strict=True)), "PRODUCT"),
-            F.expr("count(DISTINCT order_id) AS orders"),
-            *sales_totals(),
-        )
+        orders.unionByName(amounts, allowMissingColumns=True)
+        .groupBy("level", *hierarchy)
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in ("orders", "quantity", "revenue")))
         .selectExpr(
             "level",
             *hierarchy,

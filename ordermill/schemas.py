@@ -20,6 +20,7 @@ DOCUMENT_AMOUNTS: Schema = {
 LINE_AMOUNTS: Schema = {"quantity": QUANTITY, "unit_price": MONEY, "line_total": MONEY}
 ORDER_TOTALS: Schema = {"total_amount": MONEY, "total_quantity": "int", "line_count": "int"}
 FISCAL_PERIOD: Schema = {"fiscal_year": "int", "fiscal_quarter": "int", "fiscal_month": "int"}
+FISCAL_MONTH = ("fiscal_year", "fiscal_month")
 ORDER_HEADER: Schema = {
     "so_number": "string",
     "invoice_symbol": "string",

@@ -142,9 +142,9 @@ def new_email_logs(
     return numbered.withColumn("processed_at", F.lit(run_at)).selectExpr(*TABLES["email_log"])
 
 
-def newly_set_aside(screened: DataFrame, set_aside: DataFrame) -> DataFrame:
-    """The unloadable orders with their reason, but for those that an earlier load set aside."""
+def set_aside_orders(screened: DataFrame) -> DataFrame:
+    """The unloadable orders, each with the reason."""
     unloadable = screened.where(F.col("verdict").isin(*UNLOADABLE)).withColumns(
         {"reason": F.col("verdict"), "total_amount": F.expr(f"try_cast(total_amount AS {MONEY})")}
     )
-    return unloadable.selectExpr(*TABLES["set_aside"]).subtract(set_aside)
+    return unloadable.selectExpr(*TABLES["set_aside"])

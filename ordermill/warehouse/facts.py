@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import in_months, iso_week
 from ordermill.rules import Month
-from ordermill.schemas import FISCAL_PERIOD, TABLES
+from ordermill.schemas import FISCAL_MONTH, FISCAL_PERIOD, TABLES
 from ordermill.warehouse.store import Warehouse
 
 FACT_SOURCES = ("order_line", "sales_order", "product", "product_line", "dealer", "province")
@@ -54,3 +54,25 @@ def refresh_fact_months(warehouse: Warehouse, months: Collection[Month]) -> int:
     first_id, last_id = orders.selectExpr("nvl(min(order_id), 1)", "nvl(max(order_id), 0)").first()
     lines = lines.where(f"order_id >= {first_id} AND order_id <= {last_id}")
     return warehouse.replace_months("fact_sales", build_fact_sales(lines, orders, *masters), months)
+
+
+def stale_fact_months(warehouse: Warehouse) -> DataFrame:
+    """The months whose facts differ from what a rebuild would give, with both row counts.
+
+    Late orders and corrected master records both leave such months behind. Each side is reduced to
+    a count and a checksum per month, so no fact row is shuffled or written to find them.
+    """
+    checksum = f"xxhash64({', '.join(TABLES['fact_sales'])}) AS checksum"
+    stored = warehouse.read("fact_sales").selectExpr(*FISCAL_MONTH, checksum, "true AS is_stored")
+    due = build_fact_sales(*map(warehouse.read, FACT_SOURCES)).selectExpr(*FISCAL_MONTH, checksum, "false")
+    return (
+        stored.union(due)
+        .groupBy(*FISCAL_MONTH)
+        .agg(
+            F.expr("count_if(is_stored) AS stored_rows"),
+            F.expr("count_if(NOT is_stored) AS due_rows"),
+            F.expr("bit_xor(checksum) AS difference"),
+        )
+        .where("stored_rows <> due_rows OR difference <> 0")
+        .drop("difference")
+    )

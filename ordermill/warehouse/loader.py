@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import fiscal_calendar
 from ordermill.rules import DEFAULT_RULES, Month, Rules
+from ordermill.schemas import FISCAL_MONTH
 from ordermill.session import concurrently
 from ordermill.storage import pin
 from ordermill.warehouse import additions
@@ -154,7 +155,7 @@ class _Staging:
 
     def stage_set_aside(self, screened: DataFrame) -> None:
         stored = self.warehouse.read("set_aside")
-        self._stage("set_aside", additions.newly_set_aside(screened, stored))
+        self._stage("set_aside", additions.set_aside_orders(screened).subtract(stored))
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         self.rows[name] = self.change.stage(name, rows)
@@ -172,5 +173,5 @@ def _screen(
 
 
 def _months_of(orders: DataFrame) -> list[Month]:
-    months = orders.withColumns(fiscal_calendar("order_date")).select("fiscal_year", "fiscal_month")
+    months = orders.withColumns(fiscal_calendar("order_date")).select(*FISCAL_MONTH)
     return [Month(*month) for month in months.distinct().collect()]

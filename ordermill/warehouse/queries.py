@@ -22,10 +22,16 @@ def screen_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening_report(_screened_exports(spark, data_dir), _staged_lines(spark, data_dir))
 
 
+def set_aside_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted orders among the decoded mails that a load would set aside, and why."""
+    orders = pin(_mailed_orders(spark, data_dir))
+    return additions.set_aside_orders(screen_orders(orders, read_table(spark, data_dir, "sales_order")))
+
+
 def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealers that the decoded mails' new orders need, each named by its first order."""
-    docs = spread(read_table(spark, data_dir, "order_docs"))
-    orders = pin(batch.mailed_orders(check_orders(docs)).withColumn("fits", F.lit(True)))
+    # A dealer is needed even if its only order has to wait because its amounts are too large.
+    orders = pin(_mailed_orders(spark, data_dir).withColumn("fits", F.lit(True)))
     new_orders = loadable(screen_orders(orders, read_table(spark, data_dir, "sales_order")))
     dealer = read_table(spark, data_dir, "dealer")
     return additions.new_customers(new_orders, dealer, batch.DEALER_BY_ARRIVAL).select(*_NEW_DEALER)
@@ -94,6 +100,10 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_sales")
 
 
+def _mailed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.mailed_orders(check_orders(spread(read_table(spark, data_dir, "order_docs"))))
+
+
 def _screened_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = batch.staged_orders(read_table(spark, data_dir, "stage_so"))
     return screen_orders(orders, read_table(spark, data_dir, "sales_order"))

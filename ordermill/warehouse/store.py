@@ -3,11 +3,11 @@
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.rules import Month
-from ordermill.schemas import TABLES, casts
+from ordermill.schemas import FISCAL_MONTH, TABLES, casts
 from ordermill.session import concurrently
 from ordermill.sources.database import Database
 from ordermill.sources.tables import empty_table, read_table, table_path
@@ -24,7 +24,6 @@ BASE_TABLES = (
     "email_log",
 )
 _MONTHLY_TABLES = ("sales_order", "fact_sales")
-_MONTH = ("fiscal_year", "fiscal_month")
 
 
 class Warehouse:
@@ -78,7 +77,7 @@ class Warehouse:
         for (year, month), count in zip(months, per_month, strict=True):
             if count == 0:
                 folder = self._folder(name) / f"fiscal_year={year}" / f"fiscal_month={month}"
-                nothing = empty_table(self.spark, TABLES[name]).drop(*_MONTH)
+                nothing = empty_table(self.spark, TABLES[name]).drop(*FISCAL_MONTH)
                 nothing.write.mode("overwrite").parquet(folder.path)
         return total
 
@@ -92,8 +91,8 @@ class Warehouse:
         return rows.selectExpr(*TABLES[name]) if name in _MONTHLY_TABLES else rows
 
     def _save(self, name: str, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
-        writer: DataFrameWriter = rows.write.option("partitionOverwriteMode", overwrite_scope)
-        partitions = list(_MONTH) if name in _MONTHLY_TABLES else None
+        writer = rows.write.option("partitionOverwriteMode", overwrite_scope)
+        partitions = list(FISCAL_MONTH) if name in _MONTHLY_TABLES else None
         writer.parquet(self._folder(name).path, mode=mode, partitionBy=partitions)
 
 
@@ -161,4 +160,4 @@ def _typed(name: str, rows: DataFrame) -> DataFrame:
 def _sized_for_writing(name: str, rows: DataFrame) -> DataFrame:
     """Monthly tables are regrouped into full files, or every task would leave a scrap per month."""
     typed = _typed(name, rows)
-    return typed.hint("rebalance", *_MONTH) if name in _MONTHLY_TABLES else typed
+    return typed.hint("rebalance", *FISCAL_MONTH) if name in _MONTHLY_TABLES else typed

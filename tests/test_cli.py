@@ -17,8 +17,9 @@ def test_export_offline_then_load_and_report(spark, tiny_warehouse_dir, tmp_path
     out, warehouse = tmp_path / "out", tmp_path / "warehouse"
     run("init", tiny_warehouse_dir, "--warehouse", warehouse)
     run("process", source, out, "--documents", "json", "--mail-folder", "thu")
-    run("load-staged", out, "--warehouse", warehouse)
-    run("refresh-facts", "--warehouse", warehouse, "--month", "2026-02")
+    run("load-staged", out, "--warehouse", warehouse, "--month", "2026-02")
+    assert spark.read.parquet(f"{warehouse}/fact_sales.parquet").count() == 2
+    run("refresh-facts", "--warehouse", warehouse)
     run("query", "monthly_revenue", warehouse, "--out", out)
     months = csv_records(out / "monthly_revenue.csv")
     assert sorted(month["revenue"] for month in months) == ["100.00", "3100.00"]
@@ -40,6 +41,12 @@ def test_loading_without_a_warehouse_is_refused():
         run("process", "in", "out", "--load")
 
 
+def test_a_missing_mail_folder_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("process", tmp_path, tmp_path / "out", "--documents", "json")
+    assert capsys.readouterr().err.endswith(f"The mail folder {tmp_path}/emails doesn't exist\n")
+
+
 def test_every_ready_made_query_is_listed_with_what_it_does(capsys):
     run("queries")
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

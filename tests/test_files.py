@@ -1,6 +1,7 @@
 """Real source folders, CSV exports and scratch storage."""
 
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -110,6 +111,12 @@ def test_a_malformed_record_is_an_error(spark, tmp_path, record):
         read_staged_csv(spark, write_exports(tmp_path, record))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_short_lived_folders_lie_in_shared_storage_and_are_removed(spark):
     with short_lived_folder(spark) as folder:
         (folder / "note.json").write_json({"a": 1})

@@ -12,7 +12,7 @@ from ordermill.rules import CLOSING_MONTH, RUN_AT, Month
 from ordermill.warehouse import maintenance
 from ordermill.warehouse.additions import assign_line_ids
 from ordermill.warehouse.batch import Batch, staged_lines
-from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months
+from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months, stale_fact_months
 from ordermill.warehouse.loader import UnloadableBatchError, load_batch
 from ordermill.warehouse.status import control_totals
 from ordermill.warehouse.store import Warehouse, WarehouseCopy
@@ -177,6 +177,13 @@ def test_a_refresh_replaces_its_months_and_leaves_the_others(warehouse):
     assert untouched and files_in(february) == untouched
 
 
+def test_missing_rows_and_changed_names_both_make_a_month_stale(spark, warehouse):
+    refresh_fact_months(warehouse, [Month(2026, 2)])
+    assert rows_of(stale_fact_months(warehouse)) == [(2026, 3, 0, 1)]
+    warehouse.replace("dealer", table(spark, "dealer", "customer_code customer_name", ("KH-00001", "Mới")))
+    assert rows_of(stale_fact_months(warehouse)) == [(2026, 2, 1, 1), (2026, 3, 0, 1)]
+
+
 def test_drifted_totals_are_corrected_once(spark, warehouse):
     warehouse.append("sales_order", table(spark, "sales_order", "order_id line_count", (8, 4), (9, 0)))
     unchanged = "order_id so_number order_date customer_code fiscal_month"
