@@ -1,5 +1,4 @@
 """Reading orders out of decoded mails, with column expressions alone: no Python, no shuffle.
 
-Functions named ``*_columns`` return expressions for ``withColumns``. They are cached, because
-building a large expression from Python costs far more than adding it to a plan.
+Functions named ``*_columns`` return named expressions for ``withColumns``.
 """

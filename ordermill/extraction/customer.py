@@ -1,7 +1,5 @@
 """Who ordered: the dealer's details in the document, in the mail body, and the two combined."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from ordermill.functions.text import (
     trim,
 )
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.session import built_once
 
 UNKNOWN_NAME = "UNKNOWN"
 
@@ -62,7 +61,7 @@ def extract_document_address(text: ColumnOrName) -> Column:
     return clean_text(capture(text, _DOCUMENT_ADDRESS))
 
 
-@cache
+@built_once
 def document_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """``document_name``, ``document_tax_code`` and ``document_address`` from ``doc_text``."""
     return {
@@ -72,7 +71,7 @@ def document_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def body_columns() -> dict[str, Column]:
     """``body_label``, ``body_name``, ``body_tax_code``, ``body_address`` and ``body_phone``."""
     names = {code: _labelled_value(label) for code, label in NAME_LABELS.items()}
@@ -100,7 +99,7 @@ def override_customer(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return docs.withColumns(body_columns()).withColumns(_settled_columns(rules)).selectExpr("*", *sources)
 
 
-@cache
+@built_once
 def _settled_columns(rules: Rules) -> dict[str, Column]:
     """The document is searched only for the fields that the body lacks."""
     printed = document_columns(rules)

@@ -1,12 +1,11 @@
 """The order number and date in a document's text."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordermill.functions import ColumnOrName
 from ordermill.functions.text import capture, file_stem
+from ordermill.session import built_once
 
 # An order number such as BH26.0935, a dd/mm/yyyy date, and that date after its label.
 _ORDER_NUMBER = r"(BH[0-9]{2}\.[0-9]{4,})"
@@ -33,7 +32,7 @@ def extract_order_date(text: ColumnOrName) -> Column:
     return iso.try_cast("date")
 
 
-@cache
+@built_once
 def header_columns() -> dict[str, Column]:
     """``so_number``, ``number_source`` and ``order_date`` from ``doc_text`` and ``path``."""
     printed = extract_order_number("doc_text")

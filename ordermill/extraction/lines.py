@@ -4,8 +4,6 @@ Lines stay an array on their document's row. Totals and checks are then array fu
 step has to shuffle lines to bring an order back together.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from ordermill.functions.amounts import locale_decimal
 from ordermill.functions.text import blank_to_null, trim
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.schemas import DOCUMENT_QUANTITY, DOCUMENT_TOTAL
+from ordermill.session import built_once
 
 # The cells of a goods row, and the words that mark a goods table's heading.
 _ROW_NUMBER, _CODE, _NAME, _UNIT, _QUANTITY, _PRICE, _AMOUNT = range(7)
@@ -30,7 +29,7 @@ def select_line_tables(tables: ColumnOrName) -> Column:
     return F.filter(tables, has_heading)
 
 
-@cache
+@built_once
 def line_columns(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """``lines`` and their distinct ``product_codes`` from ``doc_tables``; bad numbers are null.
 

@@ -5,8 +5,6 @@ accepted. ``classify_status`` then adds what needs the masters. The split keeps
 the master joins: exports and loads take them from the checked orders.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from ordermill.rules import (
     Rules,
 )
 from ordermill.schemas import ORDER_TOTALS
+from ordermill.session import built_once
 from ordermill.sources.masters import Masters
 
 # The ways a mail can fail, as (condition, status, message). The first that applies wins.
@@ -128,7 +127,7 @@ def classify_status(checked: DataFrame, masters: Masters) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _hard_flags(rules: Rules) -> Column:
     garbled = F.when(is_garbled_name("customer_name"), GARBLED_CUSTOMER_NAME)
     seller = F.when(is_seller_name("customer_name", rules), SELLER_AS_CUSTOMER)

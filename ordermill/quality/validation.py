@@ -1,13 +1,12 @@
 """Arithmetic and sign checks, for lines nested in an order and for flat tables of lines."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import within_tolerance
 from ordermill.operators.joins import lookup
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.session import built_once
 
 _FLAT_LINE = "struct(line_no, product_code, quantity, unit_price, line_total)"
 
@@ -34,7 +33,7 @@ def line_issues(line: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]
     }
 
 
-@cache
+@built_once
 def nested_line_issues(rules: Rules = DEFAULT_RULES) -> Column:
     """The messages for all of an order's ``lines``, in line order."""
 
@@ -92,7 +91,7 @@ def validate_orders(orders: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_
     return of_headers.union(of_lines.select(*of_headers.columns))
 
 
-@cache
+@built_once
 def _flat_line_issues(rules: Rules) -> dict[str, Column]:
     """``<ISSUE>_message`` columns for a table with one line per row."""
     issues = line_issues(F.expr(_FLAT_LINE), rules)

@@ -1,12 +1,15 @@
-"""Starting a Spark session, and running independent jobs on one side by side."""
+"""Starting a Spark session and getting the most out of it."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import lru_cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs the next step an extra shuffle.
@@ -36,3 +39,20 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Cache a function's column expressions for the Spark context that they belong to.
+
+    Building a large expression from Python costs far more than adding it to a plan.
+    """
+
+    @lru_cache(maxsize=8)
+    def in_context(_context: SparkContext, *args, **kwargs) -> T:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def cached(*args, **kwargs) -> T:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return cached

@@ -1,7 +1,8 @@
 """CSV exports, and reading them back as typed staging tables.
 
 An export named ``x`` is ``x.csv`` in the output folder. Spark writes it as a folder of part files;
-on reading it may just as well be a single file.
+on reading it may just as well be a single file. Fields can hold line breaks, so each file is read
+by one task, and a large export should come in several.
 """
 
 from collections.abc import Collection, Mapping

@@ -121,6 +121,9 @@ class Change:
     def _append(self, name: str, resuming: bool) -> None:
         rows = self._staged(name)
         if resuming:
+            # Hadoop's committer publishes what a killed job's tasks left behind along with the next
+            # job's files. An empty append brings those rows to light before they are looked for.
+            self.warehouse.append(name, rows.limit(0))
             stored = self.warehouse.read(name)
             if key := _ROW_KEYS.get(name):
                 rows = rows.join(stored_keys(rows, stored, key), key, "left_anti")

@@ -116,6 +116,16 @@ class DiesHalfwayThroughLines(Warehouse):
         raise InterruptedError
 
 
+class DiesBeforeItsTasksAreCommitted(Warehouse):
+    """Leaves a finished task's file where Hadoop's output committer would have left it."""
+
+    def append(self, name, rows):
+        if name != "order_line":
+            return super().append(name, rows)
+        rows.write.parquet(f"{self.root.path}/order_line.parquet/_temporary/0/task_1_0001_m_000000")
+        raise InterruptedError
+
+
 class DiesWhileStaging(Warehouse):
     def read(self, name):
         if name == "product":
@@ -123,7 +133,9 @@ class DiesWhileStaging(Warehouse):
         return super().read(name)
 
 
-@pytest.mark.parametrize("crashing", [DiesHalfwayThroughLines, DiesWhileStaging])
+@pytest.mark.parametrize(
+    "crashing", [DiesHalfwayThroughLines, DiesBeforeItsTasksAreCommitted, DiesWhileStaging]
+)
 def test_a_restarted_load_ends_like_an_unbroken_one(spark, warehouse, exports, crashing):
     with pytest.raises(InterruptedError):
         load(crashing(spark, warehouse.root.path), exports)
