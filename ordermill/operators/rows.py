@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_TASKS_PER_SPLIT = 16
+
 
 def first_seen(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The first whole row per key, by the ascending SQL expressions in ``order``, nulls last.
@@ -33,6 +35,6 @@ def filter_computed(rows: DataFrame, condition: Column | str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Let every core share the work on a scan that has few splits. Large scans aren't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    """Let more cores share the work on a scan that has few splits. Large scans aren't shuffled."""
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT)) if 0 < splits <= cores else scan

@@ -17,6 +17,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stream of the rows in the Parquet files of one table that land anywhere under ``folder``."""
+    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder, recursiveFileLookup=True)
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer can remove from a plan altogether."""
     columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())

@@ -1,7 +1,7 @@
 """The models, judged on data that they didn't learn from."""
 
 import unicodedata
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -98,6 +98,22 @@ def test_the_forecast_holds_its_own_against_the_baseline(spark, request, folder)
     assert error_ratio <= 1.1 and lowest >= 0 and missing == 0
 
 
+def test_steady_demand_is_forecast_to_continue_and_returns_are_not_demand(spark):
+    start = date(2026, 2, 2)
+    days = [start + timedelta(weeks=week) for week in range(-30, 1)]
+    steady = [(order_id, "steady", quantity) for order_id in range(1, 31) for quantity in (6, -4)]
+    others = [(30, "new", 8), (31, "unreleased", 1), (1, "lineless", 1), (99, "steady", 1)]
+    products = [("steady", 1), ("new", 2), ("unreleased", 3), ("lineless", None)]
+    forecast = forecast_line_demand(
+        table(spark, "order_line", "order_id product_code quantity", *steady, *others),
+        table(spark, "sales_order", "order_date", *zip(days)),
+        table(spark, "product", "product_code line_id", *products),
+        start,
+        weeks=1,
+    )
+    assert_same_rows(forecast, [(1, start, 0, 6.0, 6.0), (2, start, 0, 1.0, 8.0)])
+
+
 def test_later_orders_affect_neither_forecast_nor_risk(spark, data_dir):
     lines, orders, product = read_tables(spark, data_dir, "order_line", "sales_order", "product")
     day = date(2025, 12, 1)
@@ -179,6 +195,28 @@ def test_recommendations_beat_the_best_sellers(spark, large_data_dir, duck):
     assert (repeats, badly_listed) == (0, 0)
 
 
+def test_recommendations_are_the_best_of_the_whole_assortment(spark):
+    rng = np.random.default_rng(4)
+    line_of = rng.integers(0, 5, 60)
+    bought = rng.poisson(0.3, (12, 60))
+    popularity = bought.sum(axis=0) + 1
+    same_line = line_of[:, None] == line_of
+    scores = (bought @ same_line) * popularity / (popularity @ same_line) + 10 * popularity / popularity.sum()
+    scores = np.where(bought > 0, 0, scores / (bought.sum(axis=1, keepdims=True) + 10))
+
+    lines = [(dealer + 1, f"P{code}") for (dealer, code), n in np.ndenumerate(bought) for _ in range(n)]
+    products = [(f"P{code}", int(line), True) for code, line in enumerate(line_of)]
+    recommended = recommend_products(
+        table(spark, "order_line", "order_id product_code", *lines),
+        table(spark, "sales_order", "customer_code", *zip("ABCDEFGHIJKL")),
+        table(spark, "product", "product_code line_id is_active", *products),
+        date(2027, 1, 1),
+        top=3,
+    )
+    best = -np.sort(-scores)[:, :3]
+    assert np.allclose([row[2] for row in rows_of(recommended, "customer_code position score")], best.ravel())
+
+
 def test_all_remaining_products_are_recommended_if_there_are_few(spark):
     products = [("A", 1, True), ("B", 1, True), ("C", None, True), ("D", 1, False), ("E", 2, None)]
     recommended = recommend_products(

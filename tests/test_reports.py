@@ -3,14 +3,15 @@
 import math
 import random
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from itertools import combinations
 
 import pytest
 
 from ordermill.reports import queries, revenue
 from ordermill.reports.baskets import frequent_product_sets, products_bought_together
-from ordermill.reports.dealers import dealer_value_ranking
+from ordermill.reports.dealers import approx_active_dealers, dealer_value_ranking
+from ordermill.reports.mail import approx_processing_delay
 from tests.support import assert_same_rows, connect, rows_of, table
 
 
@@ -52,6 +53,20 @@ def test_delay_percentiles_are_within_half_a_percent_in_rank(spark, large_data_d
             assert delays[lowest - 1] <= value <= delays[highest - 1]
 
 
+def test_dealer_estimates_pass_over_lines_without_a_product_dealer_or_order(spark):
+    orders = table(spark, "sales_order", "customer_code", ("A",), ("",), (None,))
+    lines = [(1, "P"), (1, "P"), (2, "P"), (3, "P"), (9, "P"), (1, ""), (1, None)]
+    estimates = approx_active_dealers(table(spark, "order_line", "order_id product_code", *lines), orders)
+    assert rows_of(estimates) == [("P", "2026-Q1", 3, 2), ("P", "ALL", 3, 2)]
+
+
+def test_delays_are_cut_toward_zero_and_may_be_negative(spark):
+    midnight = datetime(2026, 3, 1, tzinfo=UTC)
+    mails = [(midnight, midnight + timedelta(seconds=delay)) for delay in (-5.9, -1.9, 7.9)]
+    log = table(spark, "email_log", "received_at processed_at", *mails, (midnight, None), (None, midnight))
+    assert rows_of(approx_processing_delay(log)) == [(date(2026, 3, 1), "OK", 3, -1, 7, 7, 7)]
+
+
 def test_a_month_is_compared_with_calendar_months_not_with_the_previous_row(spark):
     months = [(2025, 1, 5), (2025, 11, 0), (2025, 12, 10), (2026, 1, 15)]
     report = revenue.monthly_revenue(*sales(spark, *((None, date(y, m, 1), "P", v) for y, m, v in months)))
