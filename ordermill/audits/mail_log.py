@@ -43,7 +43,7 @@ def rejection_recovery(email_log: DataFrame) -> DataFrame:
         {"accepted": was_accepted(), "instant": F.unix_micros("received_at")}
     )
     refusals = mails.where("NOT accepted")
-    # Most orders are never refused, and their mails needn't be shuffled.
+    # Most orders are never refused, so their mails are left out of the steps below.
     instants = (
         lookup(mails, refusals.select("so_number").distinct(), "so_number", "left_semi")
         .groupBy("so_number", "instant")

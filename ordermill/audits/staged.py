@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, measured
 from ordermill.operators.median import lower_median
 from ordermill.schemas import LINE_AMOUNTS
 
@@ -15,7 +15,7 @@ def changed_resends(
 
     Lines are compared as multisets of code, quantity, price and amount.
     """
-    resent = (
+    resent = measured(
         lookup(sales_order, stage_so.select("so_number").distinct(), "so_number", "left_semi")
         .groupBy("so_number")
         .agg(F.expr("min(order_id) AS order_id"))

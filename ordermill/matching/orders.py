@@ -11,8 +11,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import broadcast_if_few, lookup
-from ordermill.storage import pin, pin_counted
+from ordermill.operators.joins import lookup, measured
+from ordermill.storage import pin
 
 _ITEM = ["product_code", "quantity"]
 _ORDER = ["order_id", "customer_code", "day", "size"]
@@ -40,7 +40,7 @@ def double_booked_orders(
         "order_id", "customer_code", "unix_date(order_date) AS day"
     )
     signatures = _signatures(orders, lines, min_similarity).where(f"size >= {min_items}")
-    candidates = broadcast_if_few(*pin_counted(_candidates(signatures, max_days, min_similarity)))
+    candidates = measured(_candidates(signatures, max_days, min_similarity))
     needed, of = min_similarity.as_integer_ratio()
     return (
         _with_shared_items(candidates, lines)
@@ -60,7 +60,7 @@ def _signatures(orders: DataFrame, lines: DataFrame, threshold: Fraction) -> Dat
     rarest = f"slice(items, 1, int(array_size(items) * {of - needed} DIV {of}) + 2)"
     prefix = f"transform({rarest}, item -> xxhash64(item))"
     prefixes = pin(
-        lookup(sortable, lines.groupBy(*_ITEM).count(), _ITEM, "inner")
+        lookup(sortable, measured(lines.groupBy(*_ITEM).count()), _ITEM, "inner")
         .groupBy("order_id")
         .agg(F.expr(f"sort_array(collect_set(struct(count, {', '.join(_ITEM)}))) AS items"))
         .selectExpr("order_id", "array_size(items) AS size", f"{prefix} AS prefix")
@@ -76,10 +76,9 @@ def _signatures(orders: DataFrame, lines: DataFrame, threshold: Fraction) -> Dat
 
 def _orders_larger_than(lines: DataFrame, size: int) -> DataFrame:
     """The orders with more distinct items than that. Counting lines first rules out nearly all."""
-    crowded = lines.groupBy("order_id").count().where(f"count > {size}")
-    crowded = broadcast_if_few(*pin_counted(crowded))
+    crowded = measured(lines.groupBy("order_id").count().where(f"count > {size}"))
     sizes = lookup(lines, crowded, "order_id", "left_semi").distinct().groupBy("order_id").count()
-    return broadcast_if_few(*pin_counted(sizes.toDF("order_id", "size").where(f"size > {size}")))
+    return measured(sizes.toDF("order_id", "size").where(f"size > {size}"))
 
 
 def _candidates(signatures: DataFrame, max_days: int, threshold: Fraction) -> DataFrame:

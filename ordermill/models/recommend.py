@@ -14,8 +14,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import broadcast_if_few, lookup
-from ordermill.storage import pin, pin_counted
+from ordermill.operators.joins import lookup, measured
+from ordermill.storage import pin
 
 # Everyone's habits count for as much as this many of the dealer's own order lines.
 _PRIOR_LINES = 10
@@ -33,7 +33,7 @@ def recommend_products(
         .groupBy("customer_code", "product_code")
         .agg(F.expr("count(*) AS lines"))
     )
-    shelves = broadcast_if_few(*pin_counted(_shelves(purchases, active)))
+    shelves = measured(_shelves(purchases, active))
     unbought = f"slice(array_except(sequence(1, array_size(bought) + {top}), bought), 1, {top})"
     candidates = (
         lookup(purchases, shelves, "product_code", "inner")

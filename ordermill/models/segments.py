@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import broadcast_if_few
-from ordermill.reports.revenue import product_groups
+from ordermill.reports.dimensions import with_product_group
 from ordermill.storage import pin
 
 _SEED = 7
@@ -26,9 +26,10 @@ def segment_dealers(
     groups = sorted(row[0] for row in product_line.select("group_code").dropna().distinct().collect())
     shares = (F.avg((F.col("group_code") == group).cast("double")) for group in groups)
     seen = Observation()
+    lines = order_line.join(sales_order.where("customer_code IS NOT NULL"), "order_id")
     profiles = pin(
-        order_line.join(sales_order.where("customer_code IS NOT NULL"), "order_id")
-        .join(product_groups(product, product_line).where("group_code IS NOT NULL"), "product_code")
+        with_product_group(lines, product, product_line)
+        .where("group_code IS NOT NULL")
         .groupBy("customer_code")
         .agg(F.expr("count(*) AS lines"), F.array(*shares).cast("array<double>").alias("profile"))
         .observe(seen, F.expr("min(profile) <> max(profile) AS differ"))

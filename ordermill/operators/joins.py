@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.storage import pin_counted
+
 _MAX_BROADCAST_ROWS = 200_000
 _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
@@ -23,6 +25,15 @@ def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(keys) if row_count <= _MAX_BROADCAST_ROWS else keys
 
 
+def measured(keys: DataFrame) -> DataFrame:
+    """Compute a table of short keys now, and mark it for broadcast if it turns out to be small.
+
+    Spark takes anything derived from a large table to be large. It would find out otherwise only
+    after it had shuffled the join's other side, which is the cost to be avoided.
+    """
+    return broadcast_if_few(*pin_counted(keys))
+
+
 def mark_known(rows: DataFrame, key: str, known_keys: DataFrame, name: str) -> DataFrame:
     """Add the boolean ``name``: whether ``key`` occurs in the one-column ``known_keys``."""
     marks = known_keys.toDF(key).distinct().selectExpr(key, f"true AS {name}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, measured
 
 # Each band of values is a ten-thousandth wide, which leaves a key a bounded number of bands.
 _BANDS_PER_LOG_UNIT = 10_000
@@ -18,7 +18,7 @@ def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
     banded = rows.where(f"{value} > 0").selectExpr(
         key, f"{value} AS value", f"floor(ln({value}) * {_BANDS_PER_LOG_UNIT}) AS band"
     )
-    middle_bands = (
+    middle_bands = measured(
         _with_rows_before(banded.groupBy(key, "band").agg(F.expr("count(*) AS rows")), key, "band")
         .selectExpr("*", f"sum(rows) OVER (PARTITION BY {key}) AS count")
         .selectExpr(key, "band", "count", "rows", "(count + 1) DIV 2 - before AS place")

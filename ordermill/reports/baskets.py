@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import broadcast_if_few, lookup
+from ordermill.operators.joins import broadcast_if_few, lookup, measured
 from ordermill.storage import pin, pin_counted
 
 _BASKET_COUNT = "count(DISTINCT order_id)"
@@ -97,7 +97,7 @@ def _items(order_line: DataFrame) -> DataFrame:
 def _frequent_products_and_baskets(items: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
     """The products in at least ``threshold`` baskets, and the baskets cut down to those."""
     support = items.groupBy("item").agg(F.expr(f"{_BASKET_COUNT} AS orders"))
-    products = broadcast_if_few(*pin_counted(support.where(f"orders >= {threshold}")))
+    products = measured(support.where(f"orders >= {threshold}"))
     return products, pin(_gather(lookup(items, products, "item", "left_semi"), "order_id"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import iso_week, week_start
-from ordermill.operators.joins import lookup
+from ordermill.reports.dimensions import with_product_group, with_province
 
 
 def sales_totals() -> list[Column]:
@@ -33,18 +33,6 @@ def order_sales(order_line: DataFrame, sales_order: DataFrame, product: DataFram
     return per_order.join(sales_order, "order_id")
 
 
-def dealer_regions(dealer: DataFrame, province: DataFrame) -> DataFrame:
-    """The province and region of each dealer whose province exists."""
-    return dealer.select("customer_code", "province_id").join(province, "province_id")
-
-
-def product_groups(product: DataFrame, product_line: DataFrame) -> DataFrame:
-    """Each product with its line (``line_id_fk``) and ``group_code``, null where it has none."""
-    return product.join(product_line, "line_id", "left").selectExpr(
-        "product_code", "line_id AS line_id_fk", "group_code"
-    )
-
-
 def monthly_revenue(order_line: DataFrame, sales_order: DataFrame, product: DataFrame) -> DataFrame:
     """Each month's headline figures, against the month before and the same month a year before."""
 
@@ -85,7 +73,7 @@ def revenue_by_geography(
     )
     # A dealer lies in one province, so dealers and orders add up without a distinct count.
     return (
-        per_dealer.join(dealer_regions(dealer, province), "customer_code", "left")
+        with_province(per_dealer, dealer, province)
         .groupingSets([quarter + place, quarter + ["region"], quarter], *quarter, *place)
         .agg(
             _level({"region": "TOTAL", "province_id": "REGION"}, "PROVINCE"),
@@ -103,18 +91,19 @@ def revenue_by_product_hierarchy(
     """Sales of active products by group, line and product, each with its share of its parent."""
     hierarchy = ["group_code", "line_id_fk", "product_code"]
     level = _level({"group_code": "TOTAL", "line_id_fk": "GROUP", "product_code": "LINE"}, "PRODUCT")
-    active = product_groups(product.where("is_active"), product_line)
+    active = product.where("is_active")
     lines = order_line.join(sales_order, "order_id", "left_semi")
     # Only the distinct count needs every line at every level. Amounts roll up from product totals.
     orders = (
-        lines.join(active, "product_code")
+        with_product_group(lines, active, product_line)
         .rollup(*hierarchy)
         .agg(level, F.expr("count(DISTINCT order_id) AS orders"))
     )
+    per_product = lines.groupBy("product_code").agg(
+        F.expr("sum(quantity) AS quantity"), F.expr("sum(line_total) AS line_total")
+    )
     amounts = (
-        lines.groupBy("product_code")
-        .agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(line_total) AS line_total"))
-        .join(active, "product_code")
+        with_product_group(per_product, active, product_line)
         .rollup(*hierarchy)
         .agg(level, *sales_totals())
     )
@@ -139,10 +128,10 @@ def weekly_group_sales(
     order_line: DataFrame, sales_order: DataFrame, product: DataFrame, product_line: DataFrame
 ) -> DataFrame:
     """Sales per product group for every week of the history, with a trailing four-week total."""
+    dated = order_line.join(sales_order.withColumn("week", week_start("order_date")), "order_id")
     sold = (
-        order_line.join(sales_order.withColumn("week", week_start("order_date")), "order_id")
-        .join(product_groups(product, product_line).fillna({"group_code": ""}), "product_code")
-        .groupBy("group_code", "week")
+        with_product_group(dated, product, product_line)
+        .groupBy(F.expr("nvl(group_code, '') AS group_code"), "week")
         .agg(*sales_totals())
     )
     # Each week with sales also stands for the empty weeks up to the group's next one.
@@ -183,24 +172,15 @@ def top_products_by_region(
     top: int = 10,
 ) -> DataFrame:
     """The best-selling active products of every region and month."""
-    market = "fiscal_year, fiscal_month, region"
-    orders = lookup(sales_order, dealer_regions(dealer, province), "customer_code").selectExpr(
-        "order_id", "fiscal_year", "fiscal_month", "nvl(region, '') AS region"
-    )
-    rank = f"row_number() OVER (PARTITION BY {market} ORDER BY revenue DESC, product_code)"
+    market = ["fiscal_year", "fiscal_month", "region"]
+    orders = with_province(sales_order, dealer, province).fillna({"region": ""})
+    rank = f"row_number() OVER (PARTITION BY {', '.join(market)} ORDER BY revenue DESC, product_code)"
     return (
         order_line.join(orders, "order_id")
-        .groupBy("fiscal_year", "fiscal_month", "region", "product_code")
+        .groupBy(*market, "product_code")
         .agg(*sales_totals())
         .join(product.where("is_active"), "product_code")
-        .selectExpr(
-            *market.split(", "),
-            f"{rank} AS position",
-            "product_code",
-            "product_name",
-            "quantity",
-            "revenue",
-        )
+        .selectExpr(*market, f"{rank} AS position", "product_code", "product_name", "quantity", "revenue")
         .where(f"position <= {top}")
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ordermill.functions.dates import utc_date
 from ordermill.functions.log import share_and_alert
 from ordermill.quality.summaries import count_flags
-from ordermill.reports.revenue import dealer_regions, product_groups
+from ordermill.reports.dimensions import with_product_group, with_province
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.streaming.merged_table import MergedTable
 
@@ -85,21 +85,16 @@ def track_daily_revenue(
     The joins run inside the batch function, where adaptive execution can broadcast a small batch
     against the large order table and split hot keys.
     """
-    groups, regions = product_groups(product, product_line), dealer_regions(dealer, province)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sales = (
-            batch.join(sales_order, "order_id")
-            .join(groups, "product_code")
-            .join(regions, "customer_code", "left")
-            .selectExpr(
-                "order_date",
-                "nvl(region, '') AS region",
-                "nvl(group_code, '') AS group_code",
-                "1 AS lines",
-                "quantity",
-                "line_total AS revenue",
-            )
+        sold = with_product_group(batch.join(sales_order, "order_id"), product, product_line)
+        sales = with_province(sold, dealer, province).selectExpr(
+            "order_date",
+            "nvl(region, '') AS region",
+            "nvl(group_code, '') AS group_code",
+            "1 AS lines",
+            "quantity",
+            "line_total AS revenue",
         )
         DAILY_REVENUE.merge(sales, batch_id, out_dir)
 

@@ -26,14 +26,16 @@ def build_fact_sales(
     Dealers are joined to orders before the lines are, so the lines, by far the largest table,
     are never shuffled by the skewed dealer code.
     """
-    products = product.join(product_line, "line_id", "left").withColumnRenamed("line_id", "line_id_fk")
-    dealers = dealer.join(province, "province_id", "left")
-    orders = sales_order.selectExpr(
-        "order_id", "order_date", *FISCAL_PERIOD, "customer_code AS ordered_by"
-    ).join(dealers, F.expr("ordered_by = customer_code"), "left")
+    orders = (
+        sales_order.selectExpr("order_id", "order_date", *FISCAL_PERIOD, "customer_code AS ordered_by")
+        .withColumn("week_of_year", iso_week("order_date"))
+        .join(dealer, F.expr("ordered_by = customer_code"), "left")
+    )
     return (
-        order_line.join(orders.withColumn("week_of_year", iso_week("order_date")), "order_id")
-        .join(products, "product_code")
+        order_line.join(orders, "order_id")
+        .join(product.withColumnRenamed("line_id", "line_id_fk"), "product_code")
+        .join(product_line.withColumnRenamed("line_id", "line_id_fk"), "line_id_fk", "left")
+        .join(province, "province_id", "left")
         .selectExpr(*TABLES["fact_sales"])
     )
 
