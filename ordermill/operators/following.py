@@ -14,26 +14,27 @@ def with_following(
     and a second one, over a single row per block, looks beyond it. A task therefore sees at most
     ``block_size`` points of a key, or one row for each of its blocks.
     """
+
+    def nearest_later(column: str, partition: str, order: str) -> str:
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"last({column}) IGNORE NULLS OVER (PARTITION BY {partition} ORDER BY {order} DESC {frame})"
+
     blocked = points.selectExpr(
-        "*",
-        f"{position} DIV {block_size} AS _block",
-        f"if({value} IS NOT NULL, struct({position} AS at, {value} AS value), NULL) AS _point",
+        "*", f"{position} DIV {block_size} AS _block", f"if({value} IS NULL, NULL, {position}) AS _at"
     )
-    strictly_later = "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     beyond_block = (
         blocked.groupBy(key, "_block")
-        .agg(F.expr("min(_point) AS _point"))
+        .agg(F.expr("min(_at) AS _at"), F.expr(f"min_by({value}, _at) AS _value"))
         .selectExpr(
             key,
             "_block",
-            f"min(_point) OVER (PARTITION BY {key} ORDER BY _block {strictly_later}) AS _beyond",
+            f"{nearest_later('_at', key, '_block')} AS _at_beyond",
+            f"{nearest_later('_value', key, '_block')} AS _value_beyond",
         )
     )
-    within_block = (
-        f"min(_point) OVER (PARTITION BY {key}, _block ORDER BY {position} {strictly_later})"
-    )
-    return (
-        blocked.join(beyond_block, [key, "_block"])
-        .selectExpr("*", f"coalesce({within_block}, _beyond) AS _next")
-        .selectExpr(*points.columns, "_next.at AS next_position", "_next.value AS next_value")
+    block = f"{key}, _block"
+    return blocked.join(beyond_block, [key, "_block"]).selectExpr(
+        *points.columns,
+        f"coalesce({nearest_later('_at', block, position)}, _at_beyond) AS next_position",
+        f"coalesce({nearest_later(value, block, position)}, _value_beyond) AS next_value",
     )

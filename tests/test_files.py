@@ -41,7 +41,7 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
         "pdfs/a 1+%20é.v2.pdf": b"123",
         "pdfs/e.pdf": b"1",
     }
-    source = write_files(tmp_path / "Mails & files", files)
+    source = write_files(tmp_path / "Orders [March] & more", files)
     assert rows_of(inventory(read_source_folder(spark, source))) == [
         ("emails/a 1+%20é.v2.eml", "MAIL", "a 1+%20é.v2", 2, True),
         ("emails/b.eml", "MAIL", "b", 0, False),
