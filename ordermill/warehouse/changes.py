@@ -59,6 +59,8 @@ class Change:
     @classmethod
     def begin(cls, warehouse: Warehouse) -> "Change":
         """Start the next change, once the previous one is complete."""
+        if not warehouse.is_writable():
+            raise FileNotFoundError(f"No warehouse has been created in {warehouse.root.path}")
         return cls(warehouse, cls.complete_latest(warehouse) + 1)
 
     @classmethod

@@ -24,6 +24,7 @@ BASE_TABLES = (
     "email_log",
 )
 _MONTHLY_TABLES = ("sales_order", "fact_sales")
+_CREATED_MARKER = "_WAREHOUSE"
 
 
 class Warehouse:
@@ -42,8 +43,13 @@ class Warehouse:
             warehouse._save(name, _sized_for_writing(name, read(name)), "errorifexists")
 
         concurrently(spark, *(partial(copy, name) for name in BASE_TABLES))
+        (warehouse.root / _CREATED_MARKER).touch()
         return warehouse
 
+    def is_writable(self) -> bool:
+        """False for tables that ``create`` didn't lay out: appending to those could hide rows."""
+        return (self.root / _CREATED_MARKER).exists()
+
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Rows that are written later don't show up in the result."""
         return self._read_own(name, may_be_absent=name not in BASE_TABLES)
@@ -69,17 +75,17 @@ class Warehouse:
         observed = typed.observe(
             written,
             F.expr("count(*) AS rows"),
-            *(F.expr(f"count_if(fiscal_year = {y:d} AND fiscal_month = {m:d})") for y, m in months),
+            F.expr("collect_set(concat(fiscal_year, '-', fiscal_month)) AS months"),
         )
         self._save(name, observed, "overwrite", overwrite_scope="dynamic")
-        total, *per_month = written.get.values()
         # A dynamic overwrite only reaches months that have rows, so the others are emptied here.
-        for (year, month), count in zip(months, per_month, strict=True):
-            if count == 0:
+        filled = written.get["months"]
+        for year, month in months:
+            if f"{year}-{month}" not in filled:
                 folder = self._folder(name) / f"fiscal_year={year}" / f"fiscal_month={month}"
                 nothing = empty_table(self.spark, TABLES[name]).drop(*FISCAL_MONTH)
                 nothing.write.mode("overwrite").parquet(folder.path)
-        return total
+        return written.get["rows"]
 
     def _folder(self, name: str) -> Location:
         return Location(self.spark, table_path(self.root.path, name))
@@ -112,6 +118,9 @@ class WarehouseCopy(Warehouse):
         """A copy in a scratch folder, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark).path, base_dir)
 
+    def is_writable(self) -> bool:
+        return True
+
     def read(self, name: str) -> DataFrame:
         written = self.read_written(name)
         if name not in BASE_TABLES or self._replaced_marker(name).exists():
@@ -140,6 +149,9 @@ class DatabaseWarehouse(Warehouse):
         super().__init__(database.spark, root)
         self.database = database
 
+    def is_writable(self) -> bool:
+        return True
+
     def read(self, name: str) -> DataFrame:
         return self.database.read(name) if name in BASE_TABLES else super().read(name)
 

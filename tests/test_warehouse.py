@@ -108,6 +108,11 @@ def test_an_unloadable_batch_is_refused_before_any_write(warehouse, exports):
     assert files_in(warehouse.root.path) == before
 
 
+def test_a_plain_folder_of_tables_is_not_loaded_into(spark, tmp_path, exports):
+    with pytest.raises(FileNotFoundError, match="No warehouse"):
+        load(Warehouse(spark, str(tmp_path)), exports)
+
+
 class DiesHalfwayThroughLines(Warehouse):
     def append(self, name, rows):
         if name != "order_line":
