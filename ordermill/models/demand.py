@@ -3,7 +3,8 @@
 The forecast combines moving averages of several lengths. Each line gets its own weights, inversely
 proportional to each average's squared error in a rolling backtest of that line's history (Bates
 and Granger, "The Combination of Forecasts", 1969). Steady lines lean on the long averages and
-changing lines on the short ones.
+changing lines on the short ones. Weights fitted on little history are noisy, so the result is
+shrunk toward the plain eight-week mean.
 """
 
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 _BASELINE_WEEKS = 8
 _AVERAGE_WEEKS = (4, _BASELINE_WEEKS, 13, 26)
+_SHRINKAGE = 0.5
 _PER_LINE = "PARTITION BY line_id_fk"
 
 
@@ -52,7 +54,7 @@ def forecast_line_demand(
         f"date_add(DATE '{start}', week * 7) AS week_start",
         "demand AS actual",
         f"double(recent) / {_BASELINE_WEEKS} AS baseline",
-        f"({weighted}) / ({weights}) AS forecast",
+        f"{_SHRINKAGE} * baseline + {1 - _SHRINKAGE} * ({weighted}) / ({weights}) AS forecast",
     )
 
 

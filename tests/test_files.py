@@ -1,4 +1,4 @@
-"""Real source folders, CSV exports and scratch storage."""
+"""Real source folders, CSV exports and scratch storage. The broken records are made up."""
 
 from datetime import UTC, datetime
 from types import SimpleNamespace

@@ -111,7 +111,7 @@ def test_steady_demand_is_forecast_to_continue_and_returns_are_not_demand(spark)
         start,
         weeks=1,
     )
-    assert_same_rows(forecast, [(1, start, 0, 6.0, 6.0), (2, start, 0, 1.0, 8.0)])
+    assert_same_rows(forecast, [(1, start, 0, 6.0, 6.0), (2, start, 0, 1.0, (1 + 8) / 2)])
 
 
 def test_later_orders_affect_neither_forecast_nor_risk(spark, data_dir):
