@@ -1,6 +1,6 @@
 WITH logged AS (
     SELECT so_number, count(*) AS n, count(*) FILTER (accepted) AS n_accepted
-    FROM {{judged_log}} GROUP BY 1
+    FROM {{log_with_acceptance}} GROUP BY 1
 )
 SELECT so_number, CASE
         WHEN order_id IS NULL AND n_accepted > 0 THEN 'NOT_STORED'

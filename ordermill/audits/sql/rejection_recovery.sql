@@ -1,8 +1,11 @@
-WITH mails AS (SELECT * FROM {{judged_log}} WHERE received_at IS NOT NULL)
+WITH mails AS (
+    SELECT *, epoch_us(received_at) AS instant FROM {{log_with_acceptance}} WHERE received_at IS NOT NULL
+), acceptances AS (
+    SELECT so_number, instant, min(log_id) AS log_id FROM mails WHERE accepted GROUP BY ALL
+)
 SELECT refused.log_id, refused.so_number, refused.processing_status, resend.log_id AS resend_log_id,
-    (epoch_us(resend.received_at) - epoch_us(refused.received_at)) // 1000000 AS wait_seconds
+    (resend.instant - refused.instant) // 1000000 AS wait_seconds
 FROM mails refused
-LEFT JOIN mails resend ON resend.so_number = refused.so_number AND resend.accepted
-    AND resend.received_at > refused.received_at
+ASOF LEFT JOIN acceptances resend
+    ON refused.so_number = resend.so_number AND refused.instant < resend.instant
 WHERE NOT refused.accepted
-QUALIFY row_number() OVER (PARTITION BY refused.log_id ORDER BY resend.received_at, resend.log_id) = 1
