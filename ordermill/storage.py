@@ -42,11 +42,17 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it doesn't exist."""
+    def escaped_path(self) -> str:
+        """The path for readers, which would take brackets and the like in it for wildcards."""
+        return re.sub(r"[][{}*?]", r"\\\g<0>", self.path)
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names in this folder that match a wildcard pattern; none if it doesn't exist."""
         if not self.exists():
             return []
-        return [item.getPath().getName() for item in self._file_system.listStatus(self._hadoop_path)]
+        matching = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        items = self._file_system.listStatus(self._hadoop_path, matching)
+        return [item.getPath().getName() for item in items]
 
     def touch(self) -> None:
         """Create an empty marker file."""

@@ -66,7 +66,7 @@ class Change:
     @classmethod
     def complete_latest(cls, warehouse: Warehouse) -> int:
         """Complete the latest change if it was stopped part-way; return its number, 0 if none."""
-        numbers = [int(name) for name in (warehouse.root / _FOLDER).names() if name.isdigit()]
+        numbers = [int(name) for name in (warehouse.root / _FOLDER).names("[0-9]*")]
         latest = cls(warehouse, max(numbers, default=0))
         if latest._plan_file.exists() and not latest._done_marker.exists():
             log.warning("Completing change %d, which was stopped part-way", latest.number)

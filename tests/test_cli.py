@@ -28,12 +28,12 @@ def test_export_offline_then_load_and_report(spark, tiny_warehouse_dir, tmp_path
 
 def test_watching_a_folder_picks_up_only_new_mails(spark, tmp_path):
     source, out = tmp_path / "in", tmp_path / "out"
-    first = {"emails/a 1.eml": order_mail()}
+    first = {"emails/a: 1.eml": order_mail()}
     second = {"emails/b.eml": mail_bytes(), "pdfs/b.pdf": document_bytes()}
     for files in (first, second):
         run("watch", write_files(source, files), out, "--documents", "json", "--once")
     log = rows_of(read_stream_output(spark, str(out), "email_log"), "path processing_status batch")
-    assert log == [("emails/a 1.eml", "OK", 0), ("emails/b.eml", "OK", 1)]
+    assert log == [("emails/a: 1.eml", "OK", 0), ("emails/b.eml", "OK", 1)]
 
 
 def test_loading_without_a_warehouse_is_refused():

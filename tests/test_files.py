@@ -36,6 +36,7 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     files = {
         "emails/a 1+%20é.v2.eml": b"12",
         "emails/b.eml": b"",
+        "emails/b: re [2].eml": b"1",
         "emails/c.EML": b"1",
         "emails/year=2025/d.eml": b"1",
         "pdfs/a 1+%20é.v2.pdf": b"123",
@@ -45,6 +46,7 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     assert rows_of(inventory(read_source_folder(spark, source))) == [
         ("emails/a 1+%20é.v2.eml", "MAIL", "a 1+%20é.v2", 2, True),
         ("emails/b.eml", "MAIL", "b", 0, False),
+        ("emails/b: re [2].eml", "MAIL", "b: re [2]", 1, False),
         ("emails/c.EML", "IGNORED", None, 1, None),
         ("emails/year=2025/d.eml", "IGNORED", None, 1, None),
         ("pdfs/a 1+%20é.v2.pdf", "SIDECAR", "a 1+%20é.v2", 3, True),
@@ -52,6 +54,12 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     ]
 
 
+def test_hidden_mails_are_not_skipped_silently(spark, tmp_path, caplog):
+    source = write_files(tmp_path / "[in]", {"emails/a.eml": b"1", "emails/_b.eml": b"1"})
+    assert rows_of(read_source_folder(spark, source), "path") == [("emails/a.eml",)]
+    assert "1 hidden mails are not read until renamed, such as _b.eml" in caplog.messages
+
+
 def test_only_the_mail_folder_is_required(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_source_folder(spark, str(tmp_path))
