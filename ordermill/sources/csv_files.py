@@ -14,11 +14,12 @@ from ordermill.schemas import TABLES, Schema, ddl
 from ordermill.session import concurrently
 from ordermill.storage import pin
 
-# RFC 4180 quoting and ISO times. Spark's defaults would escape with a backslash and trim spaces.
+# RFC 4180 quoting and ISO times. Spark's defaults escape with a backslash, trim spaces and lose NULs.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",

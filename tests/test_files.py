@@ -26,6 +26,7 @@ AWKWARD_TEXTS = [
     "old\rbreak",
     "ends\r",
     "#hash",
+    "unmapped glyph, \0",
     "null",
     "Ha\N{COMBINING DOT BELOW}c 🚲",
     "x" * 100_000,
@@ -94,7 +95,8 @@ def write_exports(folder, order_line: str, line_end: str = "\n") -> str:
         "email_log": ("stage_log", "m,,2026-03-01T07:00:00+07:00,,A,OK,"),
     }
     for name, (staged, record) in records.items():
-        (folder / f"{name}.csv").write_text(f"{','.join(TABLES[staged])}\n{record}\n", newline=line_end)
+        text = f"{','.join(TABLES[staged])}\n{record}\n"
+        (folder / f"{name}.csv").write_text(text, encoding="utf-8-sig", newline=line_end)
     return str(folder)
 
 
