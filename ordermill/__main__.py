@@ -1,3 +1,5 @@
+"""Lets ``python -m ordermill`` run the command line."""
+
 from ordermill.cli import main
 
 main()

@@ -44,6 +44,7 @@ _RULE_OPTIONS = ("seller_name", "seller_tax_code", "mail_folder", "sidecar_folde
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     parser = _parser()
     args = parser.parse_args(argv)
     if getattr(args, "load", False) and not args.warehouse:

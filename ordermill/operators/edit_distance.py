@@ -12,6 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# More segments give each text more signatures, and each signature fewer chance partners.
 _SEGMENTS = 8
 
 
@@ -25,6 +26,7 @@ def within_edit_distance(probes: DataFrame, targets: DataFrame, max_edits: int)
     growths = [
         growth for growth in product(changes, repeat=max_edits) if sum(map(abs, growth)) <= max_edits
     ]
+    # Spark's size estimates ignore explode, so without the hint it might broadcast the signatures.
     candidates = _signatures(probes, "probe", growths).join(
         _signatures(targets, "target", [(0,) * max_edits]).hint("merge"), "signature"
     )
@@ -38,7 +40,9 @@ def within_edit_distance(probes: DataFrame, targets: DataFrame, max_edits: int)
 def _signatures(texts: DataFrame, text: str, growths: list[tuple[int, ...]]) -> DataFrame:
     """Each text once per choice of left-out segments and of how much each of them has grown.
 
-    Segment bounds are always those of the target, whose length follows from the growths.
+    Segment bounds are always those of the target, whose length follows from the growths. With one
+    edit and segment 2 left out, target ``abcdefgh`` and probe ``abcXdefgh`` (grown by 1) both give
+    the pieces ``ab`` and ``defgh``.
     """
     gaps = len(growths[0])
 

@@ -10,6 +10,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table, read with its declared schema."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 

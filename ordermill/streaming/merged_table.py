@@ -25,6 +25,7 @@ class MergedTable:
     combine: Sequence[str]
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table at ``path`` as of the last merged batch; empty before the first."""
         return self._read_partitioned(Location(spark, path) / "table").drop("part")
 
     def merge(self, rows: DataFrame, batch_id: int, path: str) -> None:

@@ -121,6 +121,7 @@ def track_flag_alerts(log: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 
 
 def read_flag_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``track_flag_alerts`` keeps: one row per day and flag."""
     return spark.read.schema(_FLAG_ALERTS).parquet(f"{out_dir}/table")
 
 

@@ -55,4 +55,5 @@ def match_sidecars(
 
 
 def read_sidecar_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The pairs that ``match_sidecars`` has found so far."""
     return spark.read.schema(ddl(_PAIRS)).parquet(f"{out_dir}/table")

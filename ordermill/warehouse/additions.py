@@ -66,6 +66,7 @@ def resolve_customer_codes(orders: DataFrame, dealer: DataFrame, created: DataFr
 
 
 def lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that belong to the given orders; lines without one are left out."""
     return lookup(lines, orders.select("order_key"), "order_key", "left_semi")
 
 
@@ -88,6 +89,7 @@ def placeholder_products(
 
 
 def assign_order_ids(orders: DataFrame, last_id: Column | int) -> DataFrame:
+    """Number orders in loading order, so that the same batch gets the same ids."""
     return number_rows(orders, ["order_key"], "order_id", after=last_id)
 
 

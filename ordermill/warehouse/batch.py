@@ -64,6 +64,7 @@ class Batch:
 
 
 def mailed_orders(checked: DataFrame) -> DataFrame:
+    """The accepted orders. ``fits`` says whether the warehouse's columns can hold their numbers."""
     return filter_computed(checked, "accepted").selectExpr(
         "path AS order_key",
         "so_number",
@@ -91,6 +92,7 @@ def mailed_lines(checked: DataFrame) -> DataFrame:
 
 
 def staged_orders(stage_so: DataFrame) -> DataFrame:
+    """Exported headers with their trimmed tax code. A customer code in the export is ignored."""
     orders = _without_empty_text(stage_so, TABLES["stage_so"])
     return orders.withColumn("tax_code", blank_to_null("customer_tax_code")).selectExpr(
         "so_number AS order_key",
@@ -107,6 +109,7 @@ def staged_orders(stage_so: DataFrame) -> DataFrame:
 
 
 def staged_lines(stage_ol: DataFrame) -> DataFrame:
+    """Exported lines, tied to their header by order number. Units aren't stored."""
     return stage_ol.selectExpr(
         "so_number AS order_key",
         "line_no",
@@ -117,6 +120,7 @@ def staged_lines(stage_ol: DataFrame) -> DataFrame:
 
 
 def staged_log(stage_log: DataFrame) -> DataFrame:
+    """An exported log with its empty optional fields as nulls."""
     return _without_empty_text(stage_log, MAIL_LOG, keep=("message_id", "processing_status"))
 
 

@@ -43,6 +43,7 @@ class LoadStats:
     orders_by_verdict: dict[str, int]
 
     def counters(self) -> dict[str, int]:
+        """The plain figures by name, without the breakdown by verdict."""
         return {name: value for name, value in vars(self).items() if isinstance(value, int)}
 
 

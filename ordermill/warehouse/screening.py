@@ -53,6 +53,7 @@ def screen_orders(
 
 
 def loadable(screened: DataFrame) -> DataFrame:
+    """The screened orders that can go in."""
     return screened.where(f"verdict = '{LOADABLE}'").drop("verdict")
 
 

@@ -55,9 +55,11 @@ class Warehouse:
         return self._read_own(name, may_be_absent=name not in BASE_TABLES)
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to one table. Jobs do this through a ``Change``, which makes it safe to restart."""
         self._save(name, _sized_for_writing(name, rows), "append")
 
     def can_replace(self, name: str) -> bool:
+        """Whether ``replace`` may be used on the table."""
         return True
 
     def replace(self, name: str, rows: DataFrame) -> None:
