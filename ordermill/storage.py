@@ -16,6 +16,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Location:
     """A file or folder, for the few metadata operations that DataFrames don't offer."""
@@ -136,4 +138,21 @@ def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def materialize(rows: DataFrame, location: Location) -> DataFrame:
     """Like ``pin``, but as Parquet: for wide rows whose readers each want a few columns."""
     rows.write.parquet(location.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location.escaped_path())
+
+
+def conclude(rows: DataFrame, location: Location | None = None, **options: Any) -> DataFrame:
+    """End one phase of a long job: write its result as Parquet and free the phase's shuffle files.
+
+    The job then needs the disk of its largest phase, not that of all phases together. The result
+    goes to a scratch folder unless ``location`` is given; ``options`` are the Parquet writer's.
+    """
+    spark = rows.sparkSession
+    location = location or scratch_folder(spark) / "rows"
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.options(compression="zstd", **options).parquet(location.path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(location.escaped_path())
