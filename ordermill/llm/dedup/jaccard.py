@@ -1,12 +1,11 @@
 """An exact Jaccard join on word n-grams, as a blocked sparse matrix product.
 
-With A the incidence matrix of documents by shingles, A times its transpose holds all overlaps. Its
-rows are grouped into small blocks of kindred documents, and a task multiplies one block by another.
+With A the incidence matrix of documents by shingles, A times its transpose holds all overlaps. This
+module builds the rows of A and turns links into groups; ``product`` multiplies.
 
 A pair can reach the threshold only if its sizes are close and it shares one of the rarest few
-shingles of each document (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). A row
-visits only the blocks in which these bounds leave it a possible partner, so the empty part of the
-product is never computed. A task returns a spanning forest of its links, never the pairs.
+shingles of each document (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). For most
+documents those shingles occur nowhere else, and they are done with as soon as that is known.
 """
 
 import math
@@ -20,17 +19,20 @@ from xxhash import xxh3_128_digest
 
 from ordermill.llm.corpus import keep_documents
 from ordermill.llm.dedup.hashing import changes, run_hashes, word_hashes
-from ordermill.llm.dedup.overlap import links_in_tile
+from ordermill.llm.dedup.product import BlockedProduct
 from ordermill.llm.dedup.tally import Tally, with_repeated_fingerprints
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.storage import conclude
 
-_MAX_BLOCK_ROWS = 256
-
 
 def find_near_copies(
-    documents: DataFrame, *, words: int = 5, threshold: float = 0.8, block_shingles: int = 1 << 19
+    documents: DataFrame,
+    *,
+    words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -39,6 +41,9 @@ def find_near_copies(
     (the least id reachable by links, its own included), ``n_links`` (the other rows linked to it
     directly), ``kept`` (whether it has the least key of its component) and its ``doc_key``.
 
+    Counting links takes work in proportion to the links between different sets. Without
+    ``count_links`` there is no ``n_links``, and large groups cost only what it takes to connect them.
+
     A text that is null or has no words links with nothing, not even its repeats. Other repeated
     rows link with each other. A null id names a component only if that has no other id. Other
     columns are ignored, and an empty table gives an empty result.
@@ -51,13 +56,15 @@ def find_near_copies(
     sets = rows.groupBy("digest").agg(F.expr("min(row) AS node"), F.expr("count(*) AS copies"))
     sets = conclude(sets.where("digest IS NOT NULL"))
     nodes = rows.where("size(prefix) > 0").withColumnRenamed("row", "node").join(sets.drop("digest"), "node")
-    links = conclude(_multiply(nodes, _visits(nodes, least, block_shingles), least))
-    return _classes(rows, sets, links)
+    product = BlockedProduct(nodes, least, block_shingles)
+    if count_links:
+        return _classes(rows, sets, product.all_links())
+    return _classes(rows, sets, product.connecting_links()).drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """Of each component of ``find_near_copies`` the row with the least id, with its columns unchanged."""
-    kept = find_near_copies(documents, **options).where("kept")
+    kept = find_near_copies(documents, count_links=False, **options).where("kept")
     return keep_documents(documents, conclude(kept.select("doc_key")))
 
 
@@ -110,51 +117,6 @@ def _incidence(documents: DataFrame, words: int, least: Fraction) -> DataFrame:
     return with_repeated_fingerprints(documents, fingerprints, matrix_rows, schema)
 
 
-def _visits(nodes: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
-    """Each ``node`` with its own ``block`` and every ``other`` block that may hold a partner."""
-    entries = nodes.selectExpr("node", "size", "n_leading", "posexplode(prefix) AS (position, shingle)")
-    entries = entries.selectExpr("node", "size", "shingle", "position < n_leading AS leads")
-    shingles = entries.groupBy("shingle").agg(
-        F.expr("min(node) AS anchor"), F.expr("count(*) > 1 AND any(leads) AS can_link")
-    )
-    entries = conclude(lookup(entries, shingles.where("can_link").drop("can_link"), "shingle", "inner"))
-
-    placed = entries.join(conclude(_blocks(entries, block_shingles)), "node")
-    holders = placed.groupBy("shingle", F.col("block").alias("other")).agg(
-        F.expr("any(leads) AS other_leads"),
-        F.expr("min(size) AS smallest"),
-        F.expr("max(size) AS largest"),
-        F.expr("count(*) AS holders"),
-    )
-    possible = f"""
-        (leads OR other_leads) AND (other <> block OR holders > 1)
-        AND {least.denominator} * largest >= {least.numerator} * size
-        AND {least.denominator} * size >= {least.numerator} * smallest
-    """
-    visits = lookup(placed, holders, "shingle", "inner").where(possible)
-    return visits.select("node", "block", "other").distinct()
-
-
-def _blocks(entries: DataFrame, block_shingles: int) -> DataFrame:
-    """Group nodes by the least node that they share a prefix shingle with, and split large groups."""
-    weight = F.expr(f"greatest(max(size), {block_shingles // _MAX_BLOCK_ROWS}) AS weight")
-    anchored = entries.groupBy("node").agg(F.expr("min(anchor) AS anchor"), weight)
-    groups = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum(weight) / {block_shingles}) AS parts"))
-    return lookup(anchored, groups, "anchor", "inner").selectExpr(
-        "node", "xxhash64(anchor, pmod(xxhash64(node), parts)) AS block"
-    )
-
-
-def _multiply(nodes: DataFrame, visits: DataFrame, least: Fraction) -> DataFrame:
-    """Per tile and linked ``node``: the ``root`` of its tree there, and the rows it links to there."""
-    tiles = visits.join(nodes.select("node", "size", "copies", "columns"), "node").selectExpr(
-        "least(block, other) AS left_block", "greatest(block, other) AS right_block", "*"
-    )
-    return tiles.groupBy("left_block", "right_block").applyInArrow(
-        lambda tile: links_in_tile(tile, least), "node bigint, root bigint, n_links bigint"
-    )
-
-
 def _classes(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     degrees = links.groupBy("node").agg(F.expr("sum(n_links) AS n_links"))
     roots = connected_components(links.select("node", "root"))
