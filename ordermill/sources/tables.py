@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schemas import TABLES, Schema, ddl
+from ordermill.storage import escaped
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,7 +12,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, read with its declared schema."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(TABLES[name])).parquet(escaped(table_path(data_dir, name)))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,7 +21,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stream of the rows in the Parquet files of one table that land anywhere under ``folder``."""
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(ddl(TABLES[name])).parquet(escaped(folder), recursiveFileLookup=True)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

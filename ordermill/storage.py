@@ -40,13 +40,12 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+    def uri(self) -> str:
+        """The full, percent-encoded address, for file system clients other than Hadoop's."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
 
     def escaped_path(self) -> str:
-        """The path for readers, which would take brackets and the like in it for wildcards."""
-        return re.sub(r"[][{}*?]", r"\\\g<0>", self.path)
+        return escaped(self.path)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names in this folder that match a wildcard pattern; none if it doesn't exist."""
@@ -82,12 +81,9 @@ class Location:
             stream.close()
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """``scan.inputFiles()`` as a table of URIs in ``value``, without copying them into Python."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+def escaped(path: str) -> str:
+    """The path for readers, which would take brackets and the like in it for wildcards."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", path)
 
 
 def shared_folder(spark: SparkSession) -> Location:

@@ -59,4 +59,4 @@ class MergedTable:
         schema = self.schema | {"part": "int"}
         if not folder.exists():
             return empty_table(folder.spark, schema)
-        return folder.spark.read.schema(ddl(schema)).parquet(folder.path)
+        return folder.spark.read.schema(ddl(schema)).parquet(folder.escaped_path())

@@ -16,7 +16,7 @@ from ordermill.sources.documents import DocumentReader, json_reader
 from ordermill.sources.folder import scan_emails, scan_sidecar_pdfs
 from ordermill.sources.mail import read_order_docs
 from ordermill.sources.masters import Masters
-from ordermill.storage import short_lived_folder
+from ordermill.storage import escaped, short_lived_folder
 from ordermill.warehouse.store import Warehouse
 
 
@@ -53,7 +53,7 @@ def process_order_stream(
 
 def read_stream_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """One output of ``process_order_stream``, with each row's mail ``path`` and its ``batch``."""
-    return spark.read.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(escaped(f"{out_dir}/{name}"))
 
 
 def load_order_stream(

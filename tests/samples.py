@@ -73,3 +73,24 @@ def write_files(root, files: dict[str, bytes]) -> str:
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)
     return str(root)
+
+
+def make_unopenable(root, paths) -> None:
+    """Put a folder in each file's place, so that any attempt to read it fails the job."""
+    for path in paths:
+        (root / path).unlink()
+        (root / path).mkdir()
+
+
+# Files that Spark's own file source would skip, and the log rows that they are due.
+ODDLY_NAMED_FILES = {
+    "emails/.c.eml": order_mail(),
+    "emails/_b.eml": mail_bytes(),
+    "emails/empty.eml": b"",
+    "pdfs/_b.pdf": document_bytes(),
+}
+ODDLY_NAMED_LOG = [
+    ("emails/.c.eml", "OK", "order.pdf"),
+    ("emails/_b.eml", "OK", "_b.pdf"),
+    ("emails/empty.eml", "NO_ATTACHMENT", None),
+]

@@ -80,6 +80,11 @@ def csv_records(export: Path) -> list[dict[str, str]]:
     return records
 
 
+def files_in(folder: str) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each of the library's tables in the folder."""
     duck = duckdb.connect()

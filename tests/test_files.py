@@ -5,12 +5,21 @@ from types import SimpleNamespace
 
 import pytest
 
+from ordermill.plans.process import process_orders
 from ordermill.schemas import TABLES
 from ordermill.sources.csv_files import read_csv, read_staged_csv, write_csv
 from ordermill.sources.folder import first_n_files, inventory, read_source_folder, scan_emails
-from ordermill.storage import shared_folder, short_lived_folder
-from tests.samples import write_files
-from tests.support import csv_records, rows_of, table
+from ordermill.storage import conclude, shared_folder, short_lived_folder
+from tests.samples import (
+    ODDLY_NAMED_FILES,
+    ODDLY_NAMED_LOG,
+    document_bytes,
+    mail_bytes,
+    make_unopenable,
+    order_mail,
+    write_files,
+)
+from tests.support import csv_records, final_plan, rows_of, table
 
 AWKWARD_TEXTS = [
     "007",
@@ -55,10 +64,33 @@ def test_a_real_folder_is_read_with_relative_paths(spark, tmp_path):
     ]
 
 
-def test_hidden_mails_are_not_skipped_silently(spark, tmp_path, caplog):
-    source = write_files(tmp_path / "[in]", {"emails/a.eml": b"1", "emails/_b.eml": b"1"})
-    assert rows_of(read_source_folder(spark, source), "path") == [("emails/a.eml",)]
-    assert "1 hidden mails are not read until renamed, such as _b.eml" in caplog.messages
+def test_every_mail_is_logged_whatever_its_name_or_size(spark, tmp_path):
+    source = write_files(tmp_path / "[in]", ODDLY_NAMED_FILES)
+    log = process_orders(spark, source, str(tmp_path / "out")).email_log
+    assert rows_of(log, "path processing_status attachment_name") == ODDLY_NAMED_LOG
+
+
+def test_a_folder_is_listed_by_tasks_and_not_copied_into_the_plan(spark, tmp_path):
+    files = read_source_folder(spark, write_files(tmp_path, ODDLY_NAMED_FILES))
+    assert "LocalTableScan" not in final_plan(files)
+
+
+def test_only_the_files_that_are_needed_are_opened(spark, tmp_path):
+    needed = {"emails/a.eml": order_mail(), "emails/b.eml": mail_bytes(), "pdfs/b.pdf": document_bytes()}
+    unneeded = dict.fromkeys(["pdfs/a.pdf", "pdfs/stray.pdf", "emails/c.eml", "pdfs/c.pdf"], b"")
+    files = read_source_folder(spark, write_files(tmp_path, needed | unneeded))
+    make_unopenable(tmp_path, unneeded)
+    log = process_orders(spark, files, str(tmp_path / "out"), limit=2).email_log
+    assert rows_of(log, "processing_status") == [("OK",), ("OK",)]
+    with pytest.raises(Exception, match="is a directory"):
+        files.where("path = 'pdfs/stray.pdf'").collect()
+
+
+def test_a_mail_that_vanishes_after_the_listing_is_logged_as_unreadable(spark, tmp_path):
+    files = read_source_folder(spark, write_files(tmp_path, {"emails/a.eml": order_mail()}))
+    (tmp_path / "emails/a.eml").unlink()
+    log = process_orders(spark, files, str(tmp_path / "out")).email_log
+    assert rows_of(log, "path processing_status") == [("emails/a.eml", "PARSE_ERROR")]
 
 
 def test_only_the_mail_folder_is_required(spark, tmp_path):
@@ -133,3 +165,10 @@ def test_short_lived_folders_lie_in_shared_storage_and_are_removed(spark):
         assert (folder / "note.json").read_json() == {"a": 1}
         assert folder.path.startswith(shared_folder(spark).path)
     assert not folder.exists() and shared_folder(spark).exists()
+
+
+def test_a_concluded_phase_is_read_from_shared_storage_and_changes_no_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    counts = conclude(spark.range(6).selectExpr("id % 2 AS parity").groupBy("parity").count())
+    assert rows_of(counts) == [(0, 3), (1, 3)]
+    assert "Exchange" not in final_plan(counts) and spark.conf.get(setting) == "false"
