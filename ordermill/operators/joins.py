@@ -40,13 +40,23 @@ def mark_known(rows: DataFrame, key: str, known_keys: DataFrame, name: str) -> D
     return lookup(rows, marks, key).fillna({name: False})
 
 
+def within_range_of(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
+    """The history from the batch's least to its greatest ``key``, as a filter that reaches the scan.
+
+    Where keys grow with time, a batch of recent ones lets the scan skip nearly all files.
+    """
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+
+
 def stored_keys(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The keys of ``batch`` that ``history`` already holds, once for each of its rows.
 
-    The history is filtered by the batch's keys, so while those are few enough to broadcast it is
-    only scanned, never shuffled. A plain anti join would always shuffle it.
+    Only the batch's range of keys is read. That is filtered by the batch's keys, so while those are
+    few enough to broadcast it is never shuffled. A plain anti join would always shuffle it.
     """
-    return lookup(history.select(key), batch.select(key).distinct(), key, "left_semi")
+    candidates = within_range_of(batch, history.select(key), key)
+    return lookup(candidates, batch.select(key).distinct(), key, "left_semi")
 
 
 def _hide_partitioning(rows: DataFrame) -> DataFrame:

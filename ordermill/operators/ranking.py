@@ -45,6 +45,18 @@ def number_rows(
     return runs.withColumns(added).drop("_run", "_row")
 
 
+def close_gaps(stored: DataFrame, name: str, after: int) -> DataFrame:
+    """Turn the ``monotonically_increasing_id()`` that rows were stored with into ``after + 1`` onwards.
+
+    This numbers rows without sorting them or writing them again. Collects one row per partition.
+    """
+    run = f"int({name} div {_ROW_BITS + 1})"
+    counts = dict(stored.groupBy(F.expr(run)).count().collect())
+    offsets = accumulate((counts.get(i, 0) for i in range(max(counts, default=0))), initial=after + 1)
+    starts = ", ".join(f"{offset}L" for offset in offsets)
+    return stored.withColumn(name, F.expr(f"array({starts})[{run}] + ({name} & {_ROW_BITS})"))
+
+
 def _earlier_runs(runs: DataFrame, values: list[str]) -> list[str]:
     """For each value, SQL for its sum over all runs before the row's. Collects one row per run."""
     run_count = runs.rdd.getNumPartitions()

@@ -28,6 +28,13 @@ ORDER_HEADER: Schema = {
     "order_date": "date",
     "customer_code": "string",
 }
+DEALER: Schema = {
+    "customer_code": "string",
+    "customer_name": "string",
+    "tax_code": "string",
+    "address": "string",
+    "province_id": "bigint",
+}
 MAIL_LOG: Schema = {
     "message_id": "string",
     "from_address": "string",
@@ -80,14 +87,17 @@ TABLES: dict[str, Schema] = {
         "review_flags": "string",
         "suggested_action": "string",
     },
-    # The warehouse.
-    "dealer": {
-        "customer_code": "string",
-        "customer_name": "string",
+    # An entry gives a business's name and state from its date until its next entry.
+    "tax_registry": {
+        "entry_id": "bigint",
         "tax_code": "string",
-        "address": "string",
-        "province_id": "bigint",
+        "registered_name": "string",
+        "is_trading": "boolean",
+        "effective_date": "date",
     },
+    # The warehouse.
+    "dealer": DEALER,
+    "merged_dealer": {**DEALER, "survivor_code": "string"},
     "province": {"province_id": "bigint", "province_name": "string", "region": "string"},
     "product": {
         "product_code": "string",
@@ -103,6 +113,7 @@ TABLES: dict[str, Schema] = {
         "group_code": "string",
         "group_name": "string",
     },
+    "product_group": {"group_code": "string", "group_name": "string"},
     "sales_order": {"order_id": "bigint", **ORDER_HEADER, **ORDER_TOTALS, **FISCAL_PERIOD},
     "order_line": {
         "line_id": "bigint",

@@ -102,32 +102,17 @@ def assign_line_ids(lines: DataFrame, last_id: Column | int) -> DataFrame:
 
 
 def resolve_order_ids(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Numbered lines as ``order_line`` rows, each pointing to its numbered order."""
-    ids = orders.select("order_key", "order_id", "so_number")
-    return lines.join(ids, "order_key").selectExpr(*TABLES["order_line"])
+    """The lines of the numbered orders, each with its order's ``order_id`` and ``so_number``."""
+    return lookup(lines, orders.select("order_key", "order_id", "so_number"), "order_key", "inner")
 
 
-def line_totals(lines: DataFrame, key: str) -> DataFrame:
-    """The three header totals per order. Each quantity is cut to a whole number first."""
-    return lines.groupBy(key).agg(
-        F.expr("sum(line_total) AS total_amount"),
-        F.expr("sum(bigint(quantity)) AS total_quantity"),
-        F.expr("count(*) AS line_count"),
-    )
-
-
-def order_headers(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Numbered, resolved orders as ``sales_order`` rows.
+def order_headers(orders: DataFrame) -> DataFrame:
+    """Screened, numbered and resolved orders as ``sales_order`` rows.
 
     Totals are those of the lines as they are stored. An order without lines keeps its own.
     """
-    stated = orders.withColumnsRenamed({name: f"stated_{name}" for name in ORDER_TOTALS})
-    totals = {name: F.expr(f"nvl({name}, stated_{name})") for name in ORDER_TOTALS}
-    return (
-        stated.join(line_totals(lines, "order_key"), "order_key", "left")
-        .withColumns(totals | fiscal_calendar("order_date"))
-        .selectExpr(*TABLES["sales_order"])
-    )
+    totals = {name: F.expr(f"nvl(totals.{name}, {name})") for name in ORDER_TOTALS}
+    return orders.withColumns(totals | fiscal_calendar("order_date")).selectExpr(*TABLES["sales_order"])
 
 
 def new_email_logs(

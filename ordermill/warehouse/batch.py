@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.text import blank_to_null
 from ordermill.operators.rows import filter_computed
-from ordermill.schemas import LINE_AMOUNTS, MAIL_LOG, MONEY, ORDER_TOTALS, QUANTITY, TABLES, Schema
+from ordermill.schemas import LINE_AMOUNTS, MAIL_LOG, ORDER_TOTALS, TABLES, Schema
 
 # Which row speaks for a key that occurs more than once. Mails arrive in path order and the first
 # wins. Exports have lost that order, so their content decides, which is just as repeatable.
@@ -22,17 +22,6 @@ LOG_BY_CONTENT = (
     "error_message",
 )
 
-# Documents may print numbers that the warehouse's narrower columns can't hold.
-_FITS_WAREHOUSE = f"""
-    try_cast(abs(total_amount) + 0.005 * line_count AS {MONEY}) IS NOT NULL
-    AND try_cast(abs(total_quantity) + line_count AS int) IS NOT NULL
-    AND forall(lines, line ->
-        try_cast(line.quantity AS {QUANTITY}) IS NOT NULL
-        AND try_cast(line.unit_price AS {MONEY}) IS NOT NULL
-        AND try_cast(line.line_total AS {MONEY}) IS NOT NULL
-    )
-"""
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -64,7 +53,7 @@ class Batch:
 
 
 def mailed_orders(checked: DataFrame) -> DataFrame:
-    """The accepted orders. ``fits`` says whether the warehouse's columns can hold their numbers."""
+    """The accepted orders, with the totals that their documents state."""
     return filter_computed(checked, "accepted").selectExpr(
         "path AS order_key",
         "so_number",
@@ -75,12 +64,14 @@ def mailed_orders(checked: DataFrame) -> DataFrame:
         "customer_name",
         "customer_address AS address",
         *ORDER_TOTALS,
-        f"{_FITS_WAREHOUSE} AS fits",
     )
 
 
 def mailed_lines(checked: DataFrame) -> DataFrame:
-    """The accepted lines, rounded as they will be stored. ``line_no`` is their true position."""
+    """The accepted lines, rounded as they will be stored. ``line_no`` is their true position.
+
+    Documents may print numbers that the warehouse's narrower columns can't hold; those become null.
+    """
     lines = checked.selectExpr("path", "posexplode(if(accepted, lines, NULL)) AS (index, line)")
     return lines.selectExpr(
         "path AS order_key",
@@ -104,7 +95,6 @@ def staged_orders(stage_so: DataFrame) -> DataFrame:
         "customer_name",
         "customer_address AS address",
         *ORDER_TOTALS,
-        "true AS fits",
     )
 
 

@@ -1,8 +1,8 @@
 """Changes that span several tables and must survive a crash.
 
-Parquet has no transactions, so a change is first written out in full under ``_changes/<n>``, ids
-included, and only then copied into the tables. Stopped before its plan file exists, it has had no
-effect. Stopped later, it is completed by the next writer. Readers can see it half applied.
+Parquet has no transactions, so a change is first written out in full under ``_changes/<n>``, which
+fixes its ids, and only then copied into the tables. Stopped before its plan file exists, it has had
+no effect. Stopped later, it is completed by the next writer. Readers can see it half applied.
 """
 
 import logging
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import stored_keys
+from ordermill.operators.ranking import close_gaps
 from ordermill.rules import Month
 from ordermill.schemas import TABLES, casts
 from ordermill.session import concurrently
@@ -34,15 +35,23 @@ _ROW_KEYS = {
     "email_log": "log_id",
 }
 _NUMBERED_TABLES = ("sales_order", "order_line", "email_log")
+# These follow all other tables in this order, so that no stored row ever points to a missing one.
+_DEPENDENT_TABLES = ("sales_order", "order_line")
 
 
 @dataclass(frozen=True)
 class ChangePlan:
-    """What to do with a change's staged tables."""
+    """What to do with a change's staged tables.
+
+    The staged ``sales_order`` rows replace the ``order_months``, if any. Staged lines get the ids
+    that follow ``lines_after``, and ``last_ids`` are the greatest ids once the change is applied.
+    """
 
     append: Collection[str] = ()
     replace: Collection[str] = ()
+    order_months: Collection[Month] = ()
     fact_months: Collection[Month] = ()
+    lines_after: int | None = None
     last_ids: Mapping[str, int] = field(default_factory=dict)
 
 
@@ -76,20 +85,23 @@ class Change:
     def last_ids(self) -> dict[str, int]:
         """The greatest id in each numbered table before this change, 0 for an empty one.
 
-        A load records them for the next, which spares that one a scan of the largest tables.
+        A load records them for the next, which then looks only for rows that others have added above
+        them. That filter reaches the scan, so the largest tables needn't be read.
         """
         previous = Change(self.warehouse, self.number - 1)
-        if previous._plan_file.exists() and (recorded := previous._read_plan().last_ids):
-            return dict(recorded)
+        recorded = previous._read_plan().last_ids if previous._plan_file.exists() else {}
 
         def greatest_id(name: str) -> int:
-            return self.warehouse.read(name).agg(F.max(_ROW_KEYS[name])).first()[0] or 0
+            key, known = F.col(_ROW_KEYS[name]), recorded.get(name, 0)
+            return self.warehouse.read(name).where(key > known).agg(F.max(key)).first()[0] or known
 
         scans = (partial(greatest_id, name) for name in _NUMBERED_TABLES)
         return dict(zip(_NUMBERED_TABLES, concurrently(self.warehouse.spark, *scans), strict=True))
 
     def stage(self, name: str, rows: DataFrame) -> int:
-        """Write out the rows meant for one table and return their number."""
+        """Write out the rows meant for one table and return their number. Lines need no id yet."""
+        if name == "order_line":
+            rows = rows.withColumn("line_id", F.monotonically_increasing_id())
         written = Observation()
         typed = rows.selectExpr(*casts(TABLES[name]))
         typed.observe(written, F.expr("count(*) AS rows")).write.parquet(
@@ -99,29 +111,36 @@ class Change:
 
     def commit(self, plan: ChangePlan) -> int:
         """Make the change binding and apply it. Returns the number of fact rows rebuilt."""
-        if not all(map(self.warehouse.can_replace, plan.replace)):
-            raise ValueError(f"This warehouse can't replace {', '.join(plan.replace)}")
+        replaced = [*plan.replace, *(["sales_order"] if plan.order_months else [])]
+        if not all(map(self.warehouse.can_replace, replaced)):
+            raise ValueError(f"This warehouse can't replace {', '.join(replaced)}")
         self._plan_file.write_json(asdict(plan))
         return self._apply(plan, resuming=False)
 
     def _read_plan(self) -> ChangePlan:
         saved = self._plan_file.read_json()
-        return ChangePlan(**saved | {"fact_months": [Month(*pair) for pair in saved["fact_months"]]})
+        for name in ("order_months", "fact_months"):
+            saved[name] = [Month(*pair) for pair in saved.get(name, ())]
+        return ChangePlan(**saved)
 
     def _apply(self, plan: ChangePlan, *, resuming: bool) -> int:
+        if plan.order_months:
+            self.warehouse.replace_months("sales_order", self._staged("sales_order"), plan.order_months)
         for name in plan.replace:
             self.warehouse.replace(name, self._staged(name))
-        # Lines go last, so that no reader finds one whose order, dealer or product is missing.
-        others = [name for name in plan.append if name != "order_line"]
-        concurrently(self.warehouse.spark, *(partial(self._append, n, resuming) for n in others))
-        if "order_line" in plan.append:
-            self._append("order_line", resuming)
+        appends = {name: partial(self._append, name, plan, resuming) for name in plan.append}
+        dependents = [appends.pop(name) for name in _DEPENDENT_TABLES if name in appends]
+        concurrently(self.warehouse.spark, *appends.values())
+        for append in dependents:
+            append()
         fact_rows = refresh_fact_months(self.warehouse, plan.fact_months)
         self._done_marker.touch()
         return fact_rows
 
-    def _append(self, name: str, resuming: bool) -> None:
+    def _append(self, name: str, plan: ChangePlan, resuming: bool) -> None:
         rows = self._staged(name)
+        if name == "order_line" and plan.lines_after is not None:
+            rows = close_gaps(rows, "line_id", plan.lines_after)
         if resuming:
             # Hadoop's committer publishes what a killed job's tasks left behind along with the next
             # job's files. An empty append brings those rows to light before they are looked for.
@@ -130,7 +149,7 @@ class Change:
             if key := _ROW_KEYS.get(name):
                 rows = rows.join(stored_keys(rows, stored, key), key, "left_anti")
             else:
-                rows = rows.subtract(stored)
+                rows = rows.exceptAll(stored)
         self.warehouse.append(name, rows)
 
     def _staged(self, name: str) -> DataFrame:

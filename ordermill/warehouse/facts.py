@@ -40,9 +40,14 @@ def build_fact_sales(
     )
 
 
+def months_of(orders: DataFrame) -> list[Month]:
+    """The fiscal months that the given order rows fall in."""
+    return [Month(*month) for month in orders.select(*FISCAL_MONTH).distinct().collect()]
+
+
 def rebuild_facts(warehouse: Warehouse) -> None:
     """Replace the whole fact table."""
-    warehouse.replace("fact_sales", build_fact_sales(*map(warehouse.read, FACT_SOURCES)))
+    warehouse.replace("fact_sales", build_fact_sales(*_sources(warehouse)))
 
 
 def refresh_fact_months(warehouse: Warehouse, months: Collection[Month]) -> int:
@@ -50,7 +55,7 @@ def refresh_fact_months(warehouse: Warehouse, months: Collection[Month]) -> int:
     months = sorted(set(months))
     if not months:
         return 0
-    lines, orders, *masters = map(warehouse.read, FACT_SOURCES)
+    lines, orders, *masters = _sources(warehouse)
     orders = orders.where(in_months(months))
     # Lines carry no date, but ids grow with time: a range of ids lets the scan skip old files.
     first_id, last_id = orders.selectExpr("nvl(min(order_id), 1)", "nvl(max(order_id), 0)").first()
@@ -66,7 +71,7 @@ def stale_fact_months(warehouse: Warehouse) -> DataFrame:
     """
     checksum = f"xxhash64({', '.join(TABLES['fact_sales'])}) AS checksum"
     stored = warehouse.read("fact_sales").selectExpr(*FISCAL_MONTH, checksum, "true AS is_stored")
-    due = build_fact_sales(*map(warehouse.read, FACT_SOURCES)).selectExpr(*FISCAL_MONTH, checksum, "false")
+    due = build_fact_sales(*_sources(warehouse)).selectExpr(*FISCAL_MONTH, checksum, "false")
     return (
         stored.union(due)
         .groupBy(*FISCAL_MONTH)
@@ -78,3 +83,13 @@ def stale_fact_months(warehouse: Warehouse) -> DataFrame:
         .where("stored_rows <> due_rows OR difference <> 0")
         .drop("difference")
     )
+
+
+def _sources(warehouse: Warehouse) -> list[DataFrame]:
+    """``FACT_SOURCES``. Where groups have a table of their own, only its groups count, by its names."""
+    tables = {name: warehouse.read(name) for name in FACT_SOURCES}
+    if warehouse.has("product_group"):
+        lines = tables["product_line"].selectExpr("line_id", "line_name", "group_code AS named")
+        groups = warehouse.read("product_group")
+        tables["product_line"] = lines.join(groups, F.expr("named = group_code"), "left").drop("named")
+    return list(tables.values())

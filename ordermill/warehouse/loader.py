@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import fiscal_calendar
 from ordermill.rules import DEFAULT_RULES, Month, Rules
-from ordermill.schemas import FISCAL_MONTH
 from ordermill.session import concurrently
 from ordermill.storage import pin
 from ordermill.warehouse import additions
 from ordermill.warehouse.batch import Batch
 from ordermill.warehouse.changes import Change, ChangePlan
+from ordermill.warehouse.facts import months_of
 from ordermill.warehouse.screening import LOADABLE, SKIPPED, UNLOADABLE, loadable, screen_orders
 from ordermill.warehouse.store import Warehouse
 
@@ -88,10 +88,13 @@ def load_batch(
     concurrently(warehouse.spark, *steps)
 
     added = staging.rows
+    if fact_months is None:
+        fact_months = months_of(orders.withColumns(fiscal_calendar("order_date")))
     plan = ChangePlan(
         append=[name for name, rows in added.items() if rows],
-        fact_months=list(_months_of(orders) if fact_months is None else fact_months),
+        fact_months=list(fact_months),
         last_ids={name: last_id + added[name] for name, last_id in last_ids.items()},
+        lines_after=last_ids["order_line"],
     )
     fact_rows = change.commit(plan)
     stats = LoadStats(
@@ -124,18 +127,17 @@ class _Staging:
     def stage_orders(self, orders: DataFrame) -> None:
         """New dealers, headers and lines, which refer to each other by code and id."""
         dealer = self.warehouse.read("dealer")
-        lines = additions.lines_of(orders, self.batch.lines)
-        dealers, headers, numbered_lines = concurrently(
+        dealers, headers = concurrently(
             self.warehouse.spark,
             lambda: additions.new_customers(orders, dealer, self.batch.dealer_precedence, self.rules),
             lambda: additions.assign_order_ids(orders, self.last_ids["sales_order"]),
-            lambda: additions.assign_line_ids(lines, self.last_ids["order_line"]),
         )
         resolved = additions.resolve_customer_codes(headers, dealer, dealers)
+        lines = additions.resolve_order_ids(self.batch.lines, headers)
         concurrently(
             self.warehouse.spark,
-            lambda: self._stage("sales_order", additions.order_headers(resolved, numbered_lines)),
-            lambda: self._stage("order_line", additions.resolve_order_ids(numbered_lines, headers)),
+            lambda: self._stage("sales_order", additions.order_headers(resolved)),
+            lambda: self._stage("order_line", lines.sortWithinPartitions("order_id", "line_no")),
             lambda: self._stage("dealer", dealers),
         )
 
@@ -156,7 +158,7 @@ class _Staging:
 
     def stage_set_aside(self, screened: DataFrame) -> None:
         stored = self.warehouse.read("set_aside")
-        self._stage("set_aside", additions.set_aside_orders(screened).subtract(stored))
+        self._stage("set_aside", additions.set_aside_orders(screened).exceptAll(stored))
 
     def _stage(self, name: str, rows: DataFrame) -> None:
         self.rows[name] = self.change.stage(name, rows)
@@ -167,12 +169,7 @@ def _screen(
 ) -> tuple[DataFrame, dict[str, int]]:
     """The screened orders, pinned, and how many got each verdict."""
     stored = warehouse.read("sales_order")
-    screened = screen_orders(batch.orders, stored, first_copy_wins=first_copy_wins)
+    screened = screen_orders(batch.orders, stored, batch.lines, first_copy_wins=first_copy_wins)
     verdicts = Observation()
     counts = (F.expr(f"count_if(verdict = '{v}') AS {v}") for v in (LOADABLE, *SKIPPED, *UNLOADABLE))
     return pin(screened.observe(verdicts, *counts)), verdicts.get
-
-
-def _months_of(orders: DataFrame) -> list[Month]:
-    months = orders.withColumns(fiscal_calendar("order_date")).select(*FISCAL_MONTH)
-    return [Month(*month) for month in months.distinct().collect()]

@@ -1,20 +1,26 @@
 """Upkeep between loads. Unlike a load, the two corrections here change stored rows."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import in_months
 from ordermill.functions.names import is_clean_name
 from ordermill.operators.joins import broadcast_if_few, lookup
 from ordermill.operators.rows import most_frequent
-from ordermill.schemas import ORDER_TOTALS, TABLES
+from ordermill.schemas import FISCAL_MONTH, ORDER_TOTALS, TABLES, casts
 from ordermill.storage import pin, pin_counted
-from ordermill.warehouse.additions import greatest_id, line_totals, new_email_logs
+from ordermill.warehouse.additions import greatest_id, new_email_logs
 from ordermill.warehouse.batch import LOG_BY_CONTENT, staged_log
 from ordermill.warehouse.changes import Change, ChangePlan
+from ordermill.warehouse.facts import months_of
+from ordermill.warehouse.screening import TOTALS_FIT, line_totals
 from ordermill.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 _STORED_TOTALS = {
     "total_amount": "stored_amount",
     "total_quantity": "stored_quantity",
@@ -34,32 +40,40 @@ def append_email_log(warehouse: Warehouse, stage_log: DataFrame, run_at: datetim
 
 
 def drifted_order_totals(sales_order: DataFrame, order_line: DataFrame) -> DataFrame:
-    """The orders whose header totals differ from their lines', with the right and stored values."""
+    """The orders whose header totals differ from their lines', with the right and stored values.
+
+    ``corrected`` says whether the header's columns can hold all three right values.
+    """
     differs = " OR ".join(f"{right} <> {stored}" for right, stored in _STORED_TOTALS.items())
+    shown = "order_id", "so_number", *FISCAL_MONTH, *ORDER_TOTALS, *_STORED_TOTALS.values()
     return (
         sales_order.withColumnsRenamed(_STORED_TOTALS)
         .join(line_totals(order_line, "order_id"), "order_id", "left")
         .fillna(0, list(ORDER_TOTALS))
         .where(differs)
-        .selectExpr("order_id", "so_number", *ORDER_TOTALS, *_STORED_TOTALS.values())
+        .selectExpr(*shown, f"{TOTALS_FIT} AS corrected")
     )
 
 
 def recompute_order_totals(warehouse: Warehouse) -> DataFrame:
-    """Correct every header total that has drifted from its lines; return the drifted orders.
+    """Correct every header whose totals have drifted from its lines; return the drifted orders.
 
-    A total too large for its column is reported like the others, but the stored one has to stay.
+    Only the months that hold such a header are rewritten. A header that can't hold one of its right
+    totals stays wholly as it is, with a warning.
     """
     change = Change.begin(warehouse)
     orders = warehouse.read("sales_order")
     drifted, count = pin_counted(drifted_order_totals(orders, warehouse.read("order_line")))
-    if count:
-        right = (f"try_cast({name} AS {kind}) AS right_{name}" for name, kind in ORDER_TOTALS.items())
-        fixes = broadcast_if_few(drifted.selectExpr("order_id", *right), count)
-        totals = {name: F.expr(f"nvl(right_{name}, {name})") for name in ORDER_TOTALS}
-        change.stage("sales_order", orders.join(fixes, "order_id", "left").withColumns(totals))
-        change.commit(ChangePlan(replace=["sales_order"]))
-    return drifted
+    if too_large := drifted.where("NOT corrected").count():
+        log.warning("%d headers are left uncorrected: their right totals are too large to store", too_large)
+    correctable = drifted.where("corrected")
+    if months := months_of(correctable):
+        fixes = correctable.selectExpr("order_id", f"struct({', '.join(casts(ORDER_TOTALS))}) AS fix")
+        touched = orders.where(in_months(months)).join(broadcast_if_few(fixes, count), "order_id", "left")
+        totals = {name: F.expr(f"nvl(fix.{name}, {name})") for name in ORDER_TOTALS}
+        change.stage("sales_order", touched.withColumns(totals))
+        change.commit(ChangePlan(order_months=months))
+    return drifted.drop(*FISCAL_MONTH)
 
 
 def with_clean_placeholder_names(product: DataFrame, lines: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from ordermill.operators.joins import mark_known
 from ordermill.operators.rows import spread
 from ordermill.quality.outcomes import check_orders
 from ordermill.rules import RUN_AT
+from ordermill.schemas import TABLES
 from ordermill.session import concurrently
 from ordermill.sources.tables import read_table
-from ordermill.storage import pin
+from ordermill.storage import materialize, pin, scratch_folder
 from ordermill.warehouse import additions, batch, facts, maintenance
 from ordermill.warehouse.screening import loadable, screen_orders, screening_report
 from ordermill.warehouse.store import WarehouseCopy
@@ -24,14 +25,15 @@ def screen_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_aside_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted orders among the decoded mails that a load would set aside, and why."""
-    orders = pin(_mailed_orders(spark, data_dir))
-    return additions.set_aside_orders(screen_orders(orders, read_table(spark, data_dir, "sales_order")))
+    checked = materialize(_checked_mails(spark, data_dir), scratch_folder(spark) / "checked_orders")
+    stored = read_table(spark, data_dir, "sales_order")
+    screened = screen_orders(batch.mailed_orders(checked), stored, batch.mailed_lines(checked))
+    return additions.set_aside_orders(screened)
 
 
 def new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealers that the decoded mails' new orders need, each named by its first order."""
-    # A dealer is needed even if its only order has to wait because its amounts are too large.
-    orders = pin(_mailed_orders(spark, data_dir).withColumn("fits", F.lit(True)))
+    orders = pin(batch.mailed_orders(_checked_mails(spark, data_dir)))
     new_orders = loadable(screen_orders(orders, read_table(spark, data_dir, "sales_order")))
     dealer = read_table(spark, data_dir, "dealer")
     return additions.new_customers(new_orders, dealer, batch.DEALER_BY_ARRIVAL).select(*_NEW_DEALER)
@@ -71,7 +73,7 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: additions.assign_line_ids(new_lines, last_line),
         lambda: additions.assign_order_ids(new_orders, last_order),
     )
-    return additions.resolve_order_ids(lines, orders)
+    return additions.resolve_order_ids(lines, orders).select(*TABLES["order_line"])
 
 
 def append_email_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,7 @@ def append_email_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the stored header totals; the orders that this changed, with old and new values."""
+    """Correct the stored header totals; the orders that had drifted, with old and new values."""
     return maintenance.recompute_order_totals(WarehouseCopy.in_scratch(spark, data_dir))
 
 
@@ -100,8 +102,8 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("fact_sales")
 
 
-def _mailed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.mailed_orders(check_orders(spread(read_table(spark, data_dir, "order_docs"))))
+def _checked_mails(spark: SparkSession, data_dir: str) -> DataFrame:
+    return check_orders(spread(read_table(spark, data_dir, "order_docs")))
 
 
 def _screened_exports(spark: SparkSession, data_dir: str) -> DataFrame:

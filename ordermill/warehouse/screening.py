@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup, stored_keys
+from ordermill.schemas import LINE_AMOUNTS, ORDER_TOTALS
 
 # Verdicts, in the order in which they are tried.
 NO_HEADER = "NO_HEADER"
@@ -18,16 +19,39 @@ LOADABLE = "LOADABLE"
 SKIPPED = (STORED, LATER_COPY)
 UNLOADABLE = (REPEATED, NO_TAX_CODE, TOO_LARGE)
 
+TOTALS_FIT = " AND ".join(f"try_cast({name} AS {kind}) IS NOT NULL" for name, kind in ORDER_TOTALS.items())
+
+
+def line_totals(lines: DataFrame, key: str) -> DataFrame:
+    """The three header totals per order, and whether all its lines have their numbers (``lines_fit``).
+
+    Each quantity is cut to a whole number first.
+    """
+    return lines.groupBy(key).agg(
+        F.expr("sum(line_total) AS total_amount"),
+        F.expr("sum(bigint(quantity)) AS total_quantity"),
+        F.expr("count(*) AS line_count"),
+        F.expr(f"count({', '.join(LINE_AMOUNTS)}) = count(*) AS lines_fit"),
+    )
+
 
 def screen_orders(
-    orders: DataFrame, sales_order: DataFrame, *, first_copy_wins: bool = False
+    orders: DataFrame,
+    sales_order: DataFrame,
+    lines: DataFrame | None = None,
+    *,
+    first_copy_wins: bool = False,
 ) -> DataFrame:
     """Give each of a batch's orders a ``verdict``.
 
     An order whose number is stored is skipped even if its content has changed. Orders that share
     a new number are all REPEATED, since nothing says which is right. With ``first_copy_wins`` the
     first sound one is loaded instead, just as if the others had come in a later batch.
+
+    Given the batch's ``lines``, orders also get the exact ``totals`` of those, null without any, and
+    are TOO_LARGE if a line or a total overflows its column. Without them only keys are screened.
     """
+    orders = orders.withColumn("fits", F.lit(True)) if lines is None else _with_totals(orders, lines)
     stored = stored_keys(orders, sales_order, "so_number").selectExpr("*", "true AS is_stored")
     numbers = (
         orders.unionByName(stored, allowMissingColumns=True)
@@ -67,3 +91,10 @@ def screening_report(screened: DataFrame, lines: DataFrame) -> DataFrame:
         "nvl(line_rows, 0) AS line_rows",
         f"nvl(verdict, '{NO_HEADER}') AS verdict",
     )
+
+
+def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    totals = line_totals(lines, "order_key").selectExpr(
+        "order_key", f"struct({', '.join(ORDER_TOTALS)}) AS totals", f"lines_fit AND {TOTALS_FIT} AS fits"
+    )
+    return lookup(orders, totals, "order_key").fillna({"fits": True})

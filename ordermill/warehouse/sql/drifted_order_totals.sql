@@ -1,4 +1,5 @@
-SELECT * FROM (
+SELECT *, abs(total_amount) < 10000000000000 AND try_cast(total_quantity AS INTEGER) IS NOT NULL AS corrected
+FROM (
     SELECT o.order_id, o.so_number,
         coalesce(sum(l.line_total), 0)::DECIMAL(25, 2) AS total_amount,
         coalesce(sum(trunc(l.quantity)), 0)::BIGINT AS total_quantity, count(l.line_id) AS line_count,

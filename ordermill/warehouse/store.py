@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import in_months
 from ordermill.rules import Month
 from ordermill.schemas import FISCAL_MONTH, TABLES, casts
 from ordermill.session import concurrently
@@ -25,6 +26,7 @@ BASE_TABLES = (
 )
 _MONTHLY_TABLES = ("sales_order", "fact_sales")
 _CREATED_MARKER = "_WAREHOUSE"
+_MONTH_MARKER = "_REPLACES_MONTH"
 
 
 class Warehouse:
@@ -54,6 +56,10 @@ class Warehouse:
         """The table as it is now. Rows that are written later don't show up in the result."""
         return self._read_own(name, may_be_absent=name not in BASE_TABLES)
 
+    def has(self, name: str) -> bool:
+        """Whether one of the optional tables has been written."""
+        return self._folder(name).exists()
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to one table. Jobs do this through a ``Change``, which makes it safe to restart."""
         self._save(name, _sized_for_writing(name, rows), "append")
@@ -93,7 +99,7 @@ class Warehouse:
         return Location(self.spark, table_path(self.root.path, name))
 
     def _read_own(self, name: str, *, may_be_absent: bool) -> DataFrame:
-        if may_be_absent and not self._folder(name).exists():
+        if may_be_absent and not self.has(name):
             return empty_table(self.spark, TABLES[name])
         rows = read_table(self.spark, self.root.path, name)
         return rows.selectExpr(*TABLES[name]) if name in _MONTHLY_TABLES else rows
@@ -108,7 +114,7 @@ class WarehouseCopy(Warehouse):
     """A private, writable copy of the tables in ``base_dir``, for trying jobs out.
 
     Nothing is copied up front and the base is never written to: a table is its base rows plus the
-    rows appended here, until it is replaced. The copy starts without a fact table.
+    rows appended here, until it or the month is replaced. The copy starts without a fact table.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_dir: str):
@@ -127,7 +133,9 @@ class WarehouseCopy(Warehouse):
         written = self.read_written(name)
         if name not in BASE_TABLES or self._replaced_marker(name).exists():
             return written
-        return written.unionByName(read_table(self.spark, self.base_dir, name))
+        markers = self._folder(name).names(f"{_MONTH_MARKER}_*")
+        replaced = [Month(*map(int, marker.split("_")[-2:])) for marker in markers]
+        return written.unionByName(read_table(self.spark, self.base_dir, name).where(~in_months(replaced)))
 
     def read_written(self, name: str) -> DataFrame:
         """Only the rows that were written to this copy."""
@@ -137,6 +145,12 @@ class WarehouseCopy(Warehouse):
         super().replace(name, rows)
         self._replaced_marker(name).touch()
 
+    def replace_months(self, name: str, rows: DataFrame, months: Collection[Month]) -> int:
+        written = super().replace_months(name, rows, months)
+        for year, month in months if name in BASE_TABLES else ():
+            (self._folder(name) / f"{_MONTH_MARKER}_{year}_{month}").touch()
+        return written
+
     def _replaced_marker(self, name: str) -> Location:
         return self._folder(name) / "_REPLACES_BASE"
 

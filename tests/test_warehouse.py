@@ -2,7 +2,6 @@
 
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from ordermill.warehouse.loader import UnloadableBatchError, load_batch
 from ordermill.warehouse.status import control_totals
 from ordermill.warehouse.store import Warehouse, WarehouseCopy
 from tests.samples import decoded_mail, line, order_docs
-from tests.support import rows_of, table
+from tests.support import files_in, rows_of, table
 
 # What the tiny warehouse holds after one load of the ``exports`` batch.
 TOTALS_AFTER_LOAD = [
@@ -65,10 +64,6 @@ def load(warehouse: Warehouse, batch: Batch):
     return load_batch(warehouse, batch, RUN_AT, fact_months=[CLOSING_MONTH], set_aside=True)
 
 
-def files_in(folder: str) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
-
-
 def test_a_load_adds_what_is_new_and_a_second_one_nothing(warehouse, exports, as_on_a_cluster):
     first = load(warehouse, exports)
     assert list(first.counters().values()) == [2, 1, 4, 1, 3, 4, 1, 2, 3]
@@ -85,7 +80,9 @@ def test_a_load_adds_what_is_new_and_a_second_one_nothing(warehouse, exports, as
         (11, "D", "KH-NEW-100000", 9, 0, 0, 3),
     ]
     new_lines = rows_of(warehouse.read("order_line"), "line_id order_id product_code")[2:]
-    assert new_lines == [(21, 8, "NEW"), (22, 8, "NEW"), (23, 8, None), (24, 9, "P1")]
+    assert [row[0] for row in new_lines] == [21, 22, 23, 24]
+    by_order = sorted((row[1:] for row in new_lines), key=lambda row: row[0])
+    assert by_order == [(8, "NEW"), (8, "NEW"), (8, None), (9, "P1")]
     assert rows_of(warehouse.read("email_log"), "log_id from_address processing_status processed_at") == [
         (3, None, "OK", None),
         (4, None, "PARSE_ERROR", RUN_AT),
@@ -171,6 +168,61 @@ def test_mails_are_loaded_by_arrival_and_rounded_half_up(spark, warehouse):
     assert warehouse.read("email_log").count() == 5
 
 
+def staged(spark, orders: list[tuple], lines: list[tuple] = (), message: str = "m") -> Batch:
+    return Batch.from_exports(
+        table(spark, "stage_so", "so_number customer_tax_code", *orders),
+        table(spark, "stage_ol", "so_number product_code quantity line_total", *lines),
+        table(spark, "stage_log", "message_id", (message,)),
+    )
+
+
+def test_ids_stay_unique_when_someone_else_appends_between_loads(spark, warehouse):
+    load(warehouse, staged(spark, [("A", "7")], [("A", "P1", 1, 1)]))
+    warehouse.append("sales_order", table(spark, "sales_order", "order_id so_number", (9, "OUTSIDE")))
+    warehouse.append("order_line", table(spark, "order_line", "line_id order_id product_code", (22, 9, "P1")))
+    warehouse.append("email_log", table(spark, "email_log", "log_id message_id", (5, "outside")))
+    load(warehouse, staged(spark, [("B", "7")], [("B", "P1", 1, 1)], message="n"))
+    assert rows_of(warehouse.read("sales_order"), "order_id") == list(zip([5, 7, 8, 9, 10]))
+    assert rows_of(warehouse.read("fact_sales"), "line_id") == list(zip([20, 21, 22, 23]))
+    assert rows_of(warehouse.read("email_log"), "log_id") == list(zip([3, 4, 5, 6]))
+
+
+def test_a_mailed_order_is_too_large_only_if_its_exact_totals_are(spark, warehouse):
+    greatest = line(quantity="1", price="9.999.999.999.999,99", amount="9.999.999.999.999,99")
+    cent = line(2, quantity="1", price="0,005", amount="0,005")
+    fits, overflows = decoded_mail("a", greatest), decoded_mail("b", greatest, cent, number="BH26.0002")
+    load_warehouse(warehouse, order_docs(spark, fits, overflows))
+    assert rows_of(warehouse.read("sales_order"), "total_amount")[2:] == [(Decimal("9999999999999.99"),)]
+    assert rows_of(warehouse.read("set_aside"), "so_number reason") == [("BH26.0002", "TOO_LARGE")]
+
+
+def test_unstorable_and_identical_staged_orders_are_each_set_aside_once(spark, warehouse):
+    orders = [("AMOUNT", "1"), ("QUANTITY", "2"), ("SOUND", "7"), ("TWIN", "3"), ("TWIN", "3")]
+    lines = [("AMOUNT", "X", 1, 9 * 10**12)] * 2 + [("QUANTITY", "Y", 99_999_999, 1)] * 22
+    batch = staged(spark, orders, [*lines, ("SOUND", "P1", 1, "9999999999999.99")])
+    assert [load(warehouse, batch).orders_dropped for _ in range(2)] == [4, 4]
+    assert rows_of(warehouse.read("set_aside"), "so_number reason") == [
+        ("AMOUNT", "TOO_LARGE"),
+        ("QUANTITY", "TOO_LARGE"),
+        *[("TWIN", "REPEATED")] * 2,
+    ]
+    assert [warehouse.read(name).count() for name in ("sales_order", "dealer", "product")] == [3, 3, 1]
+
+
+def test_masters_are_stored_before_headers_and_headers_before_lines(spark, warehouse, exports):
+    stored_before = {}
+
+    class Recording(Warehouse):
+        def append(self, name, rows):
+            earlier = set(stored_before)
+            super().append(name, rows)
+            stored_before[name] = earlier
+
+    load(Recording(spark, warehouse.root.path), exports)
+    assert {"dealer", "product"} <= stored_before["sales_order"]
+    assert "sales_order" in stored_before["order_line"]
+
+
 def test_a_flood_of_identical_lines_is_numbered_by_many_tasks(spark, as_on_a_cluster):
     lines = staged_lines(table(spark, "stage_ol", "so_number", *[("A",)] * 3_000))
     numbered = assign_line_ids(lines, 0)
@@ -212,11 +264,22 @@ def test_drifted_totals_are_corrected_once(spark, warehouse):
     assert maintenance.recompute_order_totals(warehouse).isEmpty()
 
 
-def test_a_total_too_large_to_store_is_reported_and_does_not_stop_the_rest(spark, warehouse):
+def test_a_header_too_small_for_its_totals_stays_whole_and_its_month_untouched(spark, warehouse, caplog):
     warehouse.append("order_line", table(spark, "order_line", "order_id line_total", *[(5, 9 * 10**12)] * 2))
+    february = f"{warehouse.root.path}/sales_order.parquet/fiscal_year=2026/fiscal_month=2"
+    untouched = files_in(february)
     drifted = maintenance.recompute_order_totals(warehouse)
-    assert rows_of(drifted, "total_amount") == [(100,), (18 * 10**12 + 100,)]
-    assert rows_of(warehouse.read("sales_order"), "total_amount line_count") == [(0, 3), (100, 1)]
+    assert rows_of(drifted, "total_amount corrected") == [(100, True), (18 * 10**12 + 100, False)]
+    totals = rows_of(warehouse.read("sales_order"), "total_amount total_quantity line_count")
+    assert totals == [(0, 0, 0), (100, 1, 1)]
+    assert untouched and files_in(february) == untouched
+    assert "1 headers are left uncorrected" in caplog.text
+
+
+def test_a_copy_hides_only_the_base_months_that_it_replaced(spark, warehouse, tmp_path):
+    copy = WarehouseCopy(spark, str(tmp_path / "copy"), warehouse.root.path)
+    copy.replace_months("sales_order", table(spark, "sales_order", "order_id", (70,)), [CLOSING_MONTH])
+    assert rows_of(copy.read("sales_order"), "order_id") == [(5,), (70,)]
 
 
 def test_a_copy_takes_renames_and_log_rows_once_and_leaves_its_base_alone(spark, warehouse, tmp_path):
