@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.dates import utc_date
 from ordermill.functions.log import share_and_alert
+from ordermill.operators.joins import within_range_of
 from ordermill.quality.summaries import count_flags
 from ordermill.reports.dimensions import with_product_group, with_province
 from ordermill.rules import DEFAULT_RULES, Rules
+from ordermill.storage import escaped
 from ordermill.streaming.merged_table import MergedTable
 
 _LATEST_OUTCOME = ("log_id", "processing_status", "error_message")
@@ -82,12 +84,13 @@ def track_daily_revenue(
 ) -> DataStreamWriter:
     """Keep ``DAILY_REVENUE`` current from a stream of ``order_line`` rows.
 
-    The joins run inside the batch function, where adaptive execution can broadcast a small batch
-    against the large order table and split hot keys.
+    The joins run inside the batch function, which reads only the batch's range of orders, and where
+    adaptive execution can split hot keys.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sold = with_product_group(batch.join(sales_order, "order_id"), product, product_line)
+        orders = within_range_of(batch, sales_order, "order_id")
+        sold = with_product_group(batch.join(orders, "order_id"), product, product_line)
         sales = with_province(sold, dealer, province).selectExpr(
             "order_date",
             "nvl(region, '') AS region",
@@ -122,7 +125,7 @@ def track_flag_alerts(log: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 
 def read_flag_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The table that ``track_flag_alerts`` keeps: one row per day and flag."""
-    return spark.read.schema(_FLAG_ALERTS).parquet(f"{out_dir}/table")
+    return spark.read.schema(_FLAG_ALERTS).parquet(escaped(f"{out_dir}/table"))
 
 
 def _writer(stream: DataFrame, out_dir: str) -> DataStreamWriter:

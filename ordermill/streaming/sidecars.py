@@ -1,59 +1,52 @@
 """Pairing mails with the sidecar PDFs that land separately from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.dates import seconds_between
 from ordermill.rules import DEFAULT_RULES, Rules
-from ordermill.schemas import ddl
 from ordermill.sources.folder import scan_emails, scan_sidecar_pdfs
-
-_PAIRS = {
-    "stem": "string",
-    "mail_landed": "timestamp",
-    "sidecar_landed": "timestamp",
-    "lag_seconds": "bigint",
-    "sidecar_bytes": "bigint",
-}
-
-
-def match_sidecars(
-    files: DataFrame,
-    out_dir: str,
-    *,
-    max_lag_hours: int = 24,
-    max_lateness: str = "1 day",
-    rules: Rules = DEFAULT_RULES,
-) -> DataStreamWriter:
-    """Append a row for each mail and same-stem sidecar that land within ``max_lag_hours``.
-
-    Either may come first. The waiting file's stem, time and size, never its content, are kept in
-    the stream's state until the watermark shows that no partner can come. Files may reach the
-    stream out of order by up to ``max_lateness``.
+from ordermill.streaming.merged_table import MergedTable
+
+_LANDINGS = MergedTable(
+    schema={
+        "stem": "string",
+        "mail_landed": "timestamp",
+        "sidecar_landed": "timestamp",
+        "sidecar_bytes": "bigint",
+    },
+    key=["stem"],
+    # Stems are mostly order numbers, so a batch of recent files touches few partitions.
+    partition="pmod(xxhash64(left(stem, length(stem) - 4)), 256)",
+    combine=[
+        "min(mail_landed) AS mail_landed",
+        "min(sidecar_landed) AS sidecar_landed",
+        "min_by(sidecar_bytes, sidecar_landed) AS sidecar_bytes",
+    ],
+)
+
+
+def match_sidecars(files: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+    """Keep a table of when each stem's mail and sidecar landed, for ``read_sidecar_pairs``.
+
+    Either may come first. A file's stem, time and size, never its content, wait in that table, so
+    its partner finds it however late it reaches the stream. Of a file sent twice, the first counts.
     """
-    mails = scan_emails(files, rules).selectExpr("stem", "modified_at AS mail_landed")
-    sidecars = scan_sidecar_pdfs(files, rules).selectExpr(
-        "stem AS sidecar_stem",
-        "modified_at AS sidecar_landed",
-        "bigint(length(content)) AS sidecar_bytes",
-    )
-    lag = f"INTERVAL {max_lag_hours:d} HOURS"
-    are_partners = F.expr(
-        "stem = sidecar_stem"
-        f" AND sidecar_landed >= mail_landed - {lag} AND sidecar_landed <= mail_landed + {lag}"
-    )
-    pairs = (
-        mails.withWatermark("mail_landed", max_lateness)
-        .join(sidecars.withWatermark("sidecar_landed", max_lateness), are_partners)
-        .withColumn("lag_seconds", seconds_between("mail_landed", "sidecar_landed"))
-        .select(*_PAIRS)
-    )
-    return pairs.writeStream.format("parquet").options(
-        path=f"{out_dir}/table", checkpointLocation=f"{out_dir}/_progress"
-    )
-
-
-def read_sidecar_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The pairs that ``match_sidecars`` has found so far."""
-    return spark.read.schema(ddl(_PAIRS)).parquet(f"{out_dir}/table")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        mails = scan_emails(batch, rules).selectExpr("stem", "modified_at AS mail_landed")
+        sidecars = scan_sidecar_pdfs(batch, rules).selectExpr(
+            "stem", "modified_at AS sidecar_landed", "byte_count AS sidecar_bytes"
+        )
+        _LANDINGS.merge(mails.unionByName(sidecars, allowMissingColumns=True), batch_id, out_dir)
+
+    sized = files.selectExpr("path", "modified_at", "length(content) AS byte_count")
+    return sized.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/_progress")
+
+
+def read_sidecar_pairs(spark: SparkSession, out_dir: str, max_lag_hours: int = 24) -> DataFrame:
+    """The mails and same-stem sidecars seen so far that landed within ``max_lag_hours`` of each other."""
+    lag = "abs(unix_micros(sidecar_landed) - unix_micros(mail_landed))"
+    pairs = _LANDINGS.read(spark, out_dir).where(f"{lag} <= {max_lag_hours * 3_600_000_000:d}")
+    lag_seconds = seconds_between("mail_landed", "sidecar_landed").alias("lag_seconds")
+    return pairs.select("stem", "mail_landed", "sidecar_landed", lag_seconds, "sidecar_bytes")

@@ -6,11 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from ordermill.sources.folder import read_sidecar_folder
 from ordermill.streaming import monitors
 from ordermill.streaming.orders import load_order_stream, process_order_stream, read_stream_output
 from ordermill.streaming.sidecars import match_sidecars, read_sidecar_pairs
 from ordermill.warehouse.facts import FACT_SOURCES
-from tests.samples import decoded_mail, document_bytes, line, mail_bytes, order_docs, order_mail
+from tests.samples import (
+    decoded_mail,
+    document_bytes,
+    line,
+    mail_bytes,
+    make_unopenable,
+    order_docs,
+    order_mail,
+    write_files,
+)
 from tests.support import rows_of, table
 
 NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
@@ -68,6 +78,15 @@ def test_mails_are_processed_exactly_once(spark, deliver, out):
     assert read_stream_output(spark, out, "order_line").count() == 3
 
 
+def test_a_batch_opens_only_the_sidecars_that_it_needs(spark, deliver, out, tmp_path):
+    source = write_files(tmp_path, {"pdfs/b.pdf": document_bytes(), "pdfs/other.pdf": b""})
+    sidecars = read_sidecar_folder(spark, source)
+    make_unopenable(tmp_path, ["pdfs/other.pdf"])
+    mails = table(spark, "source_files", "path content", ("emails/b.eml", mail_bytes()))
+    deliver(lambda stream: process_order_stream(stream, lambda: sidecars, out), mails)
+    assert rows_of(read_stream_output(spark, out, "email_log"), "processing_status") == [("OK",)]
+
+
 def test_the_first_sound_copy_of_an_order_is_loaded(spark, deliver, warehouse):
     def job(stream):
         return load_order_stream(stream, warehouse)
@@ -143,7 +162,7 @@ def test_revenue_is_added_once_to_the_day_of_its_order(spark, deliver, out, ware
     ]
 
 
-def test_a_waiting_file_survives_a_restart(spark, deliver, out):
+def test_a_waiting_file_survives_a_restart_and_a_late_one_finds_its_partner(spark, deliver, out):
     def files(landed: dict[str, float]):
         rows = [(path, hours(offset), b"123") for path, offset in landed.items()]
         return table(spark, "source_files", "path modified_at content", *rows)
@@ -153,7 +172,11 @@ def test_a_waiting_file_survives_a_restart(spark, deliver, out):
 
     deliver(job, files({"emails/a.eml": 0, "pdfs/b.pdf": 0, "emails/c.eml": 0}))
     deliver(job, files({"pdfs/a.pdf": 24, "emails/b.eml": 1.0001, "pdfs/c.pdf": 24.001}))
+    deliver(job, files({"emails/d.eml": 0, "emails/newest.eml": 24 * 30}))
+    deliver(job, files({"pdfs/d.pdf": 1, "emails/e.eml": 2, "pdfs/e.pdf": 2}), crash_in=out)
     assert rows_of(read_sidecar_pairs(spark, out), "stem lag_seconds sidecar_bytes") == [
         ("a", 86_400, 3),
         ("b", -3_600, 3),
+        ("d", 3_600, 3),
+        ("e", 0, 3),
     ]
