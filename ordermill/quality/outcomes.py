@@ -30,6 +30,8 @@ from ordermill.schemas import ORDER_TOTALS
 from ordermill.session import built_once
 from ordermill.sources.masters import Masters
 
+_MAX_INLINED_CODES = 10_000
+
 # The ways a mail can fail, as (condition, status, message). The first that applies wins.
 _FAILURES = (
     ("read_error IS NOT NULL", PARSE_ERROR, "read_error"),
@@ -94,12 +96,24 @@ def count_unknown_products(checked: DataFrame, product_codes: DataFrame) -> Data
     return unknown.groupBy("path").agg(F.expr("count(*) AS unknown_products"))
 
 
-def flag_unknown_products(checked: DataFrame, product_codes: DataFrame | None) -> DataFrame:
-    """Replace an order's lines and codes by ``unknown_products``, which is null if there are none."""
+def flag_unknown_products(
+    checked: DataFrame, product_codes: DataFrame | None, max_inlined: int = _MAX_INLINED_CODES
+) -> DataFrame:
+    """Replace an order's lines and codes by ``unknown_products``, which is null if there are none.
+
+    A master of up to ``max_inlined`` codes becomes a set that is probed while the mail is parsed.
+    A larger one is joined, which gives the same rows but reads the mails twice.
+    """
     orders = checked.drop("lines", "product_codes")
     if product_codes is None:
         return orders.selectExpr("*", "bigint(NULL) AS unknown_products")
-    return orders.join(count_unknown_products(checked, product_codes), "path", "left")
+    known = product_codes.dropna().take(max_inlined + 1)
+    if len(known) > max_inlined:
+        return orders.join(count_unknown_products(checked, product_codes), "path", "left")
+    literals = ", ".join(f"X'{code.encode().hex()}'" for (code,) in known)
+    is_unknown = f"binary(code) NOT IN ({literals})" if known else "code IS NOT NULL"
+    unknown = F.expr(f"nullifzero(bigint(array_size(filter(product_codes, code -> {is_unknown}))))")
+    return checked.select(*orders.columns, unknown.alias("unknown_products"))
 
 
 def collect_review_flags(checked: DataFrame, masters: Masters) -> DataFrame:

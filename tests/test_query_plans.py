@@ -5,14 +5,15 @@ import re
 from pyspark.sql import DataFrame
 
 from ordermill.operators.joins import stored_keys
-from ordermill.quality.outcomes import check_orders, count_unknown_products
+from ordermill.quality.outcomes import check_orders, count_unknown_products, flag_unknown_products
 from ordermill.quality.outputs import accepted_orders, flatten_order_lines
+from ordermill.quality.queries import classify_status
 from ordermill.rules import CLOSING_MONTH
 from ordermill.sources.folder import first_n_files, scan_emails
 from ordermill.sources.tables import read_table, read_tables
 from ordermill.warehouse.facts import refresh_fact_months
 from ordermill.warehouse.store import Warehouse
-from tests.support import final_plan
+from tests.support import final_plan, rows_of, table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -34,6 +35,29 @@ def test_the_product_check_reads_only_the_tables_and_parses_no_numbers(spark, da
     assert "decimal" not in plan
 
 
+def test_statuses_take_one_pass_over_the_mails(spark, data_dir, as_on_a_cluster):
+    plan = plan_of(classify_status(spark, data_dir))
+    assert plan.count("order_docs.parquet") == 1 and "hashpartitioning(path" not in plan
+
+
+def test_a_product_master_too_large_to_inline_gives_the_same_counts(spark, data_dir):
+    docs, product = read_tables(spark, data_dir, "order_docs", "product")
+    inlined, joined = (
+        flag_unknown_products(check_orders(docs), product.select("product_code"), limit)
+        for limit in (product.count(), product.count() - 1)
+    )
+    assert "Join" in plan_of(joined) and "Join" not in plan_of(inlined)
+    counts = rows_of(inlined, "path unknown_products")
+    assert counts == rows_of(joined, "path unknown_products") and any(count for _, count in counts)
+
+
+def test_a_batch_reads_only_its_range_of_the_stored_orders(spark, warehouse):
+    batch = table(spark, "stage_so", "so_number", ("BH26.9002",), ("BH26.9500",))
+    known = stored_keys(batch, warehouse.read("sales_order"), "so_number")
+    assert "GreaterThanOrEqual(so_number,BH26.9002), LessThanOrEqual(so_number,BH26.9500)" in plan_of(known)
+    assert rows_of(known) == [("BH26.9002",)]
+
+
 def test_a_file_limit_reaches_the_scan(spark, data_dir):
     first = first_n_files(scan_emails(read_table(spark, data_dir, "source_files")), 5)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(path,emails/", plan_of(first))
