@@ -2,7 +2,8 @@
 
 A basket can't outgrow the assortment, however many lines its order has. Combinations are formed
 only from products that can still reach the required count, and each task counts its own before
-the shuffle, so they are never stored or joined as rows.
+the shuffle, so they are never stored or joined as rows. A basket's pairs are shared out between
+tasks by their first product, so no task expands a long basket alone.
 """
 
 from fractions import Fraction
@@ -16,39 +17,32 @@ from ordermill.operators.joins import broadcast_if_few, lookup, measured
 from ordermill.storage import pin, pin_counted
 
 _BASKET_COUNT = "count(DISTINCT order_id)"
+_FIRST_PRODUCTS_PER_SHARE = 32
 
 
 def products_bought_together(order_line: DataFrame, min_orders: int = 5) -> DataFrame:
-    """The pairs of products found in at least ``min_orders`` baskets, with their ``lift``.
-
-    Such a pair can't occur in the ``min_orders - 1`` longest baskets alone. Those are therefore
-    never expanded into pairs; they only add to the counts of pairs that other baskets have.
-    """
+    """The pairs of products found in at least ``min_orders`` baskets, with their ``lift``."""
     items = _items(order_line)
     products, baskets = _frequent_products_and_baskets(items, min_orders)
-    longest = baskets.orderBy(F.desc(F.array_size("rest")), "order_id").select("order_id")
-    is_long = F.col("order_id").isin([row.order_id for row in longest.take(min_orders - 1)])
-    in_long = items.where(is_long).groupBy("item").agg(F.expr("collect_set(order_id) AS long"))
-    products = products.join(in_long, "item", "left")
     pairs = (
-        _each_item_with_rest(baskets.where(~is_long))
+        each_item_with_rest(baskets)
         .selectExpr("item AS product_a", "explode(rest) AS product_b")
         .groupBy("product_a", "product_b")
-        .count()
+        .agg(F.expr("count(*) AS together"))
+        .where(f"together >= {min_orders}")
     )
     return (
-        pairs.join(products.toDF("product_a", "orders_a", "long_a"), "product_a")
-        .join(products.toDF("product_b", "orders_b", "long_b"), "product_b")
+        pairs.join(products.toDF("product_a", "orders_a"), "product_a")
+        .join(products.toDF("product_b", "orders_b"), "product_b")
         .withColumn("baskets", items.selectExpr(_BASKET_COUNT).scalar())
         .selectExpr(
             "product_a",
             "product_b",
-            "count + nvl(array_size(array_intersect(long_a, long_b)), 0) AS together",
+            "together",
             "orders_a",
             "orders_b",
             "double(together) * baskets / (double(orders_a) * orders_b) AS lift",
         )
-        .where(f"together >= {min_orders}")
     )
 
 
@@ -71,7 +65,7 @@ def frequent_product_sets(
     )
     found = []
     while True:
-        grown = _each_item_with_rest(branches).selectExpr(
+        grown = each_item_with_rest(branches).selectExpr(
             "order_id", "copies", "array_append(prefix, item) AS prefix", "explode(rest) AS item"
         )
         counts = grown.groupBy("prefix", "item").agg(F.expr("sum(copies) AS orders"))
@@ -90,6 +84,19 @@ def frequent_product_sets(
     )
 
 
+def each_item_with_rest(baskets: DataFrame) -> DataFrame:
+    """One row per ``item`` of a basket's ``rest``, in which only the items after it remain."""
+    share = _FIRST_PRODUCTS_PER_SHARE
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        baskets.selectExpr("*", f"explode(sequence(1, array_size(rest) - 1, {share})) AS first")
+        .repartition(tasks, "order_id", "first")
+        .selectExpr("*", f"posexplode(slice(rest, first, {share})) AS (place, item)")
+        .withColumn("rest", F.expr("slice(rest, first + place + 1, array_size(rest))"))
+        .drop("first", "place")
+    )
+
+
 def _items(order_line: DataFrame) -> DataFrame:
     return order_line.where("product_code <> ''").selectExpr("order_id", "product_code AS item")
 
@@ -105,10 +112,3 @@ def _gather(items: DataFrame, *keys: str) -> DataFrame:
     """Each group's distinct items, sorted, as ``rest``, if there are at least two to combine."""
     gathered = items.groupBy(*keys).agg(F.expr("sort_array(collect_set(item)) AS rest"))
     return gathered.where("array_size(rest) >= 2")
-
-
-def _each_item_with_rest(baskets: DataFrame) -> DataFrame:
-    """One row per ``item`` of ``rest``, in which only the items after it remain."""
-    return baskets.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-        "* EXCEPT (place, rest)", "slice(rest, place + 2, array_size(rest)) AS rest"
-    )

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from ordermill.reports import queries, revenue
-from ordermill.reports.baskets import frequent_product_sets, products_bought_together
+from ordermill.reports.baskets import each_item_with_rest, frequent_product_sets, products_bought_together
 from ordermill.reports.dealers import approx_active_dealers, dealer_value_ranking
 from ordermill.reports.mail import approx_processing_delay
 from tests.support import assert_same_rows, connect, rows_of, table
@@ -131,6 +131,13 @@ def test_pair_counts_include_the_longest_baskets(spark, baskets):
     assert_same_rows(products_bought_together(basket_lines(spark, baskets)), expected)
 
 
+def test_the_pairs_of_one_long_basket_are_formed_by_many_tasks(spark):
+    basket = spark.range(1).selectExpr("id AS order_id", "sequence(1, 2000) AS rest")
+    firsts = each_item_with_rest(basket).selectExpr("spark_partition_id() AS task", "size(rest) AS pairs")
+    per_task = [pairs for _, pairs in firsts.groupBy("task").sum("pairs").collect()]
+    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < sum(per_task) / 3
+
+
 def test_frequent_sets_of_every_size_are_found(spark, baskets):
     expected = [
         ("|".join(codes), size, n, n / (len(baskets) - 1))
