@@ -4,6 +4,10 @@ This is an exact set-similarity join with the two-item prefix filter of Wang et
 the Prefix Filtering?" (SIGMOD 2012). With items sorted rarest first, two orders that share most of
 their items must share two of the first few of each. Orders meet only on such a pair of rare items,
 the dealer and the date, so even the busiest dealer's orders are never compared all against all.
+
+Items are hashed into about one class per five, and only pairs within a class are signatures. With
+c classes the prefix is made long enough to share c + 1 items, two of which must fall in one class.
+An order of any length thus has about as many signatures as items.
 """
 
 from fractions import Fraction
@@ -17,9 +21,6 @@ from ordermill.storage import pin
 _ITEM = ["product_code", "quantity"]
 _ORDER = ["order_id", "customer_code", "day", "size"]
 
-# Only orders up to this size are gathered and sorted. Longer ones meet on any single item.
-_MAX_SORTED_ITEMS = 1_000
-
 
 def double_booked_orders(
     sales_order: DataFrame,
@@ -52,35 +53,33 @@ def double_booked_orders(
 def _signatures(orders: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
     """Each order with its ``size`` and the keys on which any similar order is sure to meet it."""
     needed, of = threshold.as_integer_ratio()
-    # These are the orders too long to sort, and those long enough to be similar to one of them.
-    long_orders = _orders_larger_than(lines, _MAX_SORTED_ITEMS * needed // of)
-    long = lookup(lines, long_orders, "order_id", "inner").distinct().join(orders, "order_id")
-
-    sortable = lookup(lines, long_orders.where(f"size > {_MAX_SORTED_ITEMS}"), "order_id", "left_anti")
-    rarest = f"slice(items, 1, int(array_size(items) * {of - needed} DIV {of}) + 2)"
-    prefix = f"transform({rarest}, item -> xxhash64(item))"
-    prefixes = pin(
-        lookup(sortable, measured(lines.groupBy(*_ITEM).count()), _ITEM, "inner")
-        .groupBy("order_id")
-        .agg(F.expr(f"sort_array(collect_set(struct(count, {', '.join(_ITEM)}))) AS items"))
-        .selectExpr("order_id", "array_size(items) AS size", f"{prefix} AS prefix")
+
+    def scale(size: str) -> str:
+        """Two to this power is the number of classes for a pair whose larger order has that size."""
+        return f"length(bin(greatest({size} * {needed} DIV {4 * of}, 1))) - 1"
+
+    rarest_first = f"PARTITION BY order_id ORDER BY count, {', '.join(_ITEM)}"
+    ranked = lookup(lines.distinct(), measured(lines.groupBy(*_ITEM).count()), _ITEM, "inner").selectExpr(
+        "order_id",
+        f"xxhash64({', '.join(_ITEM)}) AS item",
+        f"row_number() OVER ({rarest_first}) AS rank",
+        "count(*) OVER (PARTITION BY order_id) AS size",
+    )
+    scales = f"sequence({scale('size')}, {scale(f'(size * {of} DIV {needed})')})"
+    classes = pin(
+        ranked.selectExpr("*", f"explode({scales}) AS scale")
+        .where(f"rank <= size * {of - needed} DIV {of} + shiftleft(1, scale) + 1")
+        .groupBy("order_id", "size", "scale", F.expr("pmod(item, shiftleft(1, scale)) AS class"))
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
         .join(orders, "order_id")
     )
     return (
-        prefixes.selectExpr("*", "posexplode(prefix) AS (place, first)")
-        .selectExpr("*", "explode(slice(prefix, place + 2, array_size(prefix))) AS second")
-        .selectExpr(*_ORDER, "xxhash64(first, second) AS signature")
-        .union(long.select(*_ORDER, F.xxhash64(*_ITEM)))
+        classes.selectExpr("*", "posexplode(items) AS (place, first)")
+        .selectExpr("*", "explode(slice(items, place + 2, array_size(items))) AS second")
+        .selectExpr(*_ORDER, "xxhash64(scale, first, second) AS signature")
     )
 
 
-def _orders_larger_than(lines: DataFrame, size: int) -> DataFrame:
-    """The orders with more distinct items than that. Counting lines first rules out nearly all."""
-    crowded = measured(lines.groupBy("order_id").count().where(f"count > {size}"))
-    sizes = lookup(lines, crowded, "order_id", "left_semi").distinct().groupBy("order_id").count()
-    return measured(sizes.toDF("order_id", "size").where(f"size > {size}"))
-
-
 def _candidates(signatures: DataFrame, max_days: int, threshold: Fraction) -> DataFrame:
     """The distinct pairs that share a signature and are close enough in date and size."""
     needed, of = threshold.as_integer_ratio()

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.matching import dealers, orders, products
+from ordermill.matching import dealers, orders, products, registry
+from ordermill.rules import RUN_AT
 from ordermill.sources.tables import read_table, read_tables
 
 
@@ -11,6 +12,12 @@ def match_new_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dealers.match_new_dealers(*read_tables(spark, data_dir, "stage_so", "dealer"))
 
 
+def verify_tax_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the tax registry confirms each of the staged batch's new dealers."""
+    tables = read_tables(spark, data_dir, "stage_so", "dealer", "tax_registry")
+    return registry.verify_tax_codes(*tables, RUN_AT.date())
+
+
 def dealer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dealer records that are one business, linked by shared tax codes or addresses."""
     return dealers.dealer_identity_clusters(read_table(spark, data_dir, "dealer"))

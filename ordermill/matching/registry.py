@@ -1,42 +1,55 @@
 """Checking new dealers against an extract of the national tax registry."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.names import fold_name
+from ordermill.functions.text import blank_to_null
 from ordermill.matching.dealers import orders_of_unknown_dealers
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import broadcast_if_few, lookup
 from ordermill.operators.rows import first_seen
+from ordermill.storage import pin_counted
 
 # A tax code has ten digits, and three more if it is a branch's.
 _WELL_FORMED = r"\A[0-9]{10}([0-9]{3})?\z"
 
 
+def registered_on(registry: DataFrame, day: date) -> DataFrame:
+    """Each tax code's entry in force on a day: the latest by date, then by order of recording."""
+    begun = registry.where(F.col("effective_date") <= F.lit(day))
+    return first_seen(begun, "tax_code", ["-unix_date(effective_date)", "~entry_id"])
+
+
 def verify_tax_codes(
-    stage_so: DataFrame, dealer: DataFrame, registry: DataFrame, max_edits: int = 2
+    stage_so: DataFrame, dealer: DataFrame, tax_registry: DataFrame, day: date, max_edits: int = 2
 ) -> DataFrame:
-    """A ``verdict`` on each tax code that a batch would add to the dealer master.
+    """A ``verdict`` on each tax code that a batch would add to the dealer master, as of ``day``.
 
-    ``registry`` has ``tax_code``, ``registered_name`` and ``is_trading``, and may list a business
-    under several names. The name that the dealer uses most is compared with each of them, without
-    case or accents, and the nearest entry decides. Only CONFIRMED needs no follow-up.
+    The name that the dealer uses most is compared with the registered one, without case or accents.
+    Only CONFIRMED needs no follow-up. Otherwise the first of these applies: MALFORMED or
+    NOT_REGISTERED if no entry is in force, CLOSED, NAME_MISSING on either side, and NAME_DIFFERS.
     """
-    spellings = orders_of_unknown_dealers(stage_so, dealer).groupBy("tax_code", "customer_name").count()
-    newcomers = first_seen(spellings, "tax_code", ["customer_name IS NULL", "-count", "customer_name"])
-    entries = registry.select("tax_code", "registered_name", "is_trading").distinct()
-    compared = lookup(newcomers, entries, "tax_code").withColumn(
+    orders = orders_of_unknown_dealers(stage_so, dealer)
+    spellings = orders.groupBy("tax_code", blank_to_null("customer_name").alias("customer_name")).count()
+    usual = first_seen(spellings, "tax_code", ["customer_name IS NULL", "-count", "customer_name"])
+    newcomers, count = pin_counted(usual)
+
+    trimmed = tax_registry.withColumns({key: blank_to_null(key) for key in ("tax_code", "registered_name")})
+    entries = lookup(trimmed, broadcast_if_few(newcomers.select("tax_code"), count), "tax_code", "left_semi")
+    compared = newcomers.join(registered_on(entries, day), "tax_code", "left").withColumn(
         "name_distance", F.levenshtein(fold_name("customer_name"), fold_name("registered_name"))
     )
     verdict = f"""
         CASE
-            WHEN tax_code NOT RLIKE r'{_WELL_FORMED}' THEN 'MALFORMED'
-            WHEN registered_name IS NULL THEN 'NOT_REGISTERED'
+            WHEN entry_id IS NULL THEN if(tax_code RLIKE r'{_WELL_FORMED}', 'NOT_REGISTERED', 'MALFORMED')
             WHEN NOT is_trading THEN 'CLOSED'
+            WHEN name_distance IS NULL THEN 'NAME_MISSING'
             WHEN name_distance <= {max_edits} THEN 'CONFIRMED'
             ELSE 'NAME_DIFFERS'
-        END
+        END AS verdict
     """
-    nearest = first_seen(compared, "tax_code", ["name_distance", "NOT is_trading", "registered_name"])
-    return nearest.selectExpr(
-        "tax_code", "customer_name", "registered_name", "name_distance", f"{verdict} AS verdict"
+    return compared.selectExpr(
+        "tax_code", "customer_name", "registered_name", "effective_date", "name_distance", verdict
     )

@@ -12,7 +12,7 @@ from ordermill.matching.orders import double_booked_orders
 from ordermill.matching.products import nearest_product_codes, repair_garbled_product_names
 from ordermill.matching.registry import verify_tax_codes
 from tests.brute_force import edit_distance
-from tests.support import assert_same_rows, frame, rows_of, table
+from tests.support import assert_same_rows, rows_of, table
 
 
 def fold(name: str | None) -> str:
@@ -113,25 +113,53 @@ def test_very_long_orders_are_matched_too(spark):
     assert rows_of(found, "order_a order_b shared_items") == [(1, 2, 960), (2, 3, 959)]
 
 
-def test_new_tax_codes_are_judged_by_their_nearest_registry_entry(spark):
-    codes = [f"000000000{digit}" for digit in range(6)]
+def test_orders_of_every_length_are_matched_right_at_the_threshold(spark):
+    """Each dealer's second order lacks a fifth of the first, and those items are the rarest."""
+    sizes = [*range(4, 60), 79, 80, 99, 100, 160, 199, 200]
+    spans = [(size, range(length)) for size in sizes for length in (size, size - size // 5)]
+    lines = [(i, f"{size}-{item}") for i, (size, span) in enumerate(spans, start=1) for item in span]
+    found = double_booked_orders(
+        table(spark, "sales_order", "customer_code", *((str(size),) for size, _ in spans)),
+        table(spark, "order_line", "order_id product_code", *lines),
+    )
+    assert rows_of(found, "order_a order_b") == [(i, i + 1) for i in range(1, len(spans), 2)]
+
+
+def test_new_tax_codes_are_judged_by_the_registry_entry_in_force(spark):
+    codes = [f"000000000{digit}" for digit in range(8)]
     staged = [
         *[(codes[0], "Cua hang Gio"), (f" {codes[0]}", "Cua hang Gio"), (codes[0], "A"), (codes[0], None)],
-        *[(codes[1], "Sao Mai"), (codes[2], "Sao Mai"), (codes[3], "Sao Mai"), (codes[4], None)],
-        *[(codes[5], "known already"), ("12345678", "Sao Mai")],
+        *((code, "Sao Mai") for code in codes[1:6]),
+        *[(codes[6], None), (codes[7], "known already"), ("12345678", "Sao Mai")],
+    ]
+    old, today, tomorrow = date(2020, 1, 1), date(2026, 4, 15), date(2026, 4, 16)
+    entries = [
+        *[(9, f"{codes[0]} ", "CỬA HÀNG GIÓ", True, today), (10, codes[0], "Tên cũ", False, old)],
+        *[(1, codes[1], "Sao Mai", True, old), (2, codes[1], "Sao Mai", False, old)],
+        *[(3, codes[2], "Sao Mai", True, old), (4, codes[2], "Sông Xanh", True, today)],
+        *[(5, codes[3], "Sao Mai", True, tomorrow), (6, codes[5], " ", True, old)],
+        *[(7, codes[6], "Sao Mai", True, old), (8, None, "Sao Mai", True, old)],
     ]
-    entries = [(codes[0], "CỬA HÀNG GIÓ", True), (codes[0], "Tên cũ", False), (codes[1], "Sao Mai", False)]
-    entries += [(codes[2], "Sông Xanh", True), (codes[4], "Sao Mai", True)]
     verdicts = verify_tax_codes(
         table(spark, "stage_so", "customer_tax_code customer_name", *staged),
-        table(spark, "dealer", "tax_code", (codes[5],)),
-        frame(spark, "tax_code string, registered_name string, is_trading boolean", entries),
+        table(spark, "dealer", "tax_code", (codes[7],)),
+        table(spark, "tax_registry", "entry_id tax_code registered_name is_trading effective_date", *entries),
+        today,
     )
     assert [verdict for _, verdict in rows_of(verdicts, "tax_code verdict")] == [
         "CONFIRMED",
         "CLOSED",
         "NAME_DIFFERS",
         "NOT_REGISTERED",
-        "NAME_DIFFERS",
+        "NOT_REGISTERED",
+        "NAME_MISSING",
+        "NAME_MISSING",
         "MALFORMED",
     ]
+
+
+def test_every_new_sample_dealer_gets_one_verdict(spark, data_dir, duck):
+    verdicts = rows_of(queries.verify_tax_codes(spark, data_dir), "tax_code verdict")
+    newcomers = duck.sql(f"SELECT DISTINCT tax_code FROM ({sql_definition('unknown_dealer_orders')})")
+    assert_same_rows([row[:1] for row in verdicts], newcomers.fetchall())
+    assert {verdict for _, verdict in verdicts} > {"CONFIRMED"}
