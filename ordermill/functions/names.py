@@ -62,6 +62,17 @@ def fold_name(name: ColumnOrName) -> Column:
     return clean_text(F.translate(unmarked, "đ", "d"))
 
 
+def lower_composed(text: ColumnOrName) -> Column:
+    """The text in lower case, composed (NFC) and with white space collapsed. Accents stay."""
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        composed = (text and unicodedata.normalize("NFC", text) for text in texts.to_pylist())
+        return pa.array(composed, pa.string())
+
+    return clean_text(compose(F.lower(text)))
+
+
 def _contains_any(name: ColumnOrName, patterns: tuple[str, ...]) -> Column:
     return F.coalesce(F.regexp_like(name, F.lit("(?iU)" + "|".join(patterns))), F.lit(False))
 
