@@ -5,6 +5,7 @@ on reading it may just as well be a single file. Fields can hold line breaks, so
 by one task, and a large export should come in several.
 """
 
+import uuid
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.schemas import TABLES, Schema, ddl
 from ordermill.session import concurrently
-from ordermill.storage import pin
+from ordermill.storage import escaped, pin
 
 # RFC 4180 quoting and ISO times. Spark's defaults escape with a backslash, trim spaces and lose NULs.
 _DIALECT = {
@@ -36,9 +37,10 @@ _REQUIRED_FIELDS = {
 }
 
 
-def write_csv(rows: DataFrame, out_dir: str, name: str) -> None:
-    """Replace one export. Nulls and empty texts both become empty fields."""
-    writer = rows.write.mode("overwrite").options(**_DIALECT, emptyValue="", lineSep="\n")
+def write_csv(rows: DataFrame, out_dir: str, name: str, *, keep_empty_text: bool = False) -> None:
+    """Replace one export. Nulls become empty fields; so do empty texts, or ``""`` if they are kept."""
+    empty_text = '""' if keep_empty_text else ""
+    writer = rows.write.mode("overwrite").options(**_DIALECT, emptyValue=empty_text, lineSep="\n")
     writer.csv(f"{out_dir}/{name}.csv")
 
 
@@ -48,9 +50,15 @@ def write_csv_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], out
 
 
 def read_csv(
-    spark: SparkSession, out_dir: str, name: str, schema: Schema, required: Collection[str] = ()
+    spark: SparkSession,
+    out_dir: str,
+    name: str,
+    schema: Schema,
+    required: Collection[str] = (),
+    *,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
-    """Read one export. Empty fields are null.
+    """Read one export. Empty fields are null; with ``keep_empty_text``, only those without quotes.
 
     A wrong header, a malformed record or an empty ``required`` field is an error.
     """
@@ -66,7 +74,11 @@ def read_csv(
         return f"coalesce(try_cast({column} AS {schema[column]}), {error}) AS {column}"
 
     reader = spark.read.schema(ddl(schema | dict.fromkeys(decimals, "string"))).options(**_DIALECT)
-    records = reader.csv(f"{out_dir}/{name}.csv", multiLine=True, mode="FAILFAST", enforceSchema=False)
+    if keep_empty_text:
+        # Spark reads a bare empty field as its null text, and whatever equals that text as null.
+        reader = reader.option("nullValue", uuid.uuid4().hex)
+    path = escaped(f"{out_dir}/{name}.csv")
+    records = reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
     return records.selectExpr(*map(checked, schema))
 
 

@@ -18,6 +18,7 @@ class Database:
 
     ``table_names`` maps the library's table names to the database's where they differ, as in
     ``{"dealer": "sales.customer"}``. ``options`` go to Spark's JDBC source, credentials included.
+    If ``product_line`` has no ``group_name``, that is read from the table ``product_group``.
     """
 
     spark: SparkSession
@@ -41,6 +42,8 @@ class Database:
                 numPartitions=self.max_connections,
                 properties=properties,
             )
+        if name == "product_line" and "group_name" not in map(str.lower, rows.columns):
+            rows = rows.join(self.read("product_group"), "group_code", "left")
         return rows.selectExpr(*casts(TABLES[name]))
 
     def append(self, name: str, rows: DataFrame) -> None:

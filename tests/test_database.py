@@ -8,7 +8,7 @@ from ordermill.sources.database import Database
 from ordermill.warehouse.maintenance import recompute_order_totals
 from ordermill.warehouse.store import DatabaseWarehouse
 from tests.samples import decoded_mail, order_docs
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 
 @pytest.fixture
@@ -53,3 +53,11 @@ def test_a_load_appends_to_the_database_and_keeps_facts_beside_it(database, requ
     assert warehouse.read("fact_sales").isEmpty()
     with pytest.raises(ValueError, match="can't replace sales_order"):
         recompute_order_totals(in_database)
+
+
+def test_group_names_come_from_their_own_table_where_lines_have_none(spark, database, monkeypatch):
+    lines = table(spark, "product_line", "line_id group_code", (1, "G"), (2, "gone")).drop("group_name")
+    groups = table(spark, "product_group", "group_code group_name", ("G", "Xe"))
+    tables = {"product_line": lines, "product_group": groups}
+    monkeypatch.setattr(DataFrameReader, "jdbc", lambda _reader, _url, name, **_: tables[name])
+    assert rows_of(database.read("product_line")) == [(1, None, "G", "Xe"), (2, None, "gone", None)]
