@@ -5,6 +5,7 @@ import importlib
 import inspect
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -13,17 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans.load import load_staged, process_and_load
 from ordermill.plans.process import process_orders
+from ordermill.plans.takeover import history_totals, import_history
 from ordermill.rules import DEFAULT_RULES, Month, Rules
 from ordermill.session import build_session
 from ordermill.sources.csv_files import write_csv
 from ordermill.sources.database import Database
 from ordermill.sources.documents import DocumentReader, json_reader, pdf_reader
-from ordermill.sources.folder import read_sidecar_folder, watch_mail_folder
+from ordermill.sources.folder import MailWatcher, read_sidecar_folder
 from ordermill.sources.masters import NO_MASTERS, Masters, read_master_keys
 from ordermill.sources.tables import read_table
 from ordermill.streaming.orders import process_order_stream
 from ordermill.warehouse.changes import Change
+from ordermill.warehouse.dealers import backfill_dealer_provinces, merge_duplicate_dealers
 from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months, stale_fact_months
+from ordermill.warehouse.maintenance import recompute_order_totals
 from ordermill.warehouse.store import DatabaseWarehouse, Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,6 +43,12 @@ _QUERY_PACKAGES = (
     "reports",
     "models",
 )
+_CORRECTIONS = {
+    "order-totals": recompute_order_totals,
+    "duplicate-dealers": merge_duplicate_dealers,
+    "dealer-provinces": backfill_dealer_provinces,
+}
+_SECONDS_BETWEEN_POLLS = 60
 _JDBC_URL_VARIABLE = "ORDERMILL_JDBC_URL"
 _RULE_OPTIONS = ("seller_name", "seller_tax_code", "mail_folder", "sidecar_folder")
 
@@ -83,16 +93,21 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process mails as they land in a folder, appending to Parquet outputs."""
     rules = _rules(args)
+    watcher = MailWatcher(spark, args.source, f"{args.out}/arrivals", rules)
     writer = process_order_stream(
-        watch_mail_folder(spark, args.source, args.files_per_batch, rules),
+        watcher.stream(),
         lambda: read_sidecar_folder(spark, args.source, rules),
         args.out,
         lambda: _masters(spark, args),
         reader=_reader(args),
         rules=rules,
     )
-    trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}
-    writer.trigger(**trigger).start().awaitTermination()
+    while True:
+        watcher.poll(args.files_per_batch)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        if args.once:
+            return
+        time.sleep(_SECONDS_BETWEEN_POLLS)
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,6 +116,16 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     rebuild_facts(Warehouse.create(spark, args.warehouse, read))
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a warehouse from a SQL warehouse's CSV exports and show its control totals."""
+    history_totals(import_history(spark, args.exports, args.warehouse)).show(100, truncate=60)
+
+
+def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct stored rows of one kind and show some of what was found."""
+    _CORRECTIONS[args.what](Warehouse(spark, args.warehouse)).show(truncate=60)
+
+
 def _load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV outputs of an earlier run."""
     load_staged(_warehouse(spark, args), args.exports, fact_months=args.month)
@@ -142,9 +167,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _masters(spark: SparkSession, args: argparse.Namespace) -> Masters:
-    if args.jdbc_url:
-        return read_master_keys(_database(spark, args).read)
-    return read_master_keys(Warehouse(spark, args.warehouse).read) if args.warehouse else NO_MASTERS
+    if not (args.jdbc_url or args.warehouse):
+        return NO_MASTERS
+    tables = _database(spark, args) if args.jdbc_url else Warehouse(spark, args.warehouse)
+    return read_master_keys(tables.read, optional=args.masters_optional)
 
 
 def _reader(args: argparse.Namespace) -> DocumentReader:
@@ -175,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
         intake.add_argument("out", help="the folder for the four outputs")
         intake.add_argument("--documents", choices=("pdf", "json"), default="pdf")
         intake.add_argument("--warehouse", help="check orders against this warehouse's masters")
+        intake.add_argument("--masters-optional", action="store_true", help="go on if they can't be read")
         for name in _RULE_OPTIONS:
             intake.add_argument(f"--{name.replace('_', '-')}", default=getattr(DEFAULT_RULES, name))
     process.add_argument("--limit", type=int, help="only the first so many mails by file name")
@@ -186,7 +213,10 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("data_dir")
     staged, facts = command("load-staged", _load_staged), command("refresh-facts", _refresh_facts)
     staged.add_argument("exports", help="the output folder of an earlier run")
-    for writer in (init, staged, facts):
+    takeover, correct = command("import", _import), command("correct", _correct)
+    takeover.add_argument("exports", help="the folder with one <table>.csv for each table")
+    correct.add_argument("what", choices=_CORRECTIONS)
+    for writer in (init, staged, facts, takeover, correct):
         writer.add_argument("--warehouse", required=True)
     for writer in (process, staged, facts):
         writer.add_argument("--month", type=_month, action="append", help="a fact month, YYYY-MM")

@@ -3,8 +3,16 @@
 import pytest
 
 from ordermill.cli import main, ready_made_queries
+from ordermill.sources.tables import read_table
 from ordermill.streaming.orders import read_stream_output
-from tests.samples import document_bytes, mail_bytes, order_mail, write_files
+from tests.samples import (
+    ODDLY_NAMED_FILES,
+    ODDLY_NAMED_LOG,
+    document_bytes,
+    mail_bytes,
+    order_mail,
+    write_files,
+)
 from tests.support import csv_records, rows_of
 
 
@@ -14,16 +22,18 @@ def run(*words) -> None:
 
 def test_export_offline_then_load_and_report(spark, tiny_warehouse_dir, tmp_path):
     source = write_files(tmp_path / "in", {"thu/a.eml": order_mail()})
-    out, warehouse = tmp_path / "out", tmp_path / "warehouse"
+    out, warehouse = tmp_path / "out [March]", tmp_path / "warehouse [March]"
     run("init", tiny_warehouse_dir, "--warehouse", warehouse)
     run("process", source, out, "--documents", "json", "--mail-folder", "thu")
     run("load-staged", out, "--warehouse", warehouse, "--month", "2026-02")
-    assert spark.read.parquet(f"{warehouse}/fact_sales.parquet").count() == 2
+    assert read_table(spark, warehouse, "fact_sales").count() == 2
     run("refresh-facts", "--warehouse", warehouse)
     run("query", "monthly_revenue", warehouse, "--out", out)
     months = csv_records(out / "monthly_revenue.csv")
     assert sorted(month["revenue"] for month in months) == ["100.00", "3100.00"]
-    assert spark.read.parquet(f"{warehouse}/fact_sales.parquet").count() == 3
+    assert read_table(spark, warehouse, "fact_sales").count() == 3
+    run("correct", "order-totals", "--warehouse", warehouse)
+    assert rows_of(read_table(spark, warehouse, "sales_order"), "total_amount") == [(100,), (100,), (3000,)]
 
 
 def test_watching_a_folder_picks_up_only_new_mails(spark, tmp_path):
@@ -36,6 +46,14 @@ def test_watching_a_folder_picks_up_only_new_mails(spark, tmp_path):
     assert log == [("emails/a: 1.eml", "OK", 0), ("emails/b.eml", "OK", 1)]
 
 
+def test_watching_misses_no_mail_and_can_do_without_unreachable_masters(spark, tmp_path):
+    source, out = write_files(tmp_path / "in [1]", ODDLY_NAMED_FILES), tmp_path / "out [1]"
+    masters = "--warehouse", tmp_path / "nowhere", "--masters-optional"
+    run("watch", source, out, "--documents", "json", "--once", *masters)
+    log = read_stream_output(spark, str(out), "email_log")
+    assert rows_of(log, "path processing_status attachment_name") == ODDLY_NAMED_LOG
+
+
 def test_loading_without_a_warehouse_is_refused():
     with pytest.raises(SystemExit):
         run("process", "in", "out", "--load")
