@@ -3,18 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-# The classes that a text's characters fall into, as regular expressions; "other" takes the rest.
+# The classes that a text's characters fall into, as regular expressions. Symbols are in none.
 CHARACTER_CLASSES = {
-    "lower": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "space": r"[\x20\x09-\x0D\p{Z}]",
     "upper": r"[\p{Lu}\p{Lt}]",
     "digit": r"\p{N}",
     "punctuation": r"""[.,;:!?'"¡¿…。、，\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}]""",
-    "other": r"[\s\S]",
 }
 
 # Rough shares of those classes in running text in the Latin alphabet.
-PROSE = {"lower": 0.775, "space": 0.16, "upper": 0.025, "digit": 0.005, "punctuation": 0.032, "other": 0.003}
+PROSE = {"lower": 0.775, "space": 0.16, "upper": 0.025, "digit": 0.005, "punctuation": 0.032}
 
 # The twenty most frequent words of each language's written prose, the most frequent first.
 _COMMON_WORDS = {

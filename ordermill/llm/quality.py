@@ -15,6 +15,8 @@ from ordermill.llm.corpus import WORD, doc_id, whole_row, whole_text
 from ordermill.llm.languages import CHARACTER_CLASSES, REFERENCES, LanguageReference
 from ordermill.operators.rows import filter_computed
 
+_WORD_ENDINGS = ".,;:!?"
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -26,7 +28,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.2
+    max_character_distance: float = 0.25
     max_word_distance: float = 0.27
     character_guard: int = 200
     word_guard: int = 50
@@ -80,24 +82,24 @@ def _assessed(documents: DataFrame, carried: Column, rules: QualityRules) -> Dat
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-            "terms": F.regexp_extract_all(F.lower("text"), F.lit(r"[a-z\p{L}\p{M}]+"), 0),
-            "class_counts": _class_counts(F.col("text"), list(CHARACTER_CLASSES.values())),
+            # Most of a text is plain letters and spaces; only the rest needs a closer look.
+            "unusual": F.regexp_replace("text", r"[a-z\s]+", ""),
         }
-    )
+    ).withColumn("word_chars", F.length(F.array_join("words", "")))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
     }
     distances = {
-        "character_distance": _character_distance(F.col("class_counts"), rules.references.values()),
-        "word_distance": _word_distance(F.col("terms"), rules.references.values()),
+        "character_distance": _character_distance(rules.references.values()),
+        "word_distance": _word_distance(rules.references.values()),
     }
-    sizes = {"n_characters": F.length("text"), "n_terms": F.size("terms")}
-    measures = {name: count.cast("bigint") for name, count in counts.items()} | distances | sizes
-    return parts.withColumns(measures).select(rows.columns[0], *counts, *_verdicts(rules), *distances)
+    measures = {name: count.cast("bigint") for name, count in counts.items()} | distances
+    measured = parts.withColumns(measures | {"n_characters": F.length("text")})
+    return measured.select(rows.columns[0], *counts, *_verdicts(rules), *distances)
 
 
 def _verdicts(rules: QualityRules) -> tuple[Column, Column]:
@@ -111,7 +113,7 @@ def _verdicts(rules: QualityRules) -> tuple[Column, Column]:
     odd_characters = beyond(
         "character_distance", rules.max_character_distance, class_bins, "n_characters", rules.character_guard
     )
-    odd_words = beyond("word_distance", rules.max_word_distance, word_bins, "n_terms", rules.word_guard)
+    odd_words = beyond("word_distance", rules.max_word_distance, word_bins, "n_words", rules.word_guard)
     repetitive = F.expr(f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
     base_failed = (F.col("n_words") < rules.min_words) | repetitive
     kept = ~(base_failed | odd_characters | (F.col("has_reference") & odd_words))
@@ -138,44 +140,64 @@ def _repeated_words(words: Column) -> Column:
     return F.when(count > 1, _let(in_order, covered)).otherwise(0)
 
 
-def _class_counts(text: Column, classes: list[str]) -> Column:
-    """Count a class by removing it, so that each later class searches only what is left."""
-    if len(classes) == 1:
-        return F.array(F.length(text))
+def _character_distance(references: Collection[LanguageReference]) -> Column:
+    """The histogram has a bin for each class of characters and one for all other characters."""
+    counts = {name: F.regexp_count("unusual", F.lit(members)) for name, members in CHARACTER_CLASSES.items()}
+    counts["lower"] += F.col("word_chars") - F.length("unusual")
+    counts["space"] += F.length("text") - F.col("word_chars")
+    profiles = {tuple(map(reference.character_classes.get, counts)) for reference in references}
     return _let(
-        F.regexp_replace(text, f"{classes[0]}+", ""),
-        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _class_counts(rest, classes[1:])),
+        F.array(*counts.values()),
+        lambda found: _nearest(_distance_with_rest(found, F.length("text"), shares) for shares in profiles),
     )
 
 
-def _character_distance(counts: Column, references: Collection[LanguageReference]) -> Column:
-    profiles = {tuple(map(reference.character_classes.get, CHARACTER_CLASSES)) for reference in references}
-    return _nearest(jensen_shannon_distance(counts, shares) for shares in profiles)
+def _word_distance(references: Collection[LanguageReference]) -> Column:
+    """The histogram has a bin for each of a language's common words and one for all other words.
 
-
-def _word_distance(terms: Column, references: Collection[LanguageReference]) -> Column:
-    """The histogram has a bin for each of a language's common words and one for all other words."""
+    A common word may be capitalised, and followed by a punctuation mark.
+    """
     profiles = [reference.common_words for reference in references]
-    common = F.filter(terms, lambda term: term.isin(sorted(set().union(*profiles))))
-    # Each common word gets spaces of its own, so that plain substring removal can count it.
-    spaced = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
-
-    def occurrences(found: Column, word: str) -> Column:
-        removed = F.octet_length(found) - F.octet_length(F.replace(found, F.lit(f" {word} ")))
-        return removed / (len(word.encode()) + 2)
+    spellings = {spelling for word in set().union(*profiles) for spelling in (word, word.capitalize())}
+    forms = sorted(spelling + ending for spelling in spellings for ending in ("", *_WORD_ENDINGS))
+    literals = ", ".join(f"string(X'{form.encode().hex()}')" for form in forms)
+    joined = F.array_join(F.expr(f"filter(words, word -> word IN ({literals}))"), " ")
+    common = F.sort_array(F.split(F.regexp_replace(F.lower(joined), f"[{_WORD_ENDINGS}]", ""), " "))
 
     def distance(found: Column, shares: Mapping[str, float]) -> Column:
-        counted = F.array(*(occurrences(found, word) for word in shares))
-        histogram = _let(counted, lambda counts: F.concat(counts, F.array(F.size(terms) - _total(counts))))
-        return jensen_shannon_distance(histogram, [*shares.values(), max(0, 1 - sum(shares.values()))])
+        counts = F.transform(F.split(F.lit(" ".join(shares)), " "), lambda word: _or_zero(found[word]))
+        return _distance_with_rest(counts, F.size("words"), shares.values())
+
+    counted = _let(common, _run_lengths)
+    return _let(counted, lambda found: _nearest(distance(found, shares) for shares in profiles))
+
 
-    return _let(spaced, lambda found: _nearest(distance(found, shares) for shares in profiles))
+def _run_lengths(ordered: Column) -> Column:
+    """A map from each value of a sorted array to how often it occurs."""
+
+    def ends_run(place: Column) -> Column:
+        return ~ordered[place - 1].eqNullSafe(F.get(ordered, place))
+
+    def lengths(ends: Column) -> Column:
+        return F.transform(ends, lambda end, i: end - _or_zero(F.get(ends, i - 1)))
+
+    ends = F.filter(F.sequence(F.lit(1), F.size(ordered)), ends_run)
+    return F.map_from_arrays(F.array_distinct(ordered), _let(ends, lengths))
+
+
+def _distance_with_rest(counts: Column, total: Column, shares: Collection[float]) -> Column:
+    histogram = _let(counts, lambda known: F.concat(known, F.array(total - _total(known))))
+    return jensen_shannon_distance(histogram, [*shares, max(0, 1 - sum(shares))])
 
 
 def _nearest(distances: Iterable[Column]) -> Column:
     return F.array_min(F.array(*distances))
 
 
+def _or_zero(number: Column) -> Column:
+    return F.coalesce(number, F.lit(0))
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 

@@ -20,7 +20,8 @@ KEYWORDS = " ".join(word for word in prose(1, 900).split() if len(word) > 5)
 
 
 def verdicts(spark, rows, rules=QualityRules()) -> list[bool]:
-    documents = frame(spark, "doc_id bigint, text string, lang string", ((i, *row) for i, row in enumerate(rows)))
+    numbered = ((doc_id, *row) for doc_id, row in enumerate(rows))
+    documents = frame(spark, "doc_id bigint, text string, lang string", numbered)
     return [kept for _, kept in rows_of(assess_quality(documents, rules), "doc_id kept")]
 
 
@@ -58,7 +59,8 @@ def test_the_filter_measures_once_without_python_or_a_shuffle(spark):
     documents = documents_table(spark, [(1, prose(0, 300)), (2, "short")])
     kept = filter_quality(documents.hint("coalesce", 1))
     plan = final_plan(kept)
-    assert plan.count("sort_array") == 1 and not any(word in plan for word in ("Python", "Arrow", "Exchange"))
+    assert plan.count("arrays_zip") == plan.count("map_from_arrays") == 1
+    assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
     assert kept.collect() == documents.where("doc_id = 1").collect()
 
 
