@@ -54,7 +54,8 @@ def license_scan(texts, templates=TEMPLATES, threshold=Fraction(9, 10)):
             scores += [(share, template.label) for share in shares if share >= threshold]
         starts = [start for start, _ in places] or [None]
         labels = (",".join(sorted({label for _, label in found})) for found in (places, scores))
-        yield doc_id, len(words), len(places), min(starts), max(starts), *labels, float(max([*scores, (0,)])[0])
+        score = max((float(share) for share, _ in scores), default=0.0)
+        yield doc_id, len(words), len(places), min(starts), max(starts), *labels, score
 
 
 def jaccard_join(texts, words=4, threshold=Fraction(85, 100)):
@@ -91,7 +92,8 @@ def quality_counts(texts):
         words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
         windows = windows_of(words, 3)
         counts = Counter(windows)
-        repeated = len({i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+        starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+        repeated = len({start + step for start in starts for step in range(3)})
         symbols = sum(character in "#*$%&|<>" for character in text or "")
         failed = len(words) < 50 or 100 * repeated > 50 * len(words)
         yield doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -147,4 +149,5 @@ def substring_dedup(texts, window=20):
 
 def suffix_array_dedup(texts, window=100):
     for doc_id, removed, kept in removal_flags([(i, (text or "").encode()) for i, text in texts], window):
-        yield doc_id, len(removed), sum(removed), sum(gone for gone, _ in groupby(removed)), digest(bytes(kept))
+        spans = sum(gone for gone, _ in groupby(removed))
+        yield doc_id, len(removed), sum(removed), spans, digest(bytes(kept))

@@ -55,7 +55,7 @@ def repetitive_corpus() -> list[tuple[int, str]]:
     """A third near copies of one text, a third quoting one passage, in no order of ids."""
     rng = random.Random(5)
     texts = [edited(prose(0, 150), seed, seed % 6) for seed in range(60)]
-    texts += [f"{prose(seed, 25)} {rng.choice('xy')} {prose(1, 60)} {rng.choice('xy')}" for seed in range(2, 62)]
+    texts += [f"{prose(i, 25)} {rng.choice('xy')} {prose(1, 60)} {rng.choice('xy')}" for i in range(2, 62)]
     texts += [" ".join(rng.choices("abé", weights=(20, 2, 1), k=rng.randrange(90))) for _ in range(30)]
     texts += [prose(seed, 70) for seed in range(100, 130)]
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
