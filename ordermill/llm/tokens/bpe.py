@@ -35,10 +35,10 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, *, decode: bool
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids, offsets = shared_codec().encode(batch["text"])
-            found = {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": chunks.pack(ids, offsets)}
-            if decode:
-                found["decoded_text"] = shared_codec().decode(ids, offsets)
-            yield pa.record_batch(found)
+            encoded = pa.record_batch(
+                {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": chunks.pack(ids, offsets)}
+            )
+            yield shared_codec().with_decoded_text(encoded) if decode else encoded
 
     schema = "doc_id bigint, n_tokens bigint, ids binary" + (", decoded_text string" if decode else "")
     return documents.select(doc_id(), text_bytes()).mapInArrow(encode, schema)
@@ -54,15 +54,14 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "ids"):
-            texts = shared_codec().decode(*chunks.unpack(batch["ids"], chunks.TOKEN_ID))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded_text": texts})
+            yield shared_codec().with_decoded_text(batch).drop_columns("ids")
 
     rows = encoded.select(doc_id(), F.expr("coalesce(ids, X'') AS ids"))
     return rows.mapInArrow(decode, "doc_id bigint, decoded_text string")
 
 
 class _Codec:
-    """Encodes and decodes a batch of texts, whose ids are one array with offsets."""
+    """Encodes and decodes batches of texts."""
 
     def __init__(self, content: bytes):
         spec = json.loads(content)
@@ -70,12 +69,13 @@ class _Codec:
         self._spellings = _spellings(spec)
         self._separator = b"" if spec["decoder"] else b" "
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def with_decoded_text(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = chunks.unpack(rows["ids"], chunks.TOKEN_ID)
         tokens = self._spellings.take(np.minimum(ids, len(self._spellings) - 1))
         unknown = pc.indices_nonzero(tokens.is_null()).to_numpy()
         by_text = pa.ListArray.from_arrays(offsets - np.searchsorted(unknown, offsets), tokens.drop_null())
         texts = pc.binary_join(by_text, self._separator).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return rows.append_column("decoded_text", pa.array(text.decode(errors="replace") for text in texts))
 
 
 def _encoder(spec: dict, tokenizer: chunks.Tokenizer) -> chunks.ChunkMemo:
@@ -117,9 +117,7 @@ def _spellings(spec: dict) -> pa.Array:
         raise ValueError(f"The {decoder} decoder isn't supported")
     tokens = {number: token for token, number in spec["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-    # Byte-level vocabularies write printable bytes as themselves and the others as U+0100 onwards.
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+    byte_of = {symbol: byte for byte, symbol in enumerate(chunks.BYTE_SYMBOLS)}
 
     def spell(token: str) -> bytes:
         return bytes(map(byte_of.get, token)) if decoder and byte_of.keys() >= set(token) else token.encode()

@@ -13,9 +13,12 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from ordermill.llm.dedup.hashing import scramble
+
 T = TypeVar("T")
 
 # Takes UTF-8 bytes, and tells for each whether a chunk may start there.
@@ -23,11 +26,15 @@ CutRule = Callable[[np.ndarray], np.ndarray]
 
 TOKEN_ID = np.dtype("<u4")
 
-_MAX_REMEMBERED_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 128
+# Byte-level vocabularies write printable bytes as themselves and the others as U+0100 onwards.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(i) if i in _HIDDEN_BYTES else i) for i in range(256))
+
+_MAX_REMEMBERED_BYTES = 64 << 20
+_SLOT_BITS = 23
 # The first bytes of Unicode's white space characters in UTF-8.
 _MAY_BEGIN_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
-_PROBE = "It's 12 o'clock,  isn't it?\n\n  Très  bien.\nA.b,c\n\td \n e...\r\n x"
+_PROBE = "It's 12 o'clock,  isn't it?\n\n  Très  bien.\nA.b,c\n\td \n e...\r\n x-y\nz"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,14 +61,17 @@ def per_worker(spark: SparkSession, path: str, load: Callable[[bytes], T]) -> Ca
 
 
 class ChunkMemo:
-    """Applies a function to all chunks of many texts, remembering its results within a fixed memory."""
+    """Applies a function to all chunks of many texts, remembering its results within a fixed memory.
+
+    A chunk's hash picks one slot, which names the entry that was last learnt for that hash. The entry
+    counts only if it is the same chunk, so a collision merely costs another call of the function.
+    """
 
     def __init__(self, cut_rule: CutRule, tokenize: Callable[[str], bytes | int], result_type: pa.DataType):
         self._cut_rule = cut_rule
         self._tokenize = tokenize
         self._result_type = result_type
-        self._known: dict[bytes, bytes | int] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def results(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every chunk in order, and the texts' offsets in these."""
@@ -70,11 +80,7 @@ class ChunkMemo:
         starts_chunk[offsets] = True
         bounds = np.flatnonzero(starts_chunk)
         chunks = pack(data, bounds).dictionary_encode()
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        results = [self._known.get(chunk) or self._learn(chunk) for chunk in distinct]
-        return pa.array(results, self._result_type).take(chunks.indices), np.searchsorted(bounds, offsets)
+        return self._look_up(chunks.dictionary).take(chunks.indices), np.searchsorted(bounds, offsets)
 
     def concatenated(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For results that are packed ids: all ids in order, and the texts' offsets in them."""
@@ -82,14 +88,27 @@ class ChunkMemo:
         ids, offsets = unpack(results, TOKEN_ID)
         return ids, offsets[bounds]
 
-    def _learn(self, chunk: bytes) -> bytes | int:
-        result = self._known[chunk] = self._tokenize(chunk.decode(errors="replace"))
-        self._known_bytes += _BYTES_PER_ENTRY + len(chunk) * (1 + TOKEN_ID.itemsize)
-        return result
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._results.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        slots = _slots(distinct)
+        entries = self._entries.take(slots)
+        unknown = pc.indices_nonzero(pc.not_equal(self._chunks.take(entries), distinct)).to_numpy()
+        entries[unknown] = self._entries[slots[unknown]] = len(self._chunks) + np.arange(len(unknown))
+        new = distinct.take(unknown)
+        learnt = [self._tokenize(chunk.decode(errors="replace")) for chunk in new.to_numpy(False)]
+        self._chunks = pa.concat_arrays([self._chunks, new])
+        self._results = pa.concat_arrays([self._results, pa.array(learnt, self._result_type)])
+        return self._results.take(entries)
+
+    def _forget(self) -> None:
+        """Every slot now names the empty chunk, which no text has."""
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._chunks, self._results = pa.array([b""]), pa.array([self._tokenize("")], self._result_type)
 
 
 def word_cuts(tokenizer: Tokenizer) -> CutRule:
-    """Cut at the space before a word, and between a letter and a full stop, comma or line end.
+    """Cut at the space before a word, after a lone line end, and between a letter and punctuation.
 
     This holds for tokenizers that first split a text into words and punctuation, as GPT-2's does.
     One that fails it on a probe is refused. Added tokens, and the space before one, are left whole.
@@ -97,9 +116,9 @@ def word_cuts(tokenizer: Tokenizer) -> CutRule:
     begins_word = np.ones(256, bool)
     begins_word[list(_MAY_BEGIN_SPACE)] = False
     apart = np.zeros((256, 256), bool)
-    apart[np.ix_(list(string.ascii_letters.encode()), list(b".,\n"))] = True
+    apart[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?)#*$%&|\n"))] = True
     for token in tokenizer.get_added_tokens_decoder().values():
-        if token.lstrip or token.rstrip or token.single_word or " " in token.content:
+        if token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]:
             raise ValueError(f"The added token {token.content!r} depends on the white space around it")
         content = token.content.encode()
         begins_word[content[0]] = False
@@ -108,7 +127,10 @@ def word_cuts(tokenizer: Tokenizer) -> CutRule:
 
     def cuts(data: np.ndarray) -> np.ndarray:
         found = between(data, apart)
-        found[:-1] |= (data[:-1] == ord(" ")) & begins_word.take(data[1:])
+        word_follows = np.frombuffer(data.tobytes().translate(begins_word.tobytes()), bool)
+        found[:-1] |= (data[:-1] == ord(" ")) & word_follows[1:]
+        is_visible = (data[:-2] > ord(" ")) & (data[:-2] <= ord("~"))
+        found[2:] |= is_visible & (data[1:-1] == ord("\n")) & word_follows[2:]
         return found
 
     def ids(text: bytes) -> list[int]:
@@ -132,7 +154,7 @@ def load_tokenizer(content: bytes) -> Tokenizer:
 def between(data: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """For each byte, the entry of a 256 by 256 table for the byte before it and itself."""
     found = np.zeros(len(data), bool)
-    found[1:] = pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    found[1:] = pairs.take((data[:-1].astype(np.uint16) << 8) | data[1:])
     return found
 
 
@@ -149,3 +171,15 @@ def pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``unpack``."""
     byte_offsets = pa.array(offsets * numbers.itemsize).cast(pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(numbers)])
+
+
+def _slots(chunks: pa.Array) -> np.ndarray:
+    """Hash each chunk by its length and by eight bytes each from its start, middle and end."""
+    data, offsets = unpack(chunks)
+    words = np.ndarray(len(data) + 1, "<u8", data.tobytes() + bytes(8), strides=(1,))
+    starts, spare = offsets[:-1], np.diff(offsets) - 8
+    overhang = (8 * np.maximum(-spare, 0)).astype(np.uint64)
+    hashes = spare.astype(np.uint64)
+    for halves in range(3):
+        hashes = scramble(hashes + (words[starts + np.maximum(spare, 0) * halves // 2] << overhang))
+    return (hashes >> (64 - _SLOT_BITS)).astype(np.int64)

@@ -5,6 +5,8 @@ whole documents in ascending ``doc_id`` order: their ids, their lengths, and one
 all their tokens. ``manifest`` says where each shard starts in the corpus, and is written last.
 """
 
+import codecs
+import re
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -13,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
-from ordermill.llm.corpus import doc_id, small_batches, text_bytes
-from ordermill.llm.tokens.chunks import TOKEN_ID, ChunkMemo, load_tokenizer, pack, per_worker, word_cuts
+from ordermill.llm.corpus import doc_id, doc_key, small_batches, text_bytes
+from ordermill.llm.tokens import chunks
 from ordermill.llm.tokens.wavelet import WaveletMatrix
 from ordermill.operators.joins import broadcast_if_few
 from ordermill.operators.ranking import number_rows
@@ -23,6 +26,13 @@ from ordermill.storage import Location, conclude
 
 _SHARD = "n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, planes binary, ranks binary"
 _MANIFEST = "shard bigint, shard_start bigint"
+# Bit planes gain nothing from a dictionary or from a harder search for matches.
+_SHARD_FILES = {
+    "maxRecordsPerFile": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.compression.codec.zstd.level": 1,
+}
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class TokenShards:
                 "doc_id": shard.doc_ids,
                 "start": shard.start + shard.offsets[:-1],
                 "n_tokens": np.diff(shard.offsets),
-                "ids": pack(shard.matrix.tokens().astype(TOKEN_ID), shard.offsets),
+                "ids": chunks.pack(shard.matrix.tokens().astype(chunks.TOKEN_ID), shard.offsets),
             }
 
         return _per_shard(self._shards, unpacked, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
@@ -105,54 +115,62 @@ def write_token_shards(
 
     A shard is closed by the document that takes it to ``shard_tokens``. A null or empty text gives
     just the end id. Rows with equal ids, repeated ones too, are each written, in the order of their
-    texts; null ids come last. Other columns are ignored, and an empty table gives a folder without
-    shards. An existing corpus at ``path`` is never overwritten.
+    texts' hashes; null ids come last. Other columns are ignored, and an empty table gives a folder
+    without shards. An existing corpus at ``path`` is never overwritten.
     """
     if not 0 <= end_id < 1 << 32 or shard_tokens < 1:
         raise ValueError("The end id must fit 32 unsigned bits, and a shard must hold tokens")
     spark, folder = documents.sparkSession, Location(documents.sparkSession, path)
-    encoder = per_worker(spark, tokenizer_path, _library_encoder)
+    encoder = chunks.per_worker(spark, tokenizer_path, _library_encoder)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, tokens, size = [], [], 0
         for batch in small_batches(batches):
             ids, offsets = encoder().concatenated(batch["text"])
-            ended = np.split(np.insert(ids, offsets[1:], end_id), offsets[1:-1] + np.arange(1, len(batch)))
-            for document, own_tokens in zip(batch["doc_id"].to_pylist(), ended, strict=True):
+            for document, own_tokens in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1])):
                 doc_ids.append(document)
                 tokens.append(own_tokens)
-                size += len(own_tokens)
+                size += len(own_tokens) + 1
                 if size >= shard_tokens:
-                    yield _shard_row(doc_ids, tokens)
+                    yield _shard_row(doc_ids, tokens, end_id)
                     doc_ids, tokens, size = [], [], 0
         if doc_ids:
-            yield _shard_row(doc_ids, tokens)
+            yield _shard_row(doc_ids, tokens, end_id)
 
-    in_order = documents.select(doc_id(), text_bytes()).orderBy(F.asc_nulls_last("doc_id"), "text")
+    in_order = documents.select(doc_id(), doc_key(), text_bytes()).orderBy("doc_key")
     shards = in_order.mapInArrow(build, _SHARD).withColumn("shard", F.monotonically_increasing_id())
-    sizes = conclude(shards, folder / "shards", maxRecordsPerFile=1).select("shard", "n_tokens")
+    sizes = conclude(shards, folder / "shards", **_SHARD_FILES).select("shard", "n_tokens")
     ends = number_rows(sizes, ["shard"], "number", running_totals={"shard_end": "n_tokens"})
     ends.selectExpr("shard", "shard_end - n_tokens AS shard_start").write.parquet((folder / "manifest").path)
     return TokenShards(spark, path)
 
 
-def _library_encoder(content: bytes) -> ChunkMemo:
-    tokenizer = load_tokenizer(content)
+def _library_encoder(content: bytes) -> chunks.ChunkMemo:
+    tokenizer = chunks.load_tokenizer(content)
+    # A byte-level tokenizer would pass a plain word straight to its model, which is much faster alone.
+    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+    is_byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
+    skips_splitting = is_byte_level and not any(token.content.isalpha() for token in added)
 
     def chunk_ids(chunk: str) -> bytes:
-        ids = tokenizer.encode(chunk, add_special_tokens=False).ids
+        if skips_splitting and _PLAIN_WORD.fullmatch(chunk):
+            symbols, _ = codecs.charmap_decode(chunk.encode(), "strict", chunks.BYTE_SYMBOLS)
+            ids = [token.id for token in model.tokenize(symbols)]
+        else:
+            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return ChunkMemo(word_cuts(tokenizer), chunk_ids, pa.binary())
+    return chunks.ChunkMemo(chunks.word_cuts(tokenizer), chunk_ids, pa.binary())
 
 
-def _shard_row(doc_ids: list[int | None], tokens: list[np.ndarray]) -> pa.RecordBatch:
-    matrix = WaveletMatrix.build(np.concatenate(tokens))
+def _shard_row(doc_ids: list[int | None], tokens: list[np.ndarray], end_id: int) -> pa.RecordBatch:
+    end = np.array([end_id], chunks.TOKEN_ID)
+    matrix = WaveletMatrix.build(np.concatenate([part for own in tokens for part in (own, end)]))
     return pa.record_batch(
         {
             "n_tokens": [matrix.length],
             "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-            "lengths": [list(map(len, tokens))],
+            "lengths": [[len(own) + 1 for own in tokens]],
             "planes": [matrix.planes.tobytes()],
             "ranks": [matrix.ranks.tobytes()],
         }

@@ -80,10 +80,17 @@ def test_a_chunk_is_tokenized_once_until_the_memory_is_full(monkeypatch):
     memo = chunks.ChunkMemo(lambda data: data == ord(" "), lambda chunk: asked.append(chunk) or 1, pa.int64())
     texts = pa.array([b" a b a", b"", b" b"])
     assert [list(memo.results(texts)[1]) for _ in range(2)] == [[0, 3, 3, 4]] * 2
-    assert asked == [" a", " b"]
+    assert asked == ["", " a", " b"]
     monkeypatch.setattr(chunks, "_MAX_REMEMBERED_BYTES", 0)
     memo.results(texts)
-    assert asked == [" a", " b"] * 2
+    assert asked == ["", " a", " b"] * 2
+
+
+def test_chunks_that_share_a_slot_keep_their_own_results(monkeypatch):
+    monkeypatch.setattr(chunks, "_SLOT_BITS", 1)
+    memo = chunks.ChunkMemo(lambda data: data == ord(" "), len, pa.int64())
+    texts = pa.array([b" a bb a ccc", b" dddddddddddd bb"])
+    assert [memo.results(texts)[0].to_pylist() for _ in range(3)] == [[2, 3, 2, 4, 13, 3]] * 3
 
 
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 3000])
