@@ -5,8 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A document's key, the number of words before the passage in it, and the passage's words.
-Passage = tuple[bytes, int, list[bytes]]
+# A passage's text, and its first word's place: a number that grows by one with each word.
+Passage = tuple[bytes, int]
 
 
 class SuffixAutomaton(NamedTuple):
@@ -15,20 +15,20 @@ class SuffixAutomaton(NamedTuple):
     edges: list[dict]
     links: list[int]
     depths: list[int]
-    first_ends: list[tuple[bytes, int] | None]
+    first_ends: list[int]
 
     @classmethod
     def build(cls, passages: Iterable[Passage]) -> "SuffixAutomaton":
         """The automaton of passages in corpus order. A ``None`` after each keeps matches inside it."""
-        edges, links, depths, first_ends = [{}], [-1], [0], [None]
+        edges, links, depths, first_ends = [{}], [-1], [0], [0]
         last = 0
-        for key, start, words in passages:
-            for position, word in enumerate((*words, None), start):
+        for text, start in passages:
+            for place, word in enumerate((*text.split(), None), start):
                 state, last = last, len(edges)
                 edges.append({})
                 links.append(0)
                 depths.append(depths[state] + 1)
-                first_ends.append((key, position))
+                first_ends.append(place)
                 while state >= 0 and word not in edges[state]:
                     edges[state][word] = last
                     state = links[state]
@@ -54,7 +54,7 @@ class SuffixAutomaton(NamedTuple):
         ends at each, kept to one window so that the state is that of the window itself.
         """
         edges, links, depths, first_ends = self
-        key, start, words = passage
+        words, start = passage[0].split(), passage[1]
         seen = bytearray(len(words))
         state = matched = 0
         for index, word in enumerate(words):
@@ -69,5 +69,5 @@ class SuffixAutomaton(NamedTuple):
                 while depths[links[state]] >= window:
                     state = links[state]
                 matched = window
-                seen[index] = first_ends[state] < (key, start + index)
+                seen[index] = first_ends[state] < start + index
         return np.frombuffer(seen, bool)[window - 1 :]

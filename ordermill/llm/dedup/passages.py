@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,27 +36,21 @@ _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 @dataclass(frozen=True)
 class Symbols:
-    """How to split a text into symbols, join them, number them, and remove spans of them."""
+    """How to split a text into symbols, join them again with the ``separator``, and number them."""
 
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
+    separator: bytes
     codes: Callable[[Sequence], np.ndarray]
-    remove: Callable[[bytes, list[tuple[int, int]]], bytes]
 
+    def without(self, sequence: Sequence, spans: list[tuple[int, int]]) -> bytes:
+        """The text of the symbols outside the ascending spans."""
+        bounds = [0, *chain.from_iterable(spans), len(sequence)]
+        return self.separator.join(self.join(sequence[a:b]) for a, b in batched(bounds, 2) if a < b)
 
-def _remove_bytes(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    starts, stops = zip(*spans)
-    return b"".join(text[start:stop] for start, stop in zip((0, *stops), (*starts, None)))
 
-
-def _remove_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """A word goes with the white space after it, so the rest keeps its lines."""
-    offsets = [*map(re.Match.start, re.finditer(rb"\S+", text)), len(text)]
-    return _remove_bytes(text, [(offsets[start], offsets[stop]) for start, stop in spans])
-
-
-WORDS = Symbols(bytes.split, b" ".join, word_hashes, _remove_words)
-BYTES = Symbols(bytes, bytes, lambda text: np.frombuffer(text, np.uint8).astype(np.uint64), _remove_bytes)
+WORDS = Symbols(bytes.split, b" ".join, b" ", word_hashes)
+BYTES = Symbols(bytes, bytes, b"", lambda text: np.frombuffer(text, np.uint8).astype(np.uint64))
 
 
 def suspect_passages(documents: DataFrame, symbols: Symbols, window: int) -> DataFrame:
@@ -86,7 +81,7 @@ def suspect_passages(documents: DataFrame, symbols: Symbols, window: int) -> Dat
 def search_shards(
     passages: DataFrame, search: Callable[[pa.Table], pa.Table], schema: str, shard_bytes: int
 ) -> DataFrame:
-    """Call ``search`` on shards of about ``shard_bytes`` of stored passages, each in corpus order.
+    """Call ``search`` on shards of about ``shard_bytes`` of stored passages, by home and corpus order.
 
     Small homes share a shard. A home too large for one is dealt over several; its passages then have
     ``parts`` above 1, and the caller must compare what is left of them. The result is stored.
@@ -109,30 +104,30 @@ def search_shards(
     def in_corpus_order(shard: pa.Table) -> pa.Table:
         # Repeated rows are one document, which doesn't repeat itself.
         distinct = shard.group_by(shard.column_names, use_threads=False).aggregate([])
-        return search(distinct.sort_by([("doc_key", "ascending"), ("start", "ascending")]))
+        return search(distinct.sort_by([(name, "ascending") for name in ("home", "doc_key", "start")]))
 
     return conclude(dealt.groupBy("large_home", "part").applyInArrow(in_corpus_order, schema))
 
 
-def remove_spans(documents: DataFrame, spans: DataFrame, symbols: Symbols) -> DataFrame:
+def remove_spans(
+    documents: DataFrame, spans: DataFrame, symbols: Symbols, keep_layout: bool = False
+) -> DataFrame:
     """Cut ``spans`` (doc_key, start, stop), which may overlap, out of their documents.
 
     Returns ``doc_id``, ``n_symbols``, ``n_removed``, the maximal ``removed`` spans and the ``kept`` bytes.
+    With ``keep_layout``, kept words retain the white space after them instead of being joined anew.
     """
+    columns = {"n_symbols": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS, "kept": pa.binary()}
+
+    def cut_one(text: bytes, own_spans: pa.ListScalar) -> tuple:
+        sequence, removed = symbols.split(text), _maximal(own_spans.values) if own_spans.is_valid else []
+        kept = _without_words(text, removed) if keep_layout else symbols.without(sequence, removed)
+        return len(sequence), sum(stop - start for start, stop in removed), removed, kept
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = batch["text"].to_pylist()
-            removed = [_maximal(own.values) if own.is_valid else [] for own in batch["spans"]]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_symbols": [len(symbols.split(text)) for text in texts],
-                    "n_removed": [sum(stop - start for start, stop in own) for own in removed],
-                    "removed": pa.array(removed, _SPANS),
-                    "kept": [symbols.remove(text, own) if own else text for text, own in zip(texts, removed)],
-                }
-            )
+            rows = list(map(cut_one, batch["text"].to_pylist(), batch["spans"]))
+            yield from rows_as_table(rows, **columns).add_column(0, "doc_id", batch["doc_id"]).to_batches()
 
     by_document = spans.groupBy("doc_key").agg(F.expr("sort_array(collect_set((start, stop))) AS spans"))
     texts = lookup(documents.select(doc_id(), doc_key(), text_bytes()), by_document, "doc_key")
@@ -181,6 +176,13 @@ def _suspect_runs(
             yield home, first, min(first + (1 << _SECTION_BITS), stop)
 
 
+def _without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    if not spans:
+        return text
+    offsets = [*map(re.Match.start, re.finditer(rb"\S+", text)), len(text)]
+    return BYTES.without(text, [(offsets[start], offsets[stop]) for start, stop in spans])
+
+
 def _maximal(spans: pa.StructArray) -> list[tuple[int, int]]:
     """Merge sorted spans that overlap or touch."""
     starts, stops = (field.to_numpy() for field in spans.flatten())

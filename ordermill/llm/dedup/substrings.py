@@ -6,8 +6,10 @@ reference shards grow in number with the corpus; each is built in the task to wh
 can match it is sent. A first occurrence is never removed, so it is there for each later pass.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,33 +33,52 @@ _FINDINGS = f"{PASSAGES}, stop bigint"
 _MAX_BROADCAST_PASSAGE_BYTES = 4096
 
 
+class _Row(NamedTuple):
+    home: int
+    doc_key: bytes
+    start: int
+    text: bytes
+
+    @property
+    def passage(self) -> Passage:
+        return self.text, (int.from_bytes(self.doc_key) << 32) + self.start
+
+
 def remove_repeated_words(
-    documents: DataFrame, *, window: int = 20, broadcast_passages: int = 256, shard_bytes: int = 1 << 19
+    documents: DataFrame,
+    *,
+    window: int = 20,
+    keep_layout: bool = True,
+    broadcast_passages: int = 256,
+    shard_bytes: int = 1 << 19,
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that also starts earlier in the corpus.
 
     Earlier is in a document with a smaller id, or further up in the same one. Words are compared
     exactly, whatever the white space between them, and on the input rather than on what is left.
     Returns ``doc_id``, ``n_words``, ``n_removed``, the maximal ``removed`` spans (start and stop, in
-    words) and the remaining ``text``. The broadcast shard has at most ``broadcast_passages`` passages
-    of 4 kB; neither that nor ``shard_bytes`` changes the result.
+    words) and the remaining ``text``, whose words are joined by single spaces unless ``keep_layout``.
+    The broadcast shard has at most ``broadcast_passages`` passages of 4 kB; neither that nor
+    ``shard_bytes`` changes the result.
 
     A null text is empty, and a text shorter than a window is unchanged. Repeated rows are the same
     document and each get its result. Different texts under one id are ordered by their hashes, and
     null ids come last. Other columns are ignored, and an empty table gives an empty result.
     """
     passages = suspect_passages(documents, WORDS, window)
-    findings = _match_broadcast(passages, _most_repeated(passages, broadcast_passages), window)
-    spans, open_passages = findings, _open(findings)
+    reference = _most_repeated(passages, broadcast_passages)
+    can_match = F.col("home").isin([row.home for row in reference])
+    spans = _match_broadcast(passages.where(can_match), reference, window)
+    open_passages = passages.where(~can_match).union(_open(spans))
     while not open_passages.isEmpty():
         findings = search_shards(open_passages, partial(_match_shard, window=window), _FINDINGS, shard_bytes)
         spans, open_passages = spans.union(findings), _single_windows(_open(findings), window)
-    return remove_spans(documents, spans.where("stop IS NOT NULL"), WORDS).selectExpr(
+    return remove_spans(documents, spans.where("stop IS NOT NULL"), WORDS, keep_layout).selectExpr(
         "doc_id", "n_symbols AS n_words", "n_removed", "removed", "CAST(kept AS string) AS text"
     )
 
 
-def _most_repeated(passages: DataFrame, count: int) -> list[Passage]:
+def _most_repeated(passages: DataFrame, count: int) -> list[_Row]:
     """The longest passage of the first document in each of the heaviest homes, in corpus order."""
     small = passages.where(F.length("text") <= _MAX_BROADCAST_PASSAGE_BYTES)
     homes = small.groupBy("home").agg(
@@ -65,16 +86,16 @@ def _most_repeated(passages: DataFrame, count: int) -> list[Passage]:
     )
     heaviest = homes.orderBy(F.desc("weight"), "home").limit(count).select("first.doc_key", "first.start")
     chosen = small.join(F.broadcast(heaviest), ["doc_key", "start"]).distinct()
-    return sorted(_passages(chosen.toArrow()))
+    return sorted(_rows(chosen.toArrow()), key=lambda row: (row.doc_key, row.start))
 
 
-def _match_broadcast(passages: DataFrame, reference: list[Passage], window: int) -> DataFrame:
-    shared = passages.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.build(reference)))
+def _match_broadcast(passages: DataFrame, reference: list[_Row], window: int) -> DataFrame:
+    shared = passages.sparkSession.sparkContext.broadcast(tuple(_automaton(reference)))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             automaton = SuffixAutomaton(*shared.value)
-            yield from _findings(pa.table(batch), automaton, window, is_final=False).to_batches()
+            yield from _as_table(_findings(_rows(batch), automaton, window, is_final=False)).to_batches()
 
     findings = conclude(passages.mapInArrow(match, _FINDINGS))
     shared.destroy()
@@ -82,28 +103,43 @@ def _match_broadcast(passages: DataFrame, reference: list[Passage], window: int)
 
 
 def _match_shard(shard: pa.Table, window: int) -> pa.Table:
-    automaton = SuffixAutomaton.build(_passages(shard))
-    return _findings(shard, automaton, window, is_final=shard["parts"][0].as_py() == 1)
+    """Each home is a reference of its own: many small automata are much faster than a large one."""
+    found, is_final = [], shard["parts"][0].as_py() == 1
+    for _, (*rows,) in groupby(_rows(shard), lambda row: row.home):
+        is_lone_window = len(rows) == 1 and rows[0].text.count(WORDS.separator) < window
+        if not (is_final and is_lone_window):
+            found += _findings(rows, _automaton(rows), window, is_final)
+    return _as_table(found)
+
 
+def _automaton(rows: list[_Row]) -> SuffixAutomaton:
+    """A later copy of a passage would add nothing to the automaton."""
+    first_places = {}
+    for row in rows:
+        first_places.setdefault(*row.passage)
+    return SuffixAutomaton.build(first_places.items())
 
-def _findings(rows: pa.Table, automaton: SuffixAutomaton, window: int, is_final: bool) -> pa.Table:
+
+def _findings(rows: list[_Row], automaton: SuffixAutomaton, window: int, is_final: bool) -> Iterator[tuple]:
     """The maximal spans that the automaton has seen earlier and, unless it has seen all, the rest."""
-    found = []
-    for home, passage in zip(rows["home"].to_pylist(), _passages(rows), strict=True):
-        key, start, words = passage
-        seen = automaton.seen_earlier(passage, window)
+    for row in rows:
+        home, key, start, text = row
+        seen = automaton.seen_earlier(row.passage, window)
         for first, stop in true_runs(seen).tolist():
-            found.append((home, key, start + first, None, start + stop + window - 1))
-        for first, stop in [] if is_final else true_runs(~seen).tolist():
-            found.append((home, key, start + first, WORDS.join(words[first : stop + window - 1]), None))
-    return rows_as_table(
-        found, home=pa.int64(), doc_key=pa.binary(), start=pa.int64(), text=pa.binary(), stop=pa.int64()
-    )
+            yield home, key, start + first, None, start + stop + window - 1
+        if not is_final:
+            words = WORDS.split(text)
+            for first, stop in true_runs(~seen).tolist():
+                yield home, key, start + first, WORDS.join(words[first : stop + window - 1]), None
+
+
+def _rows(passages: pa.Table | pa.RecordBatch) -> list[_Row]:
+    return list(map(_Row, *(passages[name].to_pylist() for name in _Row._fields)))
 
 
-def _passages(rows: pa.Table) -> Iterator[Passage]:
-    keys, starts, texts = (rows[name].to_pylist() for name in ("doc_key", "start", "text"))
-    return zip(keys, starts, map(WORDS.split, texts))
+def _as_table(findings: Iterable[tuple]) -> pa.Table:
+    number, binary = pa.int64(), pa.binary()
+    return rows_as_table(list(findings), home=number, doc_key=binary, start=number, text=binary, stop=number)
 
 
 def _open(findings: DataFrame) -> DataFrame:

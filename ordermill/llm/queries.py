@@ -4,9 +4,8 @@ Vocabulary files are taken from the folder that the environment variable ``TOKEN
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import WORD, read_documents
+from ordermill.llm.corpus import read_documents
 from ordermill.llm.dedup.exact import find_exact_copies
 from ordermill.llm.dedup.jaccard import find_near_copies
 from ordermill.llm.dedup.substrings import remove_repeated_words
@@ -71,10 +70,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the runs of 20 words that occurred before."""
-    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
-    return remove_repeated_words(read_documents(spark, data_dir), window=20).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
-    )
+    remaining = remove_repeated_words(read_documents(spark, data_dir), window=20, keep_layout=False)
+    return remaining.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

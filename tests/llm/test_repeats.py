@@ -39,12 +39,12 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(depth):
 @pytest.mark.parametrize("window", [2, 5, 20])
 def test_an_automaton_knows_which_windows_it_holds_from_earlier(window):
     rng = random.Random(window)
-    words = [bytes([byte]) for byte in self_similar(rng, 2000)]
-    corpus = [(bytes([start // 100]), start % 100, words[start : start + 50]) for start in range(0, 2000, 50)]
+    words = [b"%d" % byte for byte in self_similar(rng, 2000)]
+    corpus = [(b" ".join(words[start : start + 50]), start) for start in range(0, 2000, 50)]
     automaton, seen = SuffixAutomaton.build(corpus[::2]), set()
     for number, passage in enumerate(corpus):
         expected = []
-        for content in brute_force.windows_of(passage[2], window):
+        for content in brute_force.windows_of(passage[0].split(), window):
             expected.append(content in seen)
             seen |= set() if number % 2 else {content}
         assert automaton.seen_earlier(passage, window).tolist() == expected
