@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ordermill.llm.corpus import keep_documents
-from ordermill.llm.dedup.hashing import changes, run_hashes, word_hashes
 from ordermill.llm.dedup.product import BlockedProduct
 from ordermill.llm.dedup.tally import Tally, with_repeated_fingerprints
+from ordermill.llm.hashing import changes, run_hashes, word_hashes
 from ordermill.operators.components import connected_components
 from ordermill.operators.joins import lookup
 from ordermill.storage import conclude

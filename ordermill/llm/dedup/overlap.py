@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from ordermill.llm.dedup.hashing import changes
+from ordermill.llm.hashing import changes
 
 _PANEL_COLUMNS = 512
 

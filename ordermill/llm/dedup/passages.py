@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import doc_id, doc_key, small_batches, text_bytes
-from ordermill.llm.dedup.hashing import changes, over_runs, run_hashes, word_hashes
 from ordermill.llm.dedup.tally import Tally, with_repeated_fingerprints
+from ordermill.llm.hashing import changes, over_runs, run_hashes, word_hashes
 from ordermill.operators.joins import lookup
 from ordermill.storage import conclude
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import small_batches
 from ordermill.llm.dedup.automaton import Passage, SuffixAutomaton
-from ordermill.llm.dedup.hashing import true_runs
 from ordermill.llm.dedup.passages import (
     PASSAGES,
     WORDS,
@@ -26,6 +25,7 @@ from ordermill.llm.dedup.passages import (
     search_shards,
     suspect_passages,
 )
+from ordermill.llm.hashing import true_runs
 from ordermill.storage import conclude
 
 # A row is either a span to remove, with a stop, or a passage that is still in question, with a text.

@@ -15,9 +15,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from ordermill.llm.corpus import KEY_BYTES
-from ordermill.llm.dedup.hashing import changes, run_hashes, true_runs
 from ordermill.llm.dedup.passages import BYTES, remove_spans, rows_as_table, search_shards, suspect_passages
 from ordermill.llm.dedup.suffix_sorting import common_prefixes, suffix_array
+from ordermill.llm.hashing import changes, run_hashes, true_runs
 from ordermill.storage import conclude
 
 _SPANS = "doc_key binary, start bigint, stop bigint"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import doc_id, doc_key, text_bytes
-from ordermill.llm.dedup.hashing import changes, scramble
+from ordermill.llm.hashing import changes, scramble
 
 _SHARD_BYTES = 6 << 20
 _ROW_OVERHEAD_BYTES = 64

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ordermill.llm.dedup.hashing import scramble
+from ordermill.llm.hashing import scramble
 
 T = TypeVar("T")
 
