@@ -29,6 +29,7 @@ from ordermill.storage import conclude
 PASSAGES = "home bigint, doc_key binary, start bigint, text binary"
 
 _SECTION_BITS = 12
+_ROW_GROUP_BYTES = 8 << 20
 _WINDOWS_AT_ONCE = 1 << 20
 _POSITION_BITS = np.uint64((1 << 32) - 1)
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -106,7 +107,9 @@ def search_shards(
         distinct = shard.group_by(shard.column_names, use_threads=False).aggregate([])
         return search(distinct.sort_by([(name, "ascending") for name in ("home", "doc_key", "start")]))
 
-    return conclude(dealt.groupBy("large_home", "part").applyInArrow(in_corpus_order, schema))
+    found = dealt.groupBy("large_home", "part").applyInArrow(in_corpus_order, schema)
+    # Spark reads thousands of rows at once, however wide they are, but never more than a row group.
+    return conclude(found, **{"parquet.block.size": _ROW_GROUP_BYTES})
 
 
 def remove_spans(
