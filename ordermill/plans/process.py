@@ -16,7 +16,7 @@ from ordermill.sources.csv_files import write_csv_outputs
 from ordermill.sources.documents import DocumentReader, json_reader
 from ordermill.sources.mail import read_order_docs
 from ordermill.sources.masters import NO_MASTERS, Masters
-from ordermill.storage import Location, materialize, scratch_folder
+from ordermill.storage import Location, materialize, scratch_folder, short_lived_folder
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,9 @@ def process_orders(
     mails, sidecars = folder.scan_emails(files, rules), folder.scan_sidecar_pdfs(files, rules)
     if limit is not None:
         mails = folder.first_n_files(mails, limit)
-    work = scratch_folder(spark)
-    docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), work, reader)
-    processed = assess_mails(docs, masters, work, rules)
+    with short_lived_folder(spark) as decoded:
+        docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), decoded, reader)
+        processed = assess_mails(docs, masters, scratch_folder(spark), rules)
     exports = {name: rows.drop("path") for name, rows in processed.tables().items()}
     concurrently(
         spark,

@@ -94,7 +94,7 @@ def shared_folder(spark: SparkSession) -> Location:
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="ordermill-")
+        folder = _until_exit(Location(spark, tempfile.mkdtemp(prefix="ordermill-"))).path
     if in_use is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
@@ -104,8 +104,7 @@ def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder in shared storage that lasts as long as the application."""
     folder = shared_folder(spark) / f"ordermill-{uuid.uuid4().hex}"
     folder._file_system.mkdirs(folder._hadoop_path)
-    folder._file_system.deleteOnExit(folder._hadoop_path)
-    return folder
+    return _until_exit(folder)
 
 
 @contextmanager
@@ -152,3 +151,8 @@ def conclude(rows: DataFrame, location: Location | None = None, **options: Any)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(location.escaped_path())
+
+
+def _until_exit(new_folder: Location) -> Location:
+    new_folder._file_system.deleteOnExit(new_folder._hadoop_path)
+    return new_folder
