@@ -181,7 +181,7 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     draws = sources.sparkSession.range(last_shard * shard_blocks).selectExpr(
         f"id div {shard_blocks} AS shard", f"pmod(xxhash64(id, {seed}), {n_tickets}) AS ticket"
     )
-    counts = draws.join(tickets, "ticket").groupBy("source_no", "shard").count()
+    counts = draws.join(_never_broadcast(tickets), "ticket").groupBy("source_no", "shard").count()
     remainder = sources.selectExpr("source_no", f"{last_shard}L AS shard", "n_slots AS count")
     return (
         counts.unionByName(remainder)
@@ -231,5 +231,10 @@ def _excerpts(laid_out: DataFrame, slots: DataFrame, block_words: int) -> DataFr
     first = f"greatest(start, block * {block_words})"
     stop = f"least(start + size, block * {block_words} + room)"
     stretch = f"int({first} - start) AS first_word", f"int({stop} - {first}) AS n_words"
-    joined = pieces.join(slots, ["source_no", "block"])
+    joined = pieces.join(_never_broadcast(slots), ["source_no", "block"])
     return joined.selectExpr("shard", "slot", "epoch", "doc_no", *stretch).where("n_words > 0")
+
+
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Spark takes exploded rows to be as few as those they came from, and might broadcast billions."""
+    return exploded.hint("merge")
