@@ -50,9 +50,12 @@ class Mix:
             F.expr("sum(n_words) AS taken"),
             F.expr("sort_array(collect_list((first_word, n_words))) AS stretches"),
         )
-        words = F.when(F.expr("taken < size"), F.regexp_extract_all("row.text", F.lit(rf"{WORD}\s*"), 0))
-        taken = F.expr("flatten(transform(stretches, s -> slice(words, s.first_word + 1, s.n_words)))")
-        rows = self._with_rows(uses).withColumn("words", words).withColumn("excerpt", F.array_join(taken, ""))
+        words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}\s*"), 0)
+        places = "flatten(transform(stretches, s -> sequence(s.first_word, s.first_word + s.n_words - 1)))"
+        # As a function's argument the text is split once; as a column it would be split for each place.
+        taken = F.transform(F.array(words), lambda split: F.transform(F.expr(places), lambda i: split[i]))[0]
+        excerpt = F.when(F.expr("taken < size"), F.array_join(taken, ""))
+        rows = self._with_rows(uses).withColumn("excerpt", excerpt)
         shortened = F.col("row").withField("text", F.col("excerpt"))
         if n_chars_type := dict(self.documents.dtypes).get("n_chars"):
             shortened = shortened.withField("n_chars", F.length("excerpt").cast(n_chars_type))
