@@ -1,7 +1,6 @@
 """Ready-made warehouse queries on a data folder. Those that write do so in a private copy."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.operators.joins import mark_known
 from ordermill.operators.rows import spread
