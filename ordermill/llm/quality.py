@@ -7,6 +7,7 @@ the cost per document is that of sorting its words.
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,23 +122,40 @@ def _verdicts(rules: QualityRules) -> tuple[Column, Column]:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones meet, and count the words that those cover."""
-    count = F.size(words) - 2
-    fields = [F.slice(words, start, count).alias(name) for start, name in enumerate("abc", start=1)]
-    in_order = F.sort_array(F.arrays_zip(*fields, F.sequence(F.lit(1), count).alias("start")))
+    """Count the words in three-word windows that occur twice or more.
+
+    Sorting numbers is far cheaper than sorting texts. Windows are therefore sorted by 32 bits of a
+    hash, with their start in the other 32, and only those that tie there are compared word for word.
+    """
+
+    def tags(hashes: Column) -> Column:
+        def tag(start: Column) -> Column:
+            first, second, third = (F.shiftright(hashes[start + step], 16 * step) for step in range(3))
+            return F.shiftleft(first.bitwiseXOR(second).bitwiseXOR(third), 32).bitwiseOR(start)
+
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), tag)
+
+    def spelt_out(start: Column) -> Column:
+        content = F.concat_ws(" ", *(words[start + step] for step in range(3)))
+        return F.struct(content.alias("content"), start.alias("start"))
+
+    tagged = _let(F.transform(words, lambda word: F.xxhash64(word)), tags)
+    suspects = _tied(tagged, lambda tag: F.shiftright(tag, 32), lambda tag: tag.bitwiseAND((1 << 32) - 1))
+    starts = _tied(F.transform(suspects, spelt_out), itemgetter("content"), itemgetter("start"))
+    covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
+    return _or_zero(F.when(F.size(words) > 3, F.array_size(F.array_distinct(covered))))
 
-    def covered(windows: Column) -> Column:
-        def repeats_previous(i: Column) -> Column:
-            this, previous = windows[i], windows[i - 1]
-            return (this.c == previous.c) & (this.b == previous.b) & (this.a == previous.a)
 
-        def words_of_both(i: Column) -> Column:
-            return F.array(*(windows[i - back].start + step for back in range(2) for step in range(3)))
+def _tied(windows: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The distinct starts of the windows that share their key with another; null for fewer than two."""
 
-        repeats = F.filter(F.sequence(F.lit(1), F.size(windows) - 1), repeats_previous)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
+    def starts(ordered: Column) -> Column:
+        later = F.when(F.size(ordered) > 1, F.sequence(F.lit(1), F.size(ordered) - 1))
+        ties = F.filter(later, lambda i: key(ordered[i]) == key(ordered[i - 1]))
+        pairs = F.transform(ties, lambda i: F.array(start(ordered[i - 1]), start(ordered[i])))
+        return F.array_distinct(F.flatten(pairs))
 
-    return F.when(count > 1, _let(in_order, covered)).otherwise(0)
+    return _let(F.sort_array(windows), starts)
 
 
 def _character_distance(references: Collection[LanguageReference]) -> Column:

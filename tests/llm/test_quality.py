@@ -59,7 +59,7 @@ def test_the_filter_measures_once_without_python_or_a_shuffle(spark):
     documents = documents_table(spark, [(1, prose(0, 300)), (2, "short")])
     kept = filter_quality(documents.hint("coalesce", 1))
     plan = final_plan(kept)
-    assert plan.count("arrays_zip") == plan.count("map_from_arrays") == 1
+    assert plan.count("xxhash64") == plan.count("map_from_arrays") == 1
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
     assert kept.collect() == documents.where("doc_id = 1").collect()
 
