@@ -3,12 +3,13 @@
 import random
 import unicodedata
 from datetime import date, timedelta
+from fractions import Fraction
 from itertools import combinations
 
 from ordermill.definitions import sql_definition
 from ordermill.matching import queries
 from ordermill.matching.dealers import dealer_identity_clusters, match_new_dealers
-from ordermill.matching.orders import double_booked_orders
+from ordermill.matching.orders import _candidates, _signatures, double_booked_orders
 from ordermill.matching.products import nearest_product_codes, repair_garbled_product_names
 from ordermill.matching.registry import verify_tax_codes
 from tests.brute_force import edit_distance
@@ -113,6 +114,23 @@ def test_very_long_orders_are_matched_too(spark):
     assert rows_of(found, "order_a order_b shared_items") == [(1, 2, 960), (2, 3, 959)]
 
 
+def test_twenty_long_orders_of_one_dealer_are_spread_and_not_all_compared(spark, as_on_a_cluster):
+    """Every order has the same 500 popular items, and 1,000 that it shares with just one other."""
+    items = [(order, item) for order in range(20) for item in range(1_500)]
+    lines = [(order + 1, f"P{item}" if item < 500 else f"{order // 2}-{item}") for order, item in items]
+    order_line = table(spark, "order_line", "order_id product_code", *lines)
+    sales_order = table(spark, "sales_order", "customer_code", *[("A",)] * 20)
+    twins = [(order_id, order_id + 1) for order_id in range(1, 20, 2)]
+    assert rows_of(double_booked_orders(sales_order, order_line), "order_a order_b") == twins
+
+    orders, threshold = sales_order.selectExpr("order_id", "customer_code", "0 AS day"), Fraction(4, 5)
+    signatures = _signatures(orders, order_line.select("order_id", "product_code", "quantity"), threshold)
+    assert rows_of(_candidates(signatures, 3, threshold), "order_a order_b") == twins
+    dealt = signatures.repartition("customer_code", "signature").selectExpr("spark_partition_id() AS task")
+    per_task = [count for _, count in dealt.groupBy("task").count().collect()]
+    assert sum(per_task) < len(lines) and max(per_task) < sum(per_task) / 5
+
+
 def test_orders_of_every_length_are_matched_right_at_the_threshold(spark):
     """Each dealer's second order lacks a fifth of the first, and those items are the rarest."""
     sizes = [*range(4, 60), 79, 80, 99, 100, 160, 199, 200]

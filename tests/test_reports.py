@@ -131,11 +131,12 @@ def test_pair_counts_include_the_longest_baskets(spark, baskets):
     assert_same_rows(products_bought_together(basket_lines(spark, baskets)), expected)
 
 
-def test_the_pairs_of_one_long_basket_are_formed_by_many_tasks(spark):
-    basket = spark.range(1).selectExpr("id AS order_id", "sequence(1, 2000) AS rest")
-    firsts = each_item_with_rest(basket).selectExpr("spark_partition_id() AS task", "size(rest) AS pairs")
+@pytest.mark.parametrize("orders", [1, 20])
+def test_the_pairs_of_long_baskets_are_formed_by_many_tasks(spark, orders):
+    baskets = spark.range(orders, numPartitions=1).selectExpr("id AS order_id", "sequence(1, 2000) AS rest")
+    firsts = each_item_with_rest(baskets).selectExpr("spark_partition_id() AS task", "size(rest) AS pairs")
     per_task = [pairs for _, pairs in firsts.groupBy("task").sum("pairs").collect()]
-    assert sum(per_task) == 2000 * 1999 // 2 and max(per_task) < sum(per_task) / 3
+    assert sum(per_task) == orders * 2000 * 1999 // 2 and max(per_task) < sum(per_task) / 3
 
 
 def test_frequent_sets_of_every_size_are_found(spark, baskets):
