@@ -15,6 +15,7 @@ from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months, stale_
 from ordermill.warehouse.loader import UnloadableBatchError, load_batch
 from ordermill.warehouse.status import control_totals
 from ordermill.warehouse.store import Warehouse, WarehouseCopy
+from tests.failures import losing_executors
 from tests.samples import decoded_mail, line, order_docs
 from tests.support import files_in, rows_of, table
 
@@ -298,3 +299,10 @@ def test_a_copy_takes_renames_and_log_rows_once_and_leaves_its_base_alone(spark,
     assert rows_of(copy.read("product"), "product_name") == [("Xe đạp a",), (None,), (None,)]
     assert rows_of(copy.read("email_log"), "log_id message_id") == [(3, "old"), (4, "new")]
     assert files_in(warehouse.root.path) == base_files
+
+
+def test_a_load_that_keeps_losing_executors_stores_every_row_once(spark, warehouse, exports):
+    with losing_executors(spark):
+        stats = load(warehouse, exports)
+    assert list(stats.counters().values()) == [2, 1, 4, 1, 3, 4, 1, 2, 3]
+    assert rows_of(control_totals(warehouse)) == TOTALS_AFTER_LOAD
