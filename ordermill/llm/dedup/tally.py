@@ -2,8 +2,11 @@
 
 A corpus has about as many fingerprints as words, so they aren't shuffled as a row each. Documents
 are dealt into shards; a shard counts its fingerprints and sends each bucket of the key space one
-array; a bucket adds up and answers only for the repeated ones. A fingerprint that fills a third of
-the corpus costs one entry per shard.
+array; a bucket adds up and answers only for the repeated ones.
+
+With millions of shards, those arrays would hold one entry each, and a fingerprint found in all of
+them would flood its bucket. The arrays therefore travel in as many hops as it takes to bound the
+partners of a task: one up to 100 GB of text, two up to 1.6 PB. Each hop adds up what it passes on.
 
 Fingerprints are cut to 32 bits within their bucket. The rare collision overstates a count, equally
 for all documents, so it can cost callers some work but no result.
@@ -12,6 +15,7 @@ for all documents, so it can cost callers some work but no result.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +28,8 @@ from ordermill.llm.hashing import changes, scramble
 
 _SHARD_BYTES = 6 << 20
 _ROW_OVERHEAD_BYTES = 64
-_MESSAGES = "shard bigint, bucket bigint, keys array<int>, counts array<int>, marks array<bigint>"
+# With more partners than this, the rows around the arrays would cost more than another hop does.
+_MAX_PARTNERS = 1 << 14
 _MAX_COUNT = np.iinfo(np.int32).max
 
 
@@ -39,7 +44,9 @@ class Tally:
 
     def find(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the fingerprints are in this combined tally, and the entry of each of those."""
-        keys = _keys(fingerprints, self.buckets)
+        return self.find_keys(_keys(fingerprints, self.buckets))
+
+    def find_keys(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         entries = np.searchsorted(self.keys, keys)
         found = entries < len(self.keys)
         found[found] = self.keys[entries[found]] == keys[found]
@@ -60,6 +67,59 @@ class Tally:
         return Tally(self.buckets, keys, counts, marks), entries
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """One step of a butterfly exchange between parties that are numbered like the buckets.
+
+    With numbers written to ``base``, an entry goes from its sender to the receiver whose digit at
+    ``place`` is that of the entry's bucket, and whose other digits are the sender's. Once all digits
+    are set it is in its bucket. Answers carry the same two numbers, and travel the other way.
+    """
+
+    buckets: int
+    base: int
+    place: int
+
+    @property
+    def is_last(self) -> bool:
+        """If so, the receiver is the bucket, and keys needn't repeat it."""
+        return self.place == 1
+
+    @property
+    def schema(self) -> str:
+        key = "int" if self.is_last else "bigint"
+        return f"sender bigint, receiver bigint, keys array<{key}>, counts array<int>, marks array<bigint>"
+
+    def write(self, tally: Tally, senders: np.ndarray | int) -> pa.Table:
+        """One message for each run of entries with the same sender and receiver."""
+        leading_digits = (tally.keys >> 32) // self.place
+        starts = changes(senders * self.buckets + leading_digits)
+        offsets = np.append(starts, len(tally.keys))
+        sender = np.broadcast_to(senders, len(tally.keys))[starts]
+        digit_change = leading_digits[starts] % self.base - sender // self.place % self.base
+        keys = tally.keys.astype(np.int32) if self.is_last else tally.keys
+        return pa.table(
+            {
+                "sender": sender,
+                "receiver": sender + digit_change * self.place,
+                "keys": pa.ListArray.from_arrays(offsets, keys),
+                "counts": pa.ListArray.from_arrays(offsets, tally.counts),
+                "marks": pa.ListArray.from_arrays(np.minimum(offsets, len(tally.marks)), tally.marks),
+            }
+        )
+
+    def read(self, messages: pa.Table) -> Tally:
+        arrays = messages.select(["keys", "counts", "marks"]).columns
+        keys, counts, marks = (pc.list_flatten(array).to_numpy() for array in arrays)
+        if self.is_last:
+            keys = (_per_entry(messages, "receiver") << 32) | keys.view(np.uint32)
+        return Tally(self.buckets, keys, counts, marks)
+
+    def read_answers(self, answers: pa.Table) -> Tally:
+        """The answers to one sender, as a combined tally."""
+        return self.read(answers.sort_by("receiver"))
+
+
 def with_repeated_fingerprints(
     documents: DataFrame,
     fingerprints: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]],
@@ -73,6 +133,7 @@ def with_repeated_fingerprints(
     """
     size = documents.agg(F.sum(F.octet_length(text_bytes()) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
     shards = max(documents.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _SHARD_BYTES))
+    hop, *later_hops = _route(shards)
 
     def by_shard() -> GroupedData:
         texts = documents.select(doc_id(), doc_key(), text_bytes())
@@ -80,21 +141,49 @@ def with_repeated_fingerprints(
 
     def report(shard: pa.Table) -> pa.Table:
         found, marks = fingerprints(shard)
-        marks = np.empty(0, np.int64) if marks is None else marks
-        tally, _ = Tally(shards, _keys(found, shards), np.ones(len(found), np.int32), marks).combined()
-        return _write(tally, np.full(len(tally.keys), shard["shard"][0].as_py()))
+        keys, marks = _keys(found, hop.buckets), np.empty(0, np.int64) if marks is None else marks
+        tally, _ = Tally(hop.buckets, keys, np.ones(len(keys), np.int32), marks).combined()
+        return hop.write(tally, shard["shard"][0].as_py())
 
-    def answer(reports: pa.Table) -> pa.Table:
-        reported, senders = _read(reports, shards)
-        totals, entries = reported.combined()
+    def receive(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        return finish(shard, hop.read_answers(answers))
+
+    answers = _answers(by_shard().applyInArrow(report, hop.schema), hop, *later_hops)
+    return by_shard().cogroup(answers.groupBy("sender")).applyInArrow(receive, schema)
+
+
+def _route(shards: int) -> list[_Hop]:
+    """The fewest hops by which so many shards reach at least as many buckets."""
+    digits = next(n for n in count(1) if _MAX_PARTNERS**n >= shards)
+    base = next(n for n in count(1) if n**digits >= shards)
+    return [_Hop(base**digits, base, base**digit) for digit in reversed(range(digits))]
+
+
+def _answers(reports: DataFrame, hop: _Hop, *later_hops: _Hop) -> DataFrame:
+    """For the ``reports`` sent over a hop, the corpus's totals of those of their keys that are repeated."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        totals, entries = hop.read(received).combined()
         repeated = totals.counts[entries] > 1
-        return _write(totals.take(entries[repeated]), senders[repeated])
+        return hop.write(totals.take(entries[repeated]), _per_entry(received, "sender")[repeated])
 
-    def receive(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(shard, _read(answers.sort_by("bucket"), shards)[0])
+    def pass_on(received: pa.Table) -> pa.Table:
+        subtotals, _ = hop.read(received).combined()
+        return later_hops[0].write(subtotals, received["receiver"][0].as_py())
+
+    def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = later_hops[0].read_answers(answers)
+        repeated, entries = totals.find_keys(hop.read(received).keys)
+        return hop.write(totals.take(entries), _per_entry(received, "sender")[repeated])
+
+    def by_receiver() -> GroupedData:
+        # Each use gets columns of its own, or Spark couldn't tell the two sides of a cogroup apart.
+        return reports.toDF(*reports.columns).groupBy(F.col("receiver"))
 
-    answers = by_shard().applyInArrow(report, _MESSAGES).groupBy("bucket").applyInArrow(answer, _MESSAGES)
-    return by_shard().cogroup(answers.groupBy("shard")).applyInArrow(receive, schema)
+    if hop.is_last:
+        return by_receiver().applyInArrow(answer, hop.schema)
+    answers = _answers(by_receiver().applyInArrow(pass_on, later_hops[0].schema), *later_hops)
+    return by_receiver().cogroup(answers.groupBy("sender")).applyInArrow(pass_back, hop.schema)
 
 
 def _keys(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
@@ -102,25 +191,5 @@ def _keys(fingerprints: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(fingerprints) % np.uint64(buckets << 32)).view(np.int64)
 
 
-def _write(tally: Tally, shards: np.ndarray) -> pa.Table:
-    """One message for each run of entries with the same shard and bucket."""
-    buckets = tally.keys >> 32
-    starts = changes(shards * tally.buckets + buckets)
-    offsets = np.append(starts, len(buckets))
-    return pa.table(
-        {
-            "shard": shards[starts],
-            "bucket": buckets[starts],
-            "keys": pa.ListArray.from_arrays(offsets, tally.keys.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, tally.counts),
-            "marks": pa.ListArray.from_arrays(np.minimum(offsets, len(tally.marks)), tally.marks),
-        }
-    )
-
-
-def _read(messages: pa.Table, buckets: int) -> tuple[Tally, np.ndarray]:
-    """The entries of all messages, and the shard of each."""
-    lengths = pc.list_value_length(messages["keys"]).to_numpy()
-    shard, bucket = (np.repeat(messages[name].to_numpy(), lengths) for name in ("shard", "bucket"))
-    keys, counts, marks = (pc.list_flatten(messages[name]).to_numpy() for name in ("keys", "counts", "marks"))
-    return Tally(buckets, (bucket << 32) | keys.view(np.uint32), counts, marks), shard
+def _per_entry(messages: pa.Table, column: str) -> np.ndarray:
+    return np.repeat(messages[column].to_numpy(), pc.list_value_length(messages["keys"]).to_numpy())
