@@ -19,6 +19,7 @@ from ordermill.storage import conclude
 
 _SHUFFLE_STEPS = 48
 _TICKETS_PER_ROW = 1 << 10
+_SHARDS_PER_RANGE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -187,8 +188,7 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     counts = draws.join(_never_broadcast(tickets), "ticket").groupBy("source_no", "shard").count()
     remainder = sources.selectExpr("source_no", f"{last_shard}L AS shard", "n_slots AS count")
     return (
-        counts.unionByName(remainder)
-        .selectExpr("*", "sum(count) OVER (PARTITION BY source_no ORDER BY shard) - count AS first")
+        _with_first_slots(counts.unionByName(remainder))
         .join(sources, "source_no")
         .where("first < n_slots")
         .repartition(tasks, "shard", "source_no")
@@ -196,6 +196,21 @@ def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     )
 
 
+def _with_first_slots(counts: DataFrame) -> DataFrame:
+    """Add to each shard's ``count`` of a source's slots how many the shards before it take, as ``first``.
+
+    The sum runs within ranges of shards and then over their totals, so no task gets a whole source.
+    """
+    ranged = counts.selectExpr("*", f"shard div {_SHARDS_PER_RANGE} AS range")
+    totals = ranged.groupBy("source_no", "range").agg(F.expr("sum(count) AS total"))
+    before_range = "sum(total) OVER (PARTITION BY source_no ORDER BY range) - total"
+    within_range = "sum(count) OVER (PARTITION BY source_no, range ORDER BY shard) - count"
+    offsets = totals.selectExpr("source_no", "range", f"{before_range} AS offset")
+    return ranged.join(offsets, ["source_no", "range"]).selectExpr(
+        *counts.columns, f"offset + {within_range} AS first"
+    )
+
+
 def _permuted(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Give each slot its ``epoch``, its ``block``, and the ``room`` left in its source's quota.
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from ordermill.llm import mixing
 from ordermill.llm.mixing import plan_mix, rotating_weights
 from tests.llm import brute_force
 from tests.llm.samples import COLUMNS
@@ -80,6 +81,13 @@ def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark, rows, mix
     assert same == rows_of(mix.usage()) != other
 
 
+def test_shards_get_the_same_slots_when_a_source_is_summed_in_many_ranges(spark, rows, mix, monkeypatch):
+    monkeypatch.setattr(mixing, "_SHARDS_PER_RANGE", 4)
+    weights = frame(spark, "source string, weight int", WEIGHTS.items())
+    excerpts = rows_of(plan_mix(frame(spark, COLUMNS, rows), weights, **OPTIONS).excerpts)
+    assert excerpts == rows_of(mix.excerpts) and max(shard for shard, *_ in excerpts) > 20
+
+
 def test_a_source_without_a_weight_gives_nothing_even_if_the_others_fall_short(spark, rows):
     weights = frame(spark, "source string, weight double", [("Z", 0.1), ("hot", 0.0), ("absent", 5.0)])
     usage = rows_of(plan_mix(frame(spark, COLUMNS, rows), weights).usage(), "doc_id size taken")
