@@ -42,6 +42,16 @@ class Tally:
     counts: np.ndarray
     marks: np.ndarray
 
+    @classmethod
+    def of(cls, buckets: int, fingerprints: np.ndarray, marks: np.ndarray | None) -> "Tally":
+        """The combined tally of a shard's fingerprints."""
+        keys = _keys(fingerprints, buckets)
+        if marks is not None:
+            return cls(buckets, keys, np.ones(len(keys), np.int32), marks).combined()[0]
+        keys.sort()
+        starts = changes(keys).astype(np.int32)
+        return cls(buckets, keys[starts], np.diff(starts, append=np.int32(len(keys))), np.empty(0, np.int64))
+
     def find(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the fingerprints are in this combined tally, and the entry of each of those."""
         return self.find_keys(_keys(fingerprints, self.buckets))
@@ -56,6 +66,15 @@ class Tally:
         marks = self.marks[entries] if len(self.marks) else self.marks
         return Tally(self.buckets, self.keys[entries], self.counts[entries], marks)
 
+    def repeated_entries(self) -> np.ndarray:
+        """In ascending order, the entries whose key is counted twice or more in all."""
+        by_key = np.argsort(self.keys)
+        ordered = self.keys[by_key]
+        ties = ordered[1:] == ordered[:-1]
+        is_repeated = self.counts > 1
+        is_repeated[by_key[1:][ties]] = is_repeated[by_key[:-1][ties]] = True
+        return np.flatnonzero(is_repeated)
+
     def combined(self) -> tuple["Tally", np.ndarray]:
         """One entry per key, in ascending order, and the new entry of each old one."""
         keys, entries = np.unique(self.keys, return_inverse=True)
@@ -140,10 +159,7 @@ def with_repeated_fingerprints(
         return texts.withColumn("shard", F.pmod(F.xxhash64("doc_key"), F.lit(shards))).groupBy("shard")
 
     def report(shard: pa.Table) -> pa.Table:
-        found, marks = fingerprints(shard)
-        keys, marks = _keys(found, hop.buckets), np.empty(0, np.int64) if marks is None else marks
-        tally, _ = Tally(hop.buckets, keys, np.ones(len(keys), np.int32), marks).combined()
-        return hop.write(tally, shard["shard"][0].as_py())
+        return hop.write(Tally.of(hop.buckets, *fingerprints(shard)), shard["shard"][0].as_py())
 
     def receive(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return finish(shard, hop.read_answers(answers))
@@ -163,9 +179,10 @@ def _answers(reports: DataFrame, hop: _Hop, *later_hops: _Hop) -> DataFrame:
     """For the ``reports`` sent over a hop, the corpus's totals of those of their keys that are repeated."""
 
     def answer(received: pa.Table) -> pa.Table:
-        totals, entries = hop.read(received).combined()
-        repeated = totals.counts[entries] > 1
-        return hop.write(totals.take(entries[repeated]), _per_entry(received, "sender")[repeated])
+        reported = hop.read(received)
+        repeated = reported.repeated_entries()
+        totals, entries = reported.take(repeated).combined()
+        return hop.write(totals.take(entries), _per_entry(received, "sender")[repeated])
 
     def pass_on(received: pa.Table) -> pa.Table:
         subtotals, _ = hop.read(received).combined()
