@@ -18,9 +18,9 @@ KEY_BYTES = 16
 _SLICE_BYTES = 2 << 20
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``documents.parquet`` of a data folder."""
-    return spark.read.parquet((Location(spark, data_dir) / "documents.parquet").escaped_path())
+def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """The table of texts ``<name>.parquet`` of a data folder."""
+    return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").escaped_path())
 
 
 def doc_id() -> Column:

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.llm.corpus import read_documents
 from ordermill.llm.dedup.exact import find_exact_copies
 from ordermill.llm.dedup.jaccard import find_near_copies
+from ordermill.llm.dedup.lines import remove_common_lines
 from ordermill.llm.dedup.substrings import remove_repeated_words
 from ordermill.llm.dedup.suffix_arrays import remove_repeated_bytes
 from ordermill.llm.licenses import scan_licenses
 from ordermill.llm.mixing import plan_mix, rotating_weights
 from ordermill.llm.quality import assess_quality
+from ordermill.llm.resampling import resample_towards
+from ordermill.llm.tokens.alignment import align_tokens
 from ordermill.llm.tokens.bpe import encode_documents
 from ordermill.llm.tokens.chunks import tokenizer_file
 from ordermill.llm.tokens.counts import count_tokens
+from ordermill.llm.tokens.links import count_links, score_links
 from ordermill.llm.tokens.shards import write_token_shards
-from ordermill.storage import scratch_folder
+from ordermill.storage import conclude, scratch_folder
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,24 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_bytes(read_documents(spark, data_dir), window=100).selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(removed)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the lines of 20 characters that three documents share."""
+    remaining = remove_common_lines(read_documents(spark, data_dir), min_documents=3, min_length=20)
+    return remaining.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how typical its links are."""
+    vocabularies = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    alignments = conclude(align_tokens(read_documents(spark, data_dir), *vocabularies))
+    return score_links(alignments, count_links(alignments)).selectExpr(
+        "* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    )
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the ``benchmark`` texts, and its rank in a drawn quarter of the corpus."""
+    documents, target = read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark")
+    return resample_towards(documents, target, share=0.25, min_words=20, seed=7).drop("n_words")

@@ -5,9 +5,6 @@ whole documents in ascending ``doc_id`` order: their ids, their lengths, and one
 all their tokens. ``manifest`` says where each shard starts in the corpus, and is written last.
 """
 
-import codecs
-import re
-import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -15,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from ordermill.llm.corpus import doc_id, doc_key, small_batches, text_bytes
 from ordermill.llm.tokens import chunks
+from ordermill.llm.tokens.encoders import library_memo
 from ordermill.llm.tokens.wavelet import WaveletMatrix
 from ordermill.operators.joins import broadcast_if_few
 from ordermill.operators.ranking import number_rows
@@ -32,7 +29,6 @@ _SHARD_FILES = {
     "parquet.enable.dictionary": False,
     "parquet.compression.codec.zstd.level": 1,
 }
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @dataclass(frozen=True)
@@ -121,7 +117,7 @@ def write_token_shards(
     if not 0 <= end_id < 1 << 32 or shard_tokens < 1:
         raise ValueError("The end id must fit 32 unsigned bits, and a shard must hold tokens")
     spark, folder = documents.sparkSession, Location(documents.sparkSession, path)
-    encoder = chunks.per_worker(spark, tokenizer_path, _library_encoder)
+    encoder = chunks.per_worker(spark, tokenizer_path, lambda file: library_memo(chunks.load_tokenizer(file)))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, tokens, size = [], [], 0
@@ -145,24 +141,6 @@ def write_token_shards(
     return TokenShards(spark, path)
 
 
-def _library_encoder(content: bytes) -> chunks.ChunkMemo:
-    tokenizer = chunks.load_tokenizer(content)
-    # A byte-level tokenizer would pass a plain word straight to its model, which is much faster alone.
-    model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
-    is_byte_level = isinstance(tokenizer.pre_tokenizer, ByteLevel) and tokenizer.normalizer is None
-    skips_splitting = is_byte_level and not any(token.content.isalpha() for token in added)
-
-    def chunk_ids(chunk: str) -> bytes:
-        if skips_splitting and _PLAIN_WORD.fullmatch(chunk):
-            symbols, _ = codecs.charmap_decode(chunk.encode(), "strict", chunks.BYTE_SYMBOLS)
-            ids = [token.id for token in model.tokenize(symbols)]
-        else:
-            ids = tokenizer.encode(chunk, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    return chunks.ChunkMemo(chunks.word_cuts(tokenizer), chunk_ids, pa.binary())
-
-
 def _shard_row(doc_ids: list[int | None], tokens: list[np.ndarray], end_id: int) -> pa.RecordBatch:
     end = np.array([end_id], chunks.TOKEN_ID)
     matrix = WaveletMatrix.build(np.concatenate([part for own in tokens for part in (own, end)]))

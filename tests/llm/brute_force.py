@@ -1,18 +1,20 @@
 """The operators' results by the plainest means, from pairs of a distinct id and a text."""
 
+import math
 import re
 import struct
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from hashlib import sha256
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ordermill.llm.licenses import TEMPLATES
 from ordermill.llm.tokens.chunks import tokenizer_file
+from tests.llm.samples import TARGET_TEXTS
 
 
 def words_of(text: str | None) -> list[str]:
@@ -151,3 +153,88 @@ def suffix_array_dedup(texts, window=100):
     for doc_id, removed, kept in removal_flags([(i, (text or "").encode()) for i, text in texts], window):
         spans = sum(gone for gone, _ in groupby(removed))
         yield doc_id, len(removed), sum(removed), spans, digest(bytes(kept))
+
+
+def line_dedup(texts, min_documents=3, min_length=20):
+    def key(line):
+        return ascii_lower(line.strip(" \t\n\v\f\r"))
+
+    split, holders = [(doc_id, (text or "").split("\n")) for doc_id, text in texts], defaultdict(set)
+    for doc_id, lines in split:
+        for line in lines:
+            holders[key(line)].add(doc_id)
+    common = {line: ids for line, ids in holders.items() if len(ids) >= min_documents}
+    keepers = {line: max(ids) for line, ids in common.items() if len(line) >= min_length}
+    for doc_id, lines in split:
+        kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
+        yield doc_id, len(lines), len(lines) - len(kept), digest("\n".join(kept))
+
+
+def token_groups(texts):
+    """Each text's groups as pairs of id lists, from whole texts given to the two libraries."""
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+
+    def piece_bytes(piece):
+        is_byte = re.fullmatch("<0x[0-9A-F]{2}>", piece)
+        return bytes.fromhex(piece[3:5]) if is_byte else piece.replace("▁", " ").encode()
+
+    for doc_id, text in texts:
+        b_ids = model.encode(text or "")
+        pieces = [piece_bytes(model.id_to_piece(token)) for token in b_ids]
+        if not text or b"".join(pieces) != f" {text}".encode():
+            yield doc_id, []
+            continue
+        # A byte-level entry has one character for each byte.
+        a = tokenizer.encode(f" {text}", add_special_tokens=False)
+        spellings = (a.tokens, a.ids), (pieces, b_ids)
+        sides = [dict(zip(accumulate(map(len, tokens)), ids)) for tokens, ids in spellings]
+        groups = [([], [])]
+        for end in sorted(sides[0].keys() | sides[1].keys()):
+            for side, members in zip(sides, groups[-1]):
+                members += [side[end]] if end in side else []
+            if end in sides[0] and end in sides[1]:
+                groups.append(([], []))
+        yield doc_id, groups[:-1]
+
+
+def spelt_groups(groups) -> str:
+    return ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+
+
+def token_alignment(texts):
+    aligned, highest = list(token_groups(texts)), Counter()
+    counts = Counter((a[-1], b[-1]) for _, groups in aligned for a, b in groups)
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    for doc_id, groups in aligned:
+        sizes = (sum(len(group[side]) for group in groups) for side in range(2))
+        links = [(counts[a[-1], b[-1]], highest[b[-1]]) for a, b in groups]
+        scores = sum(count == best for count, best in links), sum(count for count, _ in links)
+        yield doc_id, *sizes, len(groups), len(links), *scores, digest(spelt_groups(groups)) if groups else ""
+
+
+def importance_resampling(texts, targets=TARGET_TEXTS, percent=25, max_run=2, buckets=10_000, seed=7):
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
+
+    def features(text):
+        runs = (run for length in range(1, max_run + 1) for run in windows_of(split(text), length))
+        return [zlib.crc32(" ".join(run).encode()) % buckets for run in runs]
+
+    s = Counter(bucket for _, text in texts for bucket in features(text))
+    t = Counter(bucket for text in targets for bucket in features(text))
+    s_total, t_total = s.total() + buckets, t.total() + buckets
+    gains = {i: math.floor(1000 * math.log((t[i] + 1) * s_total / ((s[i] + 1) * t_total))) for i in s}
+    rows, candidates = [], []
+    for doc_id, text in texts:
+        own = features(text)
+        weight = sum(gains[bucket] for bucket in own) // len(own) if own else 0
+        uniform = (int(digest(f"{seed}:{doc_id}")[:8], 16) + 0.5) / 4294967296
+        score = weight + math.floor(-1000 * math.log(-math.log(uniform)))
+        rows.append((doc_id, len(own), weight, score))
+        candidates += [(-score, doc_id)] if len(split(text)) >= 20 else []
+    drawn = sorted(candidates)[: percent * len(candidates) // 100]
+    ranks = {doc_id: rank for rank, (_, doc_id) in enumerate(drawn, start=1)}
+    return [(*row, ranks.get(row[0])) for row in rows]

@@ -11,6 +11,7 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     *"row doc_key kept words size shard digest salt place origin start home excerpt ids n_words".split(),
+    *"line lines position dropped keeper parts fragment groups key weight score rank".split(),
     "odd.name",
 )
 
@@ -61,6 +62,9 @@ def repetitive_corpus() -> list[tuple[int, str]]:
     return list(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 
+TARGET_TEXTS = [prose(2, 80), prose(900, 200), None, "Ünï-code, 42"]
+
+
 def texts_table(spark: SparkSession, texts) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", texts)
 
@@ -76,4 +80,6 @@ def documents_table(spark: SparkSession, texts) -> DataFrame:
 
 def as_data_folder(documents: DataFrame, folder) -> str:
     documents.write.parquet(f"{folder}/documents.parquet")
+    targets = frame(documents.sparkSession, "item_id bigint, text string", enumerate(TARGET_TEXTS))
+    targets.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

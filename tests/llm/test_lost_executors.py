@@ -25,6 +25,9 @@ def folder(spark, tmp_path_factory) -> str:
         (queries.exact_dedup, brute_force.exact_dedup),
         (queries.substring_dedup, brute_force.substring_dedup),
         (queries.suffix_array_dedup, brute_force.suffix_array_dedup),
+        (queries.line_dedup, brute_force.line_dedup),
+        (queries.token_alignment, brute_force.token_alignment),
+        (queries.importance_resampling, brute_force.importance_resampling),
     ],
 )
 def test_results_still_equal_brute_force(spark, folder, query, solve):

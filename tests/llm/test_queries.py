@@ -20,6 +20,9 @@ BRUTE_FORCE = {
     queries.exact_dedup: brute_force.exact_dedup,
     queries.substring_dedup: brute_force.substring_dedup,
     queries.suffix_array_dedup: brute_force.suffix_array_dedup,
+    queries.line_dedup: brute_force.line_dedup,
+    queries.token_alignment: brute_force.token_alignment,
+    queries.importance_resampling: brute_force.importance_resampling,
 }
 ALL_QUERIES = [*BRUTE_FORCE, queries.source_mix]
 
@@ -60,6 +63,9 @@ def test_odd_rows_get_what_brute_force_gives(spark, folders, query):
         (queries.source_mix, "size", [62, 62, 55, 62, 62, 0]),
         (queries.substring_dedup, "n_removed", [0, 0, 0, 62, 62, 0]),
         (queries.suffix_array_dedup, "n_removed", [0, 0, 0, len(_SHARED), len(_SHARED), 0]),
+        (queries.line_dedup, "n_dropped", [5, 5, 0, 0, 5, 0]),
+        (queries.token_alignment, "n_links > 0", [True] * 5 + [False]),
+        (queries.importance_resampling, "n_features", [123, 123, 109, 123, 123, 0]),
     ],
 )
 def test_repeated_rows_and_null_ids_each_keep_a_row(spark, folders, query, column, values):
@@ -78,6 +84,7 @@ def test_an_empty_table_gives_no_rows(spark, folders, query):
         (queries.exact_dedup, "exact_copies"),
         (queries.jaccard_join, "near_copies"),
         (queries.substring_dedup, "unrepeated_words"),
+        (queries.line_dedup, "uncommon_lines"),
     ],
 )
 def test_query_matches_its_definition(spark, data_dir, duck, query, definition):
