@@ -1,7 +1,7 @@
 """The three ways into the warehouse: from raw mails, from decoded mails and from CSV exports.
 
 All of them set unloadable orders aside, with their reason, and load the rest. ``fact_months``
-names the months of the fact table to rebuild; by default, every month that gets an order.
+names the months of the fact table to rebuild; by default, all that the load affects are updated.
 """
 
 from collections.abc import Collection
@@ -13,6 +13,7 @@ from ordermill.plans.process import assess_mails, process_orders
 from ordermill.rules import DEFAULT_RULES, Month, Rules
 from ordermill.sources.csv_files import read_staged_csv
 from ordermill.sources.documents import DocumentReader, json_reader
+from ordermill.sources.folder import SourceFolder
 from ordermill.sources.masters import Masters, read_master_keys
 from ordermill.storage import short_lived_folder
 from ordermill.warehouse.batch import Batch
@@ -23,7 +24,7 @@ from ordermill.warehouse.store import Warehouse
 
 def process_and_load(
     warehouse: Warehouse,
-    source: str | DataFrame,
+    source: str | SourceFolder | DataFrame,
     out_dir: str,
     *,
     fact_months: Collection[Month] | None = None,
@@ -86,7 +87,8 @@ def load_staged(
 ) -> LoadStats:
     """Load the CSV outputs of an earlier run, which staff may have corrected by hand.
 
-    A malformed record fails the load before any write. The arithmetic isn't validated again.
+    A malformed record fails the load before any write. The arithmetic isn't validated again. An
+    order whose lines add up to more than a header can hold keeps its exported totals, with a warning.
     """
     batch = Batch.from_exports(*read_staged_csv(warehouse.spark, export_dir))
     run_at = run_at or datetime.now(UTC)

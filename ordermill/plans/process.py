@@ -11,9 +11,9 @@ from ordermill.quality.outcomes import check_orders, classify_status
 from ordermill.quality.summaries import flag_summary, status_summary
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.session import concurrently
-from ordermill.sources import folder
 from ordermill.sources.csv_files import write_csv_outputs
 from ordermill.sources.documents import DocumentReader, json_reader
+from ordermill.sources.folder import SourceFolder, first_n_files, scan_emails, sidecars_in
 from ordermill.sources.mail import read_order_docs
 from ordermill.sources.masters import NO_MASTERS, Masters
 from ordermill.storage import Location, materialize, scratch_folder, short_lived_folder
@@ -44,7 +44,7 @@ class ProcessedMails:
 
 def process_orders(
     spark: SparkSession,
-    source: str | DataFrame,
+    source: str | SourceFolder | DataFrame,
     out_dir: str,
     masters: Masters = NO_MASTERS,
     *,
@@ -58,16 +58,18 @@ def process_orders(
     A file that can't be read gets its row in the audit log and never stops the others.
 
     Args:
-        source: a source folder, or a table of its files.
+        source: a source folder or its path, or a table of its files.
         masters: the keys against which new customers and unknown products are flagged.
         limit: process only the first so many mails by file name.
         run_at: the time given to mails without a usable date; now by default.
         reader: how order documents are read; pass ``pdf_reader()`` for real PDFs.
     """
-    files = source if isinstance(source, DataFrame) else folder.read_source_folder(spark, source, rules)
-    mails, sidecars = folder.scan_emails(files, rules), folder.scan_sidecar_pdfs(files, rules)
+    if not isinstance(source, SourceFolder | DataFrame):
+        source = SourceFolder(spark, source, rules)
+    mails = source.mails() if isinstance(source, SourceFolder) else scan_emails(source, rules)
     if limit is not None:
-        mails = folder.first_n_files(mails, limit)
+        mails = first_n_files(mails, limit)
+    sidecars = sidecars_in(source, rules)
     with short_lived_folder(spark) as decoded:
         docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), decoded, reader)
         processed = assess_mails(docs, masters, scratch_folder(spark), rules)

@@ -18,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # A stream checkpoints intermediate results in every batch; let Spark clear the old ones.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Files can wait long for their partners. Keep them off the heap, and save only each batch's changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load generates more classes than the default cache holds, and a stream repeats the load.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression makes plans slow to build.
@@ -31,6 +36,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ordermill").config(map=chosen).getOrCreate()
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The session's ``spark.sql.files.maxPartitionBytes``, for readers that deal out files themselves."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -1,43 +1,130 @@
-"""Listing and opening files inside tasks.
+"""Listing, finding and opening files inside tasks.
 
 Spark's own file source lists on one machine, hides names that begin with ``_`` or ``.`` and gives no
-row for an empty file. A mail folder needs all of its files, so tasks use Arrow's file systems.
+row for an empty file. A mail folder needs all of its files, so tasks use Arrow's file systems. Paths
+are relative to a base address. The module is sent along with the job and must not import the package.
 """
 
+import io
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 
+Batches = Iterator[pa.RecordBatch]
+
+BATCH_BYTES = 4 << 20
+FINISHED_MARKER = "_SUCCESS"
+MANIFEST = "_MANIFEST"
+
+# ``kind`` is File, Directory or NotFound.
+ENTRY = pa.schema(
+    {
+        "root": pa.string(),
+        "path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "byte_count": pa.int64(),
+        "kind": pa.string(),
+    }
+)
+
 _NAMES_PER_BATCH = 10_000
 
 
-def list_files(root_uri: str, subfolder: str) -> Iterator[pa.RecordBatch]:
-    """The ``path``, relative to the root, and ``modified_at`` of each file under a subfolder."""
-    system, root = _file_system(root_uri)
-    entries = system.get_file_info(fs.FileSelector(f"{root}/{subfolder}", recursive=True))
-    for files in batched((entry for entry in entries if entry.is_file), _NAMES_PER_BATCH):
-        paths = [file.path.removeprefix(f"{root}/") for file in files]
-        times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
-        yield pa.record_batch({"path": paths, "modified_at": times})
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address as Hadoop writes it, and the path in that."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
-def read_files(root_uris: pa.Array, paths: pa.Array) -> pa.Array:
-    """The content of each file; null for one that is forbidden, or gone since it was listed."""
-    systems = {uri: _file_system(uri) for uri in root_uris.unique().to_pylist()}
+def list_folders(base_uri: str, folders: Batches) -> Batches:
+    """An ``ENTRY`` for all that lies directly in each ``path``. A missing folder holds nothing."""
+    system, base = file_system(base_uri)
+    places = _rows(folders, "root", "path")
+    return _entries(base, ((root, info) for root, path in places for info in _children(system, base, path)))
 
-    def content(root_uri: str, path: str) -> bytes | None:
-        system, root = systems[root_uri]
-        try:
-            with system.open_input_file(f"{root}/{path}") as file:
-                return file.read()
-        except (FileNotFoundError, PermissionError):
-            return None
 
-    return pa.array(map(content, root_uris.to_pylist(), paths.to_pylist()), pa.binary())
+def look_up_files(base_uri: str, files: Batches) -> Batches:
+    """An ``ENTRY`` for each ``path``, without listing its folder."""
+    system, base = file_system(base_uri)
+    places = _rows(files, "root", "path")
+    return _entries(base, ((root, system.get_file_info(f"{base}/{path}")) for root, path in places))
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def describe_roots(base_uri: str, roots: Batches) -> Batches:
+    """Whether each ``root`` is ``finished``, and whether it is that and ``has_manifest``."""
+    system, base = file_system(base_uri)
+    for (root,) in _rows(roots, "root"):
+        finished = system.get_file_info(f"{base}/{root}{FINISHED_MARKER}").is_file
+        has_manifest = finished and system.get_file_info(f"{base}/{root}{MANIFEST}").is_file
+        yield pa.record_batch({"root": [root], "finished": [finished], "has_manifest": [has_manifest]})
+
+
+def read_manifests(base_uri: str, roots: Batches) -> Batches:
+    """The ``root`` and ``path`` of every line in each root's manifest."""
+    system, base = file_system(base_uri)
+    for (root,) in _rows(roots, "root"):
+        with system.open_input_file(f"{base}/{root}{MANIFEST}") as manifest:
+            for lines in batched(io.TextIOWrapper(manifest, "utf-8-sig"), _NAMES_PER_BATCH):
+                paths = [root + line.removesuffix("\n").removeprefix("./") for line in lines]
+                yield pa.record_batch({"root": [root] * len(paths), "path": paths})
+
+
+def read_files(files: Batches) -> Batches:
+    """Replace ``base_uri`` by the ``content`` of ``path``: null if that is forbidden or gone.
+
+    A batch ends with the file that takes it to ``BATCH_BYTES``, whatever size was listed for that.
+    """
+    system_of = cache(file_system)
+
+    def content(base_uri: str, path: str) -> bytes | None:
+        system, base = system_of(base_uri)
+        with suppress(FileNotFoundError, PermissionError), system.open_input_file(f"{base}/{path}") as file:
+            return file.read()
+        return None
+
+    for batch in files:
+        contents, size = [], 0
+        for done, place in enumerate(_rows([batch], "base_uri", "path"), start=1):
+            contents.append(content(*place))
+            size += len(contents[-1] or b"")
+            if size >= BATCH_BYTES or done == len(batch):
+                rows = batch.slice(done - len(contents), len(contents)).drop_columns("base_uri")
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def open_each(files: Batches) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Each row with the file at its ``uri``, which stays open until the next row is asked for."""
+    for row in (row for batch in files for row in batch.to_pylist()):
+        system, path = file_system(row["uri"])
+        with system.open_input_file(path) as file:
+            yield row, file
+
+
+def _children(system: fs.FileSystem, base: str, path: str) -> Iterator[fs.FileInfo]:
+    """Arrow returns a folder's entries all at once; those on a mounted disk can be streamed instead."""
+    folder = f"{base}/{path}".rstrip("/")
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(folder) as children:
+            yield from (system.get_file_info(child.path) for child in children)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
+
+def _entries(base: str, found: Iterable[tuple[str, fs.FileInfo]]) -> Batches:
+    rows = (
+        (root, info.path.removeprefix(f"{base}/"), info.mtime, info.size or 0, info.type.name)
+        for root, info in found
+    )
+    for some in batched(rows, _NAMES_PER_BATCH):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=ENTRY)
+
+
+def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(batch[name].to_pylist() for name in names))

@@ -40,6 +40,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def qualified_path(self) -> str:
+        """The path with its file system, and without a part that is relative to the working folder."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def uri(self) -> str:
         """The full, percent-encoded address, for file system clients other than Hadoop's."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
@@ -55,6 +59,12 @@ class Location:
         items = self._file_system.listStatus(self._hadoop_path, matching)
         return [item.getPath().getName() for item in items]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The length of this file, or of each file in this folder that Spark's readers don't hide."""
+        items = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        sizes = {item.getPath().getName(): item.getLen() for item in items if item.isFile()}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
     def touch(self) -> None:
         """Create an empty marker file."""
         self._file_system.create(self._hadoop_path).close()

@@ -1,6 +1,6 @@
 """Processing and loading orders continuously, with the same code as the batch jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import partial
 
@@ -13,7 +13,7 @@ from ordermill.plans.process import assess_mails
 from ordermill.rules import DEFAULT_RULES, Rules
 from ordermill.session import concurrently
 from ordermill.sources.documents import DocumentReader, json_reader
-from ordermill.sources.folder import scan_emails, scan_sidecar_pdfs
+from ordermill.sources.folder import SourceFolder, scan_emails, sidecars_in
 from ordermill.sources.mail import read_order_docs
 from ordermill.sources.masters import Masters
 from ordermill.storage import escaped, short_lived_folder
@@ -22,7 +22,7 @@ from ordermill.warehouse.store import Warehouse
 
 def process_order_stream(
     files: DataFrame,
-    read_sidecars: Callable[[], DataFrame],
+    read_sidecars: Callable[[], SourceFolder | DataFrame],
     out_dir: str,
     read_masters: Callable[[], Masters] = Masters,
     *,
@@ -32,27 +32,33 @@ def process_order_stream(
 ) -> DataStreamWriter:
     """Process the mails in a stream of files, appending to the four outputs as Parquet.
 
-    The sidecar files and the masters are opened anew for every batch, so a long-running stream
-    sees them as they are then. Each batch owns a folder in each output, so a replayed batch
-    replaces its own rows.
+    The sidecars, in a real folder or a table of files, and the masters are opened anew for every
+    batch, so a long-running stream sees them as they are then. A mail whose sidecar isn't there yet is
+    logged as NO_ATTACHMENT; ``late_orders`` waits for it instead.
     """
 
     def process(mails: DataFrame, batch_id: int) -> None:
-        def write(name: str, rows: DataFrame) -> None:
-            rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
-
-        sidecars = scan_sidecar_pdfs(read_sidecars(), rules)
+        sidecars = sidecars_in(read_sidecars(), rules)
         with short_lived_folder(mails.sparkSession) as work:
             docs = read_order_docs(mails, sidecars, run_at or datetime.now(UTC), work, reader)
-            tables = assess_mails(docs, read_masters(), work, rules).tables()
-            concurrently(mails.sparkSession, *(partial(write, *table) for table in tables.items()))
+            append_outputs(assess_mails(docs, read_masters(), work, rules).tables(), out_dir, batch_id)
 
     writer = scan_emails(files, rules).writeStream.foreachBatch(process)
     return writer.option("checkpointLocation", f"{out_dir}/_progress")
 
 
+def append_outputs(tables: Mapping[str, DataFrame], out_dir: str, batch_id: int) -> None:
+    """Each batch owns a folder in each output, so a replayed batch replaces its own rows."""
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+
+    spark = next(iter(tables.values())).sparkSession
+    concurrently(spark, *(partial(write, *table) for table in tables.items()))
+
+
 def read_stream_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """One output of ``process_order_stream``, with each row's mail ``path`` and its ``batch``."""
+    """One output of a stream of mails, with each row's mail ``path`` and its ``batch``."""
     return spark.read.parquet(escaped(f"{out_dir}/{name}"))
 
 
@@ -63,9 +69,11 @@ def load_order_stream(
     run_at: datetime | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> DataStreamWriter:
-    """Load a stream of decoded mails, rebuilding the facts of every month that gets an order.
+    """Load a stream of decoded mails, keeping the facts of every month that gets an order current.
 
     Of orders that share a number the first wins, so it doesn't matter how mails fall into batches.
+    A month is rebuilt when it is first touched, unless it is known to be up to date; after that a batch
+    appends only its own facts.
     """
 
     def load(batch: DataFrame, _batch_id: int) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from ordermill.plans.process import process_orders
 from ordermill.schemas import TABLES
+from ordermill.sources.contents import open_files
 from ordermill.sources.csv_files import read_csv, read_staged_csv, write_csv
 from ordermill.sources.folder import first_n_files, inventory, read_source_folder, scan_emails
 from ordermill.storage import conclude, shared_folder, short_lived_folder
@@ -83,7 +84,7 @@ def test_only_the_files_that_are_needed_are_opened(spark, tmp_path):
     log = process_orders(spark, files, str(tmp_path / "out"), limit=2).email_log
     assert rows_of(log, "processing_status") == [("OK",), ("OK",)]
     with pytest.raises(Exception, match="is a directory"):
-        files.where("path = 'pdfs/stray.pdf'").collect()
+        open_files(files.where("path = 'pdfs/stray.pdf'")).collect()
 
 
 def test_a_mail_that_vanishes_after_the_listing_is_logged_as_unreadable(spark, tmp_path):
