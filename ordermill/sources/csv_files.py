@@ -1,8 +1,8 @@
 """CSV exports, and reading them back as typed staging tables.
 
 An export named ``x`` is ``x.csv`` in the output folder. Spark writes it as a folder of part files;
-on reading it may just as well be a single file. Fields can hold line breaks, so each file is read
-by one task, and a large export should come in several.
+on reading it may just as well be a single file. Fields can hold line breaks, for which Spark gives
+each file to one task; large files are therefore cut into records first (see ``csv_ranges``).
 """
 
 import uuid
@@ -10,10 +10,12 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.schemas import TABLES, Schema, ddl
 from ordermill.session import concurrently
-from ordermill.storage import escaped, pin
+from ordermill.sources.csv_ranges import split_large_files
+from ordermill.storage import Location, pin
 
 # RFC 4180 quoting and ISO times. Spark's defaults escape with a backslash, trim spaces and lose NULs.
 _DIALECT = {
@@ -57,10 +59,12 @@ def read_csv(
     required: Collection[str] = (),
     *,
     keep_empty_text: bool = False,
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """Read one export. Empty fields are null; with ``keep_empty_text``, only those without quotes.
 
-    A wrong header, a malformed record or an empty ``required`` field is an error.
+    A wrong header, a malformed record or an empty ``required`` field is an error. ``range_bytes`` is
+    how much of a large file one task reads, and changes neither rows nor errors.
     """
     # Spark's CSV parser drops the commas in a decimal, which would turn a hand-typed 1,5 into 15.
     decimals = [column for column, kind in schema.items() if kind.startswith("decimal")]
@@ -73,13 +77,17 @@ def read_csv(
             error = f"if({column} IS NULL, NULL, {error})"
         return f"coalesce(try_cast({column} AS {schema[column]}), {error}) AS {column}"
 
-    reader = spark.read.schema(ddl(schema | dict.fromkeys(decimals, "string"))).options(**_DIALECT)
-    if keep_empty_text:
-        # Spark reads a bare empty field as its null text, and whatever equals that text as null.
-        reader = reader.option("nullValue", uuid.uuid4().hex)
-    path = escaped(f"{out_dir}/{name}.csv")
-    records = reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return records.selectExpr(*map(checked, schema))
+    fields = ddl(schema | dict.fromkeys(decimals, "string"))
+    # Spark reads a bare empty field as its null text, and whatever equals that text as null.
+    options = _DIALECT | ({"nullValue": uuid.uuid4().hex} if keep_empty_text else {})
+    export = Location(spark, out_dir) / f"{name}.csv"
+    reader = spark.read.schema(fields).options(**options)
+    rows = reader.csv(export.escaped_path(), multiLine=True, mode="FAILFAST", enforceSchema=False)
+    split_files, records = split_large_files(export, list(schema), range_bytes)
+    if split_files:
+        unsplit = rows.where(~F.col("_metadata.file_name").isin(split_files))
+        rows = unsplit.union(_parsed(records, name, fields, options))
+    return rows.selectExpr(*map(checked, schema))
 
 
 def read_staged_csv(spark: SparkSession, export_dir: str) -> list[DataFrame]:
@@ -93,3 +101,11 @@ def read_staged_csv(spark: SparkSession, export_dir: str) -> list[DataFrame]:
         return pin(read_csv(spark, export_dir, name, schema, _REQUIRED_FIELDS[name]))
 
     return concurrently(spark, *(partial(read_whole, name) for name in STAGING_TABLES))
+
+
+def _parsed(records: DataFrame, name: str, fields: str, options: dict[str, str]) -> DataFrame:
+    marking = options | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    parsed = records.select(F.from_csv("record", f"{fields}, _malformed string", marking).alias("row"))
+    error = F.raise_error(F.concat(F.lit(f"Malformed record in {name}.csv: "), "row._malformed"))
+    sound = F.when(F.isnull("row._malformed"), F.array("row")).otherwise(error)
+    return parsed.select(F.inline(sound)).drop("_malformed")

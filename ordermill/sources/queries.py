@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import lookup
 from ordermill.rules import RUN_AT
 from ordermill.schemas import TABLES
+from ordermill.session import bytes_per_task
 from ordermill.sources import folder, mail
-from ordermill.sources.csv_files import STAGING_TABLES, read_csv, write_csv_outputs
+from ordermill.sources.csv_files import STAGING_TABLES, read_csv, write_csv, write_csv_outputs
 from ordermill.sources.tables import read_table
 from ordermill.storage import scratch_folder
 
@@ -66,6 +67,15 @@ def staged_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(orders, counts, "so_number").fillna(0, ["line_rows", "line_sum", "log_rows"])
 
 
+def read_export_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the staged headers as CSV and read them back with several tasks to each file."""
+    out = scratch_folder(spark)
+    write_csv(read_table(spark, data_dir, "stage_so"), out.path, "sales_order", keep_empty_text=True)
+    largest = max((out / "sales_order.csv").file_sizes().values())
+    options = {"keep_empty_text": True, "range_bytes": min(largest // 8 + 1, bytes_per_task(spark))}
+    return read_csv(spark, out.path, "sales_order", TABLES["stage_so"], **options)
+
+
 def _mails_and_sidecars(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     files = read_table(spark, data_dir, "source_files")
     return folder.scan_emails(files), folder.scan_sidecar_pdfs(files)
