@@ -1,52 +1,63 @@
 """Pairing mails with the sidecar PDFs that land separately from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordermill.functions.dates import seconds_between
+from ordermill.functions.text import file_stem
+from ordermill.operators.rows import first_seen
 from ordermill.rules import DEFAULT_RULES, Rules
-from ordermill.sources.folder import scan_emails, scan_sidecar_pdfs
-from ordermill.streaming.merged_table import MergedTable
-
-_LANDINGS = MergedTable(
-    schema={
-        "stem": "string",
-        "mail_landed": "timestamp",
-        "sidecar_landed": "timestamp",
-        "sidecar_bytes": "bigint",
-    },
-    key=["stem"],
-    # Stems are mostly order numbers, so a batch of recent files touches few partitions.
-    partition="pmod(xxhash64(left(stem, length(stem) - 4)), 256)",
-    combine=[
-        "min(mail_landed) AS mail_landed",
-        "min(sidecar_landed) AS sidecar_landed",
-        "min_by(sidecar_bytes, sidecar_landed) AS sidecar_bytes",
-    ],
-)
+from ordermill.schemas import Schema, ddl
+from ordermill.sources.contents import file_size
+from ordermill.sources.folder import scan_emails, scan_sidecar_pdfs, sidecar_path
+from ordermill.sources.tables import empty_table
+from ordermill.storage import Location
+from ordermill.streaming.orders import append_outputs
+
+_PAIRS: Schema = {
+    "path": "string",
+    "mail_landed": "timestamp",
+    "sidecar_landed": "timestamp",
+    "sidecar_bytes": "bigint",
+    "batch": "bigint",
+}
 
 
 def match_sidecars(files: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
-    """Keep a table of when each stem's mail and sidecar landed, for ``read_sidecar_pairs``.
+    """Append a row for ``read_sidecar_pairs`` whenever a mail and its sidecar have both landed.
 
-    Either may come first. A file's stem, time and size, never its content, wait in that table, so
-    its partner finds it however late it reaches the stream. Of a file sent twice, the first counts.
+    Either may come first. A file's time and size, never its content, wait in Spark's state store, so
+    its partner finds it however late it reaches the stream, and a batch writes only its own pairs. Of a
+    file sent twice, the one that landed first counts.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        mails = scan_emails(batch, rules).selectExpr("stem", "modified_at AS mail_landed")
-        sidecars = scan_sidecar_pdfs(batch, rules).selectExpr(
-            "stem", "modified_at AS sidecar_landed", "byte_count AS sidecar_bytes"
+    mails = scan_emails(files, rules).select(
+        sidecar_path(rules).alias("path"), F.col("modified_at").alias("mail_landed")
+    )
+    sidecars = scan_sidecar_pdfs(files, rules).select(
+        "path", F.col("modified_at").alias("sidecar_landed"), file_size(files).alias("sidecar_bytes")
+    )
+    pairs = (
+        mails.unionByName(sidecars, allowMissingColumns=True)
+        .groupBy("path")
+        .agg(
+            F.expr("min(mail_landed) AS mail_landed"),
+            F.expr("min(sidecar_landed) AS sidecar_landed"),
+            F.expr("min_by(sidecar_bytes, sidecar_landed) AS sidecar_bytes"),
         )
-        _LANDINGS.merge(mails.unionByName(sidecars, allowMissingColumns=True), batch_id, out_dir)
-
-    sized = files.selectExpr("path", "modified_at", "length(content) AS byte_count")
-    return sized.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/_progress")
+        .dropna(subset=["mail_landed", "sidecar_landed"])
+    )
+    writer = pairs.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_progress")
+    return writer.foreachBatch(lambda batch, batch_id: append_outputs({"pairs": batch}, out_dir, batch_id))
 
 
 def read_sidecar_pairs(spark: SparkSession, out_dir: str, max_lag_hours: int = 24) -> DataFrame:
     """The mails and same-stem sidecars seen so far that landed within ``max_lag_hours`` of each other."""
+    folder, written = Location(spark, out_dir) / "pairs", empty_table(spark, _PAIRS)
+    if folder.exists():
+        written = spark.read.schema(ddl(_PAIRS)).parquet(folder.escaped_path())
     lag = "abs(unix_micros(sidecar_landed) - unix_micros(mail_landed))"
-    pairs = _LANDINGS.read(spark, out_dir).where(f"{lag} <= {max_lag_hours * 3_600_000_000:d}")
+    pairs = first_seen(written, "path", ["-batch"]).where(f"{lag} <= {max_lag_hours * 3_600_000_000:d}")
     lag_seconds = seconds_between("mail_landed", "sidecar_landed").alias("lag_seconds")
-    return pairs.select("stem", "mail_landed", "sidecar_landed", lag_seconds, "sidecar_bytes")
+    stem = file_stem("path").alias("stem")
+    return pairs.select(stem, "mail_landed", "sidecar_landed", lag_seconds, "sidecar_bytes")

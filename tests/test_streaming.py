@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from ordermill.sources.folder import read_sidecar_folder
+from ordermill.sources.folder import read_source_folder
 from ordermill.streaming import monitors
+from ordermill.streaming.late_orders import read_waiting_mails, recover_late_orders
 from ordermill.streaming.orders import load_order_stream, process_order_stream, read_stream_output
 from ordermill.streaming.sidecars import match_sidecars, read_sidecar_pairs
 from ordermill.warehouse.facts import FACT_SOURCES
@@ -21,7 +22,7 @@ from tests.samples import (
     order_mail,
     write_files,
 )
-from tests.support import rows_of, table
+from tests.support import files_in, rows_of, table
 
 NOON = datetime(2026, 3, 10, 12, tzinfo=UTC)
 
@@ -79,9 +80,9 @@ def test_mails_are_processed_exactly_once(spark, deliver, out):
 
 
 def test_a_batch_opens_only_the_sidecars_that_it_needs(spark, deliver, out, tmp_path):
-    source = write_files(tmp_path, {"pdfs/b.pdf": document_bytes(), "pdfs/other.pdf": b""})
-    sidecars = read_sidecar_folder(spark, source)
-    make_unopenable(tmp_path, ["pdfs/other.pdf"])
+    source = write_files(tmp_path, {"emails/.keep": b"", "pdfs/b.pdf": document_bytes(), "pdfs/x.pdf": b""})
+    sidecars = read_source_folder(spark, source)
+    make_unopenable(tmp_path, ["pdfs/x.pdf"])
     mails = table(spark, "source_files", "path content", ("emails/b.eml", mail_bytes()))
     deliver(lambda stream: process_order_stream(stream, lambda: sidecars, out), mails)
     assert rows_of(read_stream_output(spark, out, "email_log"), "processing_status") == [("OK",)]
@@ -172,6 +173,7 @@ def test_a_waiting_file_survives_a_restart_and_a_late_one_finds_its_partner(spar
 
     deliver(job, files({"emails/a.eml": 0, "pdfs/b.pdf": 0, "emails/c.eml": 0}))
     deliver(job, files({"pdfs/a.pdf": 24, "emails/b.eml": 1.0001, "pdfs/c.pdf": 24.001}))
+    earlier_pairs = files_in(f"{out}/pairs")
     deliver(job, files({"emails/d.eml": 0, "emails/newest.eml": 24 * 30}))
     deliver(job, files({"pdfs/d.pdf": 1, "emails/e.eml": 2, "pdfs/e.pdf": 2}), crash_in=out)
     assert rows_of(read_sidecar_pairs(spark, out), "stem lag_seconds sidecar_bytes") == [
@@ -180,3 +182,36 @@ def test_a_waiting_file_survives_a_restart_and_a_late_one_finds_its_partner(spar
         ("d", 3_600, 3),
         ("e", 0, 3),
     ]
+    assert earlier_pairs.items() < files_in(f"{out}/pairs").items()
+
+
+def test_a_held_mail_is_processed_once_in_the_batch_that_brings_its_sidecar(spark, deliver, out):
+    def files(*rows):
+        landed = [(path, hours(offset), content) for path, offset, content in rows]
+        return table(spark, "source_files", "path modified_at content", *landed)
+
+    def job(stream):
+        return recover_late_orders(stream, out, run_at=hours(1e-7))
+
+    def waiting():
+        return rows_of(read_waiting_mails(spark, out), "path received_at")
+
+    assert waiting() == []
+    bare, unreadable = mail_bytes(body="MST: 22222222"), b"Content-Type: text/plain; charset=zz\n\nx"
+    mails = [("emails/late.eml", 0, bare), ("emails/never.eml", 0, bare), ("emails/x.eml", 0, unreadable)]
+    deliver(job, files(*mails, ("emails/whole.eml", 0, order_mail()), ("pdfs/early.pdf", 0, b"{cut off")))
+    assert waiting() == [("emails/late.eml", hours(1e-7)), ("emails/never.eml", hours(1e-7))]
+
+    sidecar = ("pdfs/late.pdf", 72.0001, document_bytes(line(1), line(2)))
+    deliver(job, files(sidecar, ("emails/early.eml", 80, bare)), crash_in=out)
+    assert rows_of(read_stream_output(spark, out, "email_log"), "path processing_status batch") == [
+        ("emails/early.eml", "PARSE_ERROR", 1),
+        ("emails/late.eml", "OK", 1),
+        ("emails/whole.eml", "OK", 0),
+        ("emails/x.eml", "PARSE_ERROR", 0),
+    ]
+    assert rows_of(read_stream_output(spark, out, "recovered"), "wait_seconds") == [(0,), (72 * 3_600,)]
+    orders = rows_of(read_stream_output(spark, out, "sales_order"), "customer_tax_code line_count")
+    assert orders == [("10000001", 1), ("22222222", 2)]
+    assert waiting() == [("emails/never.eml", hours(1e-7))]
+    assert spark.read.format("statestore").load(f"{out}/_progress").count() == 1
