@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.storage import pin_counted
 
 _MAX_BROADCAST_ROWS = 200_000
+_MAX_LISTED_KEYS = 1_000
 _MORE_PARTITIONS_THAN_ANY_PLAN = 1 << 24
 
 
@@ -59,6 +60,17 @@ def stored_keys(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
     return lookup(candidates, batch.select(key).distinct(), key, "left_semi")
 
 
+def rows_with_keys(history: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``history`` whose ``key`` is among those of ``keys``.
+
+    A few keys become a filter, which lets the scan skip each row group whose dictionary lacks them all.
+    """
+    listed = [value for (value,) in keys.select(key).take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) > _MAX_LISTED_KEYS:
+        return lookup(history, keys.select(key), key, "left_semi")
+    return history.where(F.col(key).isin(listed))
+
+
 def _hide_partitioning(rows: DataFrame) -> DataFrame:
     """``coalesce`` never adds partitions, so this moves no data and merges nothing."""
     return rows.coalesce(_MORE_PARTITIONS_THAN_ANY_PLAN)

@@ -20,7 +20,7 @@ EXPORTS: dict[str, Schema] = {name: TABLES[name] for name in (*BASE_TABLES, "pro
     "product_line": {name: kind for name, kind in TABLES["product_line"].items() if name != "group_name"}
 }
 _AMOUNTS = {"sales_order": "total_amount", "order_line": "line_total", "fact_sales": "line_total"}
-_IMPORTED_MARKER = "_IMPORTED"
+_BEGUN_MARKER = "_IMPORTED"
 
 
 def import_history(spark: SparkSession, export_dir: str, root: str) -> Warehouse:
@@ -28,22 +28,20 @@ def import_history(spark: SparkSession, export_dir: str, root: str) -> Warehouse
 
     Every value is taken as it is, stale totals and references to nothing included. A bare empty
     field is null and ``""`` is empty text. A missing export, a malformed record, or a null or
-    repeated key fails the import before anything is written to ``root``. Once it has succeeded,
-    running it again changes nothing; other tables already in ``root`` are an error.
+    repeated key fails the import before anything is written to ``root``. A stopped import leaves a
+    warehouse that refuses loads, and running it again finishes it. Once it has succeeded, running it
+    again changes nothing; other tables already in ``root`` are an error.
     """
     warehouse = Warehouse(spark, root)
-    if (warehouse.root / _IMPORTED_MARKER).exists():
+    if not (warehouse.root / _BEGUN_MARKER).exists():
+        warehouse.require_empty()
+    elif warehouse.is_writable():
         log.info("%s has been imported already", root)
         return warehouse
-    if missing := [name for name in EXPORTS if not Location(spark, f"{export_dir}/{name}.csv").exists()]:
-        raise FileNotFoundError(f"{export_dir} has no export of {', '.join(missing)}")
-    with short_lived_folder(spark) as work:
-        checks = (partial(_checked_export, export_dir, name, work) for name in EXPORTS)
-        tables = dict(zip(EXPORTS, concurrently(spark, *checks), strict=True))
-        tables["product_line"] = tables["product_line"].join(tables["product_group"], "group_code", "left")
-        Warehouse.create(spark, root, tables.get).append("product_group", tables["product_group"])
+    if not warehouse.layout():
+        _import_tables(warehouse, export_dir)
     rebuild_facts(warehouse)
-    (warehouse.root / _IMPORTED_MARKER).touch()
+    warehouse.open_for_writing()
     return warehouse
 
 
@@ -72,6 +70,18 @@ def history_totals(warehouse: Warehouse) -> DataFrame:
     return together.select("table_name", "group_code", "group_name", "row_count", "null_cells", "amount")
 
 
+def _import_tables(warehouse: Warehouse, export_dir: str) -> None:
+    spark = warehouse.spark
+    if missing := [name for name in EXPORTS if not Location(spark, f"{export_dir}/{name}.csv").exists()]:
+        raise FileNotFoundError(f"{export_dir} has no export of {', '.join(missing)}")
+    with short_lived_folder(spark) as work:
+        checks = (partial(_checked_export, export_dir, name, work) for name in EXPORTS)
+        tables = dict(zip(EXPORTS, concurrently(spark, *checks), strict=True))
+        tables["product_line"] = tables["product_line"].join(tables["product_group"], "group_code", "left")
+        (warehouse.root / _BEGUN_MARKER).touch()
+        warehouse.lay_out(tables)
+
+
 def _checked_export(export_dir: str, name: str, work: Location) -> DataFrame:
     """One export, parsed in full and kept under ``work``."""
     key = next(iter(EXPORTS[name]))

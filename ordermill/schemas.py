@@ -35,6 +35,7 @@ DEALER: Schema = {
     "address": "string",
     "province_id": "bigint",
 }
+PRODUCT_DECISION: Schema = {"product_code": "string", "product_name": "string", "line_id": "bigint"}
 MAIL_LOG: Schema = {
     "message_id": "string",
     "from_address": "string",
@@ -95,9 +96,12 @@ TABLES: dict[str, Schema] = {
         "is_trading": "boolean",
         "effective_date": "date",
     },
+    # What staff decide about a placeholder product.
+    "product_decision": PRODUCT_DECISION,
     # The warehouse.
     "dealer": DEALER,
     "merged_dealer": {**DEALER, "survivor_code": "string"},
+    "dealer_alias": {"customer_code": "string", "tax_code": "string", "survivor_code": "string"},
     "province": {"province_id": "bigint", "province_name": "string", "region": "string"},
     "product": {
         "product_code": "string",
@@ -114,6 +118,7 @@ TABLES: dict[str, Schema] = {
         "group_name": "string",
     },
     "product_group": {"group_code": "string", "group_name": "string"},
+    "refused_decision": {**PRODUCT_DECISION, "reason": "string"},
     "sales_order": {"order_id": "bigint", **ORDER_HEADER, **ORDER_TOTALS, **FISCAL_PERIOD},
     "order_line": {
         "line_id": "bigint",

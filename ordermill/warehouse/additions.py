@@ -21,31 +21,36 @@ def greatest_id(table: DataFrame, key: str) -> Column:
     return table.selectExpr(f"nvl(max({key}), 0)").scalar()
 
 
-def next_sequence(codes: DataFrame, column: str, prefix: str) -> Column:
-    """One more than the greatest number that ends a code with the prefix; gaps aren't reused."""
-    numbered = codes.where(F.col(column).startswith(prefix))
-    return greatest_id(numbered, rf"try_cast(regexp_substr({column}, r'[0-9]+\z') AS bigint)") + 1
+def last_code_number(dealers: DataFrame, prefix: str) -> DataFrame:
+    """One row with the greatest number that ends a ``customer_code`` with the prefix, 0 without any."""
+    numbered = dealers.where(F.col("customer_code").startswith(prefix))
+    return numbered.selectExpr(r"nvl(max(try_cast(regexp_substr(customer_code, r'[0-9]+\z') AS bigint)), 0)")
 
 
 def new_customers(
-    orders: DataFrame, dealer: DataFrame, precedence: Sequence[str], rules: Rules = DEFAULT_RULES
+    orders: DataFrame,
+    dealer: DataFrame,
+    precedence: Sequence[str],
+    rules: Rules = DEFAULT_RULES,
+    last_code: int | None = None,
 ) -> DataFrame:
-    """One dealer per unseen tax code, with the name and address of its foremost order."""
+    """One dealer per unseen tax code, with the name and address of its foremost order.
+
+    Their codes are numbered from above ``last_code``, by default the greatest in ``dealer``.
+    """
     customers = first_seen(
         orders.select("tax_code", "customer_name", "address", "order_key"), "tax_code", precedence
     )
     unseen = customers.join(dealer.select("tax_code").distinct(), "tax_code", "left_anti")
-    return assign_customer_codes(unseen, dealer, rules).selectExpr(
+    prefix = rules.new_dealer_prefix
+    last_used = last_code_number(dealer, prefix).scalar() if last_code is None else last_code
+    return assign_customer_codes(unseen, prefix, last_used).selectExpr(
         "customer_code", "customer_name", "tax_code", "address", "bigint(NULL) AS province_id"
     )
 
 
-def assign_customer_codes(
-    customers: DataFrame, dealer: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Add the next free provisional ``customer_code``, in the text order of the tax codes."""
-    prefix = rules.new_dealer_prefix
-    last_used = next_sequence(dealer, "customer_code", prefix) - 1
+def assign_customer_codes(customers: DataFrame, prefix: str, last_used: Column | int) -> DataFrame:
+    """Add the next provisional ``customer_code``, in the text order of the tax codes; gaps aren't reused."""
     numbered = number_rows(customers, ["tax_code"], "_number", after=last_used)
     code = F.format_string("%s%05d", F.lit(prefix), "_number")
     return numbered.withColumn("customer_code", code).drop("_number")
@@ -109,7 +114,7 @@ def resolve_order_ids(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def order_headers(orders: DataFrame) -> DataFrame:
     """Screened, numbered and resolved orders as ``sales_order`` rows.
 
-    Totals are those of the lines as they are stored. An order without lines keeps its own.
+    Totals are those of the lines as they are stored. An order without such totals keeps its own.
     """
     totals = {name: F.expr(f"nvl(totals.{name}, {name})") for name in ORDER_TOTALS}
     return orders.withColumns(totals | fiscal_calendar("order_date")).selectExpr(*TABLES["sales_order"])

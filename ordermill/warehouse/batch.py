@@ -28,7 +28,8 @@ class Batch:
     """Orders, their lines and the mail log.
 
     ``order_key`` ties lines to orders and gives the loading order: it is the mail's path where
-    that is known, else the order number.
+    that is known, else the order number. ``own_totals_suffice`` says that each header's totals are
+    known to fit the warehouse, and may stand in if the sums of its lines don't.
     """
 
     orders: DataFrame
@@ -36,6 +37,7 @@ class Batch:
     log: DataFrame
     dealer_precedence: tuple[str, ...]
     log_precedence: tuple[str, ...]
+    own_totals_suffice: bool = False
 
     @classmethod
     def from_mails(cls, checked: DataFrame, log: DataFrame) -> "Batch":
@@ -49,7 +51,7 @@ class Batch:
         """Exported, perhaps hand-edited rows. Empty text counts as null, as it does in CSV."""
         orders, log = staged_orders(stage_so), staged_log(stage_log)
         lines = staged_lines(_without_empty_text(stage_ol, TABLES["stage_ol"]))
-        return cls(orders, lines, log, DEALER_BY_CONTENT, LOG_BY_CONTENT)
+        return cls(orders, lines, log, DEALER_BY_CONTENT, LOG_BY_CONTENT, own_totals_suffice=True)
 
 
 def mailed_orders(checked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ no effect. Stopped later, it is completed by the next writer. Readers can see it
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -18,23 +18,19 @@ from ordermill.operators.ranking import close_gaps
 from ordermill.rules import Month
 from ordermill.schemas import TABLES, casts
 from ordermill.session import concurrently
-from ordermill.sources.tables import read_table, table_path
-from ordermill.warehouse.facts import refresh_fact_months
-from ordermill.warehouse.store import Warehouse
+from ordermill.sources.tables import empty_table, read_table, table_path
+from ordermill.warehouse.additions import last_code_number
+from ordermill.warehouse.aliases import issued_codes
+from ordermill.warehouse.fact_status import current_months
+from ordermill.warehouse.facts import update_facts
+from ordermill.warehouse.store import ROW_IDS, Warehouse
 
 log = logging.getLogger(__name__)
 
 _FOLDER = "_changes"
 
 # What identifies a row when a stopped change is completed. Other tables compare whole rows.
-_ROW_KEYS = {
-    "dealer": "customer_code",
-    "product": "product_code",
-    "sales_order": "order_id",
-    "order_line": "line_id",
-    "email_log": "log_id",
-}
-_NUMBERED_TABLES = ("sales_order", "order_line", "email_log")
+_ROW_KEYS = {"dealer": "customer_code", "product": "product_code", **ROW_IDS}
 # These follow all other tables in this order, so that no stored row ever points to a missing one.
 _DEPENDENT_TABLES = ("sales_order", "order_line")
 
@@ -43,17 +39,34 @@ _DEPENDENT_TABLES = ("sales_order", "order_line")
 class ChangePlan:
     """What to do with a change's staged tables.
 
-    The staged ``sales_order`` rows replace the ``order_months``, if any. Staged lines get the ids
-    that follow ``lines_after``, and ``last_ids`` are the greatest ids once the change is applied.
+    The staged ``sales_order`` rows replace the ``order_months``, if any. A load's orders have the ids that
+    follow ``orders_after``, and its lines get those that follow ``lines_after``. ``last_ids`` are the
+    high-water marks once the change is applied: per numbered table, and per prefix of dealer codes.
+
+    The ``fact_months`` are rebuilt, whereas the ``grown_months`` only gain orders. ``covers_facts`` says
+    that the change alters the facts of no other month.
     """
 
     append: Collection[str] = ()
     replace: Collection[str] = ()
     order_months: Collection[Month] = ()
     fact_months: Collection[Month] = ()
+    grown_months: Collection[Month] = ()
+    covers_facts: bool = False
+    orders_after: int = 0
     lines_after: int | None = None
     last_ids: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def is_load(self) -> bool:
+        return self.lines_after is not None
+
+    @property
+    def rewritten(self) -> list[str]:
+        """The tables that lose or change rows, each before those that it points to."""
+        names = {*self.replace, *(["sales_order"] if self.order_months else [])}
+        return sorted(names, key=lambda name: (name != "order_line", name != "sales_order", name))
+
 
 class Change:
     """One numbered change to a warehouse: ``begin`` it, ``stage`` its tables, ``commit`` it."""
@@ -61,9 +74,9 @@ class Change:
     def __init__(self, warehouse: Warehouse, number: int):
         self.warehouse = warehouse
         self.number = number
-        self._folder = warehouse.root / _FOLDER / f"{number:08d}"
-        self._plan_file = self._folder / "plan.json"
-        self._done_marker = self._folder / "done"
+        self.folder = warehouse.root / _FOLDER / f"{number:08d}"
+        self._plan_file = self.folder / "plan.json"
+        self._done_marker = self.folder / "done"
 
     @classmethod
     def begin(cls, warehouse: Warehouse) -> "Change":
@@ -77,74 +90,100 @@ class Change:
         """Complete the latest change if it was stopped part-way; return its number, 0 if none."""
         numbers = [int(name) for name in (warehouse.root / _FOLDER).names("[0-9]*")]
         latest = cls(warehouse, max(numbers, default=0))
-        if latest._plan_file.exists() and not latest._done_marker.exists():
+        if latest.is_committed() and not latest._done_marker.exists():
             log.warning("Completing change %d, which was stopped part-way", latest.number)
-            latest._apply(latest._read_plan(), resuming=True)
+            latest._apply(latest.plan(), resuming=True)
         return latest.number
 
+    def is_committed(self) -> bool:
+        return self._plan_file.exists()
+
+    def plan(self) -> ChangePlan:
+        """The plan of a committed change."""
+        saved = self._plan_file.read_json()
+        for name in ("order_months", "fact_months", "grown_months"):
+            saved[name] = [Month(*pair) for pair in saved.get(name, ())]
+        return ChangePlan(**saved)
+
     def last_ids(self) -> dict[str, int]:
-        """The greatest id in each numbered table before this change, 0 for an empty one.
+        """The greatest id that each numbered table has ever had before this change, 0 without any.
 
-        A load records them for the next, which then looks only for rows that others have added above
+        Each change records them for the next, which then looks only for rows that others have added above
         them. That filter reaches the scan, so the largest tables needn't be read.
         """
-        previous = Change(self.warehouse, self.number - 1)
-        recorded = previous._read_plan().last_ids if previous._plan_file.exists() else {}
+        recorded = self._high_water_marks()
 
         def greatest_id(name: str) -> int:
             key, known = F.col(_ROW_KEYS[name]), recorded.get(name, 0)
             return self.warehouse.read(name).where(key > known).agg(F.max(key)).first()[0] or known
 
-        scans = (partial(greatest_id, name) for name in _NUMBERED_TABLES)
-        return dict(zip(_NUMBERED_TABLES, concurrently(self.warehouse.spark, *scans), strict=True))
+        scans = (partial(greatest_id, name) for name in ROW_IDS)
+        return dict(zip(ROW_IDS, concurrently(self.warehouse.spark, *scans), strict=True))
+
+    def last_code(self, prefix: str) -> int:
+        """The greatest number that a dealer code with this prefix has had, even if its dealer has left."""
+        stored = last_code_number(issued_codes(self.warehouse), prefix).first()[0]
+        return max(stored, self._high_water_marks().get(prefix, 0))
 
     def stage(self, name: str, rows: DataFrame) -> int:
-        """Write out the rows meant for one table and return their number. Lines need no id yet."""
-        if name == "order_line":
-            rows = rows.withColumn("line_id", F.monotonically_increasing_id())
+        """Write out the rows meant for one table and return their number."""
         written = Observation()
         typed = rows.selectExpr(*casts(TABLES[name]))
         typed.observe(written, F.expr("count(*) AS rows")).write.parquet(
-            table_path(self._folder.path, name)
+            table_path(self.folder.path, name)
         )
         return written.get["rows"]
 
+    def staged(self, name: str) -> DataFrame:
+        return read_table(self.warehouse.spark, self.folder.path, name)
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows that a committed change added to a table, as they were staged."""
+        nothing = empty_table(self.warehouse.spark, TABLES[name])
+        return self.staged(name) if name in self.plan().append else nothing
+
     def commit(self, plan: ChangePlan) -> int:
-        """Make the change binding and apply it. Returns the number of fact rows rebuilt."""
-        replaced = [*plan.replace, *(["sales_order"] if plan.order_months else [])]
-        if not all(map(self.warehouse.can_replace, replaced)):
-            raise ValueError(f"This warehouse can't replace {', '.join(replaced)}")
+        """Make the change binding and apply it. Returns the number of fact rows written."""
+        if not all(map(self.warehouse.can_replace, plan.rewritten)):
+            raise ValueError(f"This warehouse can't replace {', '.join(plan.rewritten)}")
+        plan = replace(plan, last_ids={**self._high_water_marks(), **plan.last_ids})
         self._plan_file.write_json(asdict(plan))
         return self._apply(plan, resuming=False)
 
-    def _read_plan(self) -> ChangePlan:
-        saved = self._plan_file.read_json()
-        for name in ("order_months", "fact_months"):
-            saved[name] = [Month(*pair) for pair in saved.get(name, ())]
-        return ChangePlan(**saved)
+    def _high_water_marks(self) -> Mapping[str, int]:
+        earlier = (Change(self.warehouse, number) for number in range(self.number - 1, 0, -1))
+        latest = next(filter(Change.is_committed, earlier), None)
+        return latest.plan().last_ids if latest else self.warehouse.layout().get("last_ids", {})
 
     def _apply(self, plan: ChangePlan, *, resuming: bool) -> int:
-        if plan.order_months:
-            self.warehouse.replace_months("sales_order", self._staged("sales_order"), plan.order_months)
-        for name in plan.replace:
-            self.warehouse.replace(name, self._staged(name))
+        current = current_months(self.warehouse) if plan.covers_facts and not resuming else {}
+        for name in plan.rewritten:
+            if name in plan.replace:
+                self.warehouse.replace(name, self.staged(name))
+            else:
+                self.warehouse.replace_months(name, self.staged(name), plan.order_months)
         appends = {name: partial(self._append, name, plan, resuming) for name in plan.append}
         dependents = [appends.pop(name) for name in _DEPENDENT_TABLES if name in appends]
         concurrently(self.warehouse.spark, *appends.values())
         for append in dependents:
             append()
-        fact_rows = refresh_fact_months(self.warehouse, plan.fact_months)
+        if resuming and plan.grown_months:
+            self._publish_leftovers("fact_sales")
+        months = plan.fact_months, plan.grown_months
+        fact_rows, _ = concurrently(
+            self.warehouse.spark,
+            lambda: update_facts(self.warehouse, current, *months, plan.orders_after),
+            lambda: self.warehouse.index_keys([*plan.append, *plan.rewritten]),
+        )
         self._done_marker.touch()
         return fact_rows
 
     def _append(self, name: str, plan: ChangePlan, resuming: bool) -> None:
-        rows = self._staged(name)
+        rows = self.staged(name)
         if name == "order_line" and plan.lines_after is not None:
             rows = close_gaps(rows, "line_id", plan.lines_after)
         if resuming:
-            # Hadoop's committer publishes what a killed job's tasks left behind along with the next
-            # job's files. An empty append brings those rows to light before they are looked for.
-            self.warehouse.append(name, rows.limit(0))
+            self._publish_leftovers(name)
             stored = self.warehouse.read(name)
             if key := _ROW_KEYS.get(name):
                 rows = rows.join(stored_keys(rows, stored, key), key, "left_anti")
@@ -152,5 +191,9 @@ class Change:
                 rows = rows.exceptAll(stored)
         self.warehouse.append(name, rows)
 
-    def _staged(self, name: str) -> DataFrame:
-        return read_table(self.warehouse.spark, self._folder.path, name)
+    def _publish_leftovers(self, name: str) -> None:
+        """Hadoop's committer publishes what a killed job's tasks left behind along with the next job's files.
+
+        An empty append brings those rows to light before they are looked for or replaced.
+        """
+        self.warehouse.append(name, empty_table(self.warehouse.spark, TABLES[name]))

@@ -14,6 +14,7 @@ from ordermill.matching.provinces import named_provinces
 from ordermill.operators.joins import lookup, measured
 from ordermill.schemas import DEALER
 from ordermill.storage import pin
+from ordermill.warehouse.aliases import aliases_after_merge
 from ordermill.warehouse.changes import Change, ChangePlan
 from ordermill.warehouse.facts import months_of
 from ordermill.warehouse.store import Warehouse
@@ -23,8 +24,9 @@ def merge_duplicate_dealers(warehouse: Warehouse) -> DataFrame:
     """Merge the records of each business into the one with the least code, and move their sales to it.
 
     A null or blank detail of that survivor is filled from the least other record that has it. The
-    others leave the master and are kept in ``merged_dealer``. Returns each survivor as now stored,
-    with ``merged_dealers``, ``moved_orders``, and its ``orders``, ``fact_rows`` and ``revenue``.
+    others leave the master and are kept in ``merged_dealer``. Later loads book orders under their tax
+    codes on the survivor, and never issue their codes again. Returns each survivor as now stored, with
+    ``merged_dealers``, ``moved_orders``, and its ``orders``, ``fact_rows`` and ``revenue``.
     """
     change = Change.begin(warehouse)
     dealer, orders = warehouse.read("dealer"), warehouse.read("sales_order")
@@ -40,6 +42,8 @@ def merge_duplicate_dealers(warehouse: Warehouse) -> DataFrame:
         survivors = dealer.join(moves, "customer_code").groupBy("survivor_code").agg(*map(_filled, DEALER))
         others = dealer.join(moves, "customer_code", "left_anti")
         change.stage("dealer", others.unionByName(survivors.drop("survivor_code")))
+        aliases = aliases_after_merge(warehouse.read("dealer_alias"), change.staged("merged_dealer"))
+        change.stage("dealer_alias", aliases)
 
         order_months = months_of(lookup(orders, leaving, "customer_code", "left_semi"))
         touched = lookup(orders.where(in_months(order_months)), moves, "customer_code")
@@ -47,7 +51,8 @@ def merge_duplicate_dealers(warehouse: Warehouse) -> DataFrame:
         change.stage("sales_order", rebooked)
 
         fact_months = months_of(lookup(orders, moves, "customer_code", "left_semi"))
-        change.commit(ChangePlan(["merged_dealer"], ["dealer"], order_months, fact_months))
+        replaced = ["dealer", "dealer_alias"]
+        change.commit(ChangePlan(["merged_dealer"], replaced, order_months, fact_months, covers_facts=True))
 
     booked = _per_dealer(warehouse.read("sales_order"), merges, "count(*) AS orders")
     figures = "count(*) AS fact_rows", "sum(line_total) AS revenue"
@@ -74,7 +79,7 @@ def backfill_dealer_provinces(warehouse: Warehouse) -> DataFrame:
         marked = dealer.join(found, "customer_code", "left")
         change.stage("dealer", marked.withColumn("province_id", F.nvl("province_id", "named")))
         months = months_of(lookup(warehouse.read("sales_order"), found, "customer_code", "left_semi"))
-        change.commit(ChangePlan(replace=["dealer"], fact_months=months))
+        change.commit(ChangePlan(replace=["dealer"], fact_months=months, covers_facts=True))
 
     facts = warehouse.read("fact_sales").where("province_id IS NOT NULL")
     placed = _per_dealer(facts, found, "count(*) AS placed_rows", "sum(line_total) AS placed_revenue")

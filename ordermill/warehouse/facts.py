@@ -2,16 +2,24 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import in_months, iso_week
+from ordermill.operators.joins import broadcast_if_few, rows_with_keys
 from ordermill.rules import Month
 from ordermill.schemas import FISCAL_MONTH, FISCAL_PERIOD, TABLES
+from ordermill.storage import pin_counted
+from ordermill.warehouse.fact_status import current_months, record_current_months
 from ordermill.warehouse.store import Warehouse
 
 FACT_SOURCES = ("order_line", "sales_order", "product", "product_line", "dealer", "province")
 
+# Every append leaves a small file, and a rebuild merges them. A larger month waits for more of them, so
+# that compacting costs each append at most this many bytes, however large the month.
+_APPENDS_BEFORE_COMPACTION = 32
+_COMPACTED_BYTES_PER_APPEND = 8 << 20
+
 
 def build_fact_sales(
     order_line: DataFrame,
@@ -45,22 +53,54 @@ def months_of(orders: DataFrame) -> list[Month]:
     return [Month(*month) for month in orders.select(*FISCAL_MONTH).distinct().collect()]
 
 
+def months_selling(warehouse: Warehouse, products: DataFrame) -> list[Month]:
+    """The months of the stored orders that have a line with one of these ``product_code`` values."""
+    lines = rows_with_keys(warehouse.read("order_line"), products, "product_code")
+    order_ids, count = pin_counted(lines.select("order_id").distinct())
+    orders = warehouse.read("sales_order").join(broadcast_if_few(order_ids, count), "order_id", "left_semi")
+    return months_of(orders) if count else []
+
+
 def rebuild_facts(warehouse: Warehouse) -> None:
     """Replace the whole fact table."""
     warehouse.replace("fact_sales", build_fact_sales(*_sources(warehouse)))
+    record_current_months(warehouse, dict.fromkeys(warehouse.months("fact_sales"), 0))
 
 
 def refresh_fact_months(warehouse: Warehouse, months: Collection[Month]) -> int:
     """Rebuild some months of the fact table from all of their stored orders; return the rows."""
-    months = sorted(set(months))
-    if not months:
-        return 0
-    lines, orders, *masters = _sources(warehouse)
-    orders = orders.where(in_months(months))
-    # Lines carry no date, but ids grow with time: a range of ids lets the scan skip old files.
-    first_id, last_id = orders.selectExpr("nvl(min(order_id), 1)", "nvl(max(order_id), 0)").first()
-    lines = lines.where(f"order_id >= {first_id} AND order_id <= {last_id}")
-    return warehouse.replace_months("fact_sales", build_fact_sales(lines, orders, *masters), months)
+    return update_facts(warehouse, current_months(warehouse), months)
+
+
+def update_facts(
+    warehouse: Warehouse,
+    current: dict[Month, int],
+    changed: Collection[Month],
+    grown: Collection[Month] = (),
+    orders_after: int = 0,
+) -> int:
+    """Bring the facts up to date after a change to their sources, and return the rows written.
+
+    ``current`` is what ``current_months`` said before the change. The ``changed`` months are rebuilt. The
+    ``grown`` ones have only gained the orders above the id ``orders_after``, and get just those orders'
+    facts, unless they weren't known to be up to date or are due for compaction.
+    """
+    extended = {
+        month: current[month] + 1
+        for month in set(grown).intersection(current).difference(changed)
+        if not _is_due_for_compaction(warehouse, month, current[month])
+    }
+    rebuilt = sorted({*changed, *grown}.difference(extended))
+    written = 0
+    if rebuilt:
+        written += warehouse.replace_months("fact_sales", _facts_of(warehouse, in_months(rebuilt)), rebuilt)
+    if extended:
+        is_new = in_months(extended) & (F.col("order_id") > orders_after)
+        new_facts, count = pin_counted(_facts_of(warehouse, is_new))
+        warehouse.append("fact_sales", new_facts)
+        written += count
+    record_current_months(warehouse, current | extended | dict.fromkeys(rebuilt, 0))
+    return written
 
 
 def stale_fact_months(warehouse: Warehouse) -> DataFrame:
@@ -85,6 +125,20 @@ def stale_fact_months(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _is_due_for_compaction(warehouse: Warehouse, month: Month, appends: int) -> bool:
+    allowance = (appends + 1 - _APPENDS_BEFORE_COMPACTION) * _COMPACTED_BYTES_PER_APPEND
+    return allowance > 0 and allowance > warehouse.month_bytes("fact_sales", month)
+
+
+def _facts_of(warehouse: Warehouse, which_orders: Column) -> DataFrame:
+    lines, orders, *masters = _sources(warehouse)
+    orders = orders.where(which_orders)
+    # Lines carry no date, but ids grow with time: a range of ids lets the scan skip old row groups.
+    first_id, last_id = orders.selectExpr("nvl(min(order_id), 1)", "nvl(max(order_id), 0)").first()
+    lines = lines.where(f"order_id >= {first_id} AND order_id <= {last_id}")
+    return build_fact_sales(lines, orders, *masters)
+
+
 def _sources(warehouse: Warehouse) -> list[DataFrame]:
     """``FACT_SOURCES``. Where groups have a table of their own, only its groups count, by its names."""
     tables = {name: warehouse.read(name) for name in FACT_SOURCES}

@@ -9,14 +9,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import fiscal_calendar
+from ordermill.operators.joins import rows_with_keys
 from ordermill.rules import DEFAULT_RULES, Month, Rules
 from ordermill.session import concurrently
 from ordermill.storage import pin
 from ordermill.warehouse import additions
+from ordermill.warehouse.aliases import dealer_directory
 from ordermill.warehouse.batch import Batch
 from ordermill.warehouse.changes import Change, ChangePlan
-from ordermill.warehouse.facts import months_of
+from ordermill.warehouse.facts import months_of, months_selling
 from ordermill.warehouse.screening import LOADABLE, SKIPPED, UNLOADABLE, loadable, screen_orders
 from ordermill.warehouse.store import Warehouse
 
@@ -29,8 +30,9 @@ class UnloadableBatchError(ValueError):
 
 @dataclass(frozen=True)
 class LoadStats:
-    """What a load did. Every ``inserted`` figure counts rows that were really written."""
+    """What the load ``number`` did. Every ``inserted`` figure counts rows that were really written."""
 
+    number: int
     customers_inserted: int
     products_inserted: int
     orders_inserted: int
@@ -44,7 +46,8 @@ class LoadStats:
 
     def counters(self) -> dict[str, int]:
         """The plain figures by name, without the breakdown by verdict."""
-        return {name: value for name, value in vars(self).items() if isinstance(value, int)}
+        others = "number", "orders_by_verdict"
+        return {name: value for name, value in vars(self).items() if name not in others}
 
 
 def load_batch(
@@ -62,16 +65,18 @@ def load_batch(
     Args:
         run_at: recorded as the log rows' ``processed_at``.
         fact_months: the months of the fact table to rebuild, even if nothing is new. By default,
-            every month that gets an order.
+            all months that the load affects are brought up to date, by appending where that is enough.
         set_aside: put unloadable orders in the ``set_aside`` table and load the rest, instead of
             refusing the batch with ``UnloadableBatchError``.
         first_copy_wins: see ``screen_orders``.
     """
     change = Change.begin(warehouse)
-    (screened, verdicts), last_ids, log_rows = concurrently(
+    prefix = rules.new_dealer_prefix
+    (screened, verdicts), last_ids, last_code, log_rows = concurrently(
         warehouse.spark,
         lambda: _screen(batch, warehouse, first_copy_wins),
         change.last_ids,
+        lambda: change.last_code(prefix),
         batch.log.count,
     )
     unloadable = {verdict: verdicts[verdict] for verdict in UNLOADABLE if verdicts[verdict]}
@@ -79,7 +84,7 @@ def load_batch(
         raise UnloadableBatchError(f"Some orders can't be loaded: {unloadable}")
 
     orders = loadable(screened)
-    staging = _Staging(change, batch, last_ids, rules)
+    staging = _Staging(change, batch, last_ids, last_code, rules)
     steps = [lambda: staging.stage_log(run_at)]
     if verdicts[LOADABLE]:
         steps += [lambda: staging.stage_orders(orders), lambda: staging.stage_products(orders)]
@@ -88,16 +93,19 @@ def load_batch(
     concurrently(warehouse.spark, *steps)
 
     added = staging.rows
-    if fact_months is None:
-        fact_months = months_of(orders.withColumns(fiscal_calendar("order_date")))
+    marks = {name: last_id + added[name] for name, last_id in last_ids.items()}
     plan = ChangePlan(
         append=[name for name, rows in added.items() if rows],
-        fact_months=list(fact_months),
-        last_ids={name: last_id + added[name] for name, last_id in last_ids.items()},
+        fact_months=staging.months_completed() if fact_months is None else list(fact_months),
+        grown_months=staging.months_grown() if fact_months is None else [],
+        covers_facts=fact_months is None,
+        orders_after=last_ids["sales_order"],
         lines_after=last_ids["order_line"],
+        last_ids=marks | {prefix: last_code + added["dealer"]},
     )
     fact_rows = change.commit(plan)
     stats = LoadStats(
+        number=change.number,
         customers_inserted=added["dealer"],
         products_inserted=added["product"],
         orders_inserted=added["sales_order"],
@@ -109,35 +117,38 @@ def load_batch(
         fact_rows_inserted=fact_rows,
         orders_by_verdict=verdicts,
     )
-    log.info("Load %d finished: %s", change.number, stats)
+    log.info("Load finished: %s", stats)
     return stats
 
 
 class _Staging:
     """Computes a load's additions and stages them in its change, counting the rows per table."""
 
-    def __init__(self, change: Change, batch: Batch, last_ids: dict[str, int], rules: Rules):
+    def __init__(self, change: Change, batch: Batch, last_ids: dict[str, int], last_code: int, rules: Rules):
         self.change = change
         self.warehouse = change.warehouse
         self.batch = batch
         self.last_ids = last_ids
+        self.last_code = last_code
         self.rules = rules
         self.rows: Counter[str] = Counter()
 
     def stage_orders(self, orders: DataFrame) -> None:
         """New dealers, headers and lines, which refer to each other by code and id."""
-        dealer = self.warehouse.read("dealer")
+        known, precedence = dealer_directory(self.warehouse), self.batch.dealer_precedence
         dealers, headers = concurrently(
             self.warehouse.spark,
-            lambda: additions.new_customers(orders, dealer, self.batch.dealer_precedence, self.rules),
+            lambda: additions.new_customers(orders, known, precedence, self.rules, self.last_code),
             lambda: additions.assign_order_ids(orders, self.last_ids["sales_order"]),
         )
-        resolved = additions.resolve_customer_codes(headers, dealer, dealers)
+        resolved = additions.resolve_customer_codes(headers, known, dealers)
         lines = additions.resolve_order_ids(self.batch.lines, headers)
+        in_order = lines.sortWithinPartitions("order_id", "line_no")
+        tagged = in_order.withColumn("line_id", F.monotonically_increasing_id())
         concurrently(
             self.warehouse.spark,
             lambda: self._stage("sales_order", additions.order_headers(resolved)),
-            lambda: self._stage("order_line", lines.sortWithinPartitions("order_id", "line_no")),
+            lambda: self._stage("order_line", tagged),
             lambda: self._stage("dealer", dealers),
         )
 
@@ -149,7 +160,7 @@ class _Staging:
     def stage_log(self, run_at: datetime) -> None:
         rows = additions.new_email_logs(
             self.batch.log,
-            self.warehouse.read("email_log"),
+            self.warehouse.read_keys("email_log", self.batch.log),
             self.batch.log_precedence,
             run_at,
             self.last_ids["email_log"],
@@ -160,6 +171,19 @@ class _Staging:
         stored = self.warehouse.read("set_aside")
         self._stage("set_aside", additions.set_aside_orders(screened).exceptAll(stored))
 
+    def months_grown(self) -> list[Month]:
+        return months_of(self.change.staged("sales_order")) if self.rows["sales_order"] else []
+
+    def months_completed(self) -> list[Month]:
+        """The months with stored rows that name a dealer or product which only this load creates."""
+        months = set()
+        if self.rows["dealer"]:
+            orders = self.warehouse.read("sales_order")
+            months.update(months_of(rows_with_keys(orders, self.change.staged("dealer"), "customer_code")))
+        if self.rows["product"]:
+            months.update(months_selling(self.warehouse, self.change.staged("product")))
+        return sorted(months)
+
     def _stage(self, name: str, rows: DataFrame) -> None:
         self.rows[name] = self.change.stage(name, rows)
 
@@ -168,8 +192,17 @@ def _screen(
     batch: Batch, warehouse: Warehouse, first_copy_wins: bool
 ) -> tuple[DataFrame, dict[str, int]]:
     """The screened orders, pinned, and how many got each verdict."""
-    stored = warehouse.read("sales_order")
-    screened = screen_orders(batch.orders, stored, batch.lines, first_copy_wins=first_copy_wins)
-    verdicts = Observation()
+    screened = screen_orders(
+        batch.orders,
+        warehouse.read_keys("sales_order", batch.orders),
+        batch.lines,
+        first_copy_wins=first_copy_wins,
+        own_totals_suffice=batch.own_totals_suffice,
+    )
+    seen = Observation()
     counts = (F.expr(f"count_if(verdict = '{v}') AS {v}") for v in (LOADABLE, *SKIPPED, *UNLOADABLE))
-    return pin(screened.observe(verdicts, *counts)), verdicts.get
+    overflows = F.expr(f"count_if(verdict = '{LOADABLE}' AND overflow) AS overflows")
+    pinned, verdicts = pin(screened.observe(seen, *counts, overflows)), seen.get
+    if overflowing := verdicts.pop("overflows"):
+        log.warning("%d orders keep their stated totals: the sums of their lines are too large", overflowing)
+    return pinned, verdicts

@@ -39,6 +39,14 @@ def append_email_log(warehouse: Warehouse, stage_log: DataFrame, run_at: datetim
     return added
 
 
+def compact_order_lines(warehouse: Warehouse) -> int:
+    """Rewrite all lines, so that those appended by loads lie in their buckets; return their number."""
+    change = Change.begin(warehouse)
+    lines = change.stage("order_line", warehouse.read("order_line"))
+    change.commit(ChangePlan(replace=["order_line"], covers_facts=True))
+    return lines
+
+
 def drifted_order_totals(sales_order: DataFrame, order_line: DataFrame) -> DataFrame:
     """The orders whose header totals differ from their lines', with the right and stored values.
 
@@ -72,7 +80,7 @@ def recompute_order_totals(warehouse: Warehouse) -> DataFrame:
         touched = orders.where(in_months(months)).join(broadcast_if_few(fixes, count), "order_id", "left")
         totals = {name: F.expr(f"nvl(fix.{name}, {name})") for name in ORDER_TOTALS}
         change.stage("sales_order", touched.withColumns(totals))
-        change.commit(ChangePlan(order_months=months))
+        change.commit(ChangePlan(order_months=months, covers_facts=True))
     return drifted.drop(*FISCAL_MONTH)
 
 

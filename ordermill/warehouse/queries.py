@@ -1,18 +1,22 @@
 """Ready-made warehouse queries on a data folder. Those that write do so in a private copy."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.joins import mark_known
+from ordermill.operators.joins import mark_known, stored_keys
 from ordermill.operators.rows import spread
 from ordermill.quality.outcomes import check_orders
 from ordermill.rules import RUN_AT
 from ordermill.schemas import TABLES
 from ordermill.session import concurrently
-from ordermill.sources.tables import read_table
-from ordermill.storage import materialize, pin, scratch_folder
+from ordermill.sources.csv_files import STAGING_TABLES
+from ordermill.sources.tables import read_table, table_path
+from ordermill.storage import Location, materialize, pin, scratch_folder
 from ordermill.warehouse import additions, batch, facts, maintenance
+from ordermill.warehouse.key_filters import KeyFilters
 from ordermill.warehouse.screening import loadable, screen_orders, screening_report
-from ordermill.warehouse.store import WarehouseCopy
+from ordermill.warehouse.store import BATCH_KEYS, WarehouseCopy
 
 _NEW_DEALER = ("tax_code", "customer_code", "customer_name", "address")
 
@@ -22,6 +26,19 @@ def screen_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening_report(_screened_exports(spark, data_dir), _staged_lines(spark, data_dir))
 
 
+def stored_batch_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged batch's order numbers and message ids that are stored already, found by key filters."""
+
+    def stored(name: str) -> DataFrame:
+        key, staged = BATCH_KEYS[name], read_table(spark, data_dir, STAGING_TABLES[name])
+        filters = KeyFilters(Location(spark, table_path(data_dir, name)), key, scratch_folder(spark) / name)
+        filters.update()
+        found = stored_keys(staged, filters.candidates(staged), key).distinct()
+        return found.selectExpr(f"'{name}' AS table_name", f"{key} AS stored_key")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(stored, name) for name in BATCH_KEYS)))
+
+
 def set_aside_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted orders among the decoded mails that a load would set aside, and why."""
     checked = materialize(_checked_mails(spark, data_dir), scratch_folder(spark) / "checked_orders")

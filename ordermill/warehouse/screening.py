@@ -41,6 +41,7 @@ def screen_orders(
     lines: DataFrame | None = None,
     *,
     first_copy_wins: bool = False,
+    own_totals_suffice: bool = False,
 ) -> DataFrame:
     """Give each of a batch's orders a ``verdict``.
 
@@ -48,10 +49,14 @@ def screen_orders(
     a new number are all REPEATED, since nothing says which is right. With ``first_copy_wins`` the
     first sound one is loaded instead, just as if the others had come in a later batch.
 
-    Given the batch's ``lines``, orders also get the exact ``totals`` of those, null without any, and
-    are TOO_LARGE if a line or a total overflows its column. Without them only keys are screened.
+    Given the batch's ``lines``, orders also get the exact ``totals`` of those, null without any or if
+    they ``overflow`` the header's columns. An order is TOO_LARGE if a line doesn't fit its columns, or
+    on such an overflow unless ``own_totals_suffice``. Without lines only keys are screened.
     """
-    orders = orders.withColumn("fits", F.lit(True)) if lines is None else _with_totals(orders, lines)
+    if lines is None:
+        orders = orders.withColumn("fits", F.lit(True))
+    else:
+        orders = _with_totals(orders, lines, own_totals_suffice)
     stored = stored_keys(orders, sales_order, "so_number").selectExpr("*", "true AS is_stored")
     numbers = (
         orders.unionByName(stored, allowMissingColumns=True)
@@ -93,8 +98,11 @@ def screening_report(screened: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_totals(orders: DataFrame, lines: DataFrame, own_totals_suffice: bool) -> DataFrame:
     totals = line_totals(lines, "order_key").selectExpr(
-        "order_key", f"struct({', '.join(ORDER_TOTALS)}) AS totals", f"lines_fit AND {TOTALS_FIT} AS fits"
+        "order_key",
+        f"if({TOTALS_FIT}, struct({', '.join(ORDER_TOTALS)}), NULL) AS totals",
+        f"NOT ({TOTALS_FIT}) AS overflow",
+        f"lines_fit AND ({own_totals_suffice} OR {TOTALS_FIT}) AS fits",
     )
     return lookup(orders, totals, "order_key").fillna({"fits": True})

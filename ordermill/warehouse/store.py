@@ -1,7 +1,8 @@
 """The warehouse's Parquet tables. Its folder is a data folder, so any report can run on it."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from ordermill.session import concurrently
 from ordermill.sources.database import Database
 from ordermill.sources.tables import empty_table, read_table, table_path
 from ordermill.storage import Location, scratch_folder
+from ordermill.warehouse.buckets import BucketedTable, buckets_for
+from ordermill.warehouse.key_filters import KeyFilters
 
 # The tables that a warehouse starts from; loads add fact_sales and set_aside.
 BASE_TABLES = (
@@ -24,8 +27,12 @@ BASE_TABLES = (
     "order_line",
     "email_log",
 )
+ROW_IDS = {"sales_order": "order_id", "order_line": "line_id", "email_log": "log_id"}
+# The keys by which a load tells what it has seen before.
+BATCH_KEYS = {"sales_order": "so_number", "email_log": "message_id"}
 _MONTHLY_TABLES = ("sales_order", "fact_sales")
 _CREATED_MARKER = "_WAREHOUSE"
+_LAYOUT_FILE = "_layout.json"
 _MONTH_MARKER = "_REPLACES_MONTH"
 
 
@@ -37,16 +44,44 @@ class Warehouse:
         self.root = Location(spark, root)
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, read: Callable[[str], DataFrame]) -> "Warehouse":
+    def create(
+        cls, spark: SparkSession, root: str, read: Callable[[str], DataFrame], line_buckets: int | None = None
+    ) -> "Warehouse":
         """Start a warehouse from the tables that ``read`` returns. Existing tables are an error."""
         warehouse = cls(spark, root)
+        warehouse.require_empty()
+        warehouse.lay_out({name: read(name) for name in BASE_TABLES}, line_buckets)
+        warehouse.open_for_writing()
+        return warehouse
 
-        def copy(name: str) -> None:
-            warehouse._save(name, _sized_for_writing(name, read(name)), "errorifexists")
+    def require_empty(self) -> None:
+        if taken := [name for name in TABLES if self.has(name)]:
+            raise FileExistsError(f"{self.root.path} already holds {', '.join(taken)}")
 
-        concurrently(spark, *(partial(copy, name) for name in BASE_TABLES))
-        (warehouse.root / _CREATED_MARKER).touch()
-        return warehouse
+    def lay_out(self, tables: Mapping[str, DataFrame], line_buckets: int | None = None) -> None:
+        """Write the first version of each table: orders by month, lines by order, and filters on keys.
+
+        The number of ``line_buckets`` stays for good. By default it suits the lines given.
+        """
+        buckets = line_buckets or buckets_for(tables["order_line"])
+
+        def write(name: str) -> int | None:
+            self._overwrite(name, tables[name], buckets)
+            self.index_keys([name])
+            greatest = f"greatest(max({ROW_IDS[name]}), 0)" if name in ROW_IDS else None
+            return greatest and self.read(name).selectExpr(greatest).first()[0]
+
+        written = dict(zip(tables, concurrently(self.spark, *(partial(write, name) for name in tables))))
+        last_ids = {name: written[name] for name in ROW_IDS}
+        (self.root / _LAYOUT_FILE).write_json({"line_buckets": buckets, "last_ids": last_ids})
+
+    def layout(self) -> dict:
+        """The ``line_buckets`` and the ``last_ids`` that ``lay_out`` ended with; empty until it has."""
+        saved = self.root / _LAYOUT_FILE
+        return saved.read_json() if saved.exists() else {}
+
+    def open_for_writing(self) -> None:
+        (self.root / _CREATED_MARKER).touch()
 
     def is_writable(self) -> bool:
         """False for tables that ``create`` didn't lay out: appending to those could hide rows."""
@@ -54,8 +89,39 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Rows that are written later don't show up in the result."""
+        if name == "order_line" and (buckets := self.layout().get("line_buckets")):
+            return self._bucketed_lines(buckets).read()
         return self._read_own(name, may_be_absent=name not in BASE_TABLES)
 
+    def read_keys(self, name: str, batch: DataFrame) -> DataFrame:
+        """One of the ``BATCH_KEYS``: all stored values that the batch has too, and few others."""
+        filters = self._key_filters(name)
+        return filters.candidates(batch) if filters else self.read(name).select(BATCH_KEYS[name])
+
+    def index_keys(self, names: Iterable[str] = BATCH_KEYS) -> None:
+        """Let ``read_keys`` skip the files that have been written to these tables since it was last done."""
+        indexes = [self._key_filters(name) for name in BATCH_KEYS.keys() & names]
+        concurrently(self.spark, *(filters.update for filters in indexes if filters))
+
+    def fingerprint(self, names: Iterable[str]) -> str | None:
+        """A digest that changes with any write to these tables; none if writes can't be seen."""
+        files = (
+            name + file.rpartition(f"/{name}.parquet")[2]
+            for name in filter(self.has, names)
+            for file in read_table(self.spark, self.root.path, name).inputFiles()
+        )
+        return sha256("\n".join(sorted(files)).encode()).hexdigest()
+
+    def months(self, name: str) -> list[Month]:
+        """The months for which a monthly table has a folder."""
+        folder = self._folder(name)
+        years = folder.names("fiscal_year=[0-9]*")
+        pairs = ((year, month) for year in years for month in (folder / year).names("fiscal_month=[0-9]*"))
+        return [Month(*(int(part.partition("=")[2]) for part in pair)) for pair in pairs]
+
+    def month_bytes(self, name: str, month: Month) -> int:
+        return sum(self._month_folder(name, month).file_sizes().values())
+
     def has(self, name: str) -> bool:
         """Whether one of the optional tables has been written."""
         return self._folder(name).exists()
@@ -70,7 +136,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Overwrite a whole table with rows that don't come from it."""
-        self._save(name, _sized_for_writing(name, rows), "overwrite")
+        self._overwrite(name, rows, self.layout().get("line_buckets"))
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[Month]) -> int:
         """Make ``rows`` the whole content of ``months``, leaving other months' files untouched.
@@ -90,14 +156,28 @@ class Warehouse:
         filled = written.get["months"]
         for year, month in months:
             if f"{year}-{month}" not in filled:
-                folder = self._folder(name) / f"fiscal_year={year}" / f"fiscal_month={month}"
                 nothing = empty_table(self.spark, TABLES[name]).drop(*FISCAL_MONTH)
-                nothing.write.mode("overwrite").parquet(folder.path)
+                nothing.write.mode("overwrite").parquet(self._month_folder(name, Month(year, month)).path)
         return written.get["rows"]
 
     def _folder(self, name: str) -> Location:
         return Location(self.spark, table_path(self.root.path, name))
 
+    def _month_folder(self, name: str, month: Month) -> Location:
+        return self._folder(name) / f"fiscal_year={month.year}" / f"fiscal_month={month.month}"
+
+    def _key_filters(self, name: str) -> KeyFilters | None:
+        return KeyFilters(self._folder(name), BATCH_KEYS[name], self.root / "_key_filters" / name)
+
+    def _bucketed_lines(self, buckets: int) -> BucketedTable:
+        return BucketedTable(self._folder("order_line"), TABLES["order_line"], "order_id", buckets)
+
+    def _overwrite(self, name: str, rows: DataFrame, line_buckets: int | None) -> None:
+        if name == "order_line" and line_buckets:
+            self._bucketed_lines(line_buckets).replace(_typed(name, rows))
+        else:
+            self._save(name, _sized_for_writing(name, rows), "overwrite")
+
     def _read_own(self, name: str, *, may_be_absent: bool) -> DataFrame:
         if may_be_absent and not self.has(name):
             return empty_table(self.spark, TABLES[name])
@@ -114,7 +194,8 @@ class WarehouseCopy(Warehouse):
     """A private, writable copy of the tables in ``base_dir``, for trying jobs out.
 
     Nothing is copied up front and the base is never written to: a table is its base rows plus the
-    rows appended here, until it or the month is replaced. The copy starts without a fact table.
+    rows appended here, until it or the month is replaced. The copy starts without a fact table,
+    and is too short-lived to repay buckets or key filters.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_dir: str):
@@ -151,6 +232,9 @@ class WarehouseCopy(Warehouse):
             (self._folder(name) / f"{_MONTH_MARKER}_{year}_{month}").touch()
         return written
 
+    def _key_filters(self, name: str) -> None:
+        return None
+
     def _replaced_marker(self, name: str) -> Location:
         return self._folder(name) / "_REPLACES_BASE"
 
@@ -180,6 +264,12 @@ class DatabaseWarehouse(Warehouse):
     def can_replace(self, name: str) -> bool:
         return name not in BASE_TABLES
 
+    def fingerprint(self, names: Iterable[str]) -> None:
+        return None
+
+    def _key_filters(self, name: str) -> None:
+        return None
+
 
 def _typed(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*casts(TABLES[name]))

@@ -1,14 +1,13 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets."""
 
 import os
-import shutil
 
 import pytest
 
 from ordermill.session import build_session
 from ordermill.warehouse.store import Warehouse
 from tests.samples import base_tables
-from tests.support import connect
+from tests.support import connect, copy_of
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +55,7 @@ def tiny_warehouse_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tiny_warehouse_dir, tmp_path) -> Warehouse:
     """A tiny warehouse that the test may change."""
-    return Warehouse(spark, shutil.copytree(tiny_warehouse_dir, tmp_path / "warehouse"))
+    return copy_of(spark, tiny_warehouse_dir, tmp_path)
 
 
 @pytest.fixture

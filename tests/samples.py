@@ -6,6 +6,7 @@ from email.message import EmailMessage
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.warehouse.batch import Batch
 from ordermill.warehouse.store import BASE_TABLES
 from tests.support import table
 
@@ -68,6 +69,16 @@ def base_tables(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
+def one_line_orders(spark: SparkSession, *orders: tuple[str, str, str], day=date(2026, 3, 2)) -> Batch:
+    """Exports of orders given as (number, tax code, product code). A mail's id is its order's number."""
+    headers = [(number, tax_code, day) for number, tax_code, _ in orders]
+    return Batch.from_exports(
+        table(spark, "stage_so", "so_number customer_tax_code order_date", *headers),
+        table(spark, "stage_ol", "so_number product_code", *(order[::2] for order in orders)),
+        table(spark, "stage_log", "message_id", *(order[:1] for order in orders)),
+    )
+
+
 def write_files(root, files: dict[str, bytes]) -> str:
     for path, content in files.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)

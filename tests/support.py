@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with DuckDB's."""
 
 import csv
+import shutil
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ordermill.schemas import TABLES, ddl
+from ordermill.warehouse.store import Warehouse
 
 # Values for the columns that are never null, where a test doesn't care about them.
 _DEFAULTS = {
@@ -85,6 +87,15 @@ def files_in(folder: str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+def table_files(warehouse: Warehouse) -> dict[Path, int]:
+    """``files_in`` a warehouse, without those that changes stage."""
+    return {file: at for file, at in files_in(warehouse.root.path).items() if "_changes" not in file.parts}
+
+
+def copy_of(spark: SparkSession, root: str, parent: Path) -> Warehouse:
+    return Warehouse(spark, shutil.copytree(root, parent / "warehouse"))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each of the library's tables in the folder."""
     duck = duckdb.connect()

@@ -2,19 +2,19 @@
 
 import unicodedata
 from datetime import date
+from itertools import repeat
 
 from ordermill.matching.provinces import named_provinces
+from ordermill.rules import RUN_AT
 from ordermill.warehouse.dealers import backfill_dealer_provinces, merge_duplicate_dealers
 from ordermill.warehouse.facts import rebuild_facts, stale_fact_months
-from tests.support import files_in, rows_of, table
+from ordermill.warehouse.loader import load_batch
+from tests.samples import one_line_orders
+from tests.support import rows_of, table, table_files
 
 DEALER = "customer_code customer_name tax_code address province_id"
 
 
-def table_files(warehouse) -> dict:
-    return {file: at for file, at in files_in(warehouse.root.path).items() if "_changes" not in file.parts}
-
-
 def test_duplicates_merge_into_the_least_code_with_their_sales(spark, warehouse):
     dealers = [("KH-00001", " ", "1", "", None), ("KH-00002", None, " 1", "Phố Gió", 4)]
     dealers += [("KH-00003", " Sao ", "3", "phố  gió", 5), ("KH-00004", "Alone", "4", None, None)]
@@ -38,6 +38,34 @@ def test_duplicates_merge_into_the_least_code_with_their_sales(spark, warehouse)
     assert merge_duplicate_dealers(warehouse).isEmpty() and table_files(warehouse) == after
 
 
+def booked_on(warehouse, *tax_codes: str) -> list[str]:
+    """Load an order under each tax code, and return the dealers that they went to."""
+    numbers = [f"order {tax_code}" for tax_code in tax_codes]
+    load_batch(warehouse, one_line_orders(warehouse.spark, *zip(numbers, tax_codes, repeat("P1"))), RUN_AT)
+    return list(map(dict(rows_of(warehouse.read("fact_sales"), "so_number customer_code")).get, numbers))
+
+
+def test_loads_follow_a_chain_of_merges_and_reissue_no_code(spark, warehouse):
+    columns = "customer_code tax_code address"
+    dealers = [("KH-00005", "5", "Phố Gió"), ("KH-NEW-00009", "9", "Phố Gió")]
+    warehouse.replace("dealer", table(spark, "dealer", columns, *dealers))
+    merge_duplicate_dealers(warehouse)
+    warehouse.append("dealer", table(spark, "dealer", columns, ("KH-00001", "1", "phố gió")))
+    merge_duplicate_dealers(warehouse)
+    assert rows_of(warehouse.read("merged_dealer"), "survivor_code") == [("KH-00001",), ("KH-00005",)]
+
+    assert booked_on(warehouse, "9", "5", "1", "new") == [*["KH-00001"] * 3, "KH-NEW-00010"]
+    assert rows_of(warehouse.read("dealer"), "tax_code") == [("1",), ("new",)]
+
+
+def test_a_code_that_staff_have_replaced_is_not_reissued_and_their_dealer_beats_an_alias(spark, warehouse):
+    assert booked_on(warehouse, "first") == ["KH-NEW-100000"]
+    warehouse.replace("dealer", table(spark, "dealer", "customer_code tax_code", ("KH-1", "a"), ("KH-2", "b")))
+    alias = table(spark, "dealer_alias", "customer_code tax_code survivor_code", ("KH-3", "a", "KH-2"))
+    warehouse.replace("dealer_alias", alias)
+    assert booked_on(warehouse, "a", "second") == ["KH-1", "KH-NEW-100001"]
+
+
 def test_the_whole_name_that_ends_last_gives_the_province(spark):
     names = [(1, "An"), (2, "Long  An"), (3, "Hà Mây"), (4, "HÀ MÂY"), (5, "(T.P) Gió"), (6, " "), (7, None)]
     addresses = {

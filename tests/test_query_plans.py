@@ -69,13 +69,14 @@ def test_a_small_batch_does_not_shuffle_a_large_history(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_a_month_refresh_skips_other_months_orders_and_lines(spark, tiny_warehouse_dir):
+def test_a_month_refresh_skips_other_months_orders_and_lines(spark, warehouse):
     plans = []
 
     class Recording(Warehouse):
         def replace_months(self, name, rows, months):
             plans.append(plan_of(rows))
+            return super().replace_months(name, rows, months)
 
-    refresh_fact_months(Recording(spark, tiny_warehouse_dir), [CLOSING_MONTH])
+    refresh_fact_months(Recording(spark, warehouse.root.path), [CLOSING_MONTH])
     assert re.search(r"PartitionFilters: .*fiscal_month#\d+ = 3", plans[0])
     assert "GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,7)" in plans[0]

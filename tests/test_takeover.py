@@ -4,6 +4,7 @@ import pytest
 
 from ordermill.plans.load import load_warehouse
 from ordermill.plans.takeover import EXPORTS, history_totals, import_history
+from ordermill.warehouse.store import Warehouse
 from tests.samples import decoded_mail, order_docs, write_files
 from tests.support import files_in, rows_of
 
@@ -50,6 +51,23 @@ def test_every_value_survives_and_later_loads_go_on_from_there(spark, tmp_path):
     assert facts == [(10, 5, None), (11, 5, "G"), (13, 6, None)]
 
 
+@pytest.mark.parametrize("step", ["index_keys", "replace", "open_for_writing"])
+def test_a_stopped_import_refuses_loads_and_is_finished_by_the_next(spark, tmp_path, monkeypatch, step):
+    export_dir, root = exports(tmp_path / "old"), str(tmp_path / "new")
+    with monkeypatch.context() as dying, pytest.raises(ZeroDivisionError):
+        dying.setattr(Warehouse, step, lambda *_: 1 / 0)
+        import_history(spark, export_dir, root)
+    assert not Warehouse(spark, root).is_writable()
+    warehouse = import_history(spark, export_dir, root)
+    rows = [warehouse.read(name).count() for name in ("dealer", "product_group", "order_line", "fact_sales")]
+    assert warehouse.is_writable() and rows == [1, 1, 3, 2]
+
+
+def test_another_warehouse_is_not_imported_over(spark, warehouse, tmp_path):
+    with pytest.raises(FileExistsError, match="already holds dealer"):
+        import_history(spark, exports(tmp_path / "old"), warehouse.root.path)
+
+
 @pytest.mark.parametrize(
     ("changed", "complaint"),
     [

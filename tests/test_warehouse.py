@@ -197,17 +197,19 @@ def test_a_mailed_order_is_too_large_only_if_its_exact_totals_are(spark, warehou
     assert rows_of(warehouse.read("set_aside"), "so_number reason") == [("BH26.0002", "TOO_LARGE")]
 
 
-def test_unstorable_and_identical_staged_orders_are_each_set_aside_once(spark, warehouse):
+def test_overflowing_staged_orders_keep_their_totals_and_twins_are_set_aside(spark, warehouse, caplog):
     orders = [("AMOUNT", "1"), ("QUANTITY", "2"), ("SOUND", "7"), ("TWIN", "3"), ("TWIN", "3")]
     lines = [("AMOUNT", "X", 1, 9 * 10**12)] * 2 + [("QUANTITY", "Y", 99_999_999, 1)] * 22
     batch = staged(spark, orders, [*lines, ("SOUND", "P1", 1, "9999999999999.99")])
-    assert [load(warehouse, batch).orders_dropped for _ in range(2)] == [4, 4]
-    assert rows_of(warehouse.read("set_aside"), "so_number reason") == [
-        ("AMOUNT", "TOO_LARGE"),
-        ("QUANTITY", "TOO_LARGE"),
-        *[("TWIN", "REPEATED")] * 2,
+    assert [load(warehouse, batch).orders_dropped for _ in range(2)] == [2, 2]
+    assert rows_of(warehouse.read("set_aside"), "so_number reason") == [("TWIN", "REPEATED")] * 2
+    assert rows_of(warehouse.read("sales_order"), "order_id total_amount total_quantity line_count")[2:] == [
+        (8, 0, 0, 0),
+        (9, 0, 0, 0),
+        (10, Decimal("9999999999999.99"), 1, 1),
     ]
-    assert [warehouse.read(name).count() for name in ("sales_order", "dealer", "product")] == [3, 3, 1]
+    assert [warehouse.read(name).count() for name in ("order_line", "dealer", "product")] == [27, 5, 3]
+    assert caplog.text.count("2 orders keep their stated totals") == 1
 
 
 def test_masters_are_stored_before_headers_and_headers_before_lines(spark, warehouse, exports):
