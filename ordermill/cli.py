@@ -16,19 +16,24 @@ from ordermill.plans.load import load_staged, process_and_load
 from ordermill.plans.process import process_orders
 from ordermill.plans.takeover import history_totals, import_history
 from ordermill.rules import DEFAULT_RULES, Month, Rules
+from ordermill.schemas import TABLES
 from ordermill.session import build_session
-from ordermill.sources.csv_files import write_csv
+from ordermill.sources.csv_files import read_csv, write_csv
 from ordermill.sources.database import Database
 from ordermill.sources.documents import DocumentReader, json_reader, pdf_reader
-from ordermill.sources.folder import MailWatcher, read_sidecar_folder
+from ordermill.sources.folder import SourceFolder
 from ordermill.sources.masters import NO_MASTERS, Masters, read_master_keys
 from ordermill.sources.tables import read_table
+from ordermill.sources.watcher import MailWatcher
+from ordermill.streaming.late_orders import read_waiting_mails, recover_late_orders
 from ordermill.streaming.orders import process_order_stream
 from ordermill.warehouse.changes import Change
 from ordermill.warehouse.dealers import backfill_dealer_provinces, merge_duplicate_dealers
 from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months, stale_fact_months
-from ordermill.warehouse.maintenance import recompute_order_totals
+from ordermill.warehouse.maintenance import compact_order_lines, recompute_order_totals
+from ordermill.warehouse.products import activate_products
 from ordermill.warehouse.store import DatabaseWarehouse, Warehouse
+from ordermill.warehouse.withdrawal import withdraw_load
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = (SparkSession.getActiveSession() or build_session()) if needs_spark else None
     try:
         args.run(spark, args)
-    except (FileNotFoundError, ModuleNotFoundError) as error:
+    except (FileExistsError, FileNotFoundError, ModuleNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -85,26 +90,29 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {"limit": args.limit, "reader": _reader(args), "rules": _rules(args)}
     if args.load:
         warehouse = _warehouse(spark, args)
-        process_and_load(warehouse, args.source, args.out, fact_months=args.month, **options)
+        process_and_load(warehouse, _source(spark, args), args.out, fact_months=args.month, **options)
     else:
-        process_orders(spark, args.source, args.out, _masters(spark, args), **options)
+        process_orders(spark, _source(spark, args), args.out, _masters(spark, args), **options)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process mails as they land in a folder, appending to Parquet outputs."""
-    rules = _rules(args)
-    watcher = MailWatcher(spark, args.source, f"{args.out}/arrivals", rules)
-    writer = process_order_stream(
-        watcher.stream(),
-        lambda: read_sidecar_folder(spark, args.source, rules),
-        args.out,
-        lambda: _masters(spark, args),
-        reader=_reader(args),
-        rules=rules,
-    )
+    source, masters = _source(spark, args), partial(_masters, spark, args)
+    watcher = MailWatcher(source, f"{args.out}/arrivals")
+    options = {"reader": _reader(args), "rules": _rules(args)}
+    if args.await_sidecars:
+        writer = recover_late_orders(watcher.stream(), args.out, masters, **options)
+    else:
+        writer = process_order_stream(watcher.stream(), lambda: source, args.out, masters, **options)
+
+    def catch_up() -> None:
+        writer.trigger(availableNow=True).start().awaitTermination()
+
     while True:
         watcher.poll(args.files_per_batch)
-        writer.trigger(availableNow=True).start().awaitTermination()
+        catch_up()
+        if args.await_sidecars and watcher.poll_sidecars(read_waiting_mails(spark, args.out)):
+            catch_up()
         if args.once:
             return
         time.sleep(_SECONDS_BETWEEN_POLLS)
@@ -113,7 +121,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse from a folder of Parquet tables and build its fact table."""
     read = partial(read_table, spark, args.data_dir)
-    rebuild_facts(Warehouse.create(spark, args.warehouse, read))
+    rebuild_facts(Warehouse.create(spark, args.warehouse, read, args.line_buckets))
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,6 +134,22 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     _CORRECTIONS[args.what](Warehouse(spark, args.warehouse)).show(truncate=60)
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take one load out of the warehouse again and show what went."""
+    withdraw_load(Warehouse(spark, args.warehouse), args.number).show()
+
+
+def _activate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply staff's decisions on placeholder products and show some of the outcomes."""
+    decisions = read_csv(spark, args.decisions, "product_decision", TABLES["product_decision"])
+    activate_products(Warehouse(spark, args.warehouse), decisions).show(truncate=60)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the order lines that loads have appended into their buckets."""
+    log.info("Rewrote %d order lines", compact_order_lines(Warehouse(spark, args.warehouse)))
+
+
 def _load_staged(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the CSV outputs of an earlier run."""
     load_staged(_warehouse(spark, args), args.exports, fact_months=args.month)
@@ -156,6 +180,10 @@ def _list_queries(_spark: SparkSession | None, _args: argparse.Namespace) -> Non
         print(f"{name:30} {inspect.getdoc(query)}")
 
 
+def _source(spark: SparkSession, args: argparse.Namespace) -> SourceFolder:
+    return SourceFolder(spark, args.source, _rules(args), args.roots)
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     return Database(spark, args.jdbc_url, dict(pair.split("=", 1) for pair in args.jdbc_table))
 
@@ -199,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     for intake in (process, watch):
         intake.add_argument("source", help="the folder that holds the mail and sidecar folders")
         intake.add_argument("out", help="the folder for the four outputs")
+        intake.add_argument("--roots", default="", help="a pattern for subfolders that each hold those")
         intake.add_argument("--documents", choices=("pdf", "json"), default="pdf")
         intake.add_argument("--warehouse", help="check orders against this warehouse's masters")
         intake.add_argument("--masters-optional", action="store_true", help="go on if they can't be read")
@@ -207,16 +236,21 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--limit", type=int, help="only the first so many mails by file name")
     process.add_argument("--load", action="store_true", help="also load the accepted orders")
     watch.add_argument("--files-per-batch", type=int, default=100_000)
+    watch.add_argument("--await-sidecars", action="store_true", help="hold mails until their PDF lands")
     watch.add_argument("--once", action="store_true", help="stop when the folder is caught up")
 
     init = command("init", _init)
     init.add_argument("data_dir")
+    init.add_argument("--line-buckets", type=int, help="for the size that the order lines will grow to")
     staged, facts = command("load-staged", _load_staged), command("refresh-facts", _refresh_facts)
     staged.add_argument("exports", help="the output folder of an earlier run")
     takeover, correct = command("import", _import), command("correct", _correct)
     takeover.add_argument("exports", help="the folder with one <table>.csv for each table")
     correct.add_argument("what", choices=_CORRECTIONS)
-    for writer in (init, staged, facts, takeover, correct):
+    withdraw, activate = command("withdraw", _withdraw), command("activate", _activate)
+    withdraw.add_argument("number", type=int, help="the number that the load logged when it finished")
+    activate.add_argument("decisions", help="the folder with product_decision.csv")
+    for writer in (init, staged, facts, takeover, correct, withdraw, activate, command("compact", _compact)):
         writer.add_argument("--warehouse", required=True)
     for writer in (process, staged, facts):
         writer.add_argument("--month", type=_month, action="append", help="a fact month, YYYY-MM")

@@ -46,6 +46,17 @@ def test_watching_a_folder_picks_up_only_new_mails(spark, tmp_path):
     assert log == [("emails/a: 1.eml", "OK", 0), ("emails/b.eml", "OK", 1)]
 
 
+def test_a_watcher_can_hold_mails_until_their_sidecars_land(spark, tmp_path):
+    source, out = tmp_path / "in", tmp_path / "out"
+    first = {"mon/emails/a.eml": mail_bytes(), "mon/_SUCCESS": b""}
+    second = {"mon/pdfs/a.pdf": document_bytes()}
+    for files in (first, second):
+        options = "--documents", "json", "--roots", "*", "--await-sidecars", "--once"
+        run("watch", write_files(source, files), out, *options)
+    log = rows_of(read_stream_output(spark, str(out), "email_log"), "path processing_status batch")
+    assert log == [("mon/emails/a.eml", "OK", 1)]
+
+
 def test_watching_misses_no_mail_and_can_do_without_unreachable_masters(spark, tmp_path):
     source, out = write_files(tmp_path / "in [1]", ODDLY_NAMED_FILES), tmp_path / "out [1]"
     masters = "--warehouse", tmp_path / "nowhere", "--masters-optional"
