@@ -7,8 +7,8 @@ positional filters of Xiao et al., "Efficient Similarity Joins for Near Duplicat
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from fractions import Fraction
 from itertools import repeat
 
@@ -18,42 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import doc_id, doc_key, small_batches, text_bytes
+from ordermill.llm.notices import TEMPLATES, Template
 from ordermill.operators.joins import broadcast_if_few, lookup
 from ordermill.storage import conclude
 
-
-@dataclass(frozen=True)
-class Template:
-    """Wording that announces a license. A ``phrase`` counts only where its words stand in a row."""
-
-    label: str
-    wording: str
-    phrase: bool = False
-
-
-# The names of common licenses, and the opening words of their usual notices.
-TEMPLATES = (
-    Template("gpl", "GNU General Public License", phrase=True),
-    Template("apache", "Apache License", phrase=True),
-    Template("cc-by", "CC BY", phrase=True),
-    Template("mit", "MIT License", phrase=True),
-    Template("agpl", "GNU Affero General Public License"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    Template("cc-by", "Creative Commons Attribution License"),
-    Template("cc-by-nc", "Licensed under CC BY-NC"),
-    Template("cc-by-sa", "Licensed under CC BY-SA"),
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("all-rights-reserved", "All rights reserved"),
-)
-
 # Lower-cases A-Z and turns all of ASCII but letters and digits into spaces.
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 _FOLD = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
 _OTHER_WORD = -1
+_MIN_STRIDE = 8
+_ENTRY = """stride long, token long, template_position long, template_tokens array<long>, needed long,
+    label string, is_phrase boolean, is_base boolean, wording array<long>, needs array<long>,
+    unless array<long>"""
 
 
 def scan_licenses(
@@ -62,13 +38,13 @@ def scan_licenses(
     """The licenses that each document mentions.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased.
-    Blocks are twice as long as the longest template and overlap by half, so every notice lies whole
-    in one of them, however its lines are wrapped. Returns:
+    A template meets blocks that start every so many words, its own length rounded up to a power of two,
+    and overlap by half. A notice thus lies whole in one of them, and no template affects another. Returns:
 
     - ``doc_id`` and ``n_words``;
-    - ``n_base``, the number of places where a phrase stands, ``first_word`` and ``last_word``, the
+    - ``n_base``, the number of places of base phrases, ``first_word`` and ``last_word``, the
       least and greatest of their starts (from 0; null without any), and their ``base_labels``;
-    - ``labels``: those and the labels of templates contained in a block to ``threshold`` or more,
+    - ``labels``: those and the labels of other templates matched in a block to ``threshold`` or more,
       distinct, sorted and joined by commas;
     - ``score``: the best containment among these matches, or 0.
 
@@ -78,18 +54,15 @@ def scan_licenses(
     wordings = [_words(template.wording.encode()) for template in templates]
     if not wordings or not all(wordings) or not 0 < threshold <= 1:
         raise ValueError("Give at least one template, each with words, and a threshold in (0, 1]")
-    vocabulary = frozenset().union(*wordings)
+    marks = (_words(f"{template.needs} {template.unless}".encode()) for template in templates)
+    vocabulary = frozenset().union(*wordings, *marks)
     profiles = conclude(_profiles(documents, vocabulary))
     ranks = _ranks(profiles, vocabulary)
-    entries = [
-        entry
-        for template, words in zip(templates, wordings, strict=True)
-        for entry in _prefix_entries(template, [ranks[word] for word in words], Fraction(str(threshold)))
-    ]
-    index = documents.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
-    stride = max(map(len, wordings))
-    blocks = _blocks(documents, ranks, stride, [entry["token"] for entry in entries])
-    return _summaries(profiles, _join(blocks, broadcast_if_few(index, len(entries)), stride))
+    least = Fraction(str(threshold))
+    entries = [entry for template in templates for entry in _prefix_entries(template, ranks, least)]
+    index = documents.sparkSession.createDataFrame(pa.Table.from_pylist(entries), _ENTRY)
+    matches = _join(_blocks(documents, ranks, entries), broadcast_if_few(index, len(entries)))
+    return _summaries(profiles, matches)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -119,79 +92,86 @@ def _ranks(profiles: DataFrame, vocabulary: frozenset[bytes]) -> dict[bytes, int
     return {word: rank for rank, word in enumerate(rarest_first)}
 
 
-def _prefix_entries(template: Template, sequence: list[int], threshold: Fraction) -> Iterator[dict]:
+def _prefix_entries(template: Template, ranks: dict[bytes, int], threshold: Fraction) -> Iterator[dict]:
     """Index entries for a template's rarest words: a block that lacks them all can't match it."""
+    texts = template.wording, template.needs, template.unless
+    sequence, needs, unless = ([ranks[word] for word in _words(text.encode())] for text in texts)
     tokens = sorted(set(sequence))
     needed = len(tokens) if template.phrase else math.ceil(threshold * len(tokens))
     for position, token in enumerate(tokens[: len(tokens) - needed + 1]):
         yield {
+            "stride": max(_MIN_STRIDE, 1 << (len(sequence) - 1).bit_length()),
             "token": token,
             "template_position": position,
             "template_tokens": tokens,
             "needed": needed,
             "label": template.label,
             "is_phrase": template.phrase,
+            "is_base": template.phrase and template.base,
             "wording": sequence,
+            "needs": needs,
+            "unless": unless,
         }
 
 
-def _blocks(documents: DataFrame, ranks: dict[bytes, int], stride: int, indexed: list[int]) -> DataFrame:
-    """The blocks that hold a word of some template's prefix, as the ranks of their words in order."""
+def _blocks(documents: DataFrame, ranks: dict[bytes, int], entries: list[dict]) -> DataFrame:
+    """For each stride, the blocks with a prefix word of one of its templates, as their words' ranks."""
+    indexed = defaultdict(lambda: np.zeros(len(ranks) + 1, bool))
+    for entry in entries:
+        indexed[entry["stride"]][entry["token"]] = True
+    tables = list(indexed.items())
+
+    def blocks_of(key: bytes, text: bytes) -> Iterator[tuple]:
+        tokens = np.fromiter(map(ranks.get, _words(text), repeat(_OTHER_WORD)), np.int64)
+        for stride, is_indexed in tables:
+            halves = set((is_indexed[tokens].nonzero()[0] // stride).tolist())
+            for first in halves | {half - 1 for half in halves if half}:
+                yield key, stride, first * stride, tokens[first * stride : (first + 2) * stride]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            halves = []
-            for words in map(_words, batch["text"].to_pylist()):
-                padded = np.full((len(words) // stride + 2) * stride, _OTHER_WORD)
-                padded[: len(words)] = np.fromiter(map(ranks.get, words, repeat(_OTHER_WORD)), np.int64)
-                halves.append(padded.reshape(-1, stride))
-            blocks = np.concatenate([np.hstack([half[:-1], half[1:]]) for half in halves])
-            counts = [len(half) - 1 for half in halves]
-            chosen = np.flatnonzero(np.isin(blocks, indexed).any(axis=1))
-            yield pa.record_batch(
-                {
-                    "doc_key": batch["doc_key"].take(np.repeat(np.arange(len(batch)), counts)[chosen]),
-                    "start": np.concatenate([np.arange(count) for count in counts])[chosen] * stride,
-                    "words": pa.array(list(blocks[chosen]), pa.list_(pa.int64())),
-                }
-            )
-
-    texts = documents.select(doc_key(), text_bytes())
-    return texts.mapInArrow(cut, "doc_key binary, start bigint, words array<bigint>")
-
-
-def _join(blocks: DataFrame, index: DataFrame, stride: int) -> DataFrame:
+            texts = zip(batch["doc_key"].to_pylist(), batch["text"].to_pylist())
+            if found := [block for key, text in texts for block in blocks_of(key, text)]:
+                yield pa.record_batch(list(map(list, zip(*found))), ["doc_key", "stride", "start", "words"])
+
+    schema = "doc_key binary, stride bigint, start bigint, words array<bigint>"
+    return documents.select(doc_key(), text_bytes()).mapInArrow(cut, schema)
+
+
+def _join(blocks: DataFrame, index: DataFrame) -> DataFrame:
     """One row per block and template that it matches, with the places where a phrase starts in it."""
     candidates = (
         blocks.selectExpr("*", f"sort_array(array_distinct(array_remove(words, {_OTHER_WORD}))) AS tokens")
         .selectExpr("*", "posexplode(tokens) AS (position, token)")
-        .join(index, "token")
+        .join(index, ["stride", "token"])
         .where("size(tokens) >= needed")
         .where("least(size(tokens) - position, size(template_tokens) - template_position) >= needed")
     )
     # A pair meets on every prefix word that it shares, and is verified on the first.
     verified = candidates.selectExpr("*", "array_intersect(tokens, template_tokens) AS shared").where(
-        "token = array_min(shared) AND size(shared) >= needed"
+        """token = array_min(shared) AND size(shared) >= needed AND size(array_except(needs, tokens)) = 0
+        AND (is_phrase OR NOT arrays_overlap(unless, tokens))"""
     )
     # A place belongs to the block in whose first half it starts.
     places = f"""
-        filter(sequence(start, start + {stride - 1}),
-            (place, i) -> is_phrase AND slice(words, i + 1, size(wording)) = wording) AS places
+        filter(sequence(start, start + stride - 1),
+            (place, i) -> is_phrase AND slice(words, i + 1, size(wording)) = wording
+                AND NOT array_contains(unless, nvl(get(words, i + size(wording)), {_OTHER_WORD}))) AS places
     """
-    return verified.selectExpr(
-        "doc_key", "label", "is_phrase", "size(shared) / size(template_tokens) AS containment", places
-    ).where("NOT is_phrase OR size(places) > 0")
+    containment = "size(shared) / size(template_tokens) AS containment"
+    matches = verified.selectExpr("doc_key", "label", "is_phrase", "is_base", containment, places)
+    return matches.where("NOT is_phrase OR size(places) > 0")
 
 
 def _summaries(profiles: DataFrame, matches: DataFrame) -> DataFrame:
     found = (
-        matches.withColumn("place", F.explode_outer("places"))
+        matches.withColumn("place", F.explode_outer(F.expr("if(is_base, places, NULL)")))
         .groupBy("doc_key")
         .agg(
             F.expr("count(DISTINCT place, label) AS n_base"),
             F.expr("min(place) AS first_word"),
             F.expr("max(place) AS last_word"),
-            F.expr("collect_set(if(is_phrase, label, NULL)) AS base_labels"),
+            F.expr("collect_set(if(is_base, label, NULL)) AS base_labels"),
             F.expr("collect_set(label) AS labels"),
             F.expr("max(containment) AS score"),
         )

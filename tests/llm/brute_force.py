@@ -2,17 +2,21 @@
 
 import math
 import re
+import statistics
 import struct
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from hashlib import sha256
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, count, cycle, groupby
 
+import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
-from ordermill.llm.licenses import TEMPLATES
+from ordermill.llm.languages import CHARACTER_CLASSES, LanguageReference
+from ordermill.llm.notices import TEMPLATES
 from ordermill.llm.tokens.chunks import tokenizer_file
 from tests.llm.samples import TARGET_TEXTS
 
@@ -41,17 +45,20 @@ def license_scan(texts, templates=TEMPLATES, threshold=Fraction(9, 10)):
     def split(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
-    stride = max(len(split(template.wording)) for template in templates)
     for doc_id, text in texts:
         words, places, scores = split(text), [], []
-        blocks = [set(words[start : start + 2 * stride]) for start in range(0, len(words), stride)]
         for template in templates:
-            wording = tuple(split(template.wording))
+            wording, needs, unless = map(split, (template.wording, template.needs, template.unless))
             if template.phrase:
-                starts = [i for i, window in enumerate(windows_of(words, len(wording))) if window == wording]
-                places += [(start, template.label) for start in starts]
+                ends = [i + len(wording) for i, word in enumerate(words) if word == wording[0]]
+                ends = [end for end in ends if set(words[end : end + 1]).isdisjoint(unless)]
+                starts = [end - len(wording) for end in ends if words[end - len(wording) : end] == wording]
+                places += [(start, template.label) for start in starts if template.base]
                 shares = [1] * len(starts)
             else:
+                stride = next(2**power for power in count(3) if 2**power >= len(wording))
+                blocks = [set(words[start : start + 2 * stride]) for start in range(0, len(words), stride)]
+                blocks = [block for block in blocks if block.issuperset(needs) and block.isdisjoint(unless)]
                 shares = [Fraction(len(block & set(wording)), len(set(wording))) for block in blocks]
             scores += [(share, template.label) for share in shares if share >= threshold]
         starts = [start for start, _ in places] or [None]
@@ -81,6 +88,10 @@ def jaccard_join(texts, words=4, threshold=Fraction(85, 100)):
     return [(doc_id, len(own), component[doc_id], len(partners[doc_id])) for doc_id, own in sets.items()]
 
 
+def jaccard_components(texts):
+    return [row[:3] for row in jaccard_join(texts)]
+
+
 def token_shards(texts):
     tokenizer, start = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), 0
     for doc_id, text in sorted(texts):
@@ -111,8 +122,8 @@ def bpe_round_trip(texts):
 def token_counts(texts):
     model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
     for doc_id, text in texts:
-        count = len(model.encode(text or ""))
-        yield doc_id, len((text or "").encode()), count, count > 4096
+        tokens = len(model.encode(text or ""))
+        yield doc_id, len((text or "").encode()), tokens, tokens > 4096
 
 
 def exact_dedup(texts):
@@ -206,12 +217,12 @@ def spelt_groups(groups) -> str:
 def token_alignment(texts):
     aligned, highest = list(token_groups(texts)), Counter()
     counts = Counter((a[-1], b[-1]) for _, groups in aligned for a, b in groups)
-    for (_, b_id), count in counts.items():
-        highest[b_id] = max(highest[b_id], count)
+    for (_, b_id), links in counts.items():
+        highest[b_id] = max(highest[b_id], links)
     for doc_id, groups in aligned:
         sizes = (sum(len(group[side]) for group in groups) for side in range(2))
         links = [(counts[a[-1], b[-1]], highest[b[-1]]) for a, b in groups]
-        scores = sum(count == best for count, best in links), sum(count for count, _ in links)
+        scores = sum(own == best for own, best in links), sum(own for own, _ in links)
         yield doc_id, *sizes, len(groups), len(links), *scores, digest(spelt_groups(groups)) if groups else ""
 
 
@@ -238,3 +249,85 @@ def importance_resampling(texts, targets=TARGET_TEXTS, percent=25, max_run=2, bu
     drawn = sorted(candidates)[: percent * len(candidates) // 100]
     ranks = {doc_id: rank for rank, (_, doc_id) in enumerate(drawn, start=1)}
     return [(*row, ranks.get(row[0])) for row in rows]
+
+
+def character_counts(text: str) -> list[int]:
+    return [len(regex.findall(members, text)) for members in CHARACTER_CLASSES.values()]
+
+
+def language_reference(texts: list[str]) -> LanguageReference:
+    def short_words(text):
+        found = (regex.fullmatch(r"(\p{L}[\p{Ll}\p{Lo}\p{M}]{0,5})[.,;:!?]?", word) for word in words_of(text))
+        return [match[1].lower() for match in found if match]
+
+    thousandths = [[int(1000 * (n / len(text)) + 0.5) for n in character_counts(text)] for text in texts]
+    medians = list(map(statistics.median, zip(*thousandths)))
+    uses = Counter(word for text in texts for word in short_words(text))
+    holders = Counter(word for text in texts for word in set(short_words(text)))
+    leading = sorted(uses, key=lambda word: (-holders[word], -uses[word], word))[:20]
+    total = sum(len(words_of(text)) for text in texts)
+    return LanguageReference(
+        {word: uses[word] / total for word in leading if 2 * holders[word] > len(texts)},
+        {name: median / max(1000, sum(medians)) for name, median in zip(CHARACTER_CLASSES, medians)},
+    )
+
+
+def quality_verdicts(texts, references):
+    """``kept`` and both distances, for texts with words whose language has a reference."""
+
+    def distance(counts, total, shares):
+        seen = [n / total for n in (*counts, total - sum(counts))]
+        pairs = zip(seen, [*shares, max(0, 1 - sum(shares))])
+        return math.sqrt(sum(p * math.log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2)
+
+    def within(found, limit, bins, total):
+        return found**2 <= limit**2 + (bins - 1) / (8 * total * math.log(2))
+
+    for (doc_id, text), (*_, failed) in zip(texts, quality_counts(texts)):
+        words = Counter(re.sub(r"[.,;:!?]\Z", "", word) for word in words_of(text))
+        by_class, by_word = [], []
+        for reference in references:
+            by_class.append(distance(character_counts(text), len(text), reference.character_classes.values()))
+            uses = [words[word] + words[word.capitalize()] for word in reference.common_words]
+            by_word.append(distance(uses, words.total(), reference.common_words.values()))
+        sound = len(text) < 200 or within(min(by_class), 0.25, 5, len(text))
+        kept = not failed and sound and within(min(by_word), 0.27, 21, words.total())
+        yield doc_id, kept, min(by_class), min(by_word)
+
+
+def spark_hash(*values: bytes) -> int:
+    """Spark's ``xxhash64`` of values that are already packed: each one's hash is the next one's seed."""
+    state = 42
+    for value in values:
+        state = xxh64_intdigest(value, state)
+    return state - (state >> 63 << 64)
+
+
+def source_mix(rows, block_words=2048):
+    """For (id, text, source) rows: each one's size, source size, target and the words that seed 0 takes."""
+    as_int, as_long = struct.Struct("<i").pack, struct.Struct("<q").pack
+
+    def layout_order(row):
+        variant = spark_hash((row[1] or "").encode(), as_int(0))
+        return spark_hash(struct.pack(">Qq", row[0] + 2**63, variant), as_int(0))
+
+    def shuffled(index, size, key):
+        for step in map(as_int, range(1, 49)):
+            partner = (spark_hash(key, step) - index) % size
+            index = partner if spark_hash(key, step, as_long(max(index, partner))) < 0 else index
+        return index
+
+    owners = {source: [] for source in sorted({row[2] for row in rows}, key=lambda s: (s is None, s))}
+    for doc_id, text, source in sorted(rows, key=layout_order):
+        owners[source] += [doc_id] * len(words_of(text))
+    sizes, taken = {source: len(words) for source, words in owners.items()}, Counter()
+    targets = source_targets(sizes, dict(zip(sizes, cycle((1, 2, 3)))), sum(sizes.values()))
+    for source, words in owners.items():
+        full, stream = len(words) // block_words, []
+        for epoch in range(3):
+            name = [] if source is None else [source.encode()]
+            key = as_long(spark_hash(*name, as_long(epoch), as_int(0)))
+            for block in [*(shuffled(turn, full, key) for turn in range(full)), full]:
+                stream += words[block * block_words : (block + 1) * block_words]
+        taken.update(stream[: math.floor(targets[source] + Fraction(1, 2))])
+    return [(i, len(words_of(text)), sizes[s], float(targets[s]), taken[i]) for i, text, s in rows]

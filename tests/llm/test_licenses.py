@@ -5,7 +5,8 @@ from fractions import Fraction
 
 import pytest
 
-from ordermill.llm.licenses import Template, scan_licenses
+from ordermill.llm.licenses import scan_licenses
+from ordermill.llm.notices import TEMPLATES, Template
 from tests.llm import brute_force
 from tests.llm.samples import texts_table
 from tests.support import assert_same_rows, rows_of
@@ -14,7 +15,8 @@ from tests.support import assert_same_rows, rows_of
 def test_the_join_finds_what_comparing_every_block_with_every_template_does(spark):
     rng, words = random.Random(1), "abcdefghijklmnopqrst"
     templates = [Template(f"t{size}", " ".join(rng.sample(words[:14], size))) for size in range(3, 10)]
-    templates += [Template("pair", "a a", phrase=True), Template("triple", "a b a", phrase=True)]
+    templates += [Template("pair", "a a", True, base=True), Template("triple", "a b a", True, base=True)]
+    templates += [Template("name", "b a", True, unless="a t"), Template("m", "a b c", needs="s", unless="t")]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
     texts = [(i, " ".join(rng.choices(words, weights, k=rng.randrange(60)))) for i in range(300)]
     expected = list(brute_force.license_scan(texts, templates, Fraction(3, 5)))
@@ -22,12 +24,35 @@ def test_the_join_finds_what_comparing_every_block_with_every_template_does(spar
     assert_same_rows(scan_licenses(texts_table(spark, texts), templates, 0.6), expected)
 
 
+def labels(spark, texts, templates=TEMPLATES) -> list[str]:
+    found = scan_licenses(texts_table(spark, enumerate(texts)), templates)
+    return [own for _, own in rows_of(found, "doc_id labels")]
+
+
 def test_a_reworded_notice_is_found_at_any_offset_but_scattered_words_are_not(spark):
-    notice = "Permission is hereby\n * given, free of charge, to any person\n * obtaining a copy"
-    texts = [(offset, "word " * offset + notice) for offset in range(30)]
-    texts.append((30, f"mit {'word ' * 3} license, all {'word ' * 40} rights reserved"))
+    grant = next(template.wording for template in TEMPLATES if "hereby granted, free" in template.wording)
+    notice = grant.replace("granted", "given").replace("\n", "\n * ")
+    texts = [(offset, "word " * offset + notice) for offset in range(260)]
+    texts.append((260, f"mit {'word ' * 3} license, all {'word ' * 40} rights reserved"))
     found = rows_of(scan_licenses(texts_table(spark, texts)), "doc_id base_labels labels score")
-    assert found == [*((offset, "", "mit", 12 / 13) for offset in range(30)), (30, "", "", 0)]
+    assert found == [*((offset, "", "mit", found[0][3]) for offset in range(260)), (260, "", "", 0)]
+    assert 0.97 < found[0][3] < 1
+
+
+def test_each_whole_notice_and_name_gets_its_own_label_and_no_kindred_one(spark):
+    expected = {template.wording: template.label for template in TEMPLATES if not template.phrase} | {
+        "We reserved all the seats for the debate on human rights.": "",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": "cc-by-nc-nd",
+        "Creative Commons Attribution 4.0 International License": "cc-by",
+        "Mozilla Public License Version 2.0": "mpl",
+        "Licensed under CC BY-NC-SA 4.0. All rights reserved.": "all-rights-reserved,cc-by,cc-by-nc-sa",
+    }
+    assert labels(spark, expected) == list(expected.values())
+
+
+def test_a_long_template_does_not_widen_the_blocks_of_a_short_one(spark):
+    templates = [Template("short", "red green blue"), Template("long", " ".join(map(str, range(170))))]
+    assert labels(spark, [f"red {'word ' * 20} green blue", "blue, green and red"], templates) == ["", "short"]
 
 
 def test_a_template_needs_words(spark):
