@@ -1,8 +1,14 @@
 """What ordinary prose looks like in a language: its mix of character classes and common words."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.llm.corpus import WORD, whole_text
+
 # The classes that a text's characters fall into, as regular expressions. Symbols are in none.
 CHARACTER_CLASSES = {
     "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
@@ -12,6 +18,14 @@ CHARACTER_CLASSES = {
     "punctuation": r"""[.,;:!?'"¡¿…。、，\p{Pd}\p{Ps}\p{Pe}\p{Pi}\p{Pf}]""",
 }
 
+# A common word may be followed by one of these.
+WORD_ENDINGS = ".,;:!?"
+UNTAGGED = ""
+
+_COMMON_WORDS_PER_LANGUAGE = 20
+# The common words of any language are short. Only the first letter may be a capital.
+_SHORT_WORD = rf"(?<![^ ])(\p{{L}}[\p{{Ll}}\p{{Lo}}\p{{M}}]{{0,5}}+)[{WORD_ENDINGS}]?+(?![^ ])"
+
 # Rough shares of those classes in running text in the Latin alphabet.
 PROSE = {"lower": 0.775, "space": 0.16, "upper": 0.025, "digit": 0.005, "punctuation": 0.032}
 
@@ -32,8 +46,8 @@ class LanguageReference:
     character_classes: Mapping[str, float]
 
     def __post_init__(self):
-        if not self.common_words or not all(word and " " not in word for word in self.common_words):
-            raise ValueError("A reference needs common words, and none may be empty or hold a space")
+        if not all(word and " " not in word for word in self.common_words):
+            raise ValueError("No common word may be empty or hold a space")
         if set(self.character_classes) != set(CHARACTER_CLASSES):
             raise ValueError(f"A reference needs a share for each of {list(CHARACTER_CLASSES)}")
 
@@ -45,4 +59,74 @@ class LanguageReference:
         return cls({word: weight * scale for word, weight in weights.items()}, PROSE)
 
 
+# For a corpus with too few documents of these languages to measure them.
 REFERENCES = {language: LanguageReference.from_ranking(words) for language, words in _COMMON_WORDS.items()}
+
+
+def language_tag(documents: DataFrame) -> Column:
+    """The language in ``lang``, so that ``EN`` and ``en-US`` are ``en``; ``UNTAGGED`` if it names none."""
+    tag = F.lower(F.col("lang").cast("string")) if "lang" in documents.columns else F.lit(UNTAGGED)
+    return F.coalesce(F.regexp_extract(tag, r"\A\s*(?!und)([a-z]{2,3})(?![a-z])", 1), F.lit(UNTAGGED))
+
+
+def with_character_counts(texts: DataFrame) -> DataFrame:
+    """Add the array ``class_counts``, and as ``unusual`` the ``text`` without its a-z and spaces."""
+    counts = {name: F.regexp_count("unusual", F.lit(members)) for name, members in CHARACTER_CLASSES.items()}
+    counts["space"] += F.col("spaces")
+    counts["lower"] += F.octet_length("text") - F.octet_length("unusual") - F.col("spaces")
+    # Most of a text is plain letters and spaces; only the rest needs a closer look.
+    parts = {
+        "unusual": F.regexp_replace("text", "[a-z ]+", ""),
+        "spaces": F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
+    }
+    return texts.withColumns(parts).withColumn("class_counts", F.array(*counts.values()))
+
+
+def measure_references(documents: DataFrame, min_documents: int = 50) -> dict[str, LanguageReference]:
+    """A reference for each ``language_tag`` that has ``min_documents`` with text, from all of those.
+
+    A class's share is its median over the documents, in thousandths. The common words are the twenty
+    short words that the most documents have, if more than half do. So junk that fills up to a third of
+    a corpus hardly moves a reference. What is collected is bounded by the possible tags.
+    """
+    texts = documents.select(language_tag(documents).alias("language"), whole_text()).where("text <> ''")
+    shares = (F.col("class_counts")[i] / F.length("text") for i in range(len(CHARACTER_CLASSES)))
+    medians = (F.median(F.floor(1000 * share + 0.5)) for share in shares)
+    profiles = with_character_counts(texts).groupBy("language").agg(F.count("*").alias("n"), *medians)
+    found = {language: rest for language, *rest in profiles.where(F.col("n") >= min_documents).collect()}
+    if not found:
+        return {}
+    references, words = {}, _common_words(texts, {language: rest[0] for language, rest in found.items()})
+    for language, (_, *classes) in sorted(found.items()):
+        scaled = (median / max(1000, sum(classes)) for median in classes)
+        references[language] = LanguageReference(words[language], dict(zip(CHARACTER_CLASSES, scaled)))
+    return references
+
+
+def _common_words(texts: DataFrame, documents: dict[str, int]) -> dict[str, dict[str, float]]:
+    words = texts.select("language", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+    short = F.regexp_extract_all(F.array_join("words", " "), F.lit(_SHORT_WORD))
+    lowered = F.transform(short, lambda word: F.lower(word))
+    bags = words.select("language", F.size("words").alias("n_words"), lowered.alias("short"))
+    # One pass counts three things: all words under a null word, a word's documents, and its uses.
+    listed = bags.selectExpr("*", "array_distinct(short) AS different").selectExpr(
+        "language",
+        "n_words",
+        "size(different) AS n_different",
+        "concat(array(NULL), different, short) AS entries",
+    )
+    counts = (
+        listed.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (place, word)")
+        .groupBy("language", "word")
+        .agg(
+            F.expr("count_if(place <= n_different) AS holders"),
+            F.expr("sum(if(place = 0, n_words, int(place > n_different))) AS uses"),
+        )
+    )
+    rank = F.expr("row_number() OVER (PARTITION BY language ORDER BY holders DESC, uses DESC, word)")
+    leading = counts.withColumn("rank", rank).where(F.col("rank") <= 1 + _COMMON_WORDS_PER_LANGUAGE).collect()
+    totals, shares = {row.language: row.uses for row in leading if row.word is None}, defaultdict(dict)
+    for row in sorted(leading, key=lambda row: row["rank"]):
+        if row.word and row.language in documents and 2 * row.holders > documents[row.language]:
+            shares[row.language][row.word] = row.uses / totals[row.language]
+    return shares

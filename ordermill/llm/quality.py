@@ -1,23 +1,30 @@
 """Quality rules: reject documents that are too short, repetitive, or unlike prose in any language.
 
-Everything is a column expression on the document's own row. There is no Python and no shuffle, and
-the cost per document is that of sorting its words.
+Once the languages' references have been measured, everything is a column expression on the document's
+own row. There is no Python and no shuffle of text, and a document costs what sorting its words does.
 """
 
 import math
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import WORD, doc_id, whole_row, whole_text
-from ordermill.llm.languages import CHARACTER_CLASSES, REFERENCES, LanguageReference
+from ordermill.llm.languages import (
+    CHARACTER_CLASSES,
+    REFERENCES,
+    UNTAGGED,
+    WORD_ENDINGS,
+    LanguageReference,
+    language_tag,
+    measure_references,
+    with_character_counts,
+)
 from ordermill.operators.rows import filter_computed
 
-_WORD_ENDINGS = ".,;:!?"
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -25,6 +32,8 @@ class QualityRules:
 
     A histogram of fewer observations than its guard isn't judged. Above the guard, the limit is
     widened by what sampling alone adds to the distance, so short documents aren't at a disadvantage.
+    Without given ``references``, they are measured on the documents themselves, and built-in ones stand
+    in for English, German, French and Spanish where those are too rare for that.
     """
 
     min_words: int = 50
@@ -33,7 +42,7 @@ class QualityRules:
     max_word_distance: float = 0.27
     character_guard: int = 200
     word_guard: int = 50
-    references: Mapping[str, LanguageReference] = field(default_factory=lambda: REFERENCES)
+    references: Mapping[str, LanguageReference] | None = None
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -47,10 +56,11 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     - ``character_distance`` and ``word_distance``: from its histograms of character classes and of
       common words to those of the nearest reference; null without characters or words.
 
-    A wrong, null or missing ``lang`` does no harm, since the nearest reference counts. If ``lang``
-    names a language without a reference, the word distance isn't judged. A null or empty text has
-    no words and fails. A value exactly at its limit passes. Repeated rows and null ids each keep
-    their row, other columns are ignored, and an empty table gives an empty result.
+    The nearest reference counts, so it doesn't matter which language with a reference ``lang`` names,
+    nor its case or region. If it names one without common words, the word distance isn't judged. With
+    a null, empty or missing ``lang`` it is, so prose in a language unlike all references needs its tag.
+    A null or empty text has no words and fails. A value exactly at its limit passes. Repeated rows and
+    null ids each keep their row, other columns are ignored, and an empty table gives an empty result.
     """
     return _assessed(documents, doc_id(), rules)
 
@@ -76,15 +86,17 @@ def jensen_shannon_distance(counts: Column, shares: Iterable[float]) -> Column:
 
 
 def _assessed(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
-    language = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None)
-    has_reference = language.isNull() | language.isin(list(rules.references))
-    rows = documents.select(carried, whole_text(), has_reference.alias("has_reference"))
+    if rules.references is None:
+        rules = replace(rules, references=REFERENCES | measure_references(documents))
+    wordy = {tag: reference for tag, reference in rules.references.items() if reference.common_words}
+    if not wordy:
+        raise ValueError("At least one reference must have common words")
+    has_reference = language_tag(documents).isin(UNTAGGED, *wordy).alias("has_reference")
+    rows = with_character_counts(documents.select(carried, whole_text(), has_reference))
     parts = rows.withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-            # Most of a text is plain letters and spaces; only the rest needs a closer look.
-            "unusual": F.regexp_replace("text", r"[a-z\s]+", ""),
         }
     ).withColumn("word_chars", F.length(F.array_join("words", "")))
     counts = {
@@ -96,7 +108,7 @@ def _assessed(documents: DataFrame, carried: Column, rules: QualityRules) -> Dat
     }
     distances = {
         "character_distance": _character_distance(rules.references.values()),
-        "word_distance": _word_distance(rules.references.values()),
+        "word_distance": _word_distance(wordy.values()),
     }
     measures = {name: count.cast("bigint") for name, count in counts.items()} | distances
     measured = parts.withColumns(measures | {"n_characters": F.length("text")})
@@ -160,12 +172,9 @@ def _tied(windows: Column, key: Callable[[Column], Column], start: Callable[[Col
 
 def _character_distance(references: Collection[LanguageReference]) -> Column:
     """The histogram has a bin for each class of characters and one for all other characters."""
-    counts = {name: F.regexp_count("unusual", F.lit(members)) for name, members in CHARACTER_CLASSES.items()}
-    counts["lower"] += F.col("word_chars") - F.length("unusual")
-    counts["space"] += F.length("text") - F.col("word_chars")
-    profiles = {tuple(map(reference.character_classes.get, counts)) for reference in references}
+    profiles = {tuple(map(reference.character_classes.get, CHARACTER_CLASSES)) for reference in references}
     return _let(
-        F.array(*counts.values()),
+        F.col("class_counts"),
         lambda found: _nearest(_distance_with_rest(found, F.length("text"), shares) for shares in profiles),
     )
 
@@ -177,10 +186,10 @@ def _word_distance(references: Collection[LanguageReference]) -> Column:
     """
     profiles = [reference.common_words for reference in references]
     spellings = {spelling for word in set().union(*profiles) for spelling in (word, word.capitalize())}
-    forms = sorted(spelling + ending for spelling in spellings for ending in ("", *_WORD_ENDINGS))
+    forms = sorted(spelling + ending for spelling in spellings for ending in ("", *WORD_ENDINGS))
     literals = ", ".join(f"string(X'{form.encode().hex()}')" for form in forms)
     joined = F.array_join(F.expr(f"filter(words, word -> word IN ({literals}))"), " ")
-    common = F.sort_array(F.split(F.regexp_replace(F.lower(joined), f"[{_WORD_ENDINGS}]", ""), " "))
+    common = F.sort_array(F.split(F.regexp_replace(F.lower(joined), f"[{WORD_ENDINGS}]", ""), " "))
 
     def distance(found: Column, shares: Mapping[str, float]) -> Column:
         counts = F.transform(F.split(F.lit(" ".join(shares)), " "), lambda word: _or_zero(found[word]))

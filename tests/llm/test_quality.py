@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import queries
-from ordermill.llm.languages import LanguageReference
+from ordermill.llm.languages import REFERENCES, LanguageReference, measure_references
 from ordermill.llm.quality import QualityRules, assess_quality, filter_quality, jensen_shannon_distance
+from tests.llm import brute_force
 from tests.llm.samples import documents_table, prose, texts_table
-from tests.support import final_plan, frame, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 GERMAN = (
     "Am Morgen fuhr die Händlerin mit dem Rad in die Stadt, um neue Ware für den Laden zu bestellen. "
@@ -46,6 +47,27 @@ def test_common_words_are_judged_only_with_a_reference_and_enough_words(spark):
     assert verdicts(spark, [(KEYWORDS, "vi")], own) == [False]
 
 
+def test_the_spelling_of_a_tag_does_not_matter_and_an_untagged_text_is_judged(spark):
+    tags = ["EN", "en-US", " en_GB", "", "und", "english", None]
+    assert verdicts(spark, [(KEYWORDS, tag) for tag in tags]) == [False] * len(tags)
+
+
+def test_references_are_measured_despite_a_third_of_junk_and_verdicts_equal_brute_force(spark):
+    # An invented language: the made-up prose with other letters.
+    foreign = [prose(seed, 150 + seed).translate(str.maketrans("aeot", "ươôk")) for seed in range(60)]
+    tagged = [*foreign, *["MUA ngay 1234 " * 50] * 30]
+    texts = list(enumerate([*tagged, foreign[0], prose(0, 300), GERMAN, KEYWORDS, prose(0, 300).upper()]))
+    rows = ((doc_id, text, "XX-yy" if doc_id < len(tagged) else None) for doc_id, text in texts)
+    documents = frame(spark, "doc_id bigint, text string, lang string", rows)
+    measured = brute_force.language_reference(tagged)
+    assert measure_references(documents) == {"xx": measured} and "ngay" not in measured.common_words
+
+    expected = list(brute_force.quality_verdicts(texts, [measured, *REFERENCES.values()]))
+    assert [row[1] for row in expected] == [True] * 60 + [False] * 30 + [True, True, True, False, False]
+    judged = assess_quality(documents).select("doc_id", "kept", "character_distance", "word_distance")
+    assert_same_rows(judged, expected)
+
+
 def test_a_document_exactly_at_the_base_limits_passes(spark):
     def words(distinct: int, repeated: int) -> str:
         return " ".join([*(f"w{i}" for i in range(distinct)), *["again"] * repeated])
