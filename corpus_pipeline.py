@@ -33,7 +33,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweigh the sources, null being one. A document appears up to three times, whole or in part."""
+    """Reweigh the sources, null being one. A row is a whole document or one unbroken stretch of it."""
     return plan_mix(docs, rotating_weights(docs, (1, 2, 3)), share=1.0, max_epochs=3).mixed_documents()
 
 

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.storage import Location
+from ordermill.operators.joins import broadcast_if_few
+from ordermill.storage import Location, conclude, pin_counted
 
 # A word is a run of anything but ASCII white space, which is also how bytes.split() sees it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -51,16 +52,26 @@ def whole_row() -> Column:
     return F.expr("struct(*) AS row")
 
 
-def one_row_per(rows: DataFrame, *keys: str) -> DataFrame:
-    """Keep one ``whole_row`` per key. Rows with the same text are told apart by their other columns."""
-    in_order = Window.partitionBy(*keys).orderBy(F.col("row").dropFields("text").cast("string"))
-    return rows.withColumn("place", F.row_number().over(in_order)).where("place = 1").drop("place")
+def without_repeats(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep one ``whole_row`` per key. ``keys`` is a narrow table with each row's key columns.
 
-
-def keep_documents(documents: DataFrame, kept_keys: DataFrame) -> DataFrame:
-    """The rows whose ``doc_key`` is listed, with all their columns; of repeated rows, one."""
-    rows = one_row_per(documents.select(doc_key(), whole_row()), "doc_key")
-    return rows.join(kept_keys, "doc_key", "left_semi").select("row.*")
+    Only the rows whose key does repeat are brought together, and told apart by their other columns.
+    """
+    repeated, count = pin_counted(keys.groupBy(keys.columns).count().where("count > 1").drop("count"))
+    if not count:
+        return rows
+    repeated = broadcast_if_few(repeated, count)
+    in_order = Window.partitionBy(keys.columns).orderBy(F.col("row").dropFields("text").cast("string"))
+    rivals = rows.join(repeated, keys.columns, "left_semi").withColumn("place", F.row_number().over(in_order))
+    return rows.join(repeated, keys.columns, "left_anti").union(rivals.where("place = 1").drop("place"))
+
+
+def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``doc_key`` is ``kept`` in its verdicts; of repeats, one."""
+    verdicts = conclude(verdicts.select("doc_key", "kept"))
+    dropped = verdicts.groupBy("doc_key").agg(F.expr("any(kept) AS kept")).where("NOT kept").drop("kept")
+    rows = documents.select(doc_key(), whole_row()).join(conclude(dropped), "doc_key", "left_anti")
+    return without_repeats(rows, verdicts.select("doc_key")).select("row.*")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -43,7 +43,7 @@ def find_exact_copies(
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns unchanged."""
-    return keep_documents(documents, conclude(find_exact_copies(documents).where("kept").select("doc_key")))
+    return keep_documents(documents, find_exact_copies(documents))
 
 
 def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,8 +64,7 @@ def find_near_copies(
 
 def drop_near_copies(documents: DataFrame, **options) -> DataFrame:
     """Of each component of ``find_near_copies`` the row with the least id, with its columns unchanged."""
-    kept = find_near_copies(documents, count_links=False, **options).where("kept")
-    return keep_documents(documents, conclude(kept.select("doc_key")))
+    return keep_documents(documents, find_near_copies(documents, count_links=False, **options))
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:

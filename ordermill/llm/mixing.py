@@ -1,9 +1,9 @@
 """Mixing sources to target weights, in blocks of a fixed number of words.
 
-Each source's documents are laid end to end and cut into blocks. Every output shard draws from a
-multinomial distribution how many blocks it takes from each source. Those slots pass through a
-pseudorandom permutation of the source's block indexes, a new one for each epoch, and are joined to
-the blocks by index. The plan is made from sizes alone; text moves only when the mix is written.
+Each source's documents are laid end to end and packed into blocks. Every output shard draws how many
+blocks it takes from each source. Those slots pass through a pseudorandom permutation of the source's
+block indexes, a new one for each epoch, and are joined to the blocks by index. The plan is made from
+sizes alone; text moves only when the blocks or documents of the mix are asked for.
 """
 
 from collections.abc import Sequence
@@ -12,14 +12,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import WORD, doc_id, doc_key, one_row_per, shuffle_partitions, whole_row, whole_text
+from ordermill.llm.corpus import (
+    WORD,
+    doc_id,
+    doc_key,
+    shuffle_partitions,
+    whole_row,
+    whole_text,
+    without_repeats,
+)
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import number_rows
 from ordermill.storage import conclude
 
 _SHUFFLE_STEPS = 48
 _TICKETS_PER_ROW = 1 << 10
-_SHARDS_PER_RANGE = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -27,58 +34,68 @@ class Mix:
     """A planned mix of ``documents``.
 
     ``sizes`` has a row per document, numbered by ``doc_no``. ``excerpts`` has a row for each stretch
-    of a document in a chosen block: its shard, slot, epoch, doc_no, first_word and n_words.
+    of a document in a chosen block: the block's shard, position, slot and epoch, and doc_no, first_word
+    and n_words.
     """
 
     documents: DataFrame
     sizes: DataFrame
     excerpts: DataFrame
 
-    def usage(self) -> DataFrame:
-        """Per document: doc_id, size, its source's source_size and target, and the words ``taken``."""
-        taken = self.excerpts.groupBy("doc_no").agg(F.expr("sum(n_words) AS taken"))
+    def usage(self, blocks: DataFrame | None = None) -> DataFrame:
+        """Per document: doc_id, size, its source's source_size and target, and the words ``taken``.
+
+        Those are the planned words or, given some or all of the ``blocks``, the words packed in these.
+        ``first_shard`` is where the document first appears, null if nowhere.
+        """
+        pieces = self.excerpts if blocks is None else blocks.selectExpr("shard", "inline(pieces)")
+        taken = pieces.groupBy("doc_no").agg(F.expr("sum(n_words) AS taken"), F.expr("min(shard) AS shard"))
         return self.sizes.join(taken, "doc_no", "left").selectExpr(
-            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken"
+            "doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "shard AS first_shard"
         )
 
     def mixed_documents(self) -> DataFrame:
-        """The mix in the columns of the input: a row per document and epoch that takes from it.
+        """The mix in the columns of the input: a row per epoch and unbroken stretch taken of a document.
 
-        A document that is taken whole is unchanged. Otherwise ``text`` holds the words taken, each
-        with the white space after it, and ``n_chars``, if there is such a column, follows suit.
+        A document that is taken whole is unchanged. Otherwise ``text`` holds the stretch's words, each
+        with the white space after it, and ``n_chars``, if there is such a column, follows suit. A shard's
+        rows lie together, in the order of the first block that each has a part in.
         """
-        uses = self.excerpts.groupBy("doc_no", "epoch").agg(
-            F.expr("sum(n_words) AS taken"),
-            F.expr("sort_array(collect_list((first_word, n_words))) AS stretches"),
+        in_order = "PARTITION BY doc_no, epoch ORDER BY first_word"
+        skipped = F.expr(f"first_word + n_words - sum(n_words) OVER ({in_order})")
+        stretches = self.excerpts.withColumn("skipped", skipped).groupBy("doc_no", "epoch", "skipped").agg(
+            *(F.min(name).alias(name) for name in ("shard", "position", "first_word")),
+            F.expr("int(sum(n_words)) AS n_words"),
         )
-        words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}\s*"), 0)
-        places = "flatten(transform(stretches, s -> sequence(s.first_word, s.first_word + s.n_words - 1)))"
-        # As a function's argument the text is split once; as a column it would be split for each place.
-        taken = F.transform(F.array(words), lambda split: F.transform(F.expr(places), lambda i: split[i]))[0]
-        excerpt = F.when(F.expr("taken < size"), F.array_join(taken, ""))
-        rows = self._with_rows(uses).withColumn("excerpt", excerpt)
         shortened = F.col("row").withField("text", F.col("excerpt"))
         if n_chars_type := dict(self.documents.dtypes).get("n_chars"):
-            shortened = shortened.withField("n_chars", F.length("excerpt").cast(n_chars_type))
-        row = F.when(F.isnull("excerpt"), F.col("row")).otherwise(shortened)
-        return rows.select(F.inline(F.array(row)))
+            length = F.when(F.expr("n_words < size"), F.length("excerpt").cast(n_chars_type))
+            shortened = shortened.withField("n_chars", F.coalesce(length, "row.n_chars"))
+        cut = self._cut(stretches).select("shard", "position", shortened.alias("row"))
+        return cut.repartition("shard").sortWithinPartitions("position").select(F.inline(F.array("row")))
 
     def blocks(self) -> DataFrame:
-        """The mix as packed blocks: shard, source, the source's slot, and the block's ``words``."""
-        uses = self.excerpts.groupBy("doc_no").agg(
-            F.expr("collect_list((shard, slot, first_word, n_words)) AS uses")
-        )
-        rows = self._with_rows(uses).withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), 0))
-        pieces = rows.selectExpr("origin.source", "doc_no", "words", "inline(uses)").selectExpr(
-            "shard", "source", "slot", "doc_no", "slice(words, first_word + 1, n_words) AS words"
-        )
-        packed = F.expr("flatten(sort_array(collect_list((doc_no, words))).words) AS words")
-        return pieces.groupBy("shard", "source", "slot").agg(packed)
+        """The packed blocks: shard, position in the whole mix, source, the source's slot, and pieces.
 
-    def _with_rows(self, uses: DataFrame) -> DataFrame:
-        rows = self.documents.select(doc_key(), _origin(), whole_row())
+        A piece is a stretch of one document: doc_no, doc_id, first_word, n_words and its text.
+        """
+        piece = "doc_no, row.doc_id, first_word, n_words, excerpt AS text"
+        packed = F.expr(f"sort_array(collect_list(struct({piece}))) AS pieces")
+        return self._cut(self.excerpts).groupBy("shard", "position", "origin.source", "slot").agg(packed)
+
+    def _cut(self, stretches: DataFrame) -> DataFrame:
+        """Give each stretch its document's ``row`` and its ``excerpt``. A text is split at most once."""
+        uses = stretches.groupBy("doc_no").agg(
+            F.collect_list(F.struct(*stretches.drop("doc_no").columns)).alias("uses")
+        )
         named = uses.join(self.sizes.select("doc_no", "doc_key", "origin", "size"), "doc_no")
-        return named.join(one_row_per(rows, "doc_key", "origin"), ["doc_key", "origin"])
+        keys = ["doc_key", "origin"]
+        rows = self.documents.select(doc_key(), _origin(), whole_row())
+        joined = _never_broadcast(named).join(without_repeats(rows, self.sizes.select(keys)), keys)
+        words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}\s*"), 0)
+        split = joined.withColumn("words", F.when(F.expr("array_min(uses.n_words) < size"), words))
+        excerpt = "if(n_words = size, row.text, array_join(slice(words, first_word + 1, n_words), ''))"
+        return split.selectExpr("*", "inline(uses)").withColumn("excerpt", F.expr(excerpt))
 
 
 def plan_mix(
@@ -94,13 +111,14 @@ def plan_mix(
     """Plan a mix of ``share`` times all words, divided by the ``weight`` of each ``source``.
 
     No source gives more than ``max_epochs`` times its size; what it can't give is shared among the
-    others by weight. Every source gives its target to the nearest word, because the last shard makes
-    up for the luck of the draws. Only the last block of an epoch or of a source's part is short.
-    The same rows and seed give the same mix, however they are partitioned.
+    others by weight. Every source gives its target to the nearest word, and every shard but the last has
+    exactly ``shard_blocks``. Only the last block of an epoch or of a source's part is short. The same
+    rows and seed give the same mix, however they are partitioned; ties are broken by seeded hashes.
 
     A null source is a source like any other. One without a positive weight has the target 0, and one
-    listed twice the sum of its weights. A null or empty text has size 0 and is never taken. Repeated
-    rows and rows without an id each count as a document. An empty table gives an empty mix.
+    listed twice the sum of its weights. A null or empty text has size 0 and is never taken, and a very
+    long one just fills many blocks. Repeated rows and rows without an id each count as a document. Other
+    columns, whatever their names, only pass through ``mixed_documents``. An empty table gives an empty mix.
     """
     if min(max_epochs, block_words, shard_blocks) < 1 or share < 0:
         raise ValueError("Epochs, block and shard sizes must be positive, and the share not negative")
@@ -169,53 +187,42 @@ def _quotas(targets: DataFrame, block_words: int) -> DataFrame:
 def _slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """Deal each source's slots, numbered from 0, to the output shards.
 
-    Sources hold a ticket per slot. A shard draws ``shard_blocks`` tickets with replacement, so its
-    counts per source are multinomial. It takes that many of each source's next slots, while they last.
+    Sources hold a ticket per slot, and shards draw ``shard_blocks`` each from the shuffled tickets. Their
+    counts per source are thus multinomial, on the condition that each source's total is its quota. Free
+    draws would miss a small source's target by far. A shard takes that many of each source's next slots.
     """
-    sources, tasks = sources.where("n_slots > 0"), shuffle_partitions(sources)
+    sources = sources.where("n_slots > 0")
     n_tickets = sources.agg(F.sum("n_slots")).first()[0] or 1
-    last_shard = (n_tickets - 1) // shard_blocks
     firsts = f"sequence(slots_through - n_slots, slots_through - 1, {_TICKETS_PER_ROW})"
     following = f"sequence(first, least(first + {_TICKETS_PER_ROW}, slots_through) - 1)"
-    tickets = (
+    drawn = (
         sources.selectExpr("source_no", "slots_through", f"explode({firsts}) AS first")
-        .repartition(tasks, "first")
+        .repartition(shuffle_partitions(sources), "first")
         .selectExpr("source_no", f"explode({following}) AS ticket")
+        .selectExpr("source_no", f"{_shuffled('ticket', f'{n_tickets}L', str(seed))} AS position")
     )
-    draws = sources.sparkSession.range(last_shard * shard_blocks).selectExpr(
-        f"id div {shard_blocks} AS shard", f"pmod(xxhash64(id, {seed}), {n_tickets}) AS ticket"
-    )
-    counts = draws.join(_never_broadcast(tickets), "ticket").groupBy("source_no", "shard").count()
-    remainder = sources.selectExpr("source_no", f"{last_shard}L AS shard", "n_slots AS count")
-    return (
-        _with_first_slots(counts.unionByName(remainder))
-        .join(sources, "source_no")
-        .where("first < n_slots")
-        .repartition(tasks, "shard", "source_no")
-        .selectExpr("*", "explode(sequence(first, least(first + count, n_slots) - 1)) AS slot")
+    in_turn = number_rows(conclude(drawn), ["source_no", "position"], "turn", after=-1)
+    return lookup(in_turn, sources, "source_no", "inner").selectExpr(
+        "* EXCEPT (turn)", "turn - (slots_through - n_slots) AS slot", f"position div {shard_blocks} AS shard"
     )
 
 
-def _with_first_slots(counts: DataFrame) -> DataFrame:
-    """Add to each shard's ``count`` of a source's slots how many the shards before it take, as ``first``.
+def _shuffled(index: str, size: str, key: str) -> str:
+    """SQL for a keyed permutation of the numbers below ``size``.
 
-    The sum runs within ranges of shards and then over their totals, so no task gets a whole source.
+    It is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which needs no table and fits any size.
+    """
+    partner = f"pmod(pmod(xxhash64({key}, step), {size}) - x, {size})"
+    return f"""
+        aggregate(sequence(1, {_SHUFFLE_STEPS}), {index},
+            (x, step) -> if(xxhash64({key}, step, greatest(x, {partner})) < 0, {partner}, x))
     """
-    ranged = counts.selectExpr("*", f"shard div {_SHARDS_PER_RANGE} AS range")
-    totals = ranged.groupBy("source_no", "range").agg(F.expr("sum(count) AS total"))
-    before_range = "sum(total) OVER (PARTITION BY source_no ORDER BY range) - total"
-    within_range = "sum(count) OVER (PARTITION BY source_no, range ORDER BY shard) - count"
-    offsets = totals.selectExpr("source_no", "range", f"{before_range} AS offset")
-    return ranged.join(offsets, ["source_no", "range"]).selectExpr(
-        *counts.columns, f"offset + {within_range} AS first"
-    )
 
 
 def _permuted(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Give each slot its ``epoch``, its ``block``, and the ``room`` left in its source's quota.
 
-    The permutation is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which needs no
-    table and fits any number of blocks. An epoch's short block stays last.
+    An epoch's short block stays last.
     """
     placed = slots.selectExpr(
         "*",
@@ -223,17 +230,13 @@ def _permuted(slots: DataFrame, block_words: int, seed: int) -> DataFrame:
         "slot % n_blocks AS turn",
         f"source_size div {block_words} AS n_full",
     ).selectExpr("*", f"xxhash64(origin, epoch, {seed}) AS key")
-    partner = "pmod(pmod(xxhash64(key, step), n_full) - x, n_full)"
-    shuffled = f"""
-        aggregate(sequence(1, {_SHUFFLE_STEPS}), turn,
-            (x, step) -> if(xxhash64(key, step, greatest(x, {partner})) < 0, {partner}, x))
-    """
     return placed.selectExpr(
         "shard",
+        "position",
         "source_no",
         "slot",
         "epoch",
-        f"if(turn < n_full, {shuffled}, turn) AS block",
+        f"if(turn < n_full, {_shuffled('turn', 'n_full', 'key')}, turn) AS block",
         f"least({block_words}, quota - epoch * source_size - turn * {block_words}) AS room",
     )
 
@@ -250,7 +253,7 @@ def _excerpts(laid_out: DataFrame, slots: DataFrame, block_words: int) -> DataFr
     stop = f"least(start + size, block * {block_words} + room)"
     stretch = f"int({first} - start) AS first_word", f"int({stop} - {first}) AS n_words"
     joined = pieces.join(_never_broadcast(slots), ["source_no", "block"])
-    return joined.selectExpr("shard", "slot", "epoch", "doc_no", *stretch).where("n_words > 0")
+    return joined.selectExpr("shard", "position", "slot", "epoch", "doc_no", *stretch).where("n_words > 0")
 
 
 def _never_broadcast(exploded: DataFrame) -> DataFrame:

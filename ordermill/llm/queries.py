@@ -31,8 +31,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by four-word shingles and a similarity of 0.85."""
-    copies = find_near_copies(read_documents(spark, data_dir), words=4, threshold=0.85)
-    return copies.select("doc_id", "n_shingles", "component_id", "n_links")
+    copies = find_near_copies(read_documents(spark, data_dir), words=4, threshold=0.85, count_links=False)
+    return copies.select("doc_id", "n_shingles", "component_id")
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with the source weights 1, 2, 3, 1, ... takes from each document."""
     documents = read_documents(spark, data_dir)
-    return plan_mix(documents, rotating_weights(documents, (1, 2, 3)), share=1.0, max_epochs=3).usage()
+    mix = plan_mix(documents, rotating_weights(documents, (1, 2, 3)), share=1.0, max_epochs=3)
+    return mix.usage(mix.blocks())
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def folder(spark, tmp_path_factory) -> str:
     ("query", "solve"),
     [
         (queries.license_scan, brute_force.license_scan),
-        (queries.jaccard_join, brute_force.jaccard_join),
+        (queries.jaccard_join, brute_force.jaccard_components),
         (queries.token_shards, brute_force.token_shards),
         (queries.exact_dedup, brute_force.exact_dedup),
         (queries.substring_dedup, brute_force.substring_dedup),

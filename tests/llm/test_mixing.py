@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 
-from ordermill.llm import mixing
 from ordermill.llm.mixing import plan_mix, rotating_weights
 from tests.llm import brute_force
 from tests.llm.samples import COLUMNS
@@ -36,7 +35,8 @@ def mix(spark, rows):
 
 @pytest.fixture(scope="module")
 def blocks(mix) -> list:
-    return mix.blocks().collect()
+    words = r"flatten(transform(pieces.text, text -> regexp_extract_all(text, r'\S+', 0))) AS words"
+    return mix.blocks().selectExpr("*", words).collect()
 
 
 def test_each_source_gives_its_capped_target_to_the_word(rows, mix):
@@ -45,7 +45,7 @@ def test_each_source_gives_its_capped_target_to_the_word(rows, mix):
         sizes[source] += len(text.split())
     targets = brute_force.source_targets(sizes, WEIGHTS, sizes.total())
     assert targets["tiny"] == 3 * sizes["tiny"] and targets["hot"] < sizes["hot"]
-    for doc_id, size, source_size, target, own in rows_of(mix.usage()):
+    for doc_id, size, source_size, target, own, _ in rows_of(mix.usage()):
         source = rows[doc_id][3]
         assert (source_size, target) == (sizes[source], pytest.approx(float(targets[source])))
         assert size * (target // max(source_size, 1)) <= own <= 3 * size
@@ -58,6 +58,8 @@ def test_blocks_documents_and_usage_describe_the_same_words(rows, mix, blocks):
     documents = mix.mixed_documents().collect()
     assert Counter(word for row in documents for word in row.text.split()) == in_blocks
     assert all(row.n_chars == len(row.text) and row.source == rows[row.doc_id][3] for row in documents)
+    assert all(row.text in rows[row.doc_id][1] for row in documents)
+    assert rows_of(mix.usage(mix.blocks())) == rows_of(mix.usage())
     taken = Counter(dict(rows_of(mix.usage(), "doc_id taken")))
     assert Counter(int(word.split(":")[0]) for word in in_blocks.elements()) == taken
     assert max(Counter(block.source for block in blocks if len(block.words) != 8).values()) <= 3
@@ -81,11 +83,12 @@ def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark, rows, mix
     assert same == rows_of(mix.usage()) != other
 
 
-def test_shards_get_the_same_slots_when_a_source_is_summed_in_many_ranges(spark, rows, mix, monkeypatch):
-    monkeypatch.setattr(mixing, "_SHARDS_PER_RANGE", 4)
-    weights = frame(spark, "source string, weight int", WEIGHTS.items())
-    excerpts = rows_of(plan_mix(frame(spark, COLUMNS, rows), weights, **OPTIONS).excerpts)
-    assert excerpts == rows_of(mix.excerpts) and max(shard for shard, *_ in excerpts) > 20
+def test_every_shard_but_the_last_is_full_and_takes_each_sources_next_slots(blocks):
+    in_order = sorted(blocks, key=lambda block: block.position)
+    assert [(block.position, block.shard) for block in in_order] == [(i, i // 25) for i in range(len(blocks))]
+    for source in DOCUMENT_COUNTS:
+        slots = [block.slot for block in in_order if block.source == source]
+        assert slots == list(range(len(slots)))
 
 
 def test_a_source_without_a_weight_gives_nothing_even_if_the_others_fall_short(spark, rows):

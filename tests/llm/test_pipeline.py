@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from ordermill.storage import conclude
 from tests.llm import brute_force
@@ -23,13 +25,34 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert [doc_id for doc_id, _ in kept[1]] == [1, 3, 4, 5, 6, 12, 13, None]
     assert [doc_id for doc_id, _ in kept[2]] == [1, 3, 4, 5, 6, 12, None]
     before, after = (sum(len(text.split()) for _, text in rows) for rows in kept[2:])
-    assert abs(after - before) <= 1 and max(Counter(doc_id for doc_id, _ in kept[3]).values()) == 3
+    assert abs(after - before) <= 1 and max(Counter(kept[3]).values()) == 3
+    assert all(text in dict(kept[2])[doc_id] for doc_id, text in kept[3])
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     digests = encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256)", "sha2(decoded_text, 256)")
     assert_same_rows(digests, brute_force.bpe_round_trip(kept[3]))
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, None]),
+        ("exact_dedup", [2, 3, 4, None]),
+        ("jaccard_join", [1, 2, 3, 4, None]),
+        ("source_mix", None),
+        ("bpe_round_trip", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark, name, kept_ids):
+    texts = [(3, prose(3, 90)), (1, None), (2, ""), (3, prose(3, 90)), (None, prose(7, 30_000)), (4, " \n")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents_table(spark, texts), "")
+    if kept_ids:
+        assert rows_of(result, "doc_id") == list(zip(kept_ids))
+    else:
+        words = Counter(doc_id for doc_id, text in rows_of(result, "doc_id text") for _ in text.split())
+        assert words == {3: 3 * 180, None: 30_180 - 3 * 180}
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, as_data_folder(documents_table(spark, []), tmp_path))
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded_text"] and result.isEmpty()

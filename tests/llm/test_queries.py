@@ -6,13 +6,14 @@ import pytest
 
 from ordermill.definitions import sql_definition
 from ordermill.llm import queries
+from ordermill.llm.corpus import read_documents
 from tests.llm import brute_force
 from tests.llm.samples import AWKWARD_TEXTS, as_data_folder, documents_table, edited, prose
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 BRUTE_FORCE = {
     queries.license_scan: brute_force.license_scan,
-    queries.jaccard_join: brute_force.jaccard_join,
+    queries.jaccard_join: brute_force.jaccard_components,
     queries.token_shards: brute_force.token_shards,
     queries.quality_rules: brute_force.quality_counts,
     queries.bpe_round_trip: brute_force.bpe_round_trip,
@@ -50,11 +51,16 @@ def test_odd_rows_get_what_brute_force_gives(spark, folders, query):
     assert_same_rows(result.select(result.columns[: len(expected[0])]), expected)
 
 
+def test_the_mix_of_odd_rows_is_what_brute_force_gives(spark, folders):
+    expected = brute_force.source_mix(rows_of(read_documents(spark, folders["odd"]), "doc_id text source"))
+    assert_same_rows(queries.source_mix(spark, folders["odd"]).drop("first_shard"), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "column", "values"),
     [
         (queries.license_scan, "n_base", [1, 1, 0, 1, 1, 0]),
-        (queries.jaccard_join, "n_links", [3, 3, 0, 3, 3, 0]),
+        (queries.jaccard_join, "component_id", [1, 1, 1, 1, 1, None]),
         (queries.token_shards, "n_tokens > 1", [True] * 5 + [False]),
         (queries.quality_rules, "kept", [True] * 5 + [False]),
         (queries.bpe_round_trip, "n_tokens > 0", [True] * 5 + [False]),
