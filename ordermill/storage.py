@@ -7,9 +7,11 @@ own disk, so losing an executor loses none of them.
 import json
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any
 
@@ -18,6 +20,11 @@ from pyspark.sql import functions as F
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch_parent: ContextVar["Location | None"] = ContextVar("scratch_parent", default=None)
+# Per session, the setting above as it was before each write that is now running turned it on.
+_settings_to_restore: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 class Location:
     """A file or folder, for the few metadata operations that DataFrames don't offer."""
@@ -111,8 +118,8 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder in shared storage that lasts as long as the application."""
-    folder = shared_folder(spark) / f"ordermill-{uuid.uuid4().hex}"
+    """A new, empty folder in shared storage. It lasts as long as the application or ``scratch_scope``."""
+    folder = (_scratch_parent.get() or shared_folder(spark)) / f"ordermill-{uuid.uuid4().hex}"
     folder._file_system.mkdirs(folder._hadoop_path)
     return _until_exit(folder)
 
@@ -128,6 +135,17 @@ def short_lived_folder(spark: SparkSession) -> Iterator[Location]:
         folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block when that ends."""
+    with short_lived_folder(spark) as parent:
+        outer = _scratch_parent.set(parent)
+        try:
+            yield
+        finally:
+            _scratch_parent.reset(outer)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and checkpoint them, so every later use sees the same rows."""
     shared_folder(rows.sparkSession)
@@ -154,15 +172,26 @@ def conclude(rows: DataFrame, location: Location | None = None, **options: Any)
     """
     spark = rows.sparkSession
     location = location or scratch_folder(spark) / "rows"
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(spark):
         rows.write.options(compression="zstd", **options).parquet(location.path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(location.escaped_path())
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so of writes that overlap only the last to end turns it back."""
+    with _settings_lock:
+        _settings_to_restore.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLE_FILES, _settings_to_restore[spark].pop())
+            if not _settings_to_restore[spark]:
+                del _settings_to_restore[spark]
+
+
 def _until_exit(new_folder: Location) -> Location:
     new_folder._file_system.deleteOnExit(new_folder._hadoop_path)
     return new_folder

@@ -7,10 +7,11 @@ import pytest
 
 from ordermill.plans.process import process_orders
 from ordermill.schemas import TABLES
+from ordermill.session import concurrently
 from ordermill.sources.contents import open_files
 from ordermill.sources.csv_files import read_csv, read_staged_csv, write_csv
 from ordermill.sources.folder import first_n_files, inventory, read_source_folder, scan_emails
-from ordermill.storage import conclude, shared_folder, short_lived_folder
+from ordermill.storage import conclude, scratch_folder, scratch_scope, shared_folder, short_lived_folder
 from tests.samples import (
     ODDLY_NAMED_FILES,
     ODDLY_NAMED_LOG,
@@ -168,8 +169,16 @@ def test_short_lived_folders_lie_in_shared_storage_and_are_removed(spark):
     assert not folder.exists() and shared_folder(spark).exists()
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope(spark):
+        within = scratch_folder(spark)
+    assert before.exists() and scratch_folder(spark).exists() and not within.exists()
+
+
 def test_a_concluded_phase_is_read_from_shared_storage_and_changes_no_setting(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    counts = conclude(spark.range(6).selectExpr("id % 2 AS parity").groupBy("parity").count())
+    parities = spark.range(6).selectExpr("id % 2 AS parity").groupBy("parity").count()
+    counts, *_ = concurrently(spark, *[lambda: conclude(parities)] * 4)
     assert rows_of(counts) == [(0, 3), (1, 3)]
     assert "Exchange" not in final_plan(counts) and spark.conf.get(setting) == "false"
