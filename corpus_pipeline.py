@@ -14,7 +14,8 @@ from ordermill.llm.mixing import plan_mix, rotating_weights
 from ordermill.llm.quality import filter_quality
 from ordermill.llm.tokens.bpe import encode_documents
 from ordermill.llm.tokens.chunks import tokenizer_file
-from ordermill.storage import conclude, scratch_folder
+from ordermill.operators.rows import spread
+from ordermill.storage import Location, conclude, scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents, each written to shared storage and read again."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark)
-    for name, stage in STAGES:
-        docs = conclude(stage(spark, docs, sf_dir), folder / name)
-    return docs
+    documents = spread(read_documents(spark, sf_dir))
+
+    def through(stages: list, folder: Location) -> DataFrame:
+        # A stage's input and working tables are removed as soon as its own result is written.
+        *earlier, (name, stage) = stages
+        with scratch_scope(spark):
+            docs = through(earlier, scratch_folder(spark)) if earlier else documents
+            return conclude(stage(spark, docs, sf_dir), folder / name)
+
+    return through(STAGES, scratch_folder(spark))

@@ -32,6 +32,13 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def split_words(text: Column | str) -> Column:
+    """Each ``WORD`` of a text. Splitting at one character is faster than matching the pattern."""
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import WORD, whole_text
+from ordermill.llm.corpus import split_words, whole_text
 
 # The classes that a text's characters fall into, as regular expressions. Symbols are in none.
 CHARACTER_CLASSES = {
@@ -22,9 +22,11 @@ CHARACTER_CLASSES = {
 WORD_ENDINGS = ".,;:!?"
 UNTAGGED = ""
 
-_COMMON_WORDS_PER_LANGUAGE = 20
+_COMMON_WORDS_EACH = 20
+_MIN_DOCUMENTS = 50
 # The common words of any language are short. Only the first letter may be a capital.
-_SHORT_WORD = rf"(?<![^ ])(\p{{L}}[\p{{Ll}}\p{{Lo}}\p{{M}}]{{0,5}}+)[{WORD_ENDINGS}]?+(?![^ ])"
+_MAX_LETTERS = 6
+_SHORT_WORD = rf"\A(\p{{L}}[\p{{Ll}}\p{{Lo}}\p{{M}}]{{0,{_MAX_LETTERS - 1}}})[{WORD_ENDINGS}]?\z"
 
 # Rough shares of those classes in running text in the Latin alphabet.
 PROSE = {"lower": 0.775, "space": 0.16, "upper": 0.025, "digit": 0.005, "punctuation": 0.032}
@@ -69,64 +71,52 @@ def language_tag(documents: DataFrame) -> Column:
     return F.coalesce(F.regexp_extract(tag, r"\A\s*(?!und)([a-z]{2,3})(?![a-z])", 1), F.lit(UNTAGGED))
 
 
-def with_character_counts(texts: DataFrame) -> DataFrame:
-    """Add the array ``class_counts``, and as ``unusual`` the ``text`` without its a-z and spaces."""
-    counts = {name: F.regexp_count("unusual", F.lit(members)) for name, members in CHARACTER_CLASSES.items()}
-    counts["space"] += F.col("spaces")
-    counts["lower"] += F.octet_length("text") - F.octet_length("unusual") - F.col("spaces")
-    # Most of a text is plain letters and spaces; only the rest needs a closer look.
-    parts = {
-        "unusual": F.regexp_replace("text", "[a-z ]+", ""),
-        "spaces": F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
-    }
-    return texts.withColumns(parts).withColumn("class_counts", F.array(*counts.values()))
+def common_word_lists(documents: DataFrame) -> dict[str, list[str]]:
+    """Each language's common words: the built-in ones, and for other languages those found in their texts.
+
+    The latter are the twenty short words whose usual spelling the most documents have, if more than half
+    do. A language with few documents gets none.
+    """
+    texts = documents.select(language_tag(documents).alias("language"), whole_text())
+    sizes = texts.groupBy("language").count().where(F.col("count") >= _MIN_DOCUMENTS)
+    unlisted = {language: size for language, size in sizes.collect() if language not in REFERENCES}
+    found = _common_words(texts.where(F.col("language").isin(*unlisted)), unlisted) if unlisted else {}
+    return {language: list(reference.common_words) for language, reference in REFERENCES.items()} | found
 
 
-def measure_references(documents: DataFrame, min_documents: int = 50) -> dict[str, LanguageReference]:
-    """A reference for each ``language_tag`` that has ``min_documents`` with text, from all of those.
+def measure_references(
+    histograms: DataFrame, word_lists: Mapping[str, list[str]]
+) -> dict[str, LanguageReference]:
+    """A reference for each ``language`` with enough documents, from the histograms of them all.
 
-    A class's share is its median over the documents, in thousandths. The common words are the twenty
-    short words that the most documents have, if more than half do. So junk that fills up to a third of
-    a corpus hardly moves a reference. What is collected is bounded by the possible tags.
+    A class's share is its median over the documents, in thousandths, so junk that fills up to a third of
+    a corpus hardly moves it. What is collected is bounded by the possible tags and the listed words.
     """
-    texts = documents.select(language_tag(documents).alias("language"), whole_text()).where("text <> ''")
-    shares = (F.col("class_counts")[i] / F.length("text") for i in range(len(CHARACTER_CLASSES)))
-    medians = (F.median(F.floor(1000 * share + 0.5)) for share in shares)
-    profiles = with_character_counts(texts).groupBy("language").agg(F.count("*").alias("n"), *medians)
-    found = {language: rest for language, *rest in profiles.where(F.col("n") >= min_documents).collect()}
-    if not found:
-        return {}
-    references, words = {}, _common_words(texts, {language: rest[0] for language, rest in found.items()})
-    for language, (_, *classes) in sorted(found.items()):
-        scaled = (median / max(1000, sum(classes)) for median in classes)
-        references[language] = LanguageReference(words[language], dict(zip(CHARACTER_CLASSES, scaled)))
+    shares = (F.col("class_counts")[i] / F.col("n_characters") for i in range(len(CHARACTER_CLASSES)))
+    middles = (F.median(F.floor(1000 * share + 0.5)) for share in shares)
+    by_language = histograms.where("n_words > 0").groupBy("language")
+    totals = by_language.agg(F.count("*").alias("documents"), F.sum("n_words"), *middles)
+    has_list = F.col("language").isin(*word_lists)
+    listed = histograms.where(has_list).select("language", F.explode("word_counts"))
+    uses = {(language, word): n for language, word, n in listed.groupBy("language", "key").sum().collect()}
+    references = {}
+    for language, _, n_words, *medians in totals.where(F.col("documents") >= _MIN_DOCUMENTS).collect():
+        references[language] = LanguageReference(
+            {word: uses.get((language, word), 0) / n_words for word in word_lists.get(language, ())},
+            {name: median / max(1000, sum(medians)) for name, median in zip(CHARACTER_CLASSES, medians)},
+        )
     return references
 
 
-def _common_words(texts: DataFrame, documents: dict[str, int]) -> dict[str, dict[str, float]]:
-    words = texts.select("language", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-    short = F.regexp_extract_all(F.array_join("words", " "), F.lit(_SHORT_WORD))
-    lowered = F.transform(short, lambda word: F.lower(word))
-    bags = words.select("language", F.size("words").alias("n_words"), lowered.alias("short"))
-    # One pass counts three things: all words under a null word, a word's documents, and its uses.
-    listed = bags.selectExpr("*", "array_distinct(short) AS different").selectExpr(
-        "language",
-        "n_words",
-        "size(different) AS n_different",
-        "concat(array(NULL), different, short) AS entries",
-    )
-    counts = (
-        listed.selectExpr("* EXCEPT (entries)", "posexplode(entries) AS (place, word)")
-        .groupBy("language", "word")
-        .agg(
-            F.expr("count_if(place <= n_different) AS holders"),
-            F.expr("sum(if(place = 0, n_words, int(place > n_different))) AS uses"),
-        )
-    )
-    rank = F.expr("row_number() OVER (PARTITION BY language ORDER BY holders DESC, uses DESC, word)")
-    leading = counts.withColumn("rank", rank).where(F.col("rank") <= 1 + _COMMON_WORDS_PER_LANGUAGE).collect()
-    totals, shares = {row.language: row.uses for row in leading if row.word is None}, defaultdict(dict)
-    for row in sorted(leading, key=lambda row: row["rank"]):
-        if row.word and row.language in documents and 2 * row.holders > documents[row.language]:
-            shares[row.language][row.word] = row.uses / totals[row.language]
-    return shares
+def _common_words(texts: DataFrame, documents: dict[str, int]) -> dict[str, list[str]]:
+    spellings = texts.select("language", F.explode(F.array_distinct(split_words("text"))).alias("spelling"))
+    counted = spellings.where(F.length("spelling") <= _MAX_LETTERS + 1).groupBy(spellings.columns).count()
+    word = F.lower(F.regexp_extract("spelling", _SHORT_WORD, 1)).alias("word")
+    words = counted.groupBy("language", word).agg(F.expr("max(count) AS holders")).where("word <> ''")
+    place = F.expr("row_number() OVER (PARTITION BY language ORDER BY holders DESC, word)")
+    ranked = words.withColumn("place", place)
+    lists = defaultdict(list)
+    for row in sorted(ranked.where(F.col("place") <= _COMMON_WORDS_EACH).collect()):
+        if 2 * row.holders > documents[row.language]:
+            lists[row.language].append(row.word)
+    return lists

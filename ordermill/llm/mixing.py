@@ -17,6 +17,7 @@ from ordermill.llm.corpus import (
     doc_id,
     doc_key,
     shuffle_partitions,
+    split_words,
     whole_row,
     whole_text,
     without_repeats,
@@ -122,7 +123,7 @@ def plan_mix(
     """
     if min(max_epochs, block_words, shard_blocks) < 1 or share < 0:
         raise ValueError("Epochs, block and shard sizes must be positive, and the share not negative")
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
+    size = F.size(split_words(whole_text())).cast("bigint")
     sizes = conclude(documents.select(doc_id(), doc_key(), _origin(), size.alias("size")))
     sources = _quotas(_targets(sizes, weights, share, max_epochs), block_words)
     laid_out = number_rows(

@@ -1,29 +1,34 @@
 """Quality rules: reject documents that are too short, repetitive, or unlike prose in any language.
 
-Once the languages' references have been measured, everything is a column expression on the document's
-own row. There is no Python and no shuffle of text, and a document costs what sorting its words does.
+One pass of column expressions gives each document its counts and histograms. The languages' references
+are aggregated from those, and the distances follow. There is no Python and no shuffle of text, and a
+document costs what sorting its words does.
 """
 
+import json
 import math
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import WORD, doc_id, whole_row, whole_text
+from ordermill.llm.corpus import WORD, doc_id, split_words, whole_row, whole_text
 from ordermill.llm.languages import (
     CHARACTER_CLASSES,
     REFERENCES,
     UNTAGGED,
     WORD_ENDINGS,
     LanguageReference,
+    common_word_lists,
     language_tag,
     measure_references,
-    with_character_counts,
 )
 from ordermill.operators.rows import filter_computed
+from ordermill.storage import conclude
+
+References = Mapping[str, LanguageReference]
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,8 @@ class QualityRules:
 
     A histogram of fewer observations than its guard isn't judged. Above the guard, the limit is
     widened by what sampling alone adds to the distance, so short documents aren't at a disadvantage.
-    Without given ``references``, they are measured on the documents themselves, and built-in ones stand
-    in for English, German, French and Spanish where those are too rare for that.
+    Without given ``references``, they are measured on the documents that pass the base rules. Built-in
+    ones stand in for English, German, French and Spanish where those are too rare for that.
     """
 
     min_words: int = 50
@@ -42,7 +47,7 @@ class QualityRules:
     max_word_distance: float = 0.27
     character_guard: int = 200
     word_guard: int = 50
-    references: Mapping[str, LanguageReference] | None = None
+    references: References | None = None
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -70,7 +75,12 @@ def filter_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     return filter_computed(_assessed(documents, whole_row(), rules), "kept").select("row.*")
 
 
-def jensen_shannon_distance(counts: Column, shares: Iterable[float]) -> Column:
+def corpus_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> References:
+    """The references by which these documents are judged, to judge later ones alike and in one pass."""
+    return _measured(documents, doc_id(), rules)[1]
+
+
+def jensen_shannon_distance(counts: Column, shares: Column | list[float]) -> Column:
     """The distance between an array of counts and a distribution; null if all counts are zero."""
 
     def bin_divergence(seen: Column, expected: Column) -> Column:
@@ -79,58 +89,74 @@ def jensen_shannon_distance(counts: Column, shares: Iterable[float]) -> Column:
 
     def distance(histogram: Column) -> Column:
         seen = _let(_total(histogram), lambda total: F.transform(histogram, lambda n: F.try_divide(n, total)))
-        expected = F.lit([float(share) for share in shares])
-        return F.sqrt(F.abs(_total(F.zip_with(seen, expected, bin_divergence))) / 2)
+        return F.sqrt(F.abs(_total(F.zip_with(seen, F.lit(shares), bin_divergence))) / 2)
 
     return _let(counts, distance)
 
 
 def _assessed(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
-    if rules.references is None:
-        rules = replace(rules, references=REFERENCES | measure_references(documents))
-    wordy = {tag: reference for tag, reference in rules.references.items() if reference.common_words}
-    if not wordy:
+    measured, references = _measured(documents, carried, rules)
+    wordy = {tag: reference for tag, reference in references.items() if reference.common_words}
+    distances = {
+        "character_distance": _character_distance(references.values()),
+        "word_distance": _word_distance(wordy.values()),
+    }
+    shown = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+    judged = measured.withColumns(distances)
+    return judged.select(measured.columns[0], *shown, _kept(rules, wordy), *distances)
+
+
+def _measured(documents: DataFrame, carried: Column, rules: QualityRules) -> tuple[DataFrame, References]:
+    if rules.references is not None:
+        words = set().union(*(reference.common_words for reference in rules.references.values()))
+        return _histograms(documents, carried, words, rules), rules.references
+    lists = common_word_lists(documents)
+    histograms = conclude(_histograms(documents, carried, set().union(*lists.values()), rules))
+    return histograms, REFERENCES | measure_references(histograms.where("NOT base_failed"), lists)
+
+
+def _histograms(documents: DataFrame, carried: Column, common: set[str], rules: QualityRules) -> DataFrame:
+    """All that is needed of each text: its counts, ``class_counts``, ``word_counts`` and ``base_failed``."""
+    if not common:
         raise ValueError("At least one reference must have common words")
-    has_reference = language_tag(documents).isin(UNTAGGED, *wordy).alias("has_reference")
-    rows = with_character_counts(documents.select(carried, whole_text(), has_reference))
+    rows = documents.select(carried, whole_text(), language_tag(documents).alias("language"))
     parts = rows.withColumns(
         {
-            "words": F.regexp_extract_all("text", F.lit(WORD), 0),
+            "words": split_words("text"),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            # Most of a text is plain letters and spaces; only the rest needs a closer look.
+            "unusual": F.regexp_replace("text", r"[a-z\s]+", ""),
         }
     ).withColumn("word_chars", F.length(F.array_join("words", "")))
     counts = {
+        "n_characters": F.length("text"),
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
         "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
     }
-    distances = {
-        "character_distance": _character_distance(rules.references.values()),
-        "word_distance": _word_distance(wordy.values()),
-    }
-    measures = {name: count.cast("bigint") for name, count in counts.items()} | distances
-    measured = parts.withColumns(measures | {"n_characters": F.length("text")})
-    return measured.select(rows.columns[0], *counts, *_verdicts(rules), *distances)
+    measures = {name: count.cast("bigint") for name, count in counts.items()}
+    measures |= {"class_counts": _class_counts(), "word_counts": _word_counts(common)}
+    failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    measured = parts.withColumns(measures)
+    return measured.select(rows.columns[0], "language", *measures, F.expr(failed).alias("base_failed"))
 
 
-def _verdicts(rules: QualityRules) -> tuple[Column, Column]:
+def _kept(rules: QualityRules, wordy: References) -> Column:
     def beyond(distance: str, limit: float, bins: int, observations: str, guard: int) -> Column:
         # A sample of n from the reference itself diverges from it by about (bins - 1) / (8 n ln 2).
         widened = f"sqrt({limit**2}D + try_divide({(bins - 1) / (8 * math.log(2))}D, {observations}))"
         return F.expr(f"{observations} >= {guard} AND coalesce({distance} > {widened}, false)")
 
     class_bins = len(CHARACTER_CLASSES)
-    word_bins = max(len(reference.common_words) for reference in rules.references.values()) + 1
+    word_bins = max(len(reference.common_words) for reference in wordy.values()) + 1
     odd_characters = beyond(
         "character_distance", rules.max_character_distance, class_bins, "n_characters", rules.character_guard
     )
     odd_words = beyond("word_distance", rules.max_word_distance, word_bins, "n_words", rules.word_guard)
-    repetitive = F.expr(f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
-    base_failed = (F.col("n_words") < rules.min_words) | repetitive
-    kept = ~(base_failed | odd_characters | (F.col("has_reference") & odd_words))
-    return base_failed.alias("base_failed"), kept.alias("kept")
+    has_reference = F.col("language").isin(UNTAGGED, *wordy)
+    return (~(F.col("base_failed") | odd_characters | (has_reference & odd_words))).alias("kept")
 
 
 def _repeated_words(words: Column) -> Column:
@@ -170,33 +196,39 @@ def _tied(windows: Column, key: Callable[[Column], Column], start: Callable[[Col
     return _let(F.sort_array(windows), starts)
 
 
-def _character_distance(references: Collection[LanguageReference]) -> Column:
-    """The histogram has a bin for each class of characters and one for all other characters."""
-    profiles = {tuple(map(reference.character_classes.get, CHARACTER_CLASSES)) for reference in references}
-    return _let(
-        F.col("class_counts"),
-        lambda found: _nearest(_distance_with_rest(found, F.length("text"), shares) for shares in profiles),
-    )
-
+def _class_counts() -> Column:
+    counts = {name: F.regexp_count("unusual", F.lit(members)) for name, members in CHARACTER_CLASSES.items()}
+    counts["lower"] += F.col("word_chars") - F.length("unusual")
+    counts["space"] += F.length("text") - F.col("word_chars")
+    return F.array(*counts.values())
 
-def _word_distance(references: Collection[LanguageReference]) -> Column:
-    """The histogram has a bin for each of a language's common words and one for all other words.
 
-    A common word may be capitalised, and followed by a punctuation mark.
-    """
-    profiles = [reference.common_words for reference in references]
-    spellings = {spelling for word in set().union(*profiles) for spelling in (word, word.capitalize())}
+def _word_counts(common: set[str]) -> Column:
+    """A map from each common word to its uses. It may be capitalised, and followed by a punctuation mark."""
+    spellings = {spelling for word in common for spelling in (word, word.capitalize())}
     forms = sorted(spelling + ending for spelling in spellings for ending in ("", *WORD_ENDINGS))
     literals = ", ".join(f"string(X'{form.encode().hex()}')" for form in forms)
     joined = F.array_join(F.expr(f"filter(words, word -> word IN ({literals}))"), " ")
-    common = F.sort_array(F.split(F.regexp_replace(F.lower(joined), f"[{WORD_ENDINGS}]", ""), " "))
+    found = F.split(F.regexp_replace(F.lower(joined), f"[{WORD_ENDINGS}]", ""), " ")
+    return _let(F.sort_array(found), _run_lengths)
+
+
+def _character_distance(references: Collection[LanguageReference]) -> Column:
+    """The histogram has a bin for each class of characters and one for all other characters."""
+    profiles = [[float(own.character_classes[name]) for name in CHARACTER_CLASSES] for own in references]
+    histogram = F.col("class_counts"), F.col("n_characters")
+    return F.array_min(F.transform(F.lit(profiles), lambda shares: _distance_with_rest(*histogram, shares)))
 
-    def distance(found: Column, shares: Mapping[str, float]) -> Column:
-        counts = F.transform(F.split(F.lit(" ".join(shares)), " "), lambda word: _or_zero(found[word]))
-        return _distance_with_rest(counts, F.size("words"), shares.values())
 
-    counted = _let(common, _run_lengths)
-    return _let(counted, lambda found: _nearest(distance(found, shares) for shares in profiles))
+def _word_distance(references: Collection[LanguageReference]) -> Column:
+    """The histogram has a bin for each of a language's common words and one for all other words."""
+
+    def distance(shares: Column) -> Column:
+        counts = F.transform(F.map_keys(shares), lambda word: _or_zero(F.col("word_counts")[word]))
+        return _distance_with_rest(counts, F.col("n_words"), F.map_values(shares))
+
+    profiles = json.dumps([dict(reference.common_words) for reference in references])
+    return F.array_min(F.transform(F.from_json(F.lit(profiles), "array<map<string, double>>"), distance))
 
 
 def _run_lengths(ordered: Column) -> Column:
@@ -212,13 +244,10 @@ def _run_lengths(ordered: Column) -> Column:
     return F.map_from_arrays(F.array_distinct(ordered), _let(ends, lengths))
 
 
-def _distance_with_rest(counts: Column, total: Column, shares: Collection[float]) -> Column:
+def _distance_with_rest(counts: Column, total: Column, shares: Column) -> Column:
     histogram = _let(counts, lambda known: F.concat(known, F.array(total - _total(known))))
-    return jensen_shannon_distance(histogram, [*shares, max(0, 1 - sum(shares))])
-
-
-def _nearest(distances: Iterable[Column]) -> Column:
-    return F.array_min(F.array(*distances))
+    rest = F.greatest(1 - _total(shares), F.lit(0.0))
+    return jensen_shannon_distance(histogram, F.concat(shares, F.array(rest)))
 
 
 def _or_zero(number: Column) -> Column:

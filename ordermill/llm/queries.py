@@ -21,6 +21,7 @@ from ordermill.llm.tokens.chunks import tokenizer_file
 from ordermill.llm.tokens.counts import count_tokens
 from ordermill.llm.tokens.links import count_links, score_links
 from ordermill.llm.tokens.shards import write_token_shards
+from ordermill.operators.rows import spread
 from ordermill.storage import conclude, scratch_folder
 
 
@@ -44,7 +45,7 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is fit to keep."""
-    return assess_quality(read_documents(spark, data_dir))
+    return assess_quality(spread(read_documents(spark, data_dir)))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -255,19 +255,15 @@ def character_counts(text: str) -> list[int]:
     return [len(regex.findall(members, text)) for members in CHARACTER_CLASSES.values()]
 
 
-def language_reference(texts: list[str]) -> LanguageReference:
-    def short_words(text):
-        found = (regex.fullmatch(r"(\p{L}[\p{Ll}\p{Lo}\p{M}]{0,5})[.,;:!?]?", word) for word in words_of(text))
-        return [match[1].lower() for match in found if match]
+def bare_words(text: str) -> Counter:
+    return Counter(re.sub(r"[.,;:!?]\Z", "", word) for word in words_of(text))
 
+
+def language_reference(texts: list[str], common_words) -> LanguageReference:
     thousandths = [[int(1000 * (n / len(text)) + 0.5) for n in character_counts(text)] for text in texts]
-    medians = list(map(statistics.median, zip(*thousandths)))
-    uses = Counter(word for text in texts for word in short_words(text))
-    holders = Counter(word for text in texts for word in set(short_words(text)))
-    leading = sorted(uses, key=lambda word: (-holders[word], -uses[word], word))[:20]
-    total = sum(len(words_of(text)) for text in texts)
+    medians, uses = list(map(statistics.median, zip(*thousandths))), bare_words(" ".join(texts))
     return LanguageReference(
-        {word: uses[word] / total for word in leading if 2 * holders[word] > len(texts)},
+        {word: (uses[word] + uses[word.capitalize()]) / uses.total() for word in common_words},
         {name: median / max(1000, sum(medians)) for name, median in zip(CHARACTER_CLASSES, medians)},
     )
 
@@ -284,8 +280,7 @@ def quality_verdicts(texts, references):
         return found**2 <= limit**2 + (bins - 1) / (8 * total * math.log(2))
 
     for (doc_id, text), (*_, failed) in zip(texts, quality_counts(texts)):
-        words = Counter(re.sub(r"[.,;:!?]\Z", "", word) for word in words_of(text))
-        by_class, by_word = [], []
+        words, by_class, by_word = bare_words(text), [], []
         for reference in references:
             by_class.append(distance(character_counts(text), len(text), reference.character_classes.values()))
             uses = [words[word] + words[word.capitalize()] for word in reference.common_words]

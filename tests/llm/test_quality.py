@@ -6,8 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import queries
-from ordermill.llm.languages import REFERENCES, LanguageReference, measure_references
-from ordermill.llm.quality import QualityRules, assess_quality, filter_quality, jensen_shannon_distance
+from ordermill.llm.languages import REFERENCES, LanguageReference
+from ordermill.llm.quality import (
+    QualityRules,
+    assess_quality,
+    corpus_references,
+    filter_quality,
+    jensen_shannon_distance,
+)
 from tests.llm import brute_force
 from tests.llm.samples import documents_table, prose, texts_table
 from tests.support import assert_same_rows, final_plan, frame, rows_of
@@ -54,13 +60,16 @@ def test_the_spelling_of_a_tag_does_not_matter_and_an_untagged_text_is_judged(sp
 
 def test_references_are_measured_despite_a_third_of_junk_and_verdicts_equal_brute_force(spark):
     # An invented language: the made-up prose with other letters.
-    foreign = [prose(seed, 150 + seed).translate(str.maketrans("aeot", "ươôk")) for seed in range(60)]
+    letters = str.maketrans("aeot", "ươôk")
+    foreign = [prose(seed, 150 + seed).translate(letters) for seed in range(60)]
     tagged = [*foreign, *["MUA ngay 1234 " * 50] * 30]
     texts = list(enumerate([*tagged, foreign[0], prose(0, 300), GERMAN, KEYWORDS, prose(0, 300).upper()]))
     rows = ((doc_id, text, "XX-yy" if doc_id < len(tagged) else None) for doc_id, text in texts)
     documents = frame(spark, "doc_id bigint, text string, lang string", rows)
-    measured = brute_force.language_reference(tagged)
-    assert measure_references(documents) == {"xx": measured} and "ngay" not in measured.common_words
+    references = corpus_references(documents)
+    common_words = "the of and to a in is that for it was on with as".translate(letters).split()
+    measured = brute_force.language_reference(foreign, common_words)
+    assert references == REFERENCES | {"xx": measured}
 
     expected = list(brute_force.quality_verdicts(texts, [measured, *REFERENCES.values()]))
     assert [row[1] for row in expected] == [True] * 60 + [False] * 30 + [True, True, True, False, False]
@@ -79,11 +88,11 @@ def test_a_document_exactly_at_the_base_limits_passes(spark):
 
 def test_the_filter_measures_once_without_python_or_a_shuffle(spark):
     documents = documents_table(spark, [(1, prose(0, 300)), (2, "short")])
-    kept = filter_quality(documents.hint("coalesce", 1))
+    kept = filter_quality(documents.hint("coalesce", 1), QualityRules(references=REFERENCES))
     plan = final_plan(kept)
     assert plan.count("xxhash64") == plan.count("map_from_arrays") == 1
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
-    assert kept.collect() == documents.where("doc_id = 1").collect()
+    assert kept.collect() == filter_quality(documents).collect() == documents.where("doc_id = 1").collect()
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, data_dir):
