@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import doc_id, doc_key, shuffle_partitions, whole_text
+from ordermill.operators.rows import filter_computed
 from ordermill.storage import conclude
 
 _HASH_BYTES = 16
@@ -46,10 +47,16 @@ def remove_common_lines(
 
 def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
     lines = texts.selectExpr("doc_id", "doc_key", r"posexplode(split(text, '\n')) AS (position, line)")
-    stripped = lines.withColumn("line", F.btrim("line", F.lit(string.whitespace)))
+    stripped = lines.withColumn("line", _stripped(F.col("line")))
     digest = F.unhex(F.substring(F.sha2(_ascii_lower(F.col("line")), 256), 1, 2 * _HASH_BYTES))
-    long_enough = stripped.where(F.length("line") >= min_length)
-    return long_enough.select("doc_id", "doc_key", "position", digest.alias("line_hash"))
+    hashed = stripped.withColumn("line_hash", F.when(F.length("line") >= min_length, digest)).drop("line")
+    return filter_computed(hashed, "line_hash IS NOT NULL")
+
+
+def _stripped(line: Column) -> Column:
+    """``btrim`` indexes every character of its input, so it gets only the lines that may need it."""
+    first, last = (F.substring(line.cast("binary"), end, 1) for end in (1, -1))
+    return F.when(F.least(first, last) > b" ", line).otherwise(F.btrim(line, F.lit(string.whitespace)))
 
 
 def _ascii_lower(line: Column) -> Column:
