@@ -52,7 +52,8 @@ def test_each_whole_notice_and_name_gets_its_own_label_and_no_kindred_one(spark)
 
 def test_a_long_template_does_not_widen_the_blocks_of_a_short_one(spark):
     templates = [Template("short", "red green blue"), Template("long", " ".join(map(str, range(170))))]
-    assert labels(spark, [f"red {'word ' * 20} green blue", "blue, green and red"], templates) == ["", "short"]
+    texts = [f"red {'word ' * 20} green blue", "blue, green and red"]
+    assert labels(spark, texts, templates) == ["", "short"]
 
 
 def test_a_template_needs_words(spark):
