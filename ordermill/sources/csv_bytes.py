@@ -15,7 +15,7 @@ _LINE_BYTES = 64 << 10
 _QUOTE, _CR, _LF = b'"\r\n'
 _BESIDE_QUOTES = list(b'",\r\n')
 # Spark's parser for single records takes this character for a line end.
-_RESERVED = "￿".encode()
+_RESERVED = chr(0xFFFF).encode()
 
 
 class Survey(NamedTuple):

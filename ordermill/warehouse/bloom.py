@@ -16,7 +16,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``file``, ``key`` and ``hash``, sorted by the first two, into a filter per run of a file's keys."""
+    """Turn ``file``, ``key`` and ``hash``, sorted by the first two, into a filter per block of a file."""
     for batch in batches:
         files, keys, hashes = batch["file"].to_numpy(), batch["key"], batch["hash"].to_numpy()
         starts = np.union1d(np.flatnonzero(np.diff(files)) + 1, np.arange(0, len(files), _KEYS_PER_BLOCK))
@@ -26,7 +26,7 @@ def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def probe_blocks(batch: pa.RecordBatch, keys: list[bytes], hashes: np.ndarray) -> pa.RecordBatch:
-    """Whether each ``file`` ``may_hold`` one of the sorted keys. Without ``bits``, only ranges are compared."""
+    """Whether each ``file`` ``may_hold`` one of the sorted keys. Without ``bits``, only ranges count."""
 
     def may_hold(block: dict) -> bool:
         within = hashes[bisect_left(keys, block["least"]) : bisect_right(keys, block["greatest"])]

@@ -49,7 +49,7 @@ class BucketedTable:
 
     @contextmanager
     def _in_catalog(self) -> Iterator[str]:
-        """Spark knows buckets only of catalog tables. This one is external, so dropping it keeps the files."""
+        """Spark knows buckets only of catalog tables. Dropping this external one keeps the files."""
         spark, name = self.folder.spark, f"ordermill_{uuid.uuid4().hex}"
         location = re.sub(r"['\\]", r"\\\g<0>", self.folder.qualified_path())
         spark.sql(

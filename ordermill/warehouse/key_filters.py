@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.session import bytes_per_task
-from ordermill.storage import Location, pin
+from ordermill.storage import Location
 from ordermill.warehouse import bloom
 
 cloudpickle.register_pickle_by_value(bloom)
@@ -25,7 +25,10 @@ _SPARE_PARTS = 64
 
 
 class KeyFilters:
-    """Filters, kept in ``folder``, on the text column ``key`` of the Parquet table at ``table``."""
+    """Filters on the text column ``key`` of the Parquet table at ``table``.
+
+    They lie in the numbered subfolders of ``folder``. Only the newest counts; the others may be pruned.
+    """
 
     def __init__(self, table: Location, key: str, folder: Location):
         self._spark = table.spark
@@ -38,22 +41,23 @@ class KeyFilters:
         known = [row.file for row in self._blocks().select("file").distinct().collect()]
         keys = self._scan(without=known).select("file", *self._probe_columns())
         in_order = keys.dropna().repartition("file").sortWithinPartitions("file", "key")
-        self._write(in_order.mapInArrow(bloom.build_blocks, _BLOCK), "append")
-        parts = self._folder.file_sizes()
+        newest = self._generation()
+        _append(in_order.mapInArrow(bloom.build_blocks, _BLOCK), newest)
+        parts = newest.file_sizes()
         full_parts = sum(parts.values()) // bytes_per_task(self._spark) + 1
         if len(parts) > _SPARE_PARTS + 4 * full_parts:
-            self.compact(full_parts)
-
-    def compact(self, parts: int = 1) -> None:
-        """Merge the small parts that updates leave, and forget the files that are gone."""
-        files = self._spark.read.format("binaryFile").load(self._table.escaped_path())
-        live = self._blocks().join(files.select(self._file_id().alias("file")), "file", "left_semi")
-        self._write(pin(live).repartitionByRange(parts, "file").sortWithinPartitions("file"), "overwrite")
+            self._compact(full_parts)
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """The table's keys, less those of the files that can't hold any key of ``batch``."""
         return self._scan(without=self._ruled_out(batch) if self._folder.exists() else ()).select(self._key)
 
+    def _compact(self, parts: int) -> None:
+        """Merge the small parts that updates leave, and forget the files that are gone."""
+        files = self._spark.read.format("binaryFile").load(self._table.escaped_path())
+        live = self._blocks().join(files.select(self._file_id().alias("file")), "file", "left_semi")
+        _append(live.repartitionByRange(parts, "file").sortWithinPartitions("file"), self._generation(1))
+
     def _ruled_out(self, batch: DataFrame) -> set[int]:
         """Ranges are compared first, so that only the remaining files' filters are read."""
         distinct = batch.select(self._key).dropna().distinct()
@@ -84,12 +88,17 @@ class KeyFilters:
         return [F.col(self._key).cast("binary").alias("key"), F.xxhash64(self._key).alias("hash")]
 
     def _blocks(self) -> DataFrame:
-        paths = [self._folder.escaped_path()] if self._folder.exists() else []
-        return self._spark.read.schema(_BLOCK).parquet(*paths)
+        newest = self._generation()
+        return self._spark.read.schema(_BLOCK).parquet(*([newest.escaped_path()] if newest.exists() else []))
+
+    def _generation(self, after_newest: int = 0) -> Location:
+        newest = max(map(int, self._folder.names("[0-9]*")), default=1)
+        return self._folder / f"{newest + after_newest:08d}"
+
 
-    def _write(self, blocks: DataFrame, mode: str) -> None:
-        """All blocks of a file go into one part, so no stopped write can leave a file partly known."""
-        blocks.write.option("maxRecordsPerFile", 0).parquet(self._folder.path, mode=mode)
+def _append(blocks: DataFrame, folder: Location) -> None:
+    """All blocks of a file go into one part, so no stopped write can leave a file partly known."""
+    blocks.write.option("maxRecordsPerFile", 0).parquet(folder.path, mode="append")
 
 
 def _probe(blocks: DataFrame, wanted: Broadcast) -> tuple[set[int], set[int]]:

@@ -1,4 +1,4 @@
-"""Upkeep between loads. Unlike a load, the two corrections here change stored rows."""
+"""Upkeep between loads. Unlike a load, the corrections here change stored rows."""
 
 import logging
 from datetime import datetime

@@ -55,7 +55,7 @@ class Warehouse:
         return warehouse
 
     def require_empty(self) -> None:
-        if taken := [name for name in TABLES if self.has(name)]:
+        if taken := [name for name in (*BASE_TABLES, "product_group", "fact_sales") if self.has(name)]:
             raise FileExistsError(f"{self.root.path} already holds {', '.join(taken)}")
 
     def lay_out(self, tables: Mapping[str, DataFrame], line_buckets: int | None = None) -> None:
@@ -63,16 +63,15 @@ class Warehouse:
 
         The number of ``line_buckets`` stays for good. By default it suits the lines given.
         """
-        buckets = line_buckets or buckets_for(tables["order_line"])
+        buckets, last_ids = line_buckets or buckets_for(tables["order_line"]), {}
 
-        def write(name: str) -> int | None:
+        def write(name: str) -> None:
             self._overwrite(name, tables[name], buckets)
             self.index_keys([name])
-            greatest = f"greatest(max({ROW_IDS[name]}), 0)" if name in ROW_IDS else None
-            return greatest and self.read(name).selectExpr(greatest).first()[0]
+            if name in ROW_IDS:
+                last_ids[name] = self.read(name).selectExpr(f"greatest(max({ROW_IDS[name]}), 0)").first()[0]
 
-        written = dict(zip(tables, concurrently(self.spark, *(partial(write, name) for name in tables))))
-        last_ids = {name: written[name] for name in ROW_IDS}
+        concurrently(self.spark, *(partial(write, name) for name in tables))
         (self.root / _LAYOUT_FILE).write_json({"line_buckets": buckets, "last_ids": last_ids})
 
     def layout(self) -> dict:

@@ -60,7 +60,8 @@ def test_loads_follow_a_chain_of_merges_and_reissue_no_code(spark, warehouse):
 
 def test_a_code_that_staff_have_replaced_is_not_reissued_and_their_dealer_beats_an_alias(spark, warehouse):
     assert booked_on(warehouse, "first") == ["KH-NEW-100000"]
-    warehouse.replace("dealer", table(spark, "dealer", "customer_code tax_code", ("KH-1", "a"), ("KH-2", "b")))
+    verified = table(spark, "dealer", "customer_code tax_code", ("KH-1", "a"), ("KH-2", "b"))
+    warehouse.replace("dealer", verified)
     alias = table(spark, "dealer_alias", "customer_code tax_code survivor_code", ("KH-3", "a", "KH-2"))
     warehouse.replace("dealer_alias", alias)
     assert booked_on(warehouse, "a", "second") == ["KH-1", "KH-NEW-100001"]

@@ -74,7 +74,7 @@ def test_compaction_forgets_files_that_are_gone_and_no_others(spark, folder, mon
     next((folder / "log.parquet").glob("part-00000-*")).unlink()
     append(spark, folder, "late")
     filters_in(spark, folder).update()
-    (part,) = (folder / "filters").glob("part-*")
+    (part,) = (folder / "filters/00000002").glob("part-*")
     known = spark.read.parquet(Location(spark, part).escaped_path()).select("file").distinct()
     assert len(rows_of(known)) == FILES
     assert look_up(spark, folder, "0é0", "17é35017", "late") == ({"17é35017", "late"}, ROWS + 1)

@@ -64,7 +64,8 @@ def test_lines_meet_their_orders_without_being_shuffled(spark, data_dir, history
 
 def test_only_appended_lines_are_shuffled_until_they_are_compacted(spark, history, as_on_a_cluster):
     orders, order_id = history.read("sales_order").selectExpr("count(*)", "min(order_id)").first()
-    history.append("order_line", table(spark, "order_line", "line_id order_id", (-1, order_id), (-2, order_id)))
+    appended = table(spark, "order_line", "line_id order_id", (-1, order_id), (-2, order_id))
+    history.append("order_line", appended)
     with measuring(spark) as loose:
         before = rows_of(drifted(history))
     compact_order_lines(history)

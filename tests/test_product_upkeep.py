@@ -7,12 +7,13 @@ from tests.support import rows_of, table, table_files
 
 def test_sound_decisions_reach_the_facts_once_and_the_others_are_set_aside(spark, warehouse):
     placeholders = [(code, "Xe ■ạp", "đỏ", False) for code in "ABCD"]
-    warehouse.append("product", table(spark, "product", "product_code product_name color is_active", *placeholders))
+    columns = "product_code product_name color is_active"
+    warehouse.append("product", table(spark, "product", columns, *placeholders))
     warehouse.append("product_line", table(spark, "product_line", "line_id line_name", (1, "Đua")))
     warehouse.append("order_line", table(spark, "order_line", "order_id product_code", (5, "A"), (7, "B")))
     rebuild_facts(warehouse)
     march = {file: at for file, at in table_files(warehouse).items() if "fiscal_month=3" in file.parts}
-    decided = [("A", "Xe đạp", 1), ("B", "b", 1), ("B", "b", 1), ("C", "c", 2), ("D", "d", None), (None, "?", 1)]
+    decided = [("A", "Xe đạp", 1), *[("B", "b", 1)] * 2, ("C", "c", 2), ("D", "d", None), (None, "?", 1)]
     decisions = table(spark, "product_decision", "product_code product_name line_id", *decided)
 
     outcomes = rows_of(activate_products(warehouse, decisions))

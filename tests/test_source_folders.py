@@ -56,14 +56,15 @@ def test_tasks_get_equal_bytes_and_not_equal_numbers_of_files(spark, configure):
     sizes = [20 * MB] * 100 + [1_000] * 20_000
     listing = frame(spark, "path string, byte_count bigint", ((f"{i:05d}", n) for i, n in enumerate(sizes)))
     packed = pack_by_bytes(listing).groupBy(F.spark_partition_id())
-    tasks = rows_of(packed.agg(F.expr("sum(byte_count) AS bytes"), F.expr("count(*) AS files")), "bytes files")
+    tasks = rows_of(packed.agg(F.sum("byte_count").alias("bytes"), F.count("*").alias("n")), "bytes n")
     assert sum(files for _, files in tasks) == len(sizes)
     assert len(tasks) > sum(sizes) / (64 * MB) and max(size for size, _ in tasks) <= (64 + 20) * MB
 
 
 def test_more_mail_than_one_batch_holds_is_processed_whole(spark, tmp_path):
     padding = ("photo.jpg", "image/jpeg", bytes(220_000))
-    write_files(tmp_path, {"emails/0.eml": mail_bytes(("o.pdf", "application/pdf", document_bytes()), padding)})
+    order = ("order.pdf", "application/pdf", document_bytes())
+    write_files(tmp_path, {"emails/0.eml": mail_bytes(order, padding)})
     for number in range(1, 600):
         os.link(tmp_path / "emails/0.eml", tmp_path / f"emails/{number}.eml")
     log = process_orders(spark, str(tmp_path), str(tmp_path / "out")).email_log
@@ -87,7 +88,8 @@ def test_each_root_is_listed_by_its_own_task_and_has_its_own_sidecars(spark, tmp
 
 
 def test_a_finished_root_with_a_manifest_is_not_listed(spark, tmp_path):
-    manifest = "emails/a.eml\r\n./emails/é.eml\n\nemails/a.eml\npdfs/a.pdf\n../open/emails/b.eml\nemails/lost.eml"
+    manifest = "emails/a.eml\r\n./emails/é.eml\n\nemails/a.eml\nemails/lost.eml\n"
+    manifest += "pdfs/a.pdf\n../open/emails/b.eml"
     files = {f"done/emails/{name}.eml": order_mail() for name in ("a", "é", "unnamed")}
     files |= {"done/_SUCCESS": b"", "done/_MANIFEST": manifest.encode()}
     files |= {"open/emails/b.eml": order_mail(), "open/_MANIFEST": b"emails/half-writ"}

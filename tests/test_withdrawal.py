@@ -42,7 +42,8 @@ def loaded(spark, two_loads_dir, tmp_path) -> Warehouse:
 def test_only_what_the_load_added_and_nothing_else_needs_goes(loaded):
     assert rows_of(withdraw_load(loaded, 1)) == REPORT
     assert rows_of(loaded.read("sales_order"), "order_id so_number")[1:] == [(7, "BH26.9002"), (10, "C")]
-    assert rows_of(loaded.read("fact_sales"), "line_id product_code") == [(10, "P1"), (20, "P1"), (23, "SHARED")]
+    facts = rows_of(loaded.read("fact_sales"), "line_id product_code")
+    assert facts == [(10, "P1"), (20, "P1"), (23, "SHARED")]
     assert rows_of(loaded.read("email_log"), "log_id message_id") == [(3, "old"), (7, "C")]
     assert stale_fact_months(loaded).isEmpty()
 
