@@ -13,7 +13,7 @@ from tests.samples import (
     order_mail,
     write_files,
 )
-from tests.support import csv_records, rows_of
+from tests.support import csv_records, rows_of, table
 
 
 def run(*words) -> None:
@@ -36,6 +36,15 @@ def test_export_offline_then_load_and_report(spark, tiny_warehouse_dir, tmp_path
     assert rows_of(read_table(spark, warehouse, "sales_order"), "total_amount") == [(100,), (100,), (3000,)]
 
 
+def test_decisions_are_read_from_csv_and_lines_can_be_compacted(spark, warehouse, tmp_path):
+    warehouse.append("product_line", table(spark, "product_line", "line_id line_name", (1, "Đua")))
+    decisions = {"product_decision.csv": "product_code,product_name,line_id\nP1,Xe đạp,1\n".encode()}
+    run("activate", write_files(tmp_path / "staff", decisions), "--warehouse", warehouse.root.path)
+    run("compact", "--warehouse", warehouse.root.path)
+    assert rows_of(warehouse.read("fact_sales"), "product_name line_name") == [("Xe đạp", "Đua")] * 2
+    assert rows_of(warehouse.read("order_line"), "line_id") == [(10,), (20,)]
+
+
 def test_watching_a_folder_picks_up_only_new_mails(spark, tmp_path):
     source, out = tmp_path / "in", tmp_path / "out"
     first = {"emails/a: 1.eml": order_mail()}
