@@ -25,17 +25,31 @@ def build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"file": [files[start]], **bounds, "bits": [build(hashes[start:stop])]})
 
 
-def probe_blocks(batch: pa.RecordBatch, keys: list[bytes], hashes: np.ndarray) -> pa.RecordBatch:
-    """Whether each ``file`` ``may_hold`` one of the sorted keys. Without ``bits``, only ranges count."""
+def in_order(keys: pa.Table) -> tuple[list[bytes], np.ndarray]:
+    """A table's ``key`` values in ascending order, and the ``hash`` of each."""
+    ordered = keys.sort_by("key")
+    return ordered["key"].to_pylist(), ordered["hash"].to_numpy()
+
+
+def suspects(blocks: pa.RecordBatch | pa.Table, keys: list[bytes], hashes: np.ndarray) -> pa.Table:
+    """Each ``file`` that may hold one of the sorted keys. Without ``bits``, only ranges count."""
 
     def may_hold(block: dict) -> bool:
         within = hashes[bisect_left(keys, block["least"]) : bisect_right(keys, block["greatest"])]
         return passes_any(block["bits"], within) if "bits" in block else len(within) > 0
 
-    verdicts: dict[int, bool] = {}
-    for block in batch.to_pylist():
-        verdicts[block["file"]] = verdicts.get(block["file"]) or may_hold(block)
-    return pa.record_batch({"file": list(verdicts), "may_hold": list(verdicts.values())})
+    files = set()
+    for block in blocks.to_pylist():
+        if block["file"] not in files and may_hold(block):
+            files.add(block["file"])
+    return pa.table({"file": pa.array(files, pa.int64())})
+
+
+def place(blocks: pa.RecordBatch, leasts: list[bytes], greatests: list[bytes]) -> pa.RecordBatch:
+    """Add the ``first`` and ``last`` of some ascending, disjoint ranges that each block overlaps."""
+    first = pa.array([bisect_left(greatests, key) for key in blocks["least"].to_pylist()], pa.int64())
+    last = pa.array([bisect_right(leasts, key) - 1 for key in blocks["greatest"].to_pylist()], pa.int64())
+    return blocks.append_column("first", first).append_column("last", last)
 
 
 def build(hashes: np.ndarray) -> bytes:

@@ -8,19 +8,18 @@ it is out of date after a crash or after someone else's write, or has been delet
 
 from collections.abc import Collection
 
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.session import bytes_per_task
+from ordermill.session import bytes_per_task, concurrently
 from ordermill.storage import Location
 from ordermill.warehouse import bloom
+from ordermill.warehouse.key_probes import probing_for
 
 cloudpickle.register_pickle_by_value(bloom)
 
 _BLOCK = "file bigint, least binary, greatest binary, bits binary"
-# With more keys than this, probing every file would cost about as much as reading it.
-_MAX_PROBED_KEYS = 200_000
 _SPARE_PARTS = 64
 
 
@@ -38,8 +37,7 @@ class KeyFilters:
 
     def update(self) -> None:
         """Add filters for the files that have none, reading no others."""
-        known = [row.file for row in self._blocks().select("file").distinct().collect()]
-        keys = self._scan(without=known).select("file", *self._probe_columns())
+        keys = self._scan(without=_files(self._blocks())).select("file", *self._probe_columns())
         in_order = keys.dropna().repartition("file").sortWithinPartitions("file", "key")
         newest = self._generation()
         _append(in_order.mapInArrow(bloom.build_blocks, _BLOCK), newest)
@@ -60,17 +58,16 @@ class KeyFilters:
 
     def _ruled_out(self, batch: DataFrame) -> set[int]:
         """Ranges are compared first, so that only the remaining files' filters are read."""
-        distinct = batch.select(self._key).dropna().distinct()
-        wanted = distinct.limit(_MAX_PROBED_KEYS + 1).select(*self._probe_columns()).toArrow().sort_by("key")
-        if len(wanted) > _MAX_PROBED_KEYS:
-            return set()
-        shared = self._spark.sparkContext.broadcast((wanted["key"].to_pylist(), wanted["hash"].to_numpy()))
+        wanted = batch.select(self._key).dropna().distinct().select(*self._probe_columns())
         blocks = self._blocks()
-        known, suspects = _probe(blocks.drop("bits"), shared)
-        if suspects:
-            _, suspects = _probe(blocks.where(_is_one_of(suspects)), shared)
-        shared.destroy()
-        return known - suspects
+
+        def suspects() -> set[int]:
+            with probing_for(wanted) as probe:
+                in_range = _files(probe(blocks.drop("bits")))
+                return in_range and _files(probe(blocks.where(_is_one_of(in_range))))
+
+        known, possible = concurrently(self._spark, lambda: _files(blocks), suspects)
+        return known - possible
 
     def _scan(self, without: Collection[int]) -> DataFrame:
         """Spark applies a filter on file metadata to the listing, so the other files aren't opened."""
@@ -101,13 +98,9 @@ def _append(blocks: DataFrame, folder: Location) -> None:
     blocks.write.option("maxRecordsPerFile", 0).parquet(folder.path, mode="append")
 
 
-def _probe(blocks: DataFrame, wanted: Broadcast) -> tuple[set[int], set[int]]:
-    """The blocks' files, and those of them that may hold a wanted key. Collects about a row per file."""
-    verdicts = blocks.mapInArrow(
-        lambda batches: (bloom.probe_blocks(batch, *wanted.value) for batch in batches),
-        "file bigint, may_hold boolean",
-    ).collect()
-    return {file for file, _ in verdicts}, {file for file, may_hold in verdicts if may_hold}
+def _files(blocks: DataFrame) -> set[int]:
+    """Collects a number per file, which is less than Spark's own listing of the table holds."""
+    return {file for (file,) in blocks.select("file").distinct().collect()}
 
 
 def _is_one_of(files: Collection[int]) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ordermill.storage import Location
-from ordermill.warehouse import bloom, key_filters
+from ordermill.warehouse import bloom, key_filters, key_probes
 from ordermill.warehouse.key_filters import KeyFilters
 from tests.metrics import measuring
 from tests.support import frame, rows_of
@@ -80,6 +80,26 @@ def test_compaction_forgets_files_that_are_gone_and_no_others(spark, folder, mon
     assert look_up(spark, folder, "0é0", "17é35017", "late") == ({"17é35017", "late"}, ROWS + 1)
 
 
-def test_a_batch_too_large_to_probe_reads_everything(spark, folder, monkeypatch):
-    monkeypatch.setattr(key_filters, "_MAX_PROBED_KEYS", 2)
-    assert look_up(spark, folder, "a", "b", "0é0") == ({"0é0"}, FILES * ROWS)
+def test_a_batch_too_large_to_broadcast_rules_out_the_same_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_probes, "_KEYS_PER_SLICE", 300)
+    unseen, old = [f"{i}é-new" for i in range(2_000)], {"0é0", "999é999", "17é35017"}
+    assert look_up(spark, folder, None, *unseen, *unseen) == (set(), 0)
+    assert look_up(spark, folder, *unseen, *old) == (old, 2 * ROWS)
+    assert look_up(spark, folder, *(f"beyond {i}" for i in range(1_000))) == (set(), 0)
+
+
+def test_a_key_at_the_edge_of_both_its_slice_and_its_block_is_found(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_probes, "_KEYS_PER_SLICE", 1)
+    least_and_greatest = {"0é0", "9é95009"}
+    assert look_up(spark, folder, "", "z", *least_and_greatest) == (least_and_greatest, 2 * ROWS)
+
+
+def test_a_slice_that_meets_every_block_is_shared_by_many_tasks(spark, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(key_probes, "_KEYS_PER_SLICE", 2)
+    monkeypatch.setattr(key_probes, "_BLOCKS_PER_LANE", 50)
+    keys = frame(spark, "key binary, hash bigint", [(b"b", 1), (b"y", 2), (b"zz", 3)])
+    greatest = "binary(if(id % 1000 = 0, 'y', 'x')) AS greatest"
+    blocks = spark.range(4_000).selectExpr("id AS file", "binary('c') AS least", greatest)
+    with key_probes.probing_for(keys) as probe, measuring(spark) as work:
+        assert rows_of(probe(blocks)) == [(0,), (1_000,), (2_000,), (3_000,)]
+    assert work.most_rows_shuffled_to_a_task < 1_200
