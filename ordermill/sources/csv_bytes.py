@@ -1,6 +1,10 @@
 """The per-range steps of splitting a CSV file, which run in the executors' Python workers.
 
 They only find where records end; Spark's parser reads the fields. The module is sent along with the job.
+
+Whether a byte is inside quotes follows from the runs of quotes before it. An even run changes nothing.
+An odd run after a comma or a line end flips the state. Any other odd run resets it to outside: it either
+closes a quoted field or is plain text in an unquoted one, like the inch mark of ``26" wheel``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,71 +17,115 @@ import pyarrow as pa
 _BLOCK_BYTES = 4 << 20
 _LINE_BYTES = 64 << 10
 _QUOTE, _CR, _LF = b'"\r\n'
-_BESIDE_QUOTES = list(b'",\r\n')
+_SEPARATORS = list(b",\r\n")
 # Spark's parser for single records takes this character for a line end.
 _RESERVED = chr(0xFFFF).encode()
 
 
 class Survey(NamedTuple):
-    """A range's number of quotes, and whether its quoting is regular if it starts outside or inside them."""
+    """How a range behaves if it starts outside quotes, and if it starts inside them, in that order."""
+
+    ends_inside: list[bool]
+    is_regular: list[bool]
+
+
+class _Block:
+    """Some bytes of a file that part no run of quotes, and where those runs lie."""
 
-    quotes: int
-    regular_outside: bool
-    regular_inside: bool
+    def __init__(self, file: pa.NativeFile, start: int, stop: int):
+        self.padded = file.read_at(stop - start + 3, start - 1) + b"\n"
+        shifted = (np.frombuffer(self.padded, np.uint8, stop - start, shift) for shift in range(3))
+        self.before, self.data, self.after = shifted
+        quotes = np.flatnonzero(self.data == _QUOTE)
+        self._firsts, lasts = quotes[self.before[quotes] != _QUOTE], quotes[self.after[quotes] != _QUOTE]
+        self._is_odd = (lasts - self._firsts) % 2 == 0
+        self._leads = np.isin(self.before[self._firsts], _SEPARATORS)
+        self._trails = np.isin(self.after[lasts], _SEPARATORS)
+
+    def states(self, inside: bool) -> np.ndarray:
+        """Whether the text is inside quotes at the block's start, as given, and after each run."""
+        flips = np.cumsum(np.append(inside, self._is_odd & self._leads))
+        resets = np.append(False, self._is_odd & ~self._leads)
+        return (flips - np.maximum.accumulate(flips * resets)) % 2 == 1
+
+    def outside(self, marked: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """The places of those marked bytes that aren't inside quotes."""
+        places = np.flatnonzero(marked)
+        return places[~states[np.searchsorted(self._firsts, places)]]
+
+    def closes_mid_field(self, states: np.ndarray) -> bool:
+        return bool(((states[:-1] | self._leads) & ~states[1:] & ~self._trails).any())
 
 
 def survey(file: pa.NativeFile, start: int, stop: int, columns: Sequence[str]) -> Survey:
-    """Count a range's quotes, and check that their parity tells what is quoted.
+    """Follow a range's quotes from both of the states that it may start in.
 
-    It does if quotes open only at a field's start and close only at its end, and all records end as the
-    header does. A header that doesn't plainly name the ``columns`` makes every range irregular.
+    It is regular if quoted fields close only at their end, and all records end as the header does. A
+    header that doesn't plainly name the ``columns`` makes every range irregular.
     """
     header = _header(file)
     names = header.decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r").lower().split(",")
     is_named = (name in (column.lower(), f'"{column.lower()}"') for name, column in zip(names, columns))
     if not header or len(names) != len(columns) or not all(is_named):
-        return Survey(0, False, False)
-    count, faulty_parities = 0, set()
-    for position in range(max(start, len(header)), stop, _BLOCK_BYTES):
-        size = min(_BLOCK_BYTES, stop - position)
-        block = file.read_at(size + 3, position - 1) + b"\n"
-        before, data, after = (np.frombuffer(block, np.uint8, size, shift) for shift in range(3))
-        quotes = np.flatnonzero(data == _QUOTE)
-        odd_ends = data == _CR
+        return Survey([False, True], [False, False])
+    found = Survey([False, True], [True, True])
+    for block in _blocks(file, max(start, len(header)), stop, _BLOCK_BYTES):
+        odd_ends = block.data == _CR
         if header.endswith(b"\r\n"):
-            odd_ends = (odd_ends & (after != _LF)) | ((data == _LF) & (before != _CR))
-        # How many of the block's quotes precede each place that is wrong outside quotes, or inside them.
-        wrong_outside = np.flatnonzero(~np.isin(before[quotes], _BESIDE_QUOTES))
-        wrong_outside = np.append(wrong_outside, np.searchsorted(quotes, np.flatnonzero(odd_ends)))
-        wrong_inside = np.flatnonzero(~np.isin(after[quotes], _BESIDE_QUOTES))
-        faulty_parities.update(np.unique((count + np.append(wrong_outside, wrong_inside + 1)) % 2))
-        faulty_parities.update((0, 1) if _RESERVED in block else ())
-        count += len(quotes)
-    return Survey(count, 0 not in faulty_parities, 1 not in faulty_parities)
-
-
-def records(file: pa.NativeFile, start: int, stop: int, quotes_before: int) -> Iterator[list[bytes]]:
+            odd_ends = (odd_ends & (block.after != _LF)) | ((block.data == _LF) & (block.before != _CR))
+        for case, inside in enumerate(found.ends_inside):
+            states = block.states(inside)
+            found.ends_inside[case] = bool(states[-1])
+            if block.closes_mid_field(states) or block.outside(odd_ends, states).size:
+                found.is_regular[case] = False
+        if _RESERVED in block.padded:
+            return Survey(found.ends_inside, [False, False])
+    return found
+
+
+def records(file: pa.NativeFile, start: int, stop: int, inside: bool) -> Iterator[list[bytes]]:
     """The non-empty records that follow a line end within the range, a few megabytes at a time.
 
     The last of them is read to its end, however far beyond the range that lies.
     """
-    header = _header(file)
-    position, unfinished = max(start, len(header) - 1), None
-    while position < stop or unfinished is not None:
-        is_beyond = position >= stop
-        block = file.read_at(_LINE_BYTES if is_beyond else min(_BLOCK_BYTES, stop - position), position)
-        data = np.frombuffer(block, np.uint8)
-        quotes, feeds = np.flatnonzero(data == _QUOTE), np.flatnonzero(data == _LF)
-        ends = feeds[(quotes_before + np.searchsorted(quotes, feeds)) % 2 == 0].tolist()
-        first, *others = (block[before + 1 : end] for before, end in pairwise([-1, *ends, len(block)]))
-        pieces = others if unfinished is None else [unfinished + first, *others]
-        if not block or (is_beyond and ends):
-            yield _tidied(pieces[:1], header)
-            return
-        if pieces:
+    header, unfinished = _header(file), None
+    for block in _blocks(file, max(start, len(header) - 1), stop, _BLOCK_BYTES):
+        (first, *others), inside = _cut(block, inside)
+        if pieces := others if unfinished is None else [unfinished + first, *others]:
             *whole, unfinished = pieces
             yield _tidied(whole, header)
-        position, quotes_before = position + len(block), quotes_before + len(quotes)
+    if unfinished is None:
+        return
+    for block in _blocks(file, stop, file.size(), _LINE_BYTES):
+        (first, *others), inside = _cut(block, inside)
+        unfinished += first
+        if others:
+            break
+    yield _tidied([unfinished], header)
+
+
+def _cut(block: _Block, inside: bool) -> tuple[list[bytes], bool]:
+    """A block's pieces between the line feeds that end records, and whether it ends inside quotes."""
+    states, text = block.states(inside), block.data.tobytes()
+    ends = block.outside(block.data == _LF, states).tolist()
+    return [text[before + 1 : end] for before, end in pairwise([-1, *ends, len(text)])], bool(states[-1])
+
+
+def _blocks(file: pa.NativeFile, start: int, stop: int, size: int) -> Iterator[_Block]:
+    """The bytes of a range. A run of quotes belongs to the range and the block in which it begins."""
+    position = _past_quotes(file, start)
+    while position < stop:
+        end = _past_quotes(file, min(position + size, stop))
+        yield _Block(file, position, end)
+        position = end
+
+
+def _past_quotes(file: pa.NativeFile, position: int) -> int:
+    """The position itself, or the end of the run of quotes that it would part."""
+    while file.read_at(2, position - 1) == b'""':
+        ahead = file.read_at(_LINE_BYTES, position)
+        position += len(ahead) - len(ahead.lstrip(b'"'))
+    return position
 
 
 def _header(file: pa.NativeFile) -> bytes:

@@ -1,8 +1,8 @@
 """Sharing large CSV files among tasks although their fields may hold line breaks.
 
-A line feed ends a record exactly if an even number of quotes precedes it. One pass counts the quotes in
-each byte range, a prefix sum gives every range the count before it, and a second pass cuts the ranges
-into records. A file for which that doesn't hold, say for a hand-typed ``26" wheel``, isn't split.
+A line feed ends a record exactly if it lies outside quotes. One pass finds what each byte range does to
+that state (see ``csv_bytes``), a prefix scan gives every range the state that it starts in, and a second
+pass cuts the ranges into records. A file with broken quoting, such as ``"26" wheel``, isn't split.
 """
 
 import logging
@@ -75,20 +75,26 @@ def _ranges(export: Location, sizes: dict[str, int], addresses: list[str], range
 
 
 def _surveyed(ranges: DataFrame, columns: list[str]) -> DataFrame:
-    """Add the ``quotes_before`` each range, and whether its whole file ``is_regular``."""
+    """Add whether each range starts ``inside`` quotes, and whether its whole file ``is_regular``.
+
+    A range that ends alike from both states begins a new stretch, within which the state is a parity.
+    """
 
     def survey(batches: Batches) -> Batches:
         for own, file in file_access.open_each(batches):
             result = csv_bytes.survey(file, own["start"], own["stop"], columns)
             yield pa.RecordBatch.from_pylist([own | result._asdict()])
 
-    found = "quotes bigint, regular_outside boolean, regular_inside boolean"
-    before = "sum(quotes) OVER (PARTITION BY name ORDER BY start) - quotes"
-    all_regular = "every(if(quotes_before % 2 = 0, regular_outside, regular_inside)) OVER (PARTITION BY name)"
-    all_closed = "sum(quotes) OVER (PARTITION BY name) % 2 = 0"
+    in_file = "PARTITION BY name ORDER BY start"
+    stretch = f"count_if(ends_inside[0] = ends_inside[1]) OVER ({in_file})"
+    is_open = "count_if(ends_inside[0]) OVER (PARTITION BY name, stretch ORDER BY start) % 2 = 1"
+    all_regular = "every(is_regular[int(inside)]) OVER (PARTITION BY name)"
+    all_closed = "NOT max_by(is_open, start) OVER (PARTITION BY name)"
     return (
-        ranges.mapInArrow(survey, f"{_RANGE}, {found}")
-        .withColumn("quotes_before", F.expr(before))
+        ranges.mapInArrow(survey, f"{_RANGE}, ends_inside array<boolean>, is_regular array<boolean>")
+        .withColumn("stretch", F.expr(stretch))
+        .withColumn("is_open", F.expr(is_open))
+        .withColumn("inside", F.expr(f"lag(is_open, 1, false) OVER ({in_file})"))
         .withColumn("is_regular", F.expr(f"{all_regular} AND {all_closed}"))
     )
 
@@ -96,7 +102,7 @@ def _surveyed(ranges: DataFrame, columns: list[str]) -> DataFrame:
 def _records(ranges: DataFrame) -> DataFrame:
     def cut(batches: Batches) -> Batches:
         for own, file in file_access.open_each(batches):
-            for found in csv_bytes.records(file, own["start"], own["stop"], own["quotes_before"]):
+            for found in csv_bytes.records(file, own["start"], own["stop"], own["inside"]):
                 yield pa.record_batch({"record": pa.array(found, pa.binary())})
 
     return ranges.mapInArrow(cut, "record binary").selectExpr("string(record) AS record")
