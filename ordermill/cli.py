@@ -18,6 +18,7 @@ from ordermill.plans.takeover import history_totals, import_history
 from ordermill.rules import DEFAULT_RULES, Month, Rules
 from ordermill.schemas import TABLES
 from ordermill.session import build_session
+from ordermill.sources.archive import pack_archive, read_archive
 from ordermill.sources.csv_files import read_csv, write_csv
 from ordermill.sources.database import Database
 from ordermill.sources.documents import DocumentReader, json_reader, pdf_reader
@@ -30,6 +31,7 @@ from ordermill.streaming.orders import process_order_stream
 from ordermill.warehouse.changes import Change
 from ordermill.warehouse.dealers import backfill_dealer_provinces, merge_duplicate_dealers
 from ordermill.warehouse.facts import rebuild_facts, refresh_fact_months, stale_fact_months
+from ordermill.warehouse.loads import LoadJournal
 from ordermill.warehouse.maintenance import compact_order_lines, recompute_order_totals
 from ordermill.warehouse.products import activate_products
 from ordermill.warehouse.store import DatabaseWarehouse, Warehouse
@@ -88,11 +90,16 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Process a folder of mails into CSV outputs and, with --load, into the warehouse."""
     options = {"limit": args.limit, "reader": _reader(args), "rules": _rules(args)}
+    source = read_archive(spark, args.source) if args.archive else _source(spark, args)
     if args.load:
-        warehouse = _warehouse(spark, args)
-        process_and_load(warehouse, _source(spark, args), args.out, fact_months=args.month, **options)
+        process_and_load(_warehouse(spark, args), source, args.out, fact_months=args.month, **options)
     else:
-        process_orders(spark, _source(spark, args), args.out, _masters(spark, args), **options)
+        process_orders(spark, source, args.out, _masters(spark, args), **options)
+
+
+def _pack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a folder's new mails and sidecars to a Parquet archive."""
+    log.info("Archived: %s", pack_archive(_source(spark, args), args.archive_dir))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,6 +141,13 @@ def _correct(spark: SparkSession, args: argparse.Namespace) -> None:
     _CORRECTIONS[args.what](Warehouse(spark, args.warehouse)).show(truncate=60)
 
 
+def _loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the latest loads, or those that stored one order."""
+    journal = LoadJournal(Warehouse(spark, args.warehouse))
+    loads = journal.loads_of_order(args.order) if args.order else journal.loads()
+    loads.orderBy("load_number", ascending=False).show(args.latest, truncate=False)
+
+
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one load out of the warehouse again and show what went."""
     withdraw_load(Warehouse(spark, args.warehouse), args.number).show()
@@ -223,16 +237,19 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    process, watch = command("process", _process), command("watch", _watch)
+    process, watch, pack = command("process", _process), command("watch", _watch), command("pack", _pack)
+    for reader in (process, watch, pack):
+        reader.add_argument("source", help="the folder that holds the mail and sidecar folders")
+        reader.add_argument("--roots", default="", help="a pattern for subfolders that each hold those")
+        for name in _RULE_OPTIONS:
+            reader.add_argument(f"--{name.replace('_', '-')}", default=getattr(DEFAULT_RULES, name))
     for intake in (process, watch):
-        intake.add_argument("source", help="the folder that holds the mail and sidecar folders")
         intake.add_argument("out", help="the folder for the four outputs")
-        intake.add_argument("--roots", default="", help="a pattern for subfolders that each hold those")
         intake.add_argument("--documents", choices=("pdf", "json"), default="pdf")
         intake.add_argument("--warehouse", help="check orders against this warehouse's masters")
         intake.add_argument("--masters-optional", action="store_true", help="go on if they can't be read")
-        for name in _RULE_OPTIONS:
-            intake.add_argument(f"--{name.replace('_', '-')}", default=getattr(DEFAULT_RULES, name))
+    pack.add_argument("archive_dir", help="the folder of the archive, which may hold earlier runs")
+    process.add_argument("--archive", action="store_true", help="the source is an archive made by pack")
     process.add_argument("--limit", type=int, help="only the first so many mails by file name")
     process.add_argument("--load", action="store_true", help="also load the accepted orders")
     watch.add_argument("--files-per-batch", type=int, default=100_000)
@@ -248,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     takeover.add_argument("exports", help="the folder with one <table>.csv for each table")
     correct.add_argument("what", choices=_CORRECTIONS)
     withdraw, activate = command("withdraw", _withdraw), command("activate", _activate)
-    withdraw.add_argument("number", type=int, help="the number that the load logged when it finished")
+    withdraw.add_argument("number", type=int, help="the load's number, as the loads command shows it")
     activate.add_argument("decisions", help="the folder with product_decision.csv")
     for writer in (init, staged, facts, takeover, correct, withdraw, activate, command("compact", _compact)):
         writer.add_argument("--warehouse", required=True)
@@ -262,6 +279,11 @@ def _parser() -> argparse.ArgumentParser:
         )
         user.add_argument("--jdbc-table", action="append", default=[], metavar="NAME=ITS_NAME_THERE")
 
+    loads = command("loads", _loads)
+    loads.add_argument("--warehouse", required=True)
+    loads.add_argument("--order", help="an order number")
+    loads.add_argument("--latest", type=int, default=50, help="how many loads to show")
+
     command("queries", _list_queries)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")

@@ -66,6 +66,11 @@ class Location:
         items = self._file_system.listStatus(self._hadoop_path, matching)
         return [item.getPath().getName() for item in items]
 
+    def matching(self, pattern: str) -> list[str]:
+        """A reader's paths for a wildcard pattern within this folder: none if it would find nothing."""
+        path = f"{self.escaped_path()}/{pattern}"
+        return [path] if self._file_system.globStatus(Location(self.spark, path)._hadoop_path) else []
+
     def file_sizes(self) -> dict[str, int]:
         """The length of this file, or of each file in this folder that Spark's readers don't hide."""
         items = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()

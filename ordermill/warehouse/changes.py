@@ -27,7 +27,8 @@ from ordermill.warehouse.store import ROW_IDS, Warehouse
 
 log = logging.getLogger(__name__)
 
-_FOLDER = "_changes"
+CHANGES_FOLDER = "_changes"
+PLAN_FILE = "plan.json"
 
 # What identifies a row when a stopped change is completed. Other tables compare whole rows.
 _ROW_KEYS = {"dealer": "customer_code", "product": "product_code", **ROW_IDS}
@@ -44,7 +45,7 @@ class ChangePlan:
     high-water marks once the change is applied: per numbered table, and per prefix of dealer codes.
 
     The ``fact_months`` are rebuilt, whereas the ``grown_months`` only gain orders. ``covers_facts`` says
-    that the change alters the facts of no other month.
+    that the change alters the facts of no other month. ``run_at`` is a load's time in ISO form.
     """
 
     append: Collection[str] = ()
@@ -56,6 +57,7 @@ class ChangePlan:
     orders_after: int = 0
     lines_after: int | None = None
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    run_at: str | None = None
 
     @property
     def is_load(self) -> bool:
@@ -74,8 +76,8 @@ class Change:
     def __init__(self, warehouse: Warehouse, number: int):
         self.warehouse = warehouse
         self.number = number
-        self.folder = warehouse.root / _FOLDER / f"{number:08d}"
-        self._plan_file = self.folder / "plan.json"
+        self.folder = warehouse.root / CHANGES_FOLDER / f"{number:08d}"
+        self._plan_file = self.folder / PLAN_FILE
         self._done_marker = self.folder / "done"
 
     @classmethod
@@ -88,9 +90,9 @@ class Change:
     @classmethod
     def complete_latest(cls, warehouse: Warehouse) -> int:
         """Complete the latest change if it was stopped part-way; return its number, 0 if none."""
-        numbers = [int(name) for name in (warehouse.root / _FOLDER).names("[0-9]*")]
+        numbers = [int(name) for name in (warehouse.root / CHANGES_FOLDER).names("[0-9]*")]
         latest = cls(warehouse, max(numbers, default=0))
-        if latest.is_committed() and not latest._done_marker.exists():
+        if latest.is_committed() and not latest.is_complete():
             log.warning("Completing change %d, which was stopped part-way", latest.number)
             latest._apply(latest.plan(), resuming=True)
         return latest.number
@@ -98,6 +100,9 @@ class Change:
     def is_committed(self) -> bool:
         return self._plan_file.exists()
 
+    def is_complete(self) -> bool:
+        return self._done_marker.exists()
+
     def plan(self) -> ChangePlan:
         """The plan of a committed change."""
         saved = self._plan_file.read_json()

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -102,6 +102,7 @@ def load_batch(
         orders_after=last_ids["sales_order"],
         lines_after=last_ids["order_line"],
         last_ids=marks | {prefix: last_code + added["dealer"]},
+        run_at=run_at.astimezone(UTC).isoformat(),
     )
     fact_rows = change.commit(plan)
     stats = LoadStats(

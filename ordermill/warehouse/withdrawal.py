@@ -23,7 +23,7 @@ _AMOUNTS = {
     "fact_sales": "line_total",
 }
 _SUM = "decimal(25,2)"
-_NOTE = "withdrawn_by_"
+WITHDRAWAL_NOTE = "withdrawn_by_"
 
 Figures = dict[str, tuple[int, str | None]]
 
@@ -58,8 +58,9 @@ def withdraw_load(warehouse: Warehouse, number: int) -> DataFrame:
 
 def _earlier_withdrawal(load: Change) -> Figures | None:
     """A withdrawal leaves its figures with the load first, so they count only if it went on to commit."""
-    for note in load.folder.names(f"{_NOTE}*.json"):
-        if Change(load.warehouse, int(note.removeprefix(_NOTE).removesuffix(".json"))).is_committed():
+    for note in load.folder.names(f"{WITHDRAWAL_NOTE}*.json"):
+        number = int(note.removeprefix(WITHDRAWAL_NOTE).removesuffix(".json"))
+        if Change(load.warehouse, number).is_committed():
             return (load.folder / note).read_json()
     return None
 
@@ -88,7 +89,7 @@ def _withdraw(load: Change, change: Change) -> Figures:
     removed = dict(zip(leaving, counts, strict=True))
     if shrinking := [name for name in staying if removed[name][0]]:
         concurrently(spark, *(partial(change.stage, name, staying[name]) for name in shrinking))
-        (load.folder / f"{_NOTE}{change.number}.json").write_json(removed)
+        (load.folder / f"{WITHDRAWAL_NOTE}{change.number}.json").write_json(removed)
         whole = [name for name in shrinking if name != "sales_order"]
         change.commit(ChangePlan(replace=whole, order_months=months, fact_months=months, covers_facts=True))
     return removed

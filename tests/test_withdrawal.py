@@ -1,4 +1,4 @@
-"""Taking a load out again. The orders are made up for the test."""
+"""Finding a load and taking it out again. The orders are made up for the test."""
 
 from datetime import date
 
@@ -6,8 +6,10 @@ import pytest
 
 from ordermill.cli import main
 from ordermill.rules import RUN_AT
+from ordermill.warehouse.changes import Change
 from ordermill.warehouse.facts import rebuild_facts, stale_fact_months
 from ordermill.warehouse.loader import load_batch
+from ordermill.warehouse.loads import LoadJournal
 from ordermill.warehouse.store import Warehouse
 from ordermill.warehouse.withdrawal import withdraw_load
 from tests.samples import one_line_orders
@@ -73,3 +75,30 @@ def test_a_withdrawn_batch_can_be_loaded_again_and_gets_new_ids(spark, loaded):
     assert (again.orders_inserted, again.email_logs_inserted) == (1, 1)
     newest = rows_of(loaded.read("fact_sales"), "order_id line_id customer_code")[-1]
     assert newest == (11, 24, "KH-NEW-100002")
+    traced = LoadJournal(loaded).loads_of_order("C")
+    assert rows_of(traced, "load_number state withdrawn_by") == [(2, "WITHDRAWN", 3), (4, "LOADED", None)]
+
+
+def test_the_journal_tells_what_each_load_added(spark, two_loads_dir, tmp_path, capsys):
+    warehouse = copy_of(spark, two_loads_dir, tmp_path / "_changes/7 [x]")
+    january, march = date(2026, 1, 5), date(2026, 3, 2)
+    assert rows_of(LoadJournal(warehouse).loads()) == [
+        (1, "LOADED", None, RUN_AT, 2, 2, 2, 2, 3, 0, 200, january, january),
+        (2, "LOADED", None, RUN_AT, 0, 0, 1, 1, 1, 0, 100, march, march),
+    ]
+    main(["loads", "--warehouse", warehouse.root.path, "--order", "A"])
+    shown = capsys.readouterr().out
+    assert str(january) in shown and str(march) not in shown
+
+
+def test_a_withdrawal_that_never_committed_is_not_in_the_journal(loaded, monkeypatch):
+    monkeypatch.setattr(Change, "commit", lambda *_: 0)
+    withdraw_load(loaded, 1)
+    assert rows_of(LoadJournal(loaded).loads(), "state withdrawn_by") == [("LOADED", None)] * 2
+
+
+def test_the_journal_starts_empty_and_shows_a_stopped_load_as_such(spark, warehouse, monkeypatch):
+    assert rows_of(LoadJournal(warehouse).loads()) == []
+    monkeypatch.setattr(Change, "_apply", lambda *_, **__: 0)
+    load_batch(warehouse, one_line_orders(spark, *WRONG), RUN_AT)
+    assert rows_of(LoadJournal(warehouse).loads(), "load_number state orders") == [(1, "STOPPED", 2)]
