@@ -65,12 +65,20 @@ class ChunkMemo:
 
     A chunk's hash picks one slot, which names the entry that was last learnt for that hash. The entry
     counts only if it is the same chunk, so a collision merely costs another call of the function.
+    ``shrink`` divides the memory, for a worker that holds several memos.
     """
 
-    def __init__(self, cut_rule: CutRule, tokenize: Callable[[str], bytes | int], result_type: pa.DataType):
+    def __init__(
+        self,
+        cut_rule: CutRule,
+        tokenize: Callable[[str], bytes | int],
+        result_type: pa.DataType,
+        shrink: int = 1,
+    ):
         self._cut_rule = cut_rule
         self._tokenize = tokenize
         self._result_type = result_type
+        self._shrink = shrink
         self._forget()
 
     def results(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -89,9 +97,9 @@ class ChunkMemo:
         return ids, offsets[bounds]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._chunks.nbytes + self._results.nbytes > _MAX_REMEMBERED_BYTES:
+        if self._chunks.nbytes + self._results.nbytes > _MAX_REMEMBERED_BYTES // self._shrink:
             self._forget()
-        slots = _slots(distinct)
+        slots = _slots(distinct) // self._shrink
         entries = self._entries.take(slots)
         unknown = pc.indices_nonzero(pc.not_equal(self._chunks.take(entries), distinct)).to_numpy()
         entries[unknown] = self._entries[slots[unknown]] = len(self._chunks) + np.arange(len(unknown))
@@ -103,7 +111,7 @@ class ChunkMemo:
 
     def _forget(self) -> None:
         """Every slot now names the empty chunk, which no text has."""
-        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._entries = np.zeros(-(-(1 << _SLOT_BITS) // self._shrink), np.int32)
         self._chunks, self._results = pa.array([b""]), pa.array([self._tokenize("")], self._result_type)
 
 

@@ -23,6 +23,8 @@ _NORMALIZER_PROBE = "  A\t\N{LATIN SMALL LIGATURE FI}  e\N{COMBINING ACUTE ACCEN
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # normalizer_spec { add_dummy_prefix: false } as a protocol buffer. Appended to a model, it overrides that.
 _ADD_NO_SPACE = b"\x1a\x02\x18\x00"
+# A worker that aligns holds two tokenizers with their memos, and both their tokens of a batch.
+_MEMO_SHRINK = 3
 
 
 class Tokens(NamedTuple):
@@ -50,7 +52,7 @@ class SpellingEncoder:
             yield Tokens(ids[first:stop], ends) if is_faithful else None
 
 
-def library_memo(tokenizer: Tokenizer) -> chunks.ChunkMemo:
+def library_memo(tokenizer: Tokenizer, shrink: int = 1) -> chunks.ChunkMemo:
     """Gives each chunk the packed ids that the tokenizers library has for it."""
     # A byte-level tokenizer would pass a plain word straight to its model, which is much faster alone.
     model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
@@ -62,7 +64,7 @@ def library_memo(tokenizer: Tokenizer) -> chunks.ChunkMemo:
             return _packed([token.id for token in model.tokenize(symbols)])
         return _packed(tokenizer.encode(chunk, add_special_tokens=False).ids)
 
-    return chunks.ChunkMemo(chunks.word_cuts(tokenizer), chunk_ids, pa.binary())
+    return chunks.ChunkMemo(chunks.word_cuts(tokenizer), chunk_ids, pa.binary(), shrink)
 
 
 def load_encoder(content: bytes) -> SpellingEncoder:
@@ -81,7 +83,8 @@ def _byte_level_encoder(content: bytes) -> SpellingEncoder:
     to_byte = codecs.charmap_build(chunks.BYTE_SYMBOLS)
     entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     spellings = [codecs.charmap_encode(entry or "", "ignore", to_byte)[0] for entry in entries]
-    return SpellingEncoder(chunks.word_cuts(tokenizer), library_memo(tokenizer), pa.array(spellings))
+    memo = library_memo(tokenizer, _MEMO_SHRINK)
+    return SpellingEncoder(chunks.word_cuts(tokenizer), memo, pa.array(spellings))
 
 
 def _sentencepiece_encoder(content: bytes) -> SpellingEncoder:
@@ -100,7 +103,7 @@ def _sentencepiece_encoder(content: bytes) -> SpellingEncoder:
         apart[pair] = False
     apart[:, 0x80:0xC0] = False
     cut_rule = partial(chunks.between, pairs=apart)
-    memo = chunks.ChunkMemo(cut_rule, lambda chunk: _packed(model.encode(chunk)), pa.binary())
+    memo = chunks.ChunkMemo(cut_rule, lambda chunk: _packed(model.encode(chunk)), pa.binary(), _MEMO_SHRINK)
     return SpellingEncoder(cut_rule, memo, pa.array(spellings))
 
 
