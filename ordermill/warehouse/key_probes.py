@@ -65,8 +65,8 @@ class _SlicedKeys:
         every_lane = F.expr("explode(sequence(0L, lanes - 1))")
         visitors = self._visits(blocks).join(lanes, "slice").withColumn("lane", own_lane)
         hosts = self._keys.join(lanes, "slice").withColumn("lane", every_lane)
-        meetings = visitors.groupBy("slice", "lane").cogroup(hosts.drop("lanes").groupBy("slice", "lane"))
-        return meetings.applyInArrow(lambda own, keys: bloom.suspects(own, *bloom.in_order(keys)), "file long")
+        pairs = visitors.groupBy("slice", "lane").cogroup(hosts.drop("lanes").groupBy("slice", "lane"))
+        return pairs.applyInArrow(lambda own, keys: bloom.suspects(own, *bloom.in_order(keys)), "file bigint")
 
     def _visits(self, blocks: DataFrame) -> DataFrame:
         """Each block once for every ``slice`` that its range overlaps."""
