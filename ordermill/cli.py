@@ -7,7 +7,7 @@ import logging
 import os
 import time
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "load", False) and not args.warehouse:
         parser.error("--load needs --warehouse")
+    if getattr(args, "patience", None) is not None and not args.await_sidecars:
+        parser.error("--patience-days needs --await-sidecars")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
     needs_spark = args.run is not _list_queries
@@ -108,7 +110,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     watcher = MailWatcher(source, f"{args.out}/arrivals")
     options = {"reader": _reader(args), "rules": _rules(args)}
     if args.await_sidecars:
-        writer = recover_late_orders(watcher.stream(), args.out, masters, **options)
+        writer = recover_late_orders(watcher.stream(), args.out, masters, patience=args.patience, **options)
     else:
         writer = process_order_stream(watcher.stream(), lambda: source, args.out, masters, **options)
 
@@ -228,6 +230,10 @@ def _month(text: str) -> Month:
     return Month(first_day.year, first_day.month)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -254,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--load", action="store_true", help="also load the accepted orders")
     watch.add_argument("--files-per-batch", type=int, default=100_000)
     watch.add_argument("--await-sidecars", action="store_true", help="hold mails until their PDF lands")
+    watch.add_argument("--patience-days", dest="patience", type=_days, help="give up on a PDF after so long")
     watch.add_argument("--once", action="store_true", help="stop when the folder is caught up")
 
     init = command("init", _init)

@@ -6,7 +6,7 @@ A batch therefore touches only its own files' keys, and the state holds only wha
 """
 
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +41,7 @@ def recover_late_orders(
     out_dir: str,
     read_masters: Callable[[], Masters] = Masters,
     *,
+    patience: timedelta | None = None,
     run_at: datetime | None = None,
     reader: DocumentReader = json_reader,
     rules: Rules = DEFAULT_RULES,
@@ -51,7 +52,13 @@ def recover_late_orders(
     sidecar, however far apart they land. Until then it is in no output but in ``read_waiting_mails``.
     A fifth output, ``recovered``, has the ``path`` and ``wait_seconds`` of each such mail, 0 if its sidecar
     came first. All other mails are processed at once.
+
+    ``patience`` keeps the state from growing for ever. It runs from when the stream saw a file, whatever
+    that file's date, and is found to be over when a later file arrives. A waiting mail is then logged as
+    NO_ATTACHMENT, and an unclaimed sidecar is forgotten. It can't be turned on or off in a used ``out_dir``.
     """
+    if patience is not None and patience < timedelta(seconds=1):
+        raise ValueError("The patience must be a second or more")
     decoded = mail.decode_emails(scan_emails(files, rules), run_at or F.current_timestamp(), ["modified_at"])
     waits = F.expr(mail.NEEDS_SIDECAR)
     mails = mail.describe_attachments(decoded, reader).select(
@@ -70,7 +77,7 @@ def recover_late_orders(
             tables["recovered"] = complete.where("origin = 'SIDECAR'").select("path", "wait_seconds")
             append_outputs(tables, out_dir, batch_id)
 
-    pairs = _paired(mails.unionByName(sidecars, allowMissingColumns=True))
+    pairs = _paired(mails.unionByName(sidecars, allowMissingColumns=True), patience)
     return pairs.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/_progress")
 
 
@@ -83,8 +90,8 @@ def read_waiting_mails(spark: SparkSession, out_dir: str) -> DataFrame:
     return _unpacked(held, "mail", _WAITING).select("mail.*")
 
 
-def _paired(arrivals: DataFrame) -> DataFrame:
-    """Each ``mail`` once it is complete, with the ``sidecar`` that it awaited, if any."""
+def _paired(arrivals: DataFrame, patience: timedelta | None) -> DataFrame:
+    """Each ``mail`` once it is complete or has waited too long, with the ``sidecar`` that it got, if any."""
 
     def pair(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         sides, (awaited, _) = ["mail", "sidecar"], key
@@ -94,14 +101,22 @@ def _paired(arrivals: DataFrame) -> DataFrame:
         held = state.get if state.exists else (None, None)
         for frame in frames:
             held = tuple(own or min(frame[side].dropna(), default=None) for own, side in zip(held, sides))
-        if all(held):
+        if all(held) or state.hasTimedOut:
             state.remove()
-            yield pd.DataFrame([held], columns=sides)
+            if held[0]:
+                yield pd.DataFrame([held], columns=sides)
         else:
             state.update(held)
-
-    groups = arrivals.groupBy("awaited", "lane")
-    return groups.applyInPandasWithState(pair, _PAIR, _PAIR, "append", GroupStateTimeout.NoTimeout)
+            if patience:
+                state.setTimeoutTimestamp(int(frame["seen_millis"].max()))
+
+    timeout = GroupStateTimeout.NoTimeout
+    if patience:
+        # A watermark on the batch's own time, unlike one on the files' dates, finds no file too late.
+        seen = {"seen_at": F.current_timestamp(), "seen_millis": F.unix_millis(F.current_timestamp())}
+        arrivals = arrivals.withColumns(seen).withWatermark("seen_at", f"{patience.total_seconds()} seconds")
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return arrivals.groupBy("awaited", "lane").applyInPandasWithState(pair, _PAIR, _PAIR, "append", timeout)
 
 
 def _completed(pairs: DataFrame) -> DataFrame:
