@@ -86,9 +86,10 @@ def test_a_chunk_is_tokenized_once_until_the_memory_is_full(monkeypatch):
     assert asked == ["", " a", " b"] * 2
 
 
-def test_chunks_that_share_a_slot_keep_their_own_results(monkeypatch):
+@pytest.mark.parametrize("shrink", [1, 3])
+def test_chunks_that_share_a_slot_keep_their_own_results(monkeypatch, shrink):
     monkeypatch.setattr(chunks, "_SLOT_BITS", 1)
-    memo = chunks.ChunkMemo(lambda data: data == ord(" "), len, pa.int64())
+    memo = chunks.ChunkMemo(lambda data: data == ord(" "), len, pa.int64(), shrink)
     texts = pa.array([b" a bb a ccc", b" dddddddddddd bb"])
     assert [memo.results(texts)[0].to_pylist() for _ in range(3)] == [[2, 3, 2, 4, 13, 3]] * 3
 
