@@ -20,6 +20,8 @@ from ordermill.warehouse.key_probes import probing_for
 cloudpickle.register_pickle_by_value(bloom)
 
 _BLOCK = "file bigint, least binary, greatest binary, bits binary"
+# The filters of about 16 million keys. Fewer are scanned sooner than a large batch is sorted into slices.
+_BYTES_WORTH_SLICING = 64 << 20
 _SPARE_PARTS = 64
 
 
@@ -59,10 +61,10 @@ class KeyFilters:
     def _ruled_out(self, batch: DataFrame) -> set[int]:
         """Ranges are compared first, so that only the remaining files' filters are read."""
         wanted = batch.select(self._key).dropna().distinct().select(*self._probe_columns())
-        blocks = self._blocks()
+        blocks, filter_bytes = self._blocks(), sum(self._generation().file_sizes().values())
 
         def suspects() -> set[int]:
-            with probing_for(wanted) as probe:
+            with probing_for(wanted, may_slice=filter_bytes >= _BYTES_WORTH_SLICING) as probe:
                 in_range = _files(probe(blocks.drop("bits")))
                 return in_range and _files(probe(blocks.where(_is_one_of(in_range))))
 

@@ -30,11 +30,14 @@ _BLOCKS_PER_LANE = 2_048
 
 
 @contextmanager
-def probing_for(keys: DataFrame) -> Iterator[Probe]:
-    """A probe for a table of distinct binary ``key`` values, each with its ``hash``."""
+def probing_for(keys: DataFrame, may_slice: bool = True) -> Iterator[Probe]:
+    """A probe for a table of distinct binary ``key`` values, each with its ``hash``.
+
+    Without ``may_slice``, a batch that is too large to broadcast passes every filter.
+    """
     few = keys.limit(_KEYS_PER_SLICE + 1).toArrow()
     if len(few) > _KEYS_PER_SLICE:
-        yield _SlicedKeys(keys).probe
+        yield _SlicedKeys(keys).probe if may_slice else lambda blocks: blocks.select("file")
         return
     shared = keys.sparkSession.sparkContext.broadcast(bloom.in_order(few))
 

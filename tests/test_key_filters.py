@@ -80,7 +80,13 @@ def test_compaction_forgets_files_that_are_gone_and_no_others(spark, folder, mon
     assert look_up(spark, folder, "0é0", "17é35017", "late") == ({"17é35017", "late"}, ROWS + 1)
 
 
+def test_a_small_table_is_simply_scanned_for_a_large_batch(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_probes, "_KEYS_PER_SLICE", 2)
+    assert look_up(spark, folder, "a", "b", "0é0") == ({"0é0"}, FILES * ROWS)
+
+
 def test_a_batch_too_large_to_broadcast_rules_out_the_same_files(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_filters, "_BYTES_WORTH_SLICING", 0)
     monkeypatch.setattr(key_probes, "_KEYS_PER_SLICE", 300)
     unseen, old = [f"{i}é-new" for i in range(2_000)], {"0é0", "999é999", "17é35017"}
     assert look_up(spark, folder, None, *unseen, *unseen) == (set(), 0)
@@ -89,6 +95,7 @@ def test_a_batch_too_large_to_broadcast_rules_out_the_same_files(spark, folder,
 
 
 def test_a_key_at_the_edge_of_both_its_slice_and_its_block_is_found(spark, folder, monkeypatch):
+    monkeypatch.setattr(key_filters, "_BYTES_WORTH_SLICING", 0)
     monkeypatch.setattr(key_probes, "_KEYS_PER_SLICE", 1)
     least_and_greatest = {"0é0", "9é95009"}
     assert look_up(spark, folder, "", "z", *least_and_greatest) == (least_and_greatest, 2 * ROWS)
