@@ -31,19 +31,19 @@ def build_fact_sales(
 ) -> DataFrame:
     """One row per line whose order and product exist. Other missing links leave nulls.
 
-    Dealers are joined to orders before the lines are, so the lines, by far the largest table,
-    are never shuffled by the skewed dealer code.
+    Everything is brought to the lines, by far the largest table: dealers and provinces by way of the
+    orders, and the products by broadcast. Lines that are stored by order therefore never move. The
+    products are counted here, and only if they are too many are the lines shuffled to them.
     """
     orders = (
         sales_order.selectExpr("order_id", "order_date", *FISCAL_PERIOD, "customer_code AS ordered_by")
         .withColumn("week_of_year", iso_week("order_date"))
-        .join(dealer, F.expr("ordered_by = customer_code"), "left")
+        .join(dealer.join(province, "province_id", "left"), F.expr("ordered_by = customer_code"), "left")
     )
+    catalogue = product.join(product_line, "line_id", "left").withColumnRenamed("line_id", "line_id_fk")
     return (
         order_line.join(orders, "order_id")
-        .join(product.withColumnRenamed("line_id", "line_id_fk"), "product_code")
-        .join(product_line.withColumnRenamed("line_id", "line_id_fk"), "line_id_fk", "left")
-        .join(province, "province_id", "left")
+        .join(broadcast_if_few(catalogue, product.count()), "product_code")
         .selectExpr(*TABLES["fact_sales"])
     )
 

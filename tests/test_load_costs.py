@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from ordermill.operators import joins
 from ordermill.rules import RUN_AT
 from ordermill.sources.tables import read_table
 from ordermill.warehouse.batch import Batch
@@ -62,6 +63,22 @@ def test_lines_meet_their_orders_without_being_shuffled(spark, data_dir, history
     assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(order_id") == 1
 
 
+def test_building_the_facts_moves_no_line_unless_the_products_are_too_many(
+    spark, history, as_on_a_cluster, monkeypatch
+):
+    def build() -> tuple[list[tuple], int]:
+        with measuring(spark) as work:
+            facts = rows_of(build_fact_sales(*map(history.read, FACT_SOURCES)))
+        return facts, work.rows_shuffled
+
+    facts, shuffled = build()
+    assert shuffled <= 2 * sum(history.read(name).count() for name in FACT_SOURCES[1:]) < len(facts)
+
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", 10)
+    same_facts, shuffled_to_products = build()
+    assert same_facts == facts and shuffled_to_products >= shuffled + len(facts)
+
+
 def test_only_appended_lines_are_shuffled_until_they_are_compacted(spark, history, as_on_a_cluster):
     orders, order_id = history.read("sales_order").selectExpr("count(*)", "min(order_id)").first()
     appended = table(spark, "order_line", "line_id order_id", (-1, order_id), (-2, order_id))
