@@ -1,6 +1,8 @@
 """Pairing mails with the sidecar PDFs that land separately from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,12 +26,18 @@ _PAIRS: Schema = {
 }
 
 
-def match_sidecars(files: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataStreamWriter:
+def match_sidecars(
+    files: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES, *, patience: timedelta | None = None
+) -> DataStreamWriter:
     """Append a row for ``read_sidecar_pairs`` whenever a mail and its sidecar have both landed.
 
     Either may come first. A file's time and size, never its content, wait in Spark's state store, so
     its partner finds it however late it reaches the stream, and a batch writes only its own pairs. Of a
     file sent twice, the one that landed first counts.
+
+    ``patience`` keeps the state from growing for ever. Files that the stream sees within that time of each
+    other always meet, whatever their dates. A file is forgotten when another arrives twice that time after
+    it, at the latest. It can't be changed, or turned on or off, in a used ``out_dir``.
     """
     mails = scan_emails(files, rules).select(
         sidecar_path(rules).alias("path"), F.col("modified_at").alias("mail_landed")
@@ -38,14 +46,14 @@ def match_sidecars(files: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES)
         "path", F.col("modified_at").alias("sidecar_landed"), file_size(files).alias("sidecar_bytes")
     )
     pairs = (
-        mails.unionByName(sidecars, allowMissingColumns=True)
-        .groupBy("path")
+        _by_path(mails.unionByName(sidecars, allowMissingColumns=True), patience)
         .agg(
             F.expr("min(mail_landed) AS mail_landed"),
             F.expr("min(sidecar_landed) AS sidecar_landed"),
             F.expr("min_by(sidecar_bytes, sidecar_landed) AS sidecar_bytes"),
         )
         .dropna(subset=["mail_landed", "sidecar_landed"])
+        .drop("window")
     )
     writer = pairs.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/_progress")
     return writer.foreachBatch(lambda batch, batch_id: append_outputs({"pairs": batch}, out_dir, batch_id))
@@ -57,7 +65,20 @@ def read_sidecar_pairs(spark: SparkSession, out_dir: str, max_lag_hours: int = 2
     if folder.exists():
         written = spark.read.schema(ddl(_PAIRS)).parquet(folder.escaped_path())
     lag = "abs(unix_micros(sidecar_landed) - unix_micros(mail_landed))"
-    pairs = first_seen(written, "path", ["-batch"]).where(f"{lag} <= {max_lag_hours * 3_600_000_000:d}")
+    earliest = first_seen(written, "path", ["mail_landed", "sidecar_landed", "-batch"])
+    pairs = earliest.where(f"{lag} <= {max_lag_hours * 3_600_000_000:d}")
     lag_seconds = seconds_between("mail_landed", "sidecar_landed").alias("lag_seconds")
     stem = file_stem("path").alias("stem")
     return pairs.select(stem, "mail_landed", "sidecar_landed", lag_seconds, "sidecar_bytes")
+
+
+def _by_path(arrivals: DataFrame, patience: timedelta | None) -> GroupedData:
+    """With a patience, a file waits in two overlapping periods, whose state Spark drops once they end."""
+    if patience is None:
+        return arrivals.groupBy("path")
+    if patience < timedelta(seconds=1):
+        raise ValueError("The patience must be a second or more")
+    # A watermark on the batch's own time, unlike one on the files' dates, finds no file too late.
+    seen = arrivals.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", "0 seconds")
+    seconds = patience.total_seconds()
+    return seen.groupBy("path", F.window("seen_at", f"{2 * seconds} seconds", f"{seconds} seconds"))

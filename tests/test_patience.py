@@ -9,20 +9,31 @@ from ordermill.cli import main
 from ordermill.sources.tables import watch_table
 from ordermill.streaming.late_orders import read_waiting_mails, recover_late_orders
 from ordermill.streaming.orders import read_stream_output
+from ordermill.streaming.sidecars import match_sidecars, read_sidecar_pairs
 from tests.samples import document_bytes, mail_bytes
 from tests.support import rows_of, table
 
 
-def deliver(spark, folder, files: dict[str, bytes], patience: timedelta, year: int = 2026) -> list[tuple]:
-    """Land files that are dated in a year, restart the stream on them, and give its log so far."""
+def run_on(spark, folder, start_job, files: dict[str, bytes], patience: timedelta, year: int) -> str:
+    """Land files that are dated in a year, restart the stream on them, and give its output folder."""
     landing, out = str(folder / "landing"), str(folder / "out")
     rows = ((path, content, datetime(year, 3, 1, tzinfo=UTC)) for path, content in files.items())
     table(spark, "source_files", "path content modified_at", *rows).write.parquet(landing, mode="append")
-    job = recover_late_orders(watch_table(spark, landing, "source_files"), out, patience=patience)
+    job = start_job(watch_table(spark, landing, "source_files"), out, patience=patience)
     job.trigger(availableNow=True).start().awaitTermination()
+    return out
+
+
+def deliver(spark, folder, files: dict[str, bytes], patience: timedelta, year: int = 2026) -> list[tuple]:
+    out = run_on(spark, folder, recover_late_orders, files, patience, year)
     return rows_of(read_stream_output(spark, out, "email_log"), "path processing_status")
 
 
+def paired(spark, folder, paths: str, patience: timedelta, year: int = 2026) -> list[tuple]:
+    out = run_on(spark, folder, match_sidecars, dict.fromkeys(paths.split(), b"x"), patience, year)
+    return rows_of(read_sidecar_pairs(spark, out), "stem lag_seconds")
+
+
 def test_what_has_waited_too_long_leaves_the_state_and_a_mail_is_then_logged_once(spark, tmp_path):
     patience = timedelta(seconds=1)
     first = {"emails/a.eml": mail_bytes(), "emails/b.eml": mail_bytes(), "pdfs/stray.pdf": document_bytes()}
@@ -42,8 +53,25 @@ def test_patience_runs_from_when_the_stream_saw_a_file_whatever_its_date(spark,
     assert rows_of(read_waiting_mails(spark, str(tmp_path / "out")), "path") == [("emails/b.eml",)]
 
 
+def test_pairing_forgets_old_files_but_keeps_their_pairs(spark, tmp_path):
+    patience = timedelta(seconds=1)
+    assert paired(spark, tmp_path, "emails/a.eml pdfs/a.pdf emails/b.eml", patience) == [("a", 0)]
+    time.sleep(2 * patience.total_seconds())
+    assert paired(spark, tmp_path, "pdfs/b.pdf", patience) == [("a", 0)]
+    state = spark.read.format("statestore").load(str(tmp_path / "out/_progress"))
+    assert rows_of(state.select("key.path").distinct()) == [("pdfs/b.pdf",)]
+
+
+def test_within_the_patience_a_backdated_partner_is_paired_once(spark, tmp_path):
+    patience = timedelta(days=7)
+    assert paired(spark, tmp_path, "emails/a.eml", patience, year=2020) == []
+    assert paired(spark, tmp_path, "emails/a.eml emails/b.eml", patience) == []
+    assert paired(spark, tmp_path, "pdfs/a.pdf", patience, year=2020) == [("a", 0)]
+
+
 def test_patience_must_be_positive_and_needs_something_to_wait_for(spark, tmp_path):
-    with pytest.raises(ValueError, match="patience"):
-        recover_late_orders(table(spark, "source_files"), str(tmp_path), patience=timedelta(0))
+    for start_job in (recover_late_orders, match_sidecars):
+        with pytest.raises(ValueError, match="patience"):
+            start_job(table(spark, "source_files"), str(tmp_path), patience=timedelta(0))
     with pytest.raises(SystemExit):
         main(["watch", "in", "out", "--patience-days", "7"])
