@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.schemas import Schema, ddl
+from ordermill.sources.contents import batches_for
 from ordermill.sources.folder import SourceFolder
 from ordermill.sources.tables import empty_table
-from ordermill.storage import Location, pin, pin_counted
+from ordermill.storage import Location, pin
 
 _ARRIVAL: Schema = {"root": "string", "path": "string", "modified_at": "timestamp", "byte_count": "bigint"}
 # A root's files are in no entry before its first_entry. The checksum is that of its paths when last listed.
@@ -32,7 +33,10 @@ class MailWatcher:
         (self._ledger / "_LEDGER").touch()
 
     def poll(self, files_per_batch: int = _FILES_PER_BATCH) -> int:
-        """Note the mails that have landed since the last poll, and return their number."""
+        """Note the mails that have landed since the last poll, and return their number.
+
+        A backlog reaches the stream in batches of about ``files_per_batch``, or fewer if the files are large.
+        """
         entries, progress = self._entries(), self.progress()
         # Roots are seen to be finished before they are listed, so no mail can land in between.
         roots = self._source.find_roots(skipping=progress.where("finished"))
@@ -68,9 +72,11 @@ class MailWatcher:
     def _note(self, files: DataFrame, progress: DataFrame, files_per_batch: int) -> int:
         # Readers skip the draft for its underscore, so a stopped poll has noted nothing.
         draft = self._ledger / f"_{uuid.uuid4().hex}"
-        files, count = pin_counted(files.select(*_ARRIVAL))
-        if count:
-            files.repartition(-(-count // files_per_batch)).write.parquet(draft.path)
+        seen, measures = Observation(), ("count(*) AS count", "nvl(sum(byte_count), 0) AS size")
+        files = pin(files.select(*_ARRIVAL).observe(seen, *map(F.expr, measures)))
+        if count := seen.get["count"]:
+            batches = max(-(-count // files_per_batch), batches_for(files, **seen.get))
+            files.repartition(batches).write.parquet(draft.path)
         progress.hint("rebalance").write.parquet((draft / _PROGRESS_FOLDER).path)
         draft.move_to(self._entry(max(self._entries(), default=0) + 1))
         return count

@@ -123,3 +123,18 @@ def test_polls_lose_no_mail_and_never_list_a_finished_root_again(spark, tmp_path
         shutil.copyfile(__file__, part)
     assert poll("b/emails/2.eml") == (1, ["b/emails"])
     assert poll() == (0, ["b/emails"]) and not (ledger / "00000004").exists()
+
+
+def test_a_backlog_of_large_mails_reaches_the_stream_in_several_batches(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "10k"})
+    per_batch = 2 * spark.sparkContext.defaultParallelism
+    (inbox := tmp_path / "source/emails").mkdir(parents=True)
+    for number in range(4 * per_batch):
+        (inbox / f"{number}.eml").write_bytes(bytes(10 << 10))
+    watcher = MailWatcher(SourceFolder(spark, str(inbox.parent)), str(tmp_path / "ledger"))
+    assert watcher.poll() == 4 * per_batch
+
+    sizes = []
+    job = watcher.stream().writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    job.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert len(sizes) == 4 and sum(sizes) == 4 * per_batch and max(sizes) < 2 * per_batch
