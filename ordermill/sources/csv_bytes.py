@@ -60,8 +60,9 @@ class _Block:
 def survey(file: pa.NativeFile, start: int, stop: int, columns: Sequence[str]) -> Survey:
     """Follow a range's quotes from both of the states that it may start in.
 
-    It is regular if quoted fields close only at their end, and all records end as the header does. A
-    header that doesn't plainly name the ``columns`` makes every range irregular.
+    It is regular if quoted fields close only at their end, and each record ends in CRLF or as the header
+    does: after a header with CRLF, Spark's reader of whole files may take a bare LF for text. A header
+    that doesn't plainly name the ``columns`` makes every range irregular.
     """
     header = _header(file)
     names = header.decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r").lower().split(",")
@@ -70,9 +71,9 @@ def survey(file: pa.NativeFile, start: int, stop: int, columns: Sequence[str]) -
         return Survey([False, True], [False, False])
     found = Survey([False, True], [True, True])
     for block in _blocks(file, max(start, len(header)), stop, _BLOCK_BYTES):
-        odd_ends = block.data == _CR
+        odd_ends = (block.data == _CR) & (block.after != _LF)
         if header.endswith(b"\r\n"):
-            odd_ends = (odd_ends & (block.after != _LF)) | ((block.data == _LF) & (block.before != _CR))
+            odd_ends |= (block.data == _LF) & (block.before != _CR)
         for case, inside in enumerate(found.ends_inside):
             states = block.states(inside)
             found.ends_inside[case] = bool(states[-1])
