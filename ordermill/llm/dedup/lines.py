@@ -9,7 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import doc_id, doc_key, shuffle_partitions, whole_text
+from ordermill.llm.corpus import doc_id, doc_key, shuffle_partitions, whole_row, whole_text
 from ordermill.operators.rows import filter_computed
 from ordermill.storage import conclude
 
@@ -31,9 +31,31 @@ def remove_common_lines(
     each keep their row; rows that tie for the largest id all keep the line, and a null id loses to any
     other. Other columns are ignored, and an empty table gives no rows.
     """
+    return _without_common_lines(documents, min_documents, min_length, salts).drop("row")
+
+
+def drop_common_lines(
+    documents: DataFrame, *, min_documents: int = 3, min_length: int = 20, salts: int | None = None
+) -> DataFrame:
+    """Every row with all its columns, and as ``text`` what ``remove_common_lines`` leaves of it.
+
+    A text that loses no line is unchanged, so a null one stays null. One that loses all becomes empty.
+    A column ``n_chars`` follows the text.
+    """
+    remaining = _without_common_lines(documents, min_documents, min_length, salts)
+    cleaned = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in documents.columns:
+        cleaned = cleaned.withField("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    row = F.when(F.col("n_dropped") > 0, cleaned).otherwise(F.col("row"))
+    return remaining.select(row.alias("row")).select("row.*")
+
+
+def _without_common_lines(
+    documents: DataFrame, min_documents: int, min_length: int, salts: int | None
+) -> DataFrame:
     if min_documents < 2:
         raise ValueError("A line is common only if at least two documents hold it")
-    texts = documents.select(doc_id(), doc_key(), whole_text())
+    texts = documents.select(doc_id(), doc_key(), whole_text(), whole_row())
     salt = F.pmod(F.hash("doc_key"), F.lit(salts or shuffle_partitions(documents)))
     lines = conclude(_hashed_lines(texts, min_length)).withColumn("salt", salt)
     losses = (
@@ -83,7 +105,7 @@ def _common_lines(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _reassembled(texts: DataFrame) -> DataFrame:
-    split = texts.selectExpr("doc_id", r"split(text, '\n') AS lines", "nvl(dropped, array()) AS dropped")
+    split = texts.withColumns({"lines": F.split("text", "\n"), "dropped": F.expr("nvl(dropped, array())")})
     kept = "array_except(sequence(0, size(lines) - 1), dropped)"
     return split.selectExpr(
         "doc_id",
@@ -91,4 +113,5 @@ def _reassembled(texts: DataFrame) -> DataFrame:
         "bigint(size(dropped)) AS n_dropped",
         "dropped",
         rf"array_join(transform({kept}, position -> lines[position]), '\n') AS text",
+        "row",
     )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from ordermill.llm.dedup.lines import remove_common_lines
+from ordermill.llm.dedup.lines import drop_common_lines, remove_common_lines
 from tests.llm import brute_force
-from tests.llm.samples import prose, repetitive_corpus, texts_table
+from tests.llm.samples import documents_table, prose, repetitive_corpus, texts_table
 from tests.metrics import measuring
 from tests.support import assert_same_rows, rows_of
 
@@ -60,3 +60,14 @@ def test_a_line_that_all_documents_hold_is_shared_by_many_tasks(spark, as_on_a_c
         remaining = rows_of(digests(remove_common_lines(texts_table(spark, texts), salts=64)))
     assert_same_rows(remaining, brute_force.line_dedup(texts))
     assert 0 < work.most_rows_shuffled_to_a_task < len(texts) / 2
+
+
+def test_as_a_step_it_changes_only_the_texts_that_lose_a_line(spark):
+    untouched = [(8, None), (7, ""), (9, FOOTER), (6, prose(1, 50_000))]
+    before = [(1, f"a\n{FOOTER}\nb"), (1, f"a\n{FOOTER}\nb"), (None, FOOTER), *untouched]
+    after = [(1, "a\nb"), (1, "a\nb"), (None, ""), *untouched]
+    documents = documents_table(spark, before)
+    cleaned = drop_common_lines(documents)
+    assert cleaned.dtypes == documents.dtypes
+    assert_same_rows(cleaned, rows_of(documents_table(spark, after)))
+    assert drop_common_lines(documents.limit(0)).isEmpty()
