@@ -17,13 +17,14 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import doc_id, doc_key, small_batches, text_bytes
 from ordermill.llm.dedup.tally import Tally, with_repeated_fingerprints
 from ordermill.llm.hashing import changes, over_runs, run_hashes, word_hashes
 from ordermill.operators.joins import lookup
+from ordermill.operators.ranking import number_rows
 from ordermill.storage import conclude
 
 PASSAGES = "home bigint, doc_key binary, start bigint, text binary"
@@ -79,14 +80,8 @@ def suspect_passages(documents: DataFrame, symbols: Symbols, window: int) -> Dat
     return conclude(with_repeated_fingerprints(documents, fingerprints, passages, PASSAGES))
 
 
-def search_shards(
-    passages: DataFrame, search: Callable[[pa.Table], pa.Table], schema: str, shard_bytes: int
-) -> DataFrame:
-    """Call ``search`` on shards of about ``shard_bytes`` of stored passages, by home and corpus order.
-
-    Small homes share a shard. A home too large for one is dealt over several; its passages then have
-    ``parts`` above 1, and the caller must compare what is left of them. The result is stored.
-    """
+def pooled_shards(passages: DataFrame, shard_bytes: int) -> GroupedData:
+    """Shards of about ``shard_bytes`` of stored passages, which split only a home too large for one."""
     size = passages.agg(F.sum(F.length("text"))).first()[0] or 0
     pools = max(passages.sparkSession.sparkContext.defaultParallelism, math.ceil(size / shard_bytes))
     large_homes = (
@@ -101,13 +96,40 @@ def search_shards(
         "if(parts IS NULL, NULL, home) AS large_home",
         f"if(parts IS NULL, pmod(xxhash64(home), {pools}), pmod(xxhash64(doc_key, start), parts)) AS part",
     )
+    return dealt.groupBy("large_home", "part")
+
+
+def even_shards(passages: DataFrame, shard_bytes: int) -> GroupedData:
+    """Lay the homes of stored passages end to end, and cut them into equal shards wherever a cut falls.
+
+    A passage lies at a pseudorandom place within its home's stretch, so large and small homes are dealt
+    alike. Shards have about ``shard_bytes``, or less if that would leave cores idle.
+    """
+    sizes = conclude(passages.groupBy("home").agg(F.expr("sum(length(text)) AS size")))
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    width = min(shard_bytes, math.ceil(total / passages.sparkSession.sparkContext.defaultParallelism))
+    stretches = number_rows(sizes, ["home"], "number", running_totals={"reach": "size"})
+    dealt = lookup(passages, stretches, "home", "inner").selectExpr(
+        *passages.columns,
+        f"(reach - 1) DIV {width} - (reach - size) DIV {width} + 1 AS parts",
+        f"(reach - size + pmod(xxhash64(doc_key, start), size)) DIV {width} AS shard",
+    )
+    return dealt.groupBy("shard")
+
+
+def search_shards(shards: GroupedData, search: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``search`` on each shard's passages, by home and corpus order, and store the result.
+
+    The passages of a home that lies in several shards have ``parts`` above 1, and the caller must compare
+    what is left of them.
+    """
 
     def in_corpus_order(shard: pa.Table) -> pa.Table:
         # Repeated rows are one document, which doesn't repeat itself.
         distinct = shard.group_by(shard.column_names, use_threads=False).aggregate([])
         return search(distinct.sort_by([(name, "ascending") for name in ("home", "doc_key", "start")]))
 
-    found = dealt.groupBy("large_home", "part").applyInArrow(in_corpus_order, schema)
+    found = shards.applyInArrow(in_corpus_order, schema)
     # Spark reads thousands of rows at once, however wide they are, but never more than a row group.
     return conclude(found, **{"parquet.block.size": _ROW_GROUP_BYTES})
 

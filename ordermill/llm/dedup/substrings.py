@@ -20,6 +20,7 @@ from ordermill.llm.dedup.automaton import Passage, SuffixAutomaton
 from ordermill.llm.dedup.passages import (
     PASSAGES,
     WORDS,
+    pooled_shards,
     remove_spans,
     rows_as_table,
     search_shards,
@@ -71,7 +72,8 @@ def remove_repeated_words(
     spans = _match_broadcast(passages.where(can_match), reference, window)
     open_passages = passages.where(~can_match).union(_open(spans))
     while not open_passages.isEmpty():
-        findings = search_shards(open_passages, partial(_match_shard, window=window), _FINDINGS, shard_bytes)
+        shards = pooled_shards(open_passages, shard_bytes)
+        findings = search_shards(shards, partial(_match_shard, window=window), _FINDINGS)
         spans, open_passages = spans.union(findings), _single_windows(_open(findings), window)
     return remove_spans(documents, spans.where("stop IS NOT NULL"), WORDS, keep_layout).selectExpr(
         "doc_id", "n_symbols AS n_words", "n_removed", "removed", "CAST(kept AS string) AS text"

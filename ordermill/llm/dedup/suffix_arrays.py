@@ -1,8 +1,9 @@
 """Removing byte strings that occurred before, with suffix arrays (after Lee et al., 2022).
 
 Each shard of passages gets a suffix array, in which equal windows are neighbours with a long common
-prefix; all but the earliest are removed. Where a much repeated text fills several shards, each one
-passes on its remaining windows in sorted order, and these runs are merged by binary search.
+prefix; all but the earliest are removed. Shards are of equal size, whatever they cut through. Each
+passes on, in sorted order, its remaining windows that another shard may hold too, and these runs are
+merged by binary search.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from ordermill.llm.corpus import KEY_BYTES
-from ordermill.llm.dedup.passages import BYTES, remove_spans, rows_as_table, search_shards, suspect_passages
+from ordermill.llm.dedup.passages import (
+    BYTES,
+    even_shards,
+    remove_spans,
+    rows_as_table,
+    search_shards,
+    suspect_passages,
+)
 from ordermill.llm.dedup.suffix_sorting import common_prefixes, suffix_array
 from ordermill.llm.hashing import changes, run_hashes, true_runs
 from ordermill.storage import conclude
@@ -53,8 +61,8 @@ def remove_repeated_bytes(
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _merge_runs(batches, window)
 
-    passages = suspect_passages(documents, BYTES, window)
-    found = search_shards(passages, lambda shard: _search(shard, window), f"{_SPANS}, {_RUNS}", shard_bytes)
+    shards = even_shards(suspect_passages(documents, BYTES, window), shard_bytes)
+    found = search_shards(shards, lambda shard: _search(shard, window), f"{_SPANS}, {_RUNS}")
     within_shards = found.where("doc_key IS NOT NULL").select("doc_key", "start", "stop")
     runs = found.where("doc_key IS NULL").drop(*within_shards.columns)
     across_shards = conclude(runs.groupBy("home", "lane").applyInArrow(merge, _SPANS))
@@ -63,7 +71,7 @@ def remove_repeated_bytes(
 
 
 def _search(shard: pa.Table, window: int) -> pa.Table:
-    """The spans that repeat within a shard and, if it is part of a split home, its sorted runs."""
+    """The spans that repeat within a shard, and the sorted runs of the homes that it shares with others."""
     text = b"".join(shard["text"].to_pylist())
     lengths = pc.binary_length(shard["text"]).to_numpy()
     ends = np.cumsum(lengths)
@@ -83,15 +91,24 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
     starts, stops = true_runs(is_window).T
     spans = _spans(places(starts), stops - starts + window - 1)
 
-    runs, home, parts = [], shard["home"][0].as_py(), shard["parts"][0].as_py()
-    if parts > 1:
-        windows = sliding_window_view(np.frombuffer(text, np.uint8), window)
-        for lane, own in _by_lane(text, firsts, window, parts * _LANES_PER_PART):
-            runs.append((home, lane, windows[own].tobytes(), places(own).tobytes()))
+    runs, windows = [], sliding_window_view(np.frombuffer(text, np.uint8), window)
+    for home, parts, begin, end in _shared_homes(shard, ends):
+        in_home = firsts[(begin <= firsts) & (firsts < end)] - begin
+        for lane, own in _by_lane(text[begin:end], in_home, window, parts * _LANES_PER_PART):
+            runs.append((home, lane, windows[begin + own].tobytes(), places(begin + own).tobytes()))
     runs = rows_as_table(runs, home=pa.int64(), lane=pa.int64(), windows=pa.binary(), places=pa.binary())
     return pa.concat_tables([spans, runs], promote_options="default")
 
 
+def _shared_homes(shard: pa.Table, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Each home that lies in other shards too, in how many, and where its text begins and ends in this."""
+    homes, parts = shard["home"].to_numpy(), shard["parts"].to_numpy()
+    heads = changes(homes)
+    bounds = np.append(0, ends)[np.append(heads, len(homes))].tolist()
+    for index in np.flatnonzero(parts[heads] > 1):
+        yield int(homes[heads[index]]), int(parts[heads[index]]), bounds[index], bounds[index + 1]
+
+
 def _by_lane(text: bytes, starts: np.ndarray, window: int, count: int) -> Iterator[tuple[int, np.ndarray]]:
     """Deal windows to ``count`` merges by their content, keeping their order."""
     lanes = run_hashes(BYTES.codes(text), window)[starts] % count

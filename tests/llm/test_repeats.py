@@ -5,14 +5,14 @@ import random
 
 import pytest
 
-from ordermill.llm.dedup import passages
+from ordermill.llm.dedup import passages, suffix_arrays
 from ordermill.llm.dedup.automaton import SuffixAutomaton
 from ordermill.llm.dedup.substrings import remove_repeated_words
 from ordermill.llm.dedup.suffix_arrays import remove_repeated_bytes
 from ordermill.llm.dedup.suffix_sorting import common_prefixes, suffix_array
 from tests.llm import brute_force
 from tests.llm.samples import repetitive_corpus, texts_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def self_similar(rng: random.Random, length: int) -> bytes:
@@ -72,6 +72,25 @@ def test_repeated_bytes_are_found_across_shards(spark, monkeypatch, configure, w
     assert_same_rows(digests, brute_force.suffix_array_dedup(texts, window))
 
 
+def test_at_default_settings_the_merge_finds_repeats_that_no_single_shard_holds(spark, monkeypatch):
+    texts = repetitive_corpus()
+    expected = sum(n_removed for _, _, n_removed, *_ in brute_force.suffix_array_dedup(texts, 100))
+
+    def removed() -> int:
+        return remove_repeated_bytes(texts_table(spark, texts)).selectExpr("sum(n_removed)").first()[0]
+
+    assert removed() == expected
+    monkeypatch.setattr(suffix_arrays, "_merge_runs", lambda batches, window: (b for b in batches if False))
+    assert removed() < expected
+
+
+def test_shards_are_even_although_one_home_holds_a_third_of_the_text(spark):
+    rows = ((i % 3 and i // 7, i.to_bytes(16), 0, bytes(100)) for i in range(30_000))
+    shards = passages.even_shards(frame(spark, passages.PASSAGES, rows), shard_bytes=30_000)
+    counts = [count for (count,) in rows_of(shards.count(), "count")]
+    assert sum(counts) == 30_000 and len(counts) >= 100 and max(counts) < 1.5 * min(counts)
+
+
 def test_the_rest_of_a_text_keeps_its_lines(spark):
     texts = [(1, "a b c d"), (2, " x\na\tb  c\nd\n\ny b c\n"), (3, "d x a")]
     assert rows_of(remove_repeated_words(texts_table(spark, texts), window=3), "doc_id removed text") == [
