@@ -105,4 +105,4 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeness to the ``benchmark`` texts, and its rank in a drawn quarter of the corpus."""
     documents, target = read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark")
-    return resample_towards(documents, target, share=0.25, min_words=20, seed=7).drop("n_words")
+    return resample_towards(documents, target, share=0.25, min_words=20, seed=7).drop("n_words", "doc_key")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import doc_id, small_batches, text_bytes
+from ordermill.llm.corpus import doc_id, doc_key, keep_documents, small_batches, text_bytes
 from ordermill.llm.selection import key_of_rank
 from ordermill.operators.ranking import number_rows
 from ordermill.storage import conclude
@@ -49,11 +49,11 @@ def resample_towards(
     all its runs of up to ``max_run`` words, whatever its length. ``target`` needs only a ``text`` column.
 
     Returns for every row ``doc_id``, ``n_features``, ``weight`` (its features' mean gain, rounded down),
-    ``score`` (that plus noise fixed by ``seed`` and the id), ``rank`` (from 1; null if not drawn) and
-    ``n_words``. A null or wordless text has no features and the weight 0. Equal scores go to the smaller
-    id, and a null id comes last. Repeated rows are separate candidates with consecutive ranks, so the
-    cutoff may part them. Other columns are ignored. An empty table gives no rows, and an empty target
-    favours the features that are rare in the corpus.
+    ``score`` (that plus noise fixed by ``seed`` and the id), ``rank`` (from 1; null if not drawn),
+    ``n_words`` and its ``doc_key``. A null or wordless text has no features and the weight 0. Equal scores
+    go to the smaller id, and a null id comes last. Repeated rows are separate candidates with consecutive
+    ranks, so the cutoff may part them. Other columns are ignored. An empty table gives no rows, and an
+    empty target favours the features that are rare in the corpus.
     """
     if not 0 <= share <= 1 or max_run < 1 or buckets < 1:
         raise ValueError("The share must be in [0, 1], and there must be features and buckets")
@@ -63,7 +63,13 @@ def resample_towards(
     keyed = scored.withColumn("key", F.when(F.col("n_words") >= min_words, _draw_order()))
     candidates = scored.where(F.col("n_words") >= min_words).count()
     ranked = _ranked(keyed, math.floor(Fraction(share).limit_denominator(1_000_000) * candidates))
-    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank", "n_words", "doc_key")
+
+
+def draw_documents(documents: DataFrame, target: DataFrame, **options) -> DataFrame:
+    """The rows that ``resample_towards`` draws, with their columns unchanged; of repeated rows, one."""
+    draws = resample_towards(documents, target, **options)
+    return keep_documents(documents, draws.withColumn("kept", F.isnotnull("rank")))
 
 
 def count_features(texts: DataFrame, max_run: int, buckets: int) -> list[int]:
@@ -112,12 +118,11 @@ def _weighed(documents: DataFrame, gains: np.ndarray, max_run: int) -> DataFrame
     def weigh_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             n_words, n_features, weights = zip(*map(weigh, batch["text"].to_pylist()))
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_words": n_words, "n_features": n_features, "weight": weights}
-            )
+            owners = {name: batch[name] for name in ("doc_id", "doc_key")}
+            yield pa.record_batch(owners | {"n_words": n_words, "n_features": n_features, "weight": weights})
 
-    schema = "doc_id bigint, n_words bigint, n_features bigint, weight bigint"
-    return documents.select(doc_id(), text_bytes()).mapInArrow(weigh_all, schema)
+    schema = "doc_id bigint, doc_key binary, n_words bigint, n_features bigint, weight bigint"
+    return documents.select(doc_id(), doc_key(), text_bytes()).mapInArrow(weigh_all, schema)
 
 
 def _gumbel_noise(seed: int) -> Column:
