@@ -19,8 +19,10 @@ from ordermill.rules import Month
 from ordermill.schemas import TABLES, casts
 from ordermill.session import concurrently
 from ordermill.sources.tables import empty_table, read_table, table_path
+from ordermill.storage import COMPRESSION, Location
 from ordermill.warehouse.additions import last_code_number
 from ordermill.warehouse.aliases import issued_codes
+from ordermill.warehouse.buckets import BucketedTable
 from ordermill.warehouse.fact_status import current_months
 from ordermill.warehouse.facts import update_facts
 from ordermill.warehouse.store import ROW_IDS, Warehouse
@@ -135,10 +137,17 @@ class Change:
         written = Observation()
         typed = rows.selectExpr(*casts(TABLES[name]))
         typed.observe(written, F.expr("count(*) AS rows")).write.parquet(
-            table_path(self.folder.path, name)
+            table_path(self.folder.path, name), compression=COMPRESSION
         )
         return written.get["rows"]
 
+    def stage_replacement(self, name: str, rows: DataFrame) -> None:
+        """``stage`` rows that will replace stored ones. They keep their buckets, and so never move."""
+        if buckets := self._staged_buckets(name):
+            buckets.replace(rows.selectExpr(*casts(TABLES[name])))
+        else:
+            self.stage(name, rows)
+
     def staged(self, name: str) -> DataFrame:
         return read_table(self.warehouse.spark, self.folder.path, name)
 
@@ -155,6 +164,11 @@ class Change:
         self._plan_file.write_json(asdict(plan))
         return self._apply(plan, resuming=False)
 
+    def _staged_buckets(self, name: str) -> BucketedTable | None:
+        folder = Location(self.warehouse.spark, table_path(self.folder.path, name))
+        stored = self.warehouse.bucketed(name)
+        return stored and replace(stored, folder=folder)
+
     def _high_water_marks(self) -> Mapping[str, int]:
         earlier = (Change(self.warehouse, number) for number in range(self.number - 1, 0, -1))
         latest = next(filter(Change.is_committed, earlier), None)
@@ -164,7 +178,8 @@ class Change:
         current = current_months(self.warehouse) if plan.covers_facts and not resuming else {}
         for name in plan.rewritten:
             if name in plan.replace:
-                self.warehouse.replace(name, self.staged(name))
+                buckets = self._staged_buckets(name)
+                self.warehouse.replace(name, buckets.read() if buckets else self.staged(name))
             else:
                 self.warehouse.replace_months(name, self.staged(name), plan.order_months)
         appends = {name: partial(self._append, name, plan, resuming) for name in plan.append}

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import in_months, iso_week
@@ -11,7 +11,7 @@ from ordermill.rules import Month
 from ordermill.schemas import FISCAL_MONTH, FISCAL_PERIOD, TABLES
 from ordermill.storage import pin_counted
 from ordermill.warehouse.fact_status import current_months, record_current_months
-from ordermill.warehouse.store import Warehouse
+from ordermill.warehouse.store import Warehouse, with_months_open
 
 FACT_SOURCES = ("order_line", "sales_order", "product", "product_line", "dealer", "province")
 
@@ -19,6 +19,8 @@ FACT_SOURCES = ("order_line", "sales_order", "product", "product_line", "dealer"
 # that compacting costs each append at most this many bytes, however large the month.
 _APPENDS_BEFORE_COMPACTION = 32
 _COMPACTED_BYTES_PER_APPEND = 8 << 20
+# A load's facts are regrouped by month if their files would otherwise average fewer orders than this.
+_MIN_ORDERS_PER_FILE = 1_000
 
 
 def build_fact_sales(
@@ -95,10 +97,7 @@ def update_facts(
     if rebuilt:
         written += warehouse.replace_months("fact_sales", _facts_of(warehouse, in_months(rebuilt)), rebuilt)
     if extended:
-        is_new = in_months(extended) & (F.col("order_id") > orders_after)
-        new_facts, count = pin_counted(_facts_of(warehouse, is_new))
-        warehouse.append("fact_sales", new_facts)
-        written += count
+        written += _append_facts(warehouse, extended, orders_after)
     record_current_months(warehouse, current | extended | dict.fromkeys(rebuilt, 0))
     return written
 
@@ -125,6 +124,19 @@ def stale_fact_months(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _append_facts(warehouse: Warehouse, months: Collection[Month], orders_after: int) -> int:
+    is_new = in_months(months) & (F.col("order_id") > orders_after)
+    facts, orders = _facts_of(warehouse, is_new), warehouse.read("sales_order").where(is_new).count()
+    tasks = warehouse.layout().get("line_buckets") or warehouse.spark.sparkContext.defaultParallelism
+    if orders < _MIN_ORDERS_PER_FILE * tasks * len(months):
+        facts, count = pin_counted(facts)
+        warehouse.append("fact_sales", facts.hint("rebalance", *FISCAL_MONTH))
+        return count
+    written = Observation()
+    warehouse.append("fact_sales", with_months_open(facts).observe(written, F.expr("count(*) AS rows")))
+    return written.get["rows"]
+
+
 def _is_due_for_compaction(warehouse: Warehouse, month: Month, appends: int) -> bool:
     allowance = (appends + 1 - _APPENDS_BEFORE_COMPACTION) * _COMPACTED_BYTES_PER_APPEND
     return allowance > 0 and allowance > warehouse.month_bytes("fact_sales", month)

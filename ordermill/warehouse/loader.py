@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import rows_with_keys
+from ordermill.operators.joins import lookup, rows_with_keys
 from ordermill.rules import DEFAULT_RULES, Month, Rules
 from ordermill.session import concurrently
 from ordermill.storage import pin
@@ -154,8 +154,10 @@ class _Staging:
         )
 
     def stage_products(self, orders: DataFrame) -> None:
-        lines = additions.lines_of(orders, self.batch.lines)
+        """Lines of known products are dropped first, so that few names are shuffled to the orders."""
         stored = self.warehouse.read("product")
+        unknown = lookup(self.batch.lines, stored.select("product_code"), "product_code", "left_anti")
+        lines = additions.lines_of(orders, unknown)
         self._stage("product", additions.placeholder_products(lines, stored, self.rules))
 
     def stage_log(self, run_at: datetime) -> None:

@@ -42,9 +42,9 @@ def append_email_log(warehouse: Warehouse, stage_log: DataFrame, run_at: datetim
 def compact_order_lines(warehouse: Warehouse) -> int:
     """Rewrite all lines, so that those appended by loads lie in their buckets; return their number."""
     change = Change.begin(warehouse)
-    lines = change.stage("order_line", warehouse.read("order_line"))
+    change.stage_replacement("order_line", warehouse.read("order_line"))
     change.commit(ChangePlan(replace=["order_line"], covers_facts=True))
-    return lines
+    return change.staged("order_line").count()
 
 
 def drifted_order_totals(sales_order: DataFrame, order_line: DataFrame) -> DataFrame:

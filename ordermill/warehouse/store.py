@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import in_months
 from ordermill.rules import Month
 from ordermill.schemas import FISCAL_MONTH, TABLES, casts
-from ordermill.session import concurrently
+from ordermill.session import concurrently, with_settings
 from ordermill.sources.database import Database
 from ordermill.sources.tables import empty_table, read_table, table_path
-from ordermill.storage import Location, scratch_folder
+from ordermill.storage import COMPRESSION, Location, scratch_folder
 from ordermill.warehouse.buckets import BucketedTable, buckets_for
 from ordermill.warehouse.key_filters import KeyFilters
 
@@ -34,6 +34,8 @@ _MONTHLY_TABLES = ("sales_order", "fact_sales")
 _CREATED_MARKER = "_WAREHOUSE"
 _LAYOUT_FILE = "_layout.json"
 _MONTH_MARKER = "_REPLACES_MONTH"
+# Each open file costs a task some memory. Rows of further months are sorted before they are written.
+_OPEN_MONTHS = 25
 
 
 class Warehouse:
@@ -88,10 +90,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Rows that are written later don't show up in the result."""
-        if name == "order_line" and (buckets := self.layout().get("line_buckets")):
-            return self._bucketed_lines(buckets).read()
+        if table := self.bucketed(name):
+            return table.read()
         return self._read_own(name, may_be_absent=name not in BASE_TABLES)
 
+    def bucketed(self, name: str) -> BucketedTable | None:
+        """The table's buckets, if it has any."""
+        buckets = name == "order_line" and self.layout().get("line_buckets")
+        return self._bucketed_lines(buckets) if buckets else None
+
     def read_keys(self, name: str, batch: DataFrame) -> DataFrame:
         """One of the ``BATCH_KEYS``: all stored values that the batch has too, and few others."""
         filters = self._key_filters(name)
@@ -126,8 +133,12 @@ class Warehouse:
         return self._folder(name).exists()
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to one table. Jobs do this through a ``Change``, which makes it safe to restart."""
-        self._save(name, _sized_for_writing(name, rows), "append")
+        """Add rows to one table. Jobs do this through a ``Change``, which makes it safe to restart.
+
+        Facts are written by the tasks that hold them, so the caller regroups those that are few.
+        """
+        typed = _typed(name, rows) if name == "fact_sales" else _sized_for_writing(name, rows)
+        self._save(name, typed, "append")
 
     def can_replace(self, name: str) -> bool:
         """Whether ``replace`` may be used on the table."""
@@ -184,7 +195,7 @@ class Warehouse:
         return rows.selectExpr(*TABLES[name]) if name in _MONTHLY_TABLES else rows
 
     def _save(self, name: str, rows: DataFrame, mode: str, overwrite_scope: str = "static") -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_scope)
+        writer = rows.write.options(partitionOverwriteMode=overwrite_scope, compression=COMPRESSION)
         partitions = list(FISCAL_MONTH) if name in _MONTHLY_TABLES else None
         writer.parquet(self._folder(name).path, mode=mode, partitionBy=partitions)
 
@@ -270,11 +281,22 @@ class DatabaseWarehouse(Warehouse):
         return None
 
 
+def with_months_open(rows: DataFrame) -> DataFrame:
+    """Let each task that writes these rows keep a file open per month, instead of sorting them by month."""
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_MONTHS)})
+
+
 def _typed(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*casts(TABLES[name]))
 
 
 def _sized_for_writing(name: str, rows: DataFrame) -> DataFrame:
-    """Monthly tables are regrouped into full files, or every task would leave a scrap per month."""
+    """Orders are regrouped into full files, or every task would leave a scrap per month.
+
+    Facts stay where they are built, in a file per task and month. They repeat their dealers' and products'
+    names, which only Parquet stores cheaply: a shuffle of them is several times the size of the table.
+    """
     typed = _typed(name, rows)
+    if name == "fact_sales":
+        return with_months_open(typed)
     return typed.hint("rebalance", *FISCAL_MONTH) if name in _MONTHLY_TABLES else typed

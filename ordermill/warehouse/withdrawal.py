@@ -88,7 +88,7 @@ def _withdraw(load: Change, change: Change) -> Figures:
     counts = concurrently(spark, *(partial(_figures, *table) for table in leaving.items()))
     removed = dict(zip(leaving, counts, strict=True))
     if shrinking := [name for name in staying if removed[name][0]]:
-        concurrently(spark, *(partial(change.stage, name, staying[name]) for name in shrinking))
+        concurrently(spark, *(partial(change.stage_replacement, name, staying[name]) for name in shrinking))
         (load.folder / f"{WITHDRAWAL_NOTE}{change.number}.json").write_json(removed)
         whole = [name for name in shrinking if name != "sales_order"]
         change.commit(ChangePlan(replace=whole, order_months=months, fact_months=months, covers_facts=True))

@@ -30,6 +30,16 @@ def test_a_month_is_rebuilt_once_then_appended_to_and_in_time_compacted(warehous
     assert facts.stale_fact_months(warehouse).where("fiscal_month = 3").isEmpty()
 
 
+def test_a_large_load_appends_its_facts_without_storing_them_first(warehouse, monkeypatch):
+    facts.rebuild_facts(warehouse)
+    monkeypatch.setattr(facts, "_MIN_ORDERS_PER_FILE", 0)
+    monkeypatch.delattr(facts, "pin_counted")
+    assert load(warehouse, "A") == 1
+    assert current_months(warehouse) == {FEBRUARY: 0, MARCH: 1}
+    assert load(warehouse, "B", product="") == 0
+    assert facts.stale_fact_months(warehouse).isEmpty()
+
+
 def test_no_month_is_trusted_after_a_write_that_left_the_facts_behind(spark, warehouse):
     facts.rebuild_facts(warehouse)
     assert current_months(warehouse) == {FEBRUARY: 0, MARCH: 0}

@@ -9,12 +9,21 @@ import pytest
 from ordermill.operators import joins
 from ordermill.rules import RUN_AT
 from ordermill.sources.tables import read_table
+from ordermill.warehouse import store
 from ordermill.warehouse.batch import Batch
-from ordermill.warehouse.facts import FACT_SOURCES, build_fact_sales, rebuild_facts, stale_fact_months
+from ordermill.warehouse.facts import (
+    FACT_SOURCES,
+    build_fact_sales,
+    rebuild_facts,
+    refresh_fact_months,
+    stale_fact_months,
+)
 from ordermill.warehouse.loader import load_batch
 from ordermill.warehouse.maintenance import compact_order_lines, drifted_order_totals
 from ordermill.warehouse.store import Warehouse
+from ordermill.warehouse.withdrawal import withdraw_load
 from tests.metrics import measuring
+from tests.samples import one_line_orders
 from tests.support import assert_same_rows, final_plan, rows_of, table
 
 
@@ -90,3 +99,25 @@ def test_only_appended_lines_are_shuffled_until_they_are_compacted(spark, histor
         after = rows_of(drifted(history))
     assert before == after and before[0][0] == order_id
     assert (loose.rows_shuffled, compacted.rows_shuffled) == (orders + 2, orders)
+
+
+def test_facts_are_written_where_they_are_built_however_many_months_they_span(spark, history, monkeypatch):
+    facts = history.read("fact_sales").count()
+    with measuring(spark) as whole:
+        rebuild_facts(history)
+    monkeypatch.setattr(store, "_OPEN_MONTHS", 3)
+    with measuring(spark) as by_month:
+        assert refresh_fact_months(history, history.months("fact_sales")) == facts
+    assert max(whole.rows_shuffled, by_month.rows_shuffled) < facts / 2
+    assert stale_fact_months(history).isEmpty()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_withdrawal_leaves_the_other_lines_in_their_buckets(spark, history):
+    lines = rows_of(history.read("order_line"))
+    wrong = load_batch(history, one_line_orders(spark, ("BH26.999999", "made-up", "made-up")), RUN_AT)
+    with measuring(spark) as work:
+        withdraw_load(history, wrong.number)
+    assert work.rows_shuffled < len(lines) / 2
+    assert len((history.root / "order_line.parquet").file_sizes()) == 5
+    assert rows_of(history.read("order_line")) == lines and stale_fact_months(history).isEmpty()
