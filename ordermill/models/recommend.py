@@ -11,14 +11,17 @@ first few unbought products on each shelf that a dealer has used are thus sure t
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup, measured
-from ordermill.storage import pin
+from ordermill.session import bytes_per_task
+from ordermill.storage import pin_counted
 
 # Everyone's habits count for as much as this many of the dealer's own order lines.
 _PRIOR_LINES = 10
+# Two codes and a score.
+_BYTES_PER_CANDIDATE = 32
 
 
 def recommend_products(
@@ -27,7 +30,7 @@ def recommend_products(
     """Each dealer's ``top`` unbought active products, learnt from orders dated ``before``."""
     orders = sales_order.where(f"customer_code IS NOT NULL AND order_date < DATE '{before}'")
     active = product.where("is_active").select("product_code", "line_id")
-    purchases = pin(
+    purchases, count = pin_counted(
         order_line.where("quantity > 0")
         .join(orders, "order_id")
         .groupBy("customer_code", "product_code")
@@ -38,7 +41,7 @@ def recommend_products(
     candidates = (
         lookup(purchases, shelves, "product_code", "inner")
         # A dealer has at most two rows per product from here on, so one shuffle serves all steps.
-        .repartition("customer_code")
+        .repartition(_ranking_tasks(purchases.sparkSession, count, top), "customer_code")
         .groupBy("customer_code", "shelf")
         .agg(F.expr("sum(lines) AS lines"), F.expr("collect_list(place) AS bought"))
         .selectExpr("*", "max(lines) OVER (PARTITION BY customer_code) AS all_lines")
@@ -56,6 +59,15 @@ def recommend_products(
     )
 
 
+def _ranking_tasks(spark: SparkSession, purchases: int, top: int) -> int:
+    """Enough tasks for the candidates, of which a purchase yields up to ``top`` on each of its two shelves.
+
+    Spark would size the tasks by the shuffled purchases, which multiply only afterwards.
+    """
+    most_bytes = 2 * top * purchases * _BYTES_PER_CANDIDATE
+    return max(spark.sparkContext.defaultParallelism, -(-most_bytes // bytes_per_task(spark)))
+
+
 def _shelves(purchases: DataFrame, active: DataFrame) -> DataFrame:
     """Each active product's ``place`` and share on both of its shelves. Unsold ones come last."""
     popularity = purchases.groupBy("product_code").agg(F.expr("sum(lines) AS sold"))

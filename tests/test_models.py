@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.definitions import sql_definition
 from ordermill.models import queries
@@ -226,3 +227,21 @@ def test_all_remaining_products_are_recommended_if_there_are_few(spark):
         date(2027, 1, 1),
     )
     assert rows_of(recommended, "customer_code position product_code") == [("X", 1, "B"), ("X", 2, "C")]
+
+
+def test_more_dealers_are_ranked_by_more_tasks_and_not_by_larger_ones(spark, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "128k"})
+    products = [(f"P{code}", code % 3, True) for code in range(20)]
+    product = table(spark, "product", "product_code line_id is_active", *products)
+
+    def most_rows_of_a_task(dealers: int) -> int:
+        ids = spark.range(dealers).toDF("order_id")
+        lines = ids.selectExpr("*", "concat('P', order_id % 20) AS product_code", "1 AS quantity")
+        orders = ids.selectExpr("*", "string(order_id) AS customer_code", "DATE '2025-01-01' AS order_date")
+        recommended = recommend_products(lines, orders, product, date(2026, 1, 1))
+        sizes = np.bincount(recommended.select(F.spark_partition_id()).toArrow()[0])
+        assert sizes.sum() == 10 * dealers
+        return sizes.max()
+
+    few = 200 * spark.sparkContext.defaultParallelism
+    assert most_rows_of_a_task(4 * few) < 1.5 * most_rows_of_a_task(few)
