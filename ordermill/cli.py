@@ -258,7 +258,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--archive", action="store_true", help="the source is an archive made by pack")
     process.add_argument("--limit", type=int, help="only the first so many mails by file name")
     process.add_argument("--load", action="store_true", help="also load the accepted orders")
-    watch.add_argument("--files-per-batch", type=int, default=100_000)
+    watch.add_argument("--files-per-batch", type=int, help="by default, as many as suit the cluster")
     watch.add_argument("--await-sidecars", action="store_true", help="hold mails until their PDF lands")
     watch.add_argument("--patience-days", dest="patience", type=_days, help="give up on a PDF after so long")
     watch.add_argument("--once", action="store_true", help="stop when the folder is caught up")

@@ -15,7 +15,6 @@ _ARRIVAL: Schema = {"root": "string", "path": "string", "modified_at": "timestam
 # A root's files are in no entry before its first_entry. The checksum is that of its paths when last listed.
 _PROGRESS: Schema = {"root": "string", "first_entry": "bigint", "checksum": "bigint", "finished": "boolean"}
 _PROGRESS_FOLDER = "_progress/roots"
-_FILES_PER_BATCH = 100_000
 
 
 class MailWatcher:
@@ -32,10 +31,11 @@ class MailWatcher:
         self._ledger = Location(source.spark, ledger_dir)
         (self._ledger / "_LEDGER").touch()
 
-    def poll(self, files_per_batch: int = _FILES_PER_BATCH) -> int:
+    def poll(self, files_per_batch: int | None = None) -> int:
         """Note the mails that have landed since the last poll, and return their number.
 
-        A backlog reaches the stream in batches of about ``files_per_batch``, or fewer if the files are large.
+        A backlog reaches the stream in batches that suit the cluster and the files' sizes, and that hold no
+        more than about ``files_per_batch``, if that is given.
         """
         entries, progress = self._entries(), self.progress()
         # Roots are seen to be finished before they are listed, so no mail can land in between.
@@ -49,7 +49,7 @@ class MailWatcher:
         progress = progress.join(changed, "root", "left_anti").unionByName(changed)
         return self._note(landed, progress, files_per_batch)
 
-    def poll_sidecars(self, waiting: DataFrame, files_per_batch: int = _FILES_PER_BATCH) -> int:
+    def poll_sidecars(self, waiting: DataFrame, files_per_batch: int | None = None) -> int:
         """Note the sidecars that now exist for the ``waiting`` mails, and return their number.
 
         They are looked for by name, in finished roots too. No sidecar folder is ever listed.
@@ -69,13 +69,13 @@ class MailWatcher:
         reader = self._spark.readStream.schema(ddl(_ARRIVAL)).option("maxFilesPerTrigger", 1)
         return self._source.addressed(reader.parquet(self._ledger.escaped_path(), recursiveFileLookup=True))
 
-    def _note(self, files: DataFrame, progress: DataFrame, files_per_batch: int) -> int:
+    def _note(self, files: DataFrame, progress: DataFrame, files_per_batch: int | None) -> int:
         # Readers skip the draft for its underscore, so a stopped poll has noted nothing.
         draft = self._ledger / f"_{uuid.uuid4().hex}"
         seen, measures = Observation(), ("count(*) AS count", "nvl(sum(byte_count), 0) AS size")
         files = pin(files.select(*_ARRIVAL).observe(seen, *map(F.expr, measures)))
         if count := seen.get["count"]:
-            batches = max(-(-count // files_per_batch), batches_for(files, **seen.get))
+            batches = max(-(-count // (files_per_batch or count)), batches_for(files, **seen.get))
             files.repartition(batches).write.parquet(draft.path)
         progress.hint("rebalance").write.parquet((draft / _PROGRESS_FOLDER).path)
         draft.move_to(self._entry(max(self._entries(), default=0) + 1))

@@ -138,3 +138,15 @@ def test_a_backlog_of_large_mails_reaches_the_stream_in_several_batches(spark, t
     job = watcher.stream().writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     job.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert len(sizes) == 4 and sum(sizes) == 4 * per_batch and max(sizes) < 2 * per_batch
+
+
+@pytest.mark.parametrize(("cores", "batches"), [(1, 4), (4, 1)])
+def test_a_larger_cluster_takes_a_backlog_in_fewer_batches(spark, tmp_path, monkeypatch, cores, batches):
+    listing = spark.range(150_000).selectExpr(
+        "'' AS root", "concat('emails/', id, '.eml') AS path", "now() AS modified_at", "100L AS byte_count"
+    )
+    monkeypatch.setattr(SourceFolder, "mails", lambda *_: listing)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    source = SourceFolder(spark, write_files(tmp_path / "in", {"emails/0.eml": b""}))
+    assert MailWatcher(source, str(tmp_path / "ledger")).poll() == 150_000
+    assert len(list(tmp_path.glob("ledger/00000001/part-*"))) == batches
